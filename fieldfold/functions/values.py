@@ -22,6 +22,11 @@ def as_number(text: Column | str, max_digits: int = NUMBER_DIGITS) -> Column:
     return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast("bigint"))
 
 
+def magnitude(text: Column | str) -> Column:
+    """Return the number of binary digits of a number, which puts similar sizes in one class."""
+    return F.length(F.bin(as_number(text)))
+
+
 def as_name(text: Column | str) -> Column:
     """Lower-case a host, user or file name and strip its outer spaces. An empty name gives null."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))

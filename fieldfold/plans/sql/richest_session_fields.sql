@@ -1,0 +1 @@
+SELECT session_id, meta_key, meta_value FROM $last_values QUALIFY count(*) OVER (PARTITION BY session_id) >= 15

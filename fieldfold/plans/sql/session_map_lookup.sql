@@ -1,0 +1 @@
+SELECT session_id, cardinality(v)::INT AS key_count, v['alias.host'] AS entry FROM $sessions
