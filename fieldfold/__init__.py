@@ -15,6 +15,7 @@ from fieldfold.operators.counts import commonest, count_values
 from fieldfold.operators.folding import fold_sessions
 from fieldfold.operators.selection import hydrate, matching_sessions, query_sessions, select_fields
 from fieldfold.plans.exports import export_full_sessions, export_pages, export_sessions, export_value_counts
+from fieldfold.plans.live import RemoteDatabase, RemoteError
 from fieldfold.session import build_session
 from fieldfold.sources.endpoint import Endpoint
 from fieldfold.sources.tables import read_fields, read_table
@@ -23,6 +24,8 @@ from fieldfold.sources.transport import HttpTransport, SavedAnswers
 __all__ = [
     "Endpoint",
     "HttpTransport",
+    "RemoteDatabase",
+    "RemoteError",
     "SavedAnswers",
     "SessionFilter",
     "all_values",

@@ -22,6 +22,11 @@ def last_value(key: str, order: str = "id1") -> Column:
     return F.max_by("meta_value", _of_key(key, F.col(order)))
 
 
+def last_record(key: str, order: str = "id1") -> Column:
+    """The key's last value together with its place, so that the greater of two such pairs is the later."""
+    return F.max(_of_key(key, F.struct(order, "meta_value")))
+
+
 def last_converted(key: str, convert: Conversion) -> Column:
     """The key's last value, converted to a number.
 
@@ -36,10 +41,15 @@ def first_value(key: str, order: str = "id1") -> Column:
     return F.min_by("meta_value", _of_key(key, F.col(order)))
 
 
-def all_values(key: str | None = None, order: str = "id1") -> Column:
-    """All non-null values of the key (of the group, without a key) in order; empty if there are none.
+def all_records(key: str | None = None, order: str = "id1") -> Column:
+    """The set of the key's non-null values (the group's, without a key), each together with its place.
 
     Copies of a record collapse before the shuffle, while equal values of different records all stay.
     """
     record = F.when(F.col("meta_value").isNotNull(), F.struct(order, "meta_value"))
-    return F.sort_array(F.collect_set(record if key is None else _of_key(key, record)))["meta_value"]
+    return F.collect_set(record if key is None else _of_key(key, record))
+
+
+def all_values(key: str | None = None, order: str = "id1") -> Column:
+    """The values of ``all_records`` in order; empty if there are none."""
+    return F.sort_array(all_records(key, order))["meta_value"]

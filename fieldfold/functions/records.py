@@ -16,9 +16,13 @@ def is_record(entry: Column) -> Column:
     return entry["session_id"].isNotNull() & entry["meta_key"].isNotNull()
 
 
+def _members(entry: Column, *names: str) -> Column:
+    return F.struct(*[entry[name].alias(name) for name in names])
+
+
 def triple(entry: Column) -> Column:
     """Reduce an entry to its session, key and value."""
-    return F.struct(*[entry[name].alias(name) for name in ("session_id", "meta_key", "meta_value")])
+    return _members(entry, "session_id", "meta_key", "meta_value")
 
 
 def field_pair(key: Column | str = "meta_key", value: Column | str = "meta_value") -> Column:
@@ -26,24 +30,30 @@ def field_pair(key: Column | str = "meta_key", value: Column | str = "meta_value
     return F.when(as_column(key).isNotNull(), F.create_map(key, value))
 
 
-def merge_fields(entries: Column | str) -> Column:
-    """Fold an array of entries into one ``(meta_key, meta_value)`` pair per key; the last value wins.
+def last_per_key(records: Column) -> Column:
+    """Reduce an array of ``(meta_key, <order>, meta_value)`` to each key's last pair, in key order.
 
-    Sessions are ignored, and so are entries without a key. The pairs come in key order.
+    Records without a key drop out.
     """
 
-    def latest_first(entry: Column, index: Column) -> Column:
-        return F.struct(entry["meta_key"].alias("meta_key"), (-index).alias("age"), entry["meta_value"].alias("meta_value"))
+    def ends_of_keys(ordered: Column) -> Column:
+        def is_last(record: Column, index: Column) -> Column:
+            key = record["meta_key"]
+            return key.isNotNull() & ~key.eqNullSafe(F.get(ordered, index + 1)["meta_key"])
 
-    def first_of_each_key(ordered: Column) -> Column:
-        # Entries without a key sort first, where they equal the missing predecessor and drop out.
-        winners = F.filter(
-            ordered, lambda entry, index: ~entry["meta_key"].eqNullSafe(F.get(ordered, index - 1)["meta_key"])
-        )
-        return F.transform(winners, lambda entry: entry.dropFields("age"))
+        return F.transform(F.filter(ordered, is_last), lambda record: _members(record, "meta_key", "meta_value"))
 
     # Passing the sorted array through a lambda sorts it once, not once per comparison.
-    return F.transform(F.array(F.sort_array(F.transform(entries, latest_first))), first_of_each_key)[0]
+    return F.transform(F.array(F.sort_array(records)), ends_of_keys)[0]
+
+
+def merge_fields(entries: Column | str) -> Column:
+    """Fold an array of entries into one pair per key, whatever their sessions; the last value wins."""
+
+    def placed(entry: Column, index: Column) -> Column:
+        return F.struct(entry["meta_key"].alias("meta_key"), index.alias("place"), entry["meta_value"].alias("meta_value"))
+
+    return last_per_key(F.transform(entries, placed))
 
 
 def count_object(key: Column | str, value: Column | str, count: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfold.workspace import materialize, materialize_counted
+from fieldfold.workspace import materialize
 
 
 def frequent_sets(items: DataFrame, min_sessions: int) -> DataFrame:
@@ -17,7 +17,8 @@ def frequent_sets(items: DataFrame, min_sessions: int) -> DataFrame:
     """
     common = materialize(items.groupBy("item").count().where(F.col("count") >= min_sessions), "common-items")
     baskets = items.join(common, "item", "left_semi").groupBy("session_id").agg(F.collect_set("item").alias("items"))
-    baskets, basket_count = materialize_counted(baskets.select("items"), "baskets")
+    baskets = materialize(baskets.select("items"), "baskets")
+    basket_count = baskets.count()
     if basket_count < min_sessions:
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:

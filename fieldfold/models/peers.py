@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfold.workspace import materialize, materialize_counted
+from fieldfold.workspace import materialize
 
 # Programs are hashed into this many dimensions for the clustering, however many there are.
 DIMENSIONS = 256
@@ -47,9 +47,10 @@ def _assign(counts: DataFrame, groups: int, seed: int) -> DataFrame:
         F.sqrt(F.sum("square")).alias("length"),
     )
     profile = F.expr(f"transform(sequence(0, {DIMENSIONS - 1}), i -> coalesce(cells[i], 0) / length)")
-    hosts, host_count = materialize_counted(hosts.select("host", "length", profile.alias("profile")), "profiles")
-    if host_count == 0:
+    hosts = materialize(hosts.select("host", "length", profile.alias("profile")), "profiles")
+    if hosts.isEmpty():
         return hosts.select("host", "length", F.lit(0).alias("peer_group"))
     vectors = hosts.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=groups, seed=seed, predictionCol="peer_group").fit(vectors)
+    # The block solver fails when there are fewer distinct profiles than groups.
+    model = KMeans(k=groups, seed=seed, solver="row", predictionCol="peer_group").fit(vectors)
     return model.transform(vectors).select("host", "length", "peer_group")

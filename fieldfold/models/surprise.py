@@ -25,40 +25,43 @@ def name_surprise(names: DataFrame, name: str) -> DataFrame:
     return spelled.join(costs, ["first", "second"], "left").groupBy(*names.columns).agg(F.avg("bits").alias("surprise"))
 
 
-def session_surprise(traits: DataFrame) -> DataFrame:
-    """Score sessions from distinct ``(session_id, kind, meta_key, trait)`` rows, which are read four times.
+def session_surprise(sessions: DataFrame, traits: DataFrame, min_bits: float) -> DataFrame:
+    """Score ``(session_id, kind, keys)`` rows from their ``(session_id, meta_key, trait)`` rows.
 
-    A trait costs the bits by which it is rarer in its kind than the traits of its key usually are, so a
-    key whose values are all different makes no session odd, while a rare key does. Lacking a key that
-    most sessions of the kind have costs bits as well. The ``score`` is the sum.
+    A trait costs the bits by which it is rarer in its kind than the traits of its key usually are. So a
+    key whose values are all different makes no session odd, while a rare key does. Lacking a key that is
+    usual in the kind costs bits as well. A ``score`` adds up all costs of at least ``min_bits``, which
+    spares the many ordinary traits a second shuffle. Both inputs are read several times.
     """
     place, trait = ["kind", "meta_key"], ["kind", "meta_key", "trait"]
-    held = materialize(traits.groupBy(*trait).agg(F.count("*").alias("holders")), "trait-counts")
+    traits = traits.join(sessions.select("session_id", "kind"), "session_id")
+    held = materialize(count_ids(traits, trait, "session_id", "holders"), "trait-counts")
     entropy = F.log2(F.sum("holders")) - F.sum(F.col("holders") * F.log2("holders")) / F.sum("holders")
-    sessions, with_key = F.col("sessions"), F.col("with_key")
-    keys = (
-        held.groupBy(*place)
-        .agg(entropy.alias("entropy"))
-        .join(count_ids(traits, place, "session_id", "with_key"), place)
-        .join(count_ids(traits, ["kind"], "session_id", "sessions"), "kind")
-        .withColumn("if_absent", F.when(2 * with_key > sessions, F.log2((sessions + 1) / (sessions - with_key + 1))))
+    keys = materialize(
+        sessions.select("kind", F.explode("keys").alias("meta_key"))
+        .groupBy(*place)
+        .agg(F.count("*").alias("with_key"))
+        .join(sessions.groupBy("kind").agg(F.count("*").alias("of_kind")), "kind")
+        .join(held.groupBy(*place).agg(entropy.alias("entropy")), place),
+        "keys",
     )
-    keys = materialize(keys, "key-costs")
-    bits = F.greatest(F.log2(sessions / F.col("holders")) - F.col("entropy"), F.lit(0.0))
-    costs = held.join(keys, place).select(*trait, F.round(bits, 6).alias("bits"), "if_absent")
+    notable = F.col("bits") >= min_bits
 
-    usual_keys = F.collect_set(F.when(F.col("if_absent").isNotNull(), F.struct("meta_key", "if_absent")))
-    scored = traits.join(costs, trait).groupBy("session_id", "kind").agg(
-        F.sum("bits").alias("bits"),
-        F.aggregate(usual_keys["if_absent"], F.lit(0.0), lambda total, cost: total + cost).alias("spared"),
-        F.max(F.struct("bits", "meta_key", "trait")).alias("oddest"),
+    rarity = F.log2(F.col("of_kind") / F.col("holders")) - F.col("entropy")
+    rare = materialize(held.join(keys, place).select(*trait, rarity.alias("bits")).where(notable), "rare-traits")
+    rare_traits = traits.join(rare, trait).select("session_id", "meta_key", "trait", "bits").distinct()
+
+    absence = F.log2((F.col("of_kind") + 1) / (F.col("of_kind") - F.col("with_key") + 1))
+    usual = keys.select(*place, F.lit("<absent>").alias("trait"), absence.alias("bits")).where(notable)
+    missing_keys = sessions.join(usual, "kind").where(~F.array_contains("keys", F.col("meta_key")))
+
+    findings = rare_traits.unionByName(missing_keys.select(*rare_traits.columns)).groupBy("session_id").agg(
+        F.sum("bits").alias("score"), F.max(F.struct(F.col("bits").cast("float"), "meta_key", "trait")).alias("oddest")
     )
-    all_absent = materialize(keys.groupBy("kind").agg(F.sum("if_absent").alias("all_absent")).fillna(0), "kind-costs")
-    score = F.round(F.col("bits") + F.greatest(F.col("all_absent") - F.col("spared"), F.lit(0.0)), 4)
-    return scored.join(all_absent, "kind").select(
+    return sessions.join(findings, "session_id", "left").selectExpr(
         "session_id",
         "kind",
-        score.alias("score"),
-        F.col("oddest.meta_key").alias("oddest_key"),
-        F.col("oddest.trait").alias("oddest_trait"),
+        "coalesce(score, 0) AS score",
+        "oddest.meta_key AS oddest_key",
+        "oddest.trait AS oddest_trait",
     )

@@ -18,10 +18,15 @@ def word_of(id_column: str) -> Column:
     return F.shiftright(id_column, 6).alias("word")
 
 
+def bits_in_word(id_column: str, where: Column | None = None) -> Column:
+    """Aggregate the ids that a group has within one word into a bit mask."""
+    bit = F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
+    return F.bit_or(bit if where is None else F.when(where, bit).otherwise(0))
+
+
 def ids_in_word(id_column: str, where: Column | None = None) -> Column:
     """Count the distinct ids of a group within one word; the sum over its words is the group's count."""
-    bit = F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
-    return F.bit_count(F.bit_or(bit if where is None else F.when(where, bit).otherwise(0)))
+    return F.bit_count(bits_in_word(id_column, where))
 
 
 def count_ids(rows: DataFrame, by: Sequence[str], id_column: str, name: str) -> DataFrame:

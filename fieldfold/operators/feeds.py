@@ -8,30 +8,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfold.functions.names import column_names
+from fieldfold.operators.distinct import word_of
 from fieldfold.operators.folding import fold_sessions
 from fieldfold.operators.ordered import fill_forward, number_runs
-from fieldfold.operators.selection import summarize_spans
-
-# Records are first joined up within blocks of 2**18 meta ids, which bounds the size of a window.
-_BLOCK_BITS = 18
+from fieldfold.operators.selection import summarize_spans, word_spans
+from fieldfold.workspace import materialize
 
 
 def feed_runs(fields: DataFrame, feed: str = "sensor_id") -> DataFrame:
     """Cut each feed into runs of consecutive records of one session, numbered in ``run_no``.
 
-    Each run has its ``record_count`` and its meta-id window. Runs are found within blocks of ids, and only
-    those pieces, not the records, are then put in order and joined across the blocks' edges.
+    Each run has its ``record_count`` and its meta-id window. A session's records within 64 meta ids are
+    summed up before the shuffle, and stay one piece unless another session's reach in between. Only
+    records that are tangled in that way are put in order one by one.
     """
-    records = fields.select(feed, "session_id", "id1", "id2").distinct()
-    records = records.withColumn("block", F.shiftright("id1", _BLOCK_BITS))
-    in_block = Window.partitionBy(feed, "block").orderBy("id1")
-    changes = F.count_if(F.lag("session_id").over(in_block) != F.col("session_id"))
-    pieces = (
-        records.withColumn("piece", changes.over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(feed, "block", "piece", "session_id")
-        .agg(F.min("id1").alias("first_id1"), F.max("id2").alias("last_id2"), F.count("*").alias("record_count"))
-        .drop("block", "piece")
+    in_word = Window.partitionBy(feed, "word").orderBy("first_id1")
+    overlaps = (F.lag("last_id1").over(in_word) > F.col("first_id1")).eqNullSafe(True)
+    whole_word = in_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = materialize(word_spans(fields, [feed]).withColumn("tangled", F.bool_or(overlaps).over(whole_word)), "spans")
+    tangled_words = materialize(spans.where("tangled").select(feed, "word"), "tangled-words")
+    singles = (
+        fields.select("*", word_of("id1"))
+        .join(tangled_words, [feed, "word"], "left_semi")
+        .selectExpr(feed, "session_id", "1 AS record_count", "id1 AS first_id1", "id2 AS last_id2")
+        .distinct()
     )
+    pieces = spans.where(~F.col("tangled")).select(*singles.columns).unionByName(singles)
     numbered = number_runs(pieces, [feed], "first_id1", "session_id", "run_no")
     return summarize_spans(numbered, [feed, "run_no", "session_id"]).drop("session_count")
 

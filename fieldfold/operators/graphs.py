@@ -2,15 +2,24 @@
 
 Every iteration stores its result in the shared folder. That keeps plans short, lets a lost executor cost
 at most one iteration, and leaves both sides of each join free for Spark to split around a hub. A loop
-learns only a count or a sum per iteration, and none has a cap that could cut a long chain short.
+learns only one number per iteration, and none has a cap that could cut a long chain short.
+
+The two helpers that run on the executors are nested functions, so they travel with their tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfold.workspace import materialize, materialize_counted, materialize_measured
+from fieldfold.operators.ordered import SLICE, sliced
+from fieldfold.workspace import cached, materialize
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:
@@ -27,40 +36,33 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
         (~is_root).cast("int").alias("depth"),
         is_root.alias("arrived"),
     )
-    under_way = F.count_if(~F.col("arrived"))
-    latest, remaining = materialize_measured(start, "pointers", under_way)
-    settled = latest.where("arrived")
-    while remaining:
-        moving = latest.where(~F.col("arrived"))
+    latest = materialize(start, "pointers")
+    settled, moving, before = latest.where("arrived"), latest.where("NOT arrived"), None
+    while remaining := moving.count():
+        if remaining == before:
+            raise ValueError("the parents form a cycle")
         targets = settled.unionByName(moving).select(
             F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("target")
         )
-        jumped = moving.join(targets, "root").select(
-            "node", "parent", "target.root", (F.col("depth") + F.col("target.depth")).alias("depth"), "target.arrived"
+        jumped = moving.join(targets, "root").selectExpr(
+            "node", "parent", "target.root", "depth + target.depth AS depth", "target.arrived"
         )
-        latest, left = materialize_measured(jumped, "pointers", under_way)
-        if left == remaining:
-            raise ValueError("the parents form a cycle")
-        settled, remaining = settled.unionByName(latest.where("arrived")), left
+        latest = materialize(jumped, "pointers")
+        settled, moving, before = settled.unionByName(latest.where("arrived")), latest.where("NOT arrived"), remaining
     return settled.drop("arrived")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return every ``node`` on the undirected edges ``(a, b)`` with the ``leader`` of its component.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
-    that hashes lowest. The graph shrinks by a constant factor per iteration, also along a chain, and a
-    hub's edges collapse at once.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the node with the
+    lowest hash that it is known to be connected to. The graph shrinks by a constant factor per iteration,
+    also along a chain, and a hub's edges collapse at once.
     """
-    edges, remaining = materialize_counted(edges.select("a", "b").distinct(), "edges")
+    edges = materialize(edges.select("a", "b").distinct(), "edges")
     merges: list[DataFrame] = []
-    while remaining or not merges:
-        rank_a, rank_b = (F.xxhash64(F.lit(len(merges)), end) for end in "ab")
-        offers = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-            F.least(rank_a, rank_b).alias("rank"),
-        )
+    while not merges or not edges.isEmpty():
+        offers = _local_leaders(edges, seed=len(merges))
         merge = materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")), "merges")
         merges.append(merge)
         contracted = (
@@ -69,44 +71,82 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("left") != F.col("right"))
             .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
         )
-        edges, remaining = materialize_counted(contracted.distinct(), "edges")
+        edges = materialize(contracted.distinct(), "edges")
 
     leaders = merges.pop()
     for merge in reversed(merges):
         followed = merge.join(leaders.toDF("leader", "final"), "leader", "left")
-        leaders = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    return materialize(leaders, "components")
+        leaders = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")), "components")
+    return leaders
+
+
+def _local_leaders(edges: DataFrame, seed: int, batches_at_once: int = 200) -> DataFrame:
+    """Offer each node the lowest-ranked node that it is connected to within a bounded run of edges."""
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, batches_at_once)):
+            run = pa.Table.from_batches(held)
+            sides = [run.select([end, f"rank_{end}"]).rename_columns(["leader", "rank"]) for end in "ab"]
+            nodes = pa.concat_tables(sides).group_by(["leader", "rank"]).aggregate([]).sort_by("rank")
+            pairs = np.column_stack([pc.index_in(run[end], nodes["leader"]).to_numpy() for end in "ab"])
+            leader = np.arange(len(nodes))
+            while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+                np.minimum.at(leader, pairs.max(axis=1), pairs.min(axis=1))
+                while not np.array_equal(leader, jumped := leader[leader]):
+                    leader = jumped
+                pairs = leader[pairs]
+            yield from nodes.take(leader).append_column("node", nodes["leader"]).to_batches()
+
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    node_type = edges.schema["a"].dataType.simpleString()
+    return ranked.mapInArrow(lead, f"leader {node_type}, rank bigint, node {node_type}")
 
 
 def earliest_arrivals(starts: DataFrame, hops: DataFrame) -> DataFrame:
     """Return the earliest ``seconds`` at which each ``node`` can be reached.
 
     ``starts`` are nodes reached at given times. A hop ``(source, node, seconds)`` can be taken if its
-    source was reached strictly earlier. Each iteration takes the hops that newly reached nodes open up,
-    and drops the hops that can no longer improve anything.
+    source was reached strictly earlier. The hops are cut into slices of time, and each task sweeps those of
+    its slice that can still improve something in order (Wu et al., 2014). One iteration thus follows a
+    chain of any length within a slice, and a chain needs one iteration per slice that it runs through.
     """
-    frontier, remaining = materialize_counted(_earliest(starts), "frontier")
-    reached = frontier
-    hops = materialize(hops.select("source", "node", "seconds"), "hops")
-    while remaining:
-        opened = hops.join(frontier.toDF("source", "since"), "source").where(F.col("seconds") > F.col("since"))
-        offers = opened.select("node", "seconds", F.lit(None).cast("bigint").alias("known"))
-        known = reached.select("node", "seconds", F.col("seconds").alias("known"))
-        best = offers.unionByName(known).groupBy("node").agg(
-            F.min("seconds").alias("seconds"), (~F.min("seconds").eqNullSafe(F.min("known"))).alias("improved")
-        )
-        reached, remaining = materialize_measured(best, "reached", F.count_if("improved"))
-        frontier = reached.where("improved").select("node", "seconds")
-    return reached.select("node", "seconds")
-
 
-def _earliest(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("node").agg(F.min("seconds").alias("seconds"))
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = {}
+        for batch in batches:
+            taken = []
+            for source, node, seconds, is_open in zip(*batch.to_pydict().values()):
+                taken.append(node not in arrived and (is_open or arrived.get(source, seconds) < seconds))
+                if taken[-1]:
+                    arrived[node] = seconds
+            yield batch.select(["node", "seconds"]).filter(pa.array(taken, pa.bool_()))
+
+    def earliest(arrivals: DataFrame) -> DataFrame:
+        return materialize(arrivals.groupBy("node").agg(F.min("seconds").alias("seconds")), "reached")
+
+    hops = sliced(hops.select("source", "node", "seconds").dropna().distinct(), [], ["seconds", "node", "source"])
+    reached = earliest(starts)
+    while True:
+        useful = (
+            hops.join(reached.toDF("node", "best"), "node", "left")
+            .where(F.col("best").isNull() | (F.col("seconds") < F.col("best")))
+            .join(reached.toDF("source", "since"), "source", "left")
+            .repartition(SLICE)
+            .sortWithinPartitions("seconds")
+            .select("source", "node", "seconds", (F.col("since") < F.col("seconds")).eqNullSafe(True).alias("is_open"))
+        )
+        improved = materialize(useful.mapInArrow(sweep, reached.schema), "improved")
+        if improved.isEmpty():
+            return reached
+        reached = earliest(reached.unionByName(improved))
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_piece: int = 100_000) -> DataFrame:
     """Return each ``node`` of the directed edges ``(source, target)`` with its ``in_degree`` and ``score``.
 
+    The edges are partitioned once and stay where they are; only scores travel. The edges of a hub are cut
+    into pieces of about ``edges_per_piece``, each of which gets a copy of its score.
+
     Scores add up to 1, so all that is not passed along an edge (the damped part, and the scores of nodes
     without outgoing edges) is what every node gets an equal share of.
     """
@@ -115,19 +155,29 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     degrees = ends.groupBy("node").agg(
         F.count_if(F.col("end") == 0).alias("out_degree"), F.count_if(F.col("end") == 1).alias("in_degree")
     )
-    nodes, node_count = materialize_counted(degrees.withColumn("received", F.lit(0.0)), "ranks")
-    passed_on = 0.0
-    for _ in range(iterations if node_count else 0):
-        score = (1 - passed_on) / node_count + F.col("received")
-        shares = nodes.where(F.col("out_degree") > 0).select(
-            F.col("node").alias("source"), (damping * score / F.col("out_degree")).alias("received")
-        )
-        arriving = edges.join(shares, "source").select(F.col("target").alias("node"), "received")
-        updated = (
-            arriving.unionByName(nodes.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*[F.sum(name).alias(name) for name in ("out_degree", "in_degree", "received")])
-        )
-        nodes, passed_on = materialize_measured(updated, "ranks", F.sum("received"))
-    score = (1 - passed_on) / max(node_count, 1) + F.col("received")
+    nodes = materialize(degrees.withColumn("received", F.lit(0.0)), "ranks")
+    node_count = max(nodes.count(), 1)
+
+    pieces = F.ceil(F.col("out_degree") / edges_per_piece)
+    cut = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+        "source", F.pmod(F.xxhash64("target"), F.greatest(pieces, F.lit(1))).alias("piece"), "target"
+    )
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    score = F.lit(1 / node_count)
+    with cached(cut.repartition(partitions, "source", "piece").sortWithinPartitions("source", "piece")) as links:
+        for _ in range(iterations):
+            shares = nodes.where(F.col("out_degree") > 0).select(
+                F.col("node").alias("source"),
+                F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
+                (damping * score / F.col("out_degree")).alias("received"),
+            )
+            arriving = links.join(shares, ["source", "piece"]).select(F.col("target").alias("node"), "received")
+            updated = (
+                arriving.unionByName(nodes.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
+                .groupBy("node")
+                .agg(*[F.sum(name).alias(name) for name in ("out_degree", "in_degree", "received")])
+            )
+            nodes = materialize(updated, "ranks")
+            passed_on = nodes.agg(F.sum("received")).first()[0] or 0.0
+            score = (1 - passed_on) / node_count + F.col("received")
     return nodes.select("node", "in_degree", score.alias("score"))

@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 
 from fieldfold.workspace import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
-def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # Range bounds are sampled, so the slices are stored to give rows and summaries the same ones.
-    return materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()), "slices")
+def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``SLICE``. Range bounds are sampled, so the rows are stored to fix them once."""
+    return materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
-def _within_slice(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def _within_slice(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """A slice's rows in order, led by the seed row that says what the slice inherits."""
-    return Window.partitionBy(*by, _SLICE).orderBy(F.desc_nulls_last("_seed"), *order)
+    return Window.partitionBy(*by, SLICE).orderBy(F.desc_nulls_last("_seed"), *order)
 
 
 def _across_slices(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(_SLICE)
+    return Window.partitionBy(*by).orderBy(SLICE)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -44,16 +44,16 @@ def _seeded(rows: DataFrame, seeds: DataFrame, columns: Mapping[str, Column]) ->
     """Evaluate ``_within_slice`` windows over the rows and their seeds, then drop the seeds."""
     together = rows.unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
     names = dict.fromkeys([*rows.columns, *columns])
-    return together.withColumns(dict(columns)).where(F.col("_seed").isNull()).select(*names).drop(_SLICE)
+    return together.withColumns(dict(columns)).where(F.col("_seed").isNull()).select(*names).drop(SLICE)
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1 in the bigint column ``name``. Without ``by``, all rows are a group."""
-    rows = _sliced(rows, by, order)
-    sizes = rows.groupBy(*by, _SLICE).agg(F.count("*").alias("_size"))
+    rows = sliced(rows, by, order)
+    sizes = rows.groupBy(*by, SLICE).agg(F.count("*").alias("_size"))
     earlier = F.sum("_size").over(_so_far(_across_slices(by))) - F.col("_size")
     number = F.sum(F.coalesce("_earlier", F.lit(1))).over(_so_far(_within_slice(by, order)))
-    return _seeded(rows, sizes.select(*by, _SLICE, earlier.alias("_earlier")), {name: number})
+    return _seeded(rows, sizes.select(*by, SLICE, earlier.alias("_earlier")), {name: number})
 
 
 def fill_forward(
@@ -63,23 +63,23 @@ def fill_forward(
 
     With ``own=False`` a row's own value does not count, which makes this a ``lag`` that skips nulls.
     """
-    rows = _sliced(rows, by, order)
+    rows = sliced(rows, by, order)
     place = F.struct(*order)
-    ends = rows.groupBy(*by, _SLICE).agg(
+    ends = rows.groupBy(*by, SLICE).agg(
         *[F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in columns]
     )
     earlier = _before(_across_slices(by))
-    seeds = ends.select(*by, _SLICE, *[F.last(name, True).over(earlier).alias(name) for name in columns])
+    seeds = ends.select(*by, SLICE, *[F.last(name, True).over(earlier).alias(name) for name in columns])
     frame = (_so_far if own else _before)(_within_slice(by, order))
     return _seeded(rows, seeds, {name: F.last(name, True).over(frame) for name in columns})
 
 
 def number_runs(rows: DataFrame, by: Sequence[str], order: str, label: str, name: str) -> DataFrame:
     """Number the runs of equal non-null ``label`` in each group from 1, so labels 7, 8, 7 make three."""
-    rows = _sliced(rows, by, [order])
-    local = Window.partitionBy(*by, _SLICE).orderBy(order)
+    rows = sliced(rows, by, [order])
+    local = Window.partitionBy(*by, SLICE).orderBy(order)
     marked = rows.withColumn("_step", (F.lag(label).over(local) != F.col(label)).cast("bigint"))
-    slices = marked.groupBy(*by, _SLICE).agg(
+    slices = marked.groupBy(*by, SLICE).agg(
         F.min_by(label, order).alias("_first"),
         F.max_by(label, order).alias("_last"),
         F.coalesce(F.sum("_step"), F.lit(0)).alias("_changes"),
@@ -88,4 +88,4 @@ def number_runs(rows: DataFrame, by: Sequence[str], order: str, label: str, name
     slices = slices.withColumn("_opened", opens_run.cast("bigint") + F.col("_changes"))
     first_run = F.sum("_opened").over(_so_far(_across_slices(by))) - F.col("_changes")
     number = F.sum("_step").over(_so_far(_within_slice(by, [order])))
-    return _seeded(marked, slices.select(*by, _SLICE, first_run.alias("_step")), {name: number}).drop("_step")
+    return _seeded(marked, slices.select(*by, SLICE, first_run.alias("_step")), {name: number}).drop("_step")

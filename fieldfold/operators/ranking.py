@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldfold.operators.ordered import number_rows
+
 
 def require_limit(limit: int, name: str) -> int:
     """Reject a limit that is not a whole number from 0 up."""
@@ -15,24 +17,14 @@ def require_limit(limit: int, name: str) -> int:
     return limit
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """Keep the first ``limit`` rows and number them in ``position``. Only those rows meet in one task."""
-    return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
-
-
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
-    """Keep the first ``limit`` rows of each group and number them in ``position``.
+    """Keep the first ``limit`` rows of each group, or of all rows without ``by``, numbered in ``position``.
 
-    ``order`` must not tie. Up to a threshold, Spark itself cuts every task's share of a group to the limit
-    before the shuffle. Above it, the same is done here in a salted first pass.
+    ``order`` must not tie. Up to a threshold, Spark cuts every task's share of a group to the limit before
+    the shuffle. A higher limit may not shrink a group at all, so the rows are then numbered in slices.
     """
-    spark = rows.sparkSession
-    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
-        rows = _cut(rows, [*by, salt], order, limit)
-    return _cut(rows, by, order, limit)
-
-
-def _cut(rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], limit: int) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= limit)
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = number_rows(rows, by, order, "position")
+    else:
+        numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return numbered.where(F.col("position") <= limit).withColumn("position", F.col("position").cast("int"))

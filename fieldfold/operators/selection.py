@@ -13,7 +13,7 @@ from fieldfold.functions.values import contains_any_case
 from fieldfold.operators.distinct import ids_in_word, word_of
 from fieldfold.operators.folding import fold_sessions
 from fieldfold.operators.ordered import number_rows
-from fieldfold.operators.ranking import first_rows, require_limit
+from fieldfold.operators.ranking import require_limit, top_per_group
 from fieldfold.workspace import materialize
 
 DEFAULT_SESSION_LIMIT = 1000
@@ -77,22 +77,34 @@ def query_sessions(
         return sessions.drop("_start")
     if "position" in map(str.lower, sessions.columns):
         raise ValueError("a key named 'position' would share its column with the sessions' position")
-    return first_rows(sessions, ["_start"], limit).drop("_start")
+    return top_per_group(sessions, [], ["_start"], limit).drop("_start")
 
 
 def first_sessions(fields: DataFrame, limit: int = DEFAULT_SESSION_LIMIT) -> DataFrame:
     """Keep all records of the ``limit`` sessions that start first, so that no session is cut."""
     require_limit(limit, "the session limit")
     starts = fields.groupBy("session_id").agg(F.min("id1").alias("first_id1"))
-    return hydrate(fields, starts.orderBy("first_id1").limit(limit))
+    return hydrate(fields, top_per_group(starts, [], ["first_id1"], limit))
+
+
+def word_spans(fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Return what ``session_spans`` does for each ``word`` of 64 meta ids in which a session has records."""
+    return fields.groupBy(*by, "session_id", word_of("id1")).agg(
+        ids_in_word("id1").alias("record_count"),
+        F.min("id1").alias("first_id1"),
+        F.max("id1").alias("last_id1"),
+        F.max("id2").alias("last_id2"),
+    )
 
 
 def session_spans(fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Return each session's ``record_count`` and its meta-id window, ``first_id1`` to ``last_id2``."""
-    words = fields.groupBy(*by, "session_id", word_of("id1")).agg(
-        ids_in_word("id1").alias("record_count"), F.min("id1").alias("first_id1"), F.max("id2").alias("last_id2")
+    """Return each session's ``record_count`` and its meta ids ``first_id1``, ``last_id1`` and ``last_id2``."""
+    return word_spans(fields, by).groupBy(*by, "session_id").agg(
+        F.sum("record_count").alias("record_count"),
+        F.min("first_id1").alias("first_id1"),
+        F.max("last_id1").alias("last_id1"),
+        F.max("last_id2").alias("last_id2"),
     )
-    return summarize_spans(words, [*by, "session_id"]).drop("session_count")
 
 
 def summarize_spans(spans: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from fieldfold.operators.folding import (
     from_maps,
     key_catalog,
     last_values,
+    session_maps,
     to_maps,
     to_wide,
     with_readable_time,
@@ -125,13 +126,13 @@ def session_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_map_lookup(spark: SparkSession, data_dir: str, key: str = "alias.host") -> DataFrame:
     """Fold every session into a map of its own keys, and show the map's size and one of its entries."""
-    sessions = to_maps(last_values(read_fields(spark, data_dir)))
+    sessions = session_maps(read_fields(spark, data_dir))
     return sessions.select("session_id", F.size("fields").alias("key_count"), F.col("fields")[key].alias("entry"))
 
 
 def richest_session_fields(spark: SparkSession, data_dir: str, min_keys: int = 15) -> DataFrame:
     """Return, in long form, the last values of the sessions that have at least ``min_keys`` keys."""
-    return from_maps(to_maps(last_values(read_fields(spark, data_dir))).where(F.size("fields") >= min_keys))
+    return from_maps(session_maps(read_fields(spark, data_dir)).where(F.size("fields") >= min_keys))
 
 
 def flat_session_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

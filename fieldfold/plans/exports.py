@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldfold.functions.predicates import SessionFilter, require_filter
 from fieldfold.functions.records import count_object
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, commonest, count_columns, count_values, widen_counts
-from fieldfold.operators.folding import from_maps, key_catalog, last_values, to_maps, to_wide, value_lists
+from fieldfold.operators.folding import from_maps, key_catalog, session_maps, to_maps, to_wide, value_lists
 from fieldfold.operators.ranking import require_limit
 from fieldfold.operators.selection import (
     DEFAULT_SESSION_LIMIT,
@@ -34,7 +34,7 @@ from fieldfold.plans.standard_hunts import (
 )
 from fieldfold.sinks.files import publish_once, write_json, write_lines, write_table
 from fieldfold.sources.tables import read_fields
-from fieldfold.workspace import cached, materialize, output_folder
+from fieldfold.workspace import materialize, output_folder
 
 # The keys of an endpoint event: who acted where, the acting process (.src) and its target (.dst).
 ENDPOINT_KEYS = (
@@ -99,7 +99,8 @@ def export_pages(
     """Export all sessions as JSON in pages of whole sessions, and return each page's counts and id window.
 
     ``path/index`` fixes every session's page first. The pages then appear under ``path/pages`` a volume at
-    a time, each volume whole or not at all, so running a stopped export again writes just the missing ones.
+    a time, each volume whole or not at all. Running a stopped export again writes just the missing volumes,
+    and reads just their meta-id windows.
     """
     spark = fields.sparkSession
 
@@ -108,9 +109,10 @@ def export_pages(
 
     def write_volume(volume: int, target: str) -> None:
         in_volume = F.col("page_no").between(volume * pages_per_volume + 1, (volume + 1) * pages_per_volume)
-        paged = fields.join(index.where(in_volume).select("session_id", "page_no"), "session_id")
-        by = ["page_no", "session_id"]
-        write_json(to_maps(last_values(paged, by), by), target)
+        listed = index.where(in_volume)
+        low, high = listed.agg(F.min("first_id1"), F.max("last_id1")).first()
+        sessions = session_maps(fields.where(F.col("id1").between(low, high)))
+        write_json(listed.select("session_id", "page_no").join(sessions, "session_id"), target)
 
     publish_once(spark, f"{path}/index", write_index)
     index = spark.read.parquet(f"{path}/index")
@@ -174,14 +176,15 @@ def session_json_round_trip(spark: SparkSession, data_dir: str, output_dir: str
     The keys sit in a ``fields`` member, where none of them can overwrite the session's id.
     """
     folder = output_folder(spark, output_dir, "session_json_round_trip")
-    present = last_values(read_fields(spark, data_dir)).where(F.col("meta_value").isNotNull())
-    return from_maps(write_json(to_maps(present), f"{folder}/sessions"))
+    present = F.map_filter("fields", lambda _, value: value.isNotNull())
+    sessions = session_maps(read_fields(spark, data_dir)).withColumn("fields", present)
+    return from_maps(write_json(sessions, f"{folder}/sessions"))
 
 
 def select_all_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a session table with a column for every key found, and report the keys whose names collide."""
     folder = output_folder(spark, output_dir, "select_all_wide")
-    with cached(to_maps(last_values(read_fields(spark, data_dir)))) as sessions:
-        catalog = write_table(key_catalog(sessions), f"{folder}/keys")
-        write_table(to_wide(sessions, catalog), f"{folder}/sessions")
+    sessions = materialize(session_maps(read_fields(spark, data_dir)), "sessions")
+    catalog = write_table(key_catalog(sessions), f"{folder}/keys")
+    write_table(to_wide(sessions, catalog), f"{folder}/sessions")
     return catalog

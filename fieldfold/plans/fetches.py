@@ -24,6 +24,7 @@ from fieldfold.sources.remote import (
     listed_ids,
     owned_records,
     query_requests,
+    saved_id_lists,
     session_lookups,
     shard_requests,
     value_requests,
@@ -56,7 +57,7 @@ def two_phase_remote_fetch(
 ) -> DataFrame:
     """Fetch in full every session that the saved id lists name, and gather all values of each key."""
     folder = output_folder(spark, output_dir, "two_phase_remote_fetch")
-    ids = listed_ids(read_json_table(spark, data_dir, "query_responses"))
+    ids = listed_ids(saved_id_lists(read_json_table(spark, data_dir, "query_responses")))
     if transport is None:
         attempts = read_json_table(spark, data_dir, "lookup_responses")
         transport = SavedAnswers.latest(attempts, ["query_text"], "lookup_id")
@@ -66,7 +67,7 @@ def two_phase_remote_fetch(
 def resume_remote_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell which listed sessions a stopped fetch has done, failed or not tried, and queue all but the done."""
     folder = output_folder(spark, output_dir, "resume_remote_fetch")
-    ids = listed_ids(read_json_table(spark, data_dir, "query_responses"))
+    ids = listed_ids(saved_id_lists(read_json_table(spark, data_dir, "query_responses")))
     tried = (
         decode_responses(read_json_table(spark, data_dir, "lookup_responses"))
         .groupBy("query_text")
@@ -133,13 +134,12 @@ def sharded_live_scan(
     transport: Transport | None = None,
     records_per_shard: int = 250,
     max_shards: int = 16,
-    longest_record: int = 1024,
 ) -> DataFrame:
     """Pull each saved query again in parallel meta-id ranges, regrouping the sessions that a boundary cuts.
 
-    A query's earlier answer gives its id window and its size, and so the number of shards. The ranges
-    overlap by ``longest_record`` ids. Returns one row per query and session, with the number of shards it
-    came in. ``complete`` is false if any shard of the query failed, for then records may be missing.
+    A query's earlier answer gives its size and its id window, and so the number and place of the cuts.
+    Returns one row per query and session, with the number of shards that it came in. ``complete`` is false
+    if any shard of the query failed, for then records may be missing.
     """
     folder = output_folder(spark, output_dir, "sharded_live_scan")
     saved = read_table(spark, data_dir, "query_responses")
@@ -147,8 +147,7 @@ def sharded_live_scan(
     windows = audit_answers(decode_responses(read_json_table(spark, data_dir, "query_responses")), *query)
     windows = materialize(windows.select(*query, "record_count", "first_id1", "last_id2"), "windows")
     shards = F.least(F.ceil(F.col("record_count") / records_per_shard), F.lit(max_shards))
-    requests = shard_requests(windows.dropna(subset=["first_id1", "last_id2"]), shards, longest_record)
-    answers = _fetch_into(folder, requests, transport or SavedAnswers(saved, ["response_id"]))
+    answers = _fetch_into(folder, shard_requests(windows, shards), transport or SavedAnswers(saved, ["response_id"]))
 
     distinct_records = F.sort_array(F.collect_set(F.struct("id1", "meta_key", "meta_value")))
     sessions = (

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfold.functions.predicates import equals, exists
+from fieldfold.functions.predicates import equals
 from fieldfold.functions.values import as_name, as_number, magnitude
 from fieldfold.models.decision_list import predict_by_traits
 from fieldfold.models.itemsets import frequent_sets
@@ -29,6 +29,12 @@ CATEGORY_KEYS = ("direction", "service", "action", "extension", "device.type", "
 # Keys that a sensor only extracts from some protocols, so that having them hints at the service.
 PROTOCOL_KEYS = ("action", "alias.host", "client")
 
+# Keys that give away a session's kind even where `device.type` is lost. The other sessions are logs.
+KIND_MARKS = {
+    "network": ("direction", "service", "size"),
+    "endpoint": ("event.time", "filename.src", "filename.dst", "checksum.src"),
+}
+
 COMMAND_KEYS = ("param.src", "param.dst")
 
 
@@ -97,25 +103,24 @@ def odd_host_name_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_surprise(names, "host_name")
 
 
-def session_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_outlier_scores(spark: SparkSession, data_dir: str, min_bits: float = 5.0) -> DataFrame:
     """Score every session by how unusual its keys and values are among network, endpoint or log sessions.
 
-    Also names the key and the trait that add most. A trait is a value, or for a size its magnitude.
+    An ordinary session scores 0. Any other comes with the key and the trait that add most, where a trait
+    is a value, the magnitude of a size, or the absence of the key.
     """
     fields = read_fields(spark, data_dir)
-    is_endpoint, is_log = equals("device.type", "endpoint").holds, exists("device.type").holds
-    kind = F.when(is_endpoint, "endpoint").when(is_log, "log").otherwise("network")
-    kinds = materialize(fields.groupBy("session_id").agg(kind.alias("kind")), "kinds")
-
     key, value = F.col("meta_key"), F.col("meta_value")
+    kinds = [F.when(F.arrays_overlap("keys", F.lit(list(marks))), kind) for kind, marks in KIND_MARKS.items()]
+    sessions = fields.groupBy("session_id").agg(F.collect_set(key).alias("keys"))
+    sessions = materialize(sessions.withColumn("kind", F.coalesce(*kinds, F.lit("log"))), "sessions")
     trait = F.coalesce(
         F.when(key.isin(*IDENTITY_KEYS) & as_number(value).isNotNull(), "<number>"),
-        F.when(key == "size", F.concat(F.lit("<2^"), magnitude(value), F.lit(">"))),
+        F.when(key == "size", F.concat(F.lit("<below 2^"), magnitude(value), F.lit(">"))),
         value,
         F.lit("<null>"),
     )
-    traits = fields.join(kinds, "session_id").select("session_id", "kind", key, trait.alias("trait")).distinct()
-    return session_surprise(materialize(traits, "traits"))
+    return session_surprise(sessions, fields.select("session_id", key, trait.alias("trait")), min_bits)
 
 
 def command_line_templates(spark: SparkSession, data_dir: str, max_variants: int = 3) -> DataFrame:

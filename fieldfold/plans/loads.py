@@ -74,7 +74,8 @@ def backfill_stored_fields(spark: SparkSession, data_dir: str, output_dir: str |
     )
     changes = write_table_once(changes, f"{folder}/changes")
     untouched = stored.join(changes, "id1", "left_anti").distinct()
-    write_table_once(untouched.unionByName(changes.drop("change")), f"{folder}/meta_fields.parquet")
+    merged = untouched.unionByName(changes.drop("change")).sortWithinPartitions("id1")
+    write_table_once(merged, f"{folder}/meta_fields.parquet")
     return changes.select(*RECORD_COLUMNS, "change")
 
 

@@ -22,7 +22,7 @@ from fieldfold.operators.selection import matching_sessions
 from fieldfold.plans.standard_hunts import inbound_posts, outbound_posts
 from fieldfold.sinks.files import write_table
 from fieldfold.sources.tables import read_fields
-from fieldfold.workspace import materialize, materialize_counted, output_folder
+from fieldfold.workspace import materialize, output_folder
 
 # Keys that identify or date a session; nearly every value of them is unique.
 IDENTITY_KEYS = ("sessionid", "time", "event.time")
@@ -117,9 +117,9 @@ def hunt_value_lift(spark: SparkSession, data_dir: str, min_sessions: int = 5) -
     The store is only counted for the values that at least ``min_sessions`` of those posts hold.
     """
     fields = read_fields(spark, data_dir)
-    hunted, hunt_total = materialize_counted(matching_sessions(fields, outbound_posts()), "hunted")
+    hunted = materialize(matching_sessions(fields, outbound_posts()), "hunted")
     in_hunt = count_values(fields.join(hunted, "session_id", "left_semi")).toDF(*KEY_AND_VALUE, "hunt_count")
     in_hunt = materialize(in_hunt.where(F.col("hunt_count") >= min_sessions), "hunt-values")
     in_store = count_values(fields.join(in_hunt, list(KEY_AND_VALUE), "left_semi")).toDF(*KEY_AND_VALUE, "all_count")
-    lift = (F.col("hunt_count") / hunt_total) / (F.col("all_count") / count_sessions(fields))
+    lift = (F.col("hunt_count") / hunted.count()) / (F.col("all_count") / count_sessions(fields))
     return in_hunt.join(in_store, list(KEY_AND_VALUE)).withColumn("lift", lift)

@@ -52,9 +52,9 @@ def saved_hunt_sessions(spark: SparkSession, data_dir: str, output_dir: str | No
     hunts = _runnable(spark, data_dir, "sessions", DEFAULT_SESSION_LIMIT, folder)
 
     def selected_records(sessions: DataFrame) -> DataFrame:
-        wanted = materialize(sessions, "sessions").join(hunts.select("hunt_id", "select_keys"), "hunt_id")
         is_selected = (F.size("select_keys") == 0) | F.array_contains("select_keys", F.col("meta_key"))
-        return fields.join(wanted, "session_id").where(is_selected)
+        records = fields.join(materialize(sessions, "sessions"), "session_id")
+        return records.join(hunts.select("hunt_id", "select_keys"), "hunt_id").where(is_selected)
 
     matches = selected_records(HuntMatcher.of(hunts).matches(fields))
     starts = matches.groupBy("hunt_id", "session_id").agg(F.min("id1").alias("start"))

@@ -11,7 +11,7 @@ from fieldfold.functions.aggregates import Conversion, all_values, first_value,
 from fieldfold.functions.times import as_seconds, utc_timestamp
 from fieldfold.functions.values import as_number
 from fieldfold.operators.feeds import feed_runs, inherit_values
-from fieldfold.operators.folding import fold_sessions, last_values, to_sparse, with_readable_time
+from fieldfold.operators.folding import fold_sessions, sparse_sessions, with_readable_time
 from fieldfold.sources.tables import read_fields
 
 COMMON_KEYS = (
@@ -49,7 +49,7 @@ def sessions_lists(spark: SparkSession, data_dir: str, keys: Sequence[str] = COM
 
 def sessions_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return one row per session with the last value of each of its own keys, none known in advance."""
-    sessions = to_sparse(last_values(read_fields(spark, data_dir)))
+    sessions = sparse_sessions(read_fields(spark, data_dir))
     return sessions.select("session_id", F.size("fields").alias("key_count"), "fields")
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldfold.functions.aggregates import last_record
 from fieldfold.functions.names import column_names
 from fieldfold.functions.times import week_start
 from fieldfold.operators.distinct import ids_in_word, word_of
+from fieldfold.operators.folding import fold_sessions
 from fieldfold.sinks.batches import UpsertTable
 from fieldfold.sinks.files import write_table
 from fieldfold.sources.tables import read_fields
@@ -22,28 +24,32 @@ TABLE_KEYS = ("time", "ip.src", "ip.dst", "direction", "service", "action", "ali
 _COLUMNS = column_names(TABLE_KEYS)
 
 
-def _merged(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge rows that cover different records of a session. The order of merging does not matter."""
-    return rows.groupBy(*by, "session_id").agg(
-        *[F.max(name).alias(name) for name in _COLUMNS.values()],
-        F.sum("record_count").alias("record_count"),
-        F.min("first_stored_at").alias("first_stored_at"),
-        F.max("last_stored_at").alias("last_stored_at"),
-    )
-
-
 def fold_increment(fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fold records into rows for ``SessionTable.apply``. A value keeps its ``id1``, to settle later merges."""
-    words = fields.groupBy(*by, "session_id", word_of("id1")).agg(
-        *[
-            F.max(F.when(F.col("meta_key") == key, F.struct("id1", "meta_value"))).alias(name)
-            for key, name in _COLUMNS.items()
-        ],
-        ids_in_word("id1").alias("record_count"),
-        F.min("stored_at").alias("first_stored_at"),
-        F.max("stored_at").alias("last_stored_at"),
+    session = [*by, "session_id"]
+    totals = (
+        fields.groupBy(*session, word_of("id1"))
+        .agg(ids_in_word("id1").alias("records"), F.min("stored_at").alias("first"), F.max("stored_at").alias("last"))
+        .groupBy(*session)
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.min("first").alias("first_stored_at"),
+            F.max("last").alias("last_stored_at"),
+        )
+    )
+    return totals.join(fold_sessions(fields, TABLE_KEYS, last_record, by=session), session, "left")
+
+
+def _merged(increment: DataFrame, known: DataFrame) -> DataFrame:
+    """Merge what the table knows of a session into its new row. The order of increments does not matter."""
+    both = increment.join(known.select("session_id", F.struct("*").alias("known")), "session_id", "left")
+    return both.withColumns(
+        {
+            **{name: F.greatest(name, f"known.{name}") for name in [*_COLUMNS.values(), "last_stored_at"]},
+            "first_stored_at": F.least("first_stored_at", "known.first_stored_at"),
+            "record_count": F.col("record_count") + F.coalesce("known.record_count", F.lit(0)),
+        }
     )
-    return _merged(words, by)
 
 
 @dataclass(frozen=True)
@@ -76,7 +82,7 @@ class SessionTable:
         if name in finished:
             return
         if finished:
-            increment = _merged(table.read(keys=increment).unionByName(increment), [])
+            increment = _merged(increment, table.read(keys=increment))
         table.write_batch(increment, len(finished), label=name)
 
     def read(self) -> DataFrame:

@@ -25,6 +25,9 @@ LOOKUP_PREFIX = "select * where sessionid="
 # A value-count request asks for this many times the values wanted; the answer is trimmed afterwards.
 VALUE_SIZE_FACTOR = 8
 
+# No record is expected to span more meta ids than this.
+LONGEST_RECORD = 1024
+
 _JSON_ANSWER = urlencode({"force-content-type": "application/json"})
 
 
@@ -40,7 +43,7 @@ def query_requests(
     Adds the ``arguments`` to send, where 0 stands for an open bound, and ``rejected``, the reason not to.
     With ``allow_empty`` it is left to the database to judge an empty query.
     """
-    low, high = (F.lit(0) if bound is None else bound for bound in (low, high))
+    low, high = (F.coalesce(F.lit(bound), F.lit(0)) for bound in (low, high))
     arguments = F.concat_ws(
         "&",
         F.lit("msg=query"),
@@ -84,9 +87,13 @@ def session_lookups(ids: DataFrame, endpoint: Endpoint, id_column: str = "sessio
     )
 
 
-def listed_ids(responses: DataFrame) -> DataFrame:
-    """Return each distinct ``sessionid`` that the good answers to id-list queries name."""
-    id_lists = decode_responses(responses.where(F.col("query_text").startswith(ID_LIST_PREFIX)))
+def saved_id_lists(responses: DataFrame) -> DataFrame:
+    """Decode those saved answers that belong to the first phase of a fetch."""
+    return decode_responses(responses.where(F.col("query_text").startswith(ID_LIST_PREFIX)))
+
+
+def listed_ids(id_lists: DataFrame) -> DataFrame:
+    """Return each distinct ``sessionid`` that the good ones among decoded id lists name."""
     return (
         flatten_fields(id_lists, fields=records())
         .where((F.col("meta_key") == "sessionid") & F.col("meta_value").isNotNull())
@@ -108,26 +115,27 @@ def fetch(requests: DataFrame, transport: Transport, path: str) -> DataFrame:
     return write_table_once(answers.unionByName(rejected, allowMissingColumns=True), path)
 
 
-def shard_requests(queries: DataFrame, shards: Column, overlap: int) -> DataFrame:
-    """Split each query's meta-id window, ``first_id1`` to ``last_id2``, into ``shards`` requests.
+def shard_requests(queries: DataFrame, shards: Column, overlap: int = LONGEST_RECORD) -> DataFrame:
+    """Split each query into ``shards`` requests by cutting its meta-id window, ``first_id1`` to ``last_id2``.
 
-    A shard owns the records that start from its ``shard_low`` to its ``shard_high``. The database only
-    returns records that also end within the bounds, so each request reaches ``overlap`` ids further.
+    The window only places the cuts: the first and the last shard are open-ended, and a query without a
+    usable window is one request. A shard owns the records that start from its ``shard_low`` to its
+    ``shard_high``. The database only returns records that also end within the bounds, so each request
+    reaches ``overlap`` ids further.
     """
-    width = F.expr("(last_id2 - first_id1) div shards + 1")
-    low = F.col("first_id1") + F.col("shard_no") * width
+    usable = (F.col("first_id1") > 0) & (F.col("first_id1") < F.col("last_id2"))
+    shard_no, width = F.col("shard_no"), F.expr("(last_id2 - first_id1) div shards + 1")
     split = (
-        queries.withColumn("shards", F.greatest(shards, F.lit(1)))
-        .withColumn("shard_no", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .withColumns({"shard_low": low, "shard_high": F.least(low + width - 1, "last_id2")})
-        .where(F.col("shard_low") <= F.col("last_id2"))
+        queries.withColumn("shards", F.greatest(F.when(usable, shards), F.lit(1)))
+        .withColumn("shard_no", F.explode(F.sequence(F.lit(1), "shards")))
+        .withColumn("shard_low", F.when(shard_no > 1, F.col("first_id1") + (shard_no - 1) * width))
+        .withColumn("shard_high", F.when(shard_no < F.col("shards"), F.col("first_id1") + shard_no * width - 1))
     )
-    reach = F.least(F.col("shard_high") + overlap, "last_id2")
-    return query_requests(split.drop("shards"), F.col("shard_low"), reach)
+    return query_requests(split.drop("shards"), F.col("shard_low"), F.col("shard_high") + overlap)
 
 
 def owned_records(answers: DataFrame, *keep: str) -> DataFrame:
-    """Flatten the answers to ``shard_requests``, taking each record from the one shard that owns it."""
+    """Flatten the answers to ``shard_requests``, dropping the records that belong to another shard."""
     found = flatten_fields(answers, *keep, "shard_no", "shard_low", "shard_high", fields=records())
-    owned = F.col("id1").between(F.col("shard_low"), F.col("shard_high"))
-    return found.where(owned).drop("shard_low", "shard_high")
+    foreign = (F.col("id1") < F.col("shard_low")) | (F.col("id1") > F.col("shard_high"))
+    return found.where(~foreign.eqNullSafe(True)).drop("shard_low", "shard_high")

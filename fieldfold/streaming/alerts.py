@@ -11,7 +11,7 @@ from fieldfold.operators.hunts import HuntMatcher, validate_hunts
 from fieldfold.operators.watchlist import value_hits
 from fieldfold.sinks.batches import AppendTable
 from fieldfold.sources.tables import read_table, stream_table
-from fieldfold.streaming.runner import run_appending, run_into, run_upserting
+from fieldfold.streaming.runner import of_sessions, run_appending, run_into, run_upserting
 from fieldfold.workspace import materialize, output_folder
 
 
@@ -29,8 +29,9 @@ def stream_saved_hunt_alerts(spark: SparkSession, data_dir: str, output_dir: str
 
     def new_alerts(changed: DataFrame) -> DataFrame:
         # Storing the changes first updates the state even where a join turns out to have nothing to do.
-        matches = matcher.satisfied_hunts(materialize(changed, "changed-sessions"))
-        return matches.join(alerts.read(), ["hunt_id", "session_id"], "left_anti")
+        changed = materialize(changed, "changed-sessions")
+        raised = of_sessions(alerts.read(), changed)
+        return matcher.satisfied_hunts(changed).join(raised, ["hunt_id", "session_id"], "left_anti")
 
     return run_into(passed, alerts, new_alerts)
 

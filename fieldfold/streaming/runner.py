@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fieldfold.sinks.batches import AppendTable, UpsertTable
@@ -73,3 +74,12 @@ def run_into(
 def run_upserting(stream: DataFrame, key: Sequence[str], path: str) -> DataFrame:
     """Keep a table with the current row of each ``key`` of an aggregated stream, and return it."""
     return run_into(stream, UpsertTable(stream.sparkSession, path, stream.schema, key))
+
+
+def of_sessions(history: DataFrame, touched: DataFrame) -> DataFrame:
+    """Look up what a table holds on the sessions of a stored micro-batch.
+
+    Session ids grow with time, so the batch's range of ids lets the scan skip most of the older files.
+    """
+    low, high = touched.agg(F.min("session_id"), F.max("session_id")).first()
+    return history.where(F.col("session_id").between(low, high)).join(touched, "session_id", "left_semi")

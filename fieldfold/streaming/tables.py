@@ -7,22 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfold.functions.aggregates import all_values, last_value
+from fieldfold.functions.aggregates import all_records, last_record
 from fieldfold.functions.names import column_names
 from fieldfold.functions.times import hour_start
 from fieldfold.functions.values import as_name
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, KEY_AND_VALUE, commonest
+from fieldfold.operators.distinct import bits_in_word, word_of
 from fieldfold.sinks.batches import AppendTable, UpsertTable
 from fieldfold.sources.tables import stream_table
 from fieldfold.sources.wire import decode_responses, failed_responses, flatten_fields, records
-from fieldfold.streaming.runner import run_batches, run_into, run_upserting
+from fieldfold.streaming.runner import of_sessions, run_batches, run_into, run_upserting
 from fieldfold.workspace import cached, output_folder
 
 
 def stream_lookup_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode lookup answers as they land, appending their records to a table and failures to another."""
     folder = output_folder(spark, output_dir, "stream_lookup_ingest")
-    decoded = decode_responses(stream_table(spark, data_dir, "lookup_responses"))
+    # A micro-batch is often one file, and decoding it costs far more than spreading it over the cores.
+    decoded = decode_responses(stream_table(spark, data_dir, "lookup_responses").repartition("lookup_id"))
 
     def field_records(answers: DataFrame) -> DataFrame:
         return flatten_fields(answers, "lookup_id", fields=records()).drop("id2", "count")
@@ -40,22 +42,44 @@ def stream_lookup_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_session_assembly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Assemble sessions from the feed of records, updating each in a table as its late fields come in."""
+    """Assemble sessions from the feed of records, updating each in a table as its late fields come in.
+
+    Spotting repeated records in the state store would take an entry for every record ever seen. Instead,
+    a micro-batch is folded into ``parts``, which note their records as bits and so merge to the same
+    result however often a record comes. The sessions that it touches are then rebuilt from their parts.
+    """
     folder = output_folder(spark, output_dir, "stream_session_assembly")
     names = column_names(["ip.src", "alias.host", "user.src"])
-    needed = F.col("meta_key").isin(*names, "action")
-    sessions = (
-        stream_table(spark, data_dir, "meta_fields")
-        .select("session_id", "id1", *[F.when(needed, F.col(name)).alias(name) for name in KEY_AND_VALUE])
-        .dropDuplicates(["id1"])
-        .groupBy("session_id")
-        .agg(
-            *[last_value(key).alias(name) for key, name in names.items()],
-            all_values("action").alias("actions"),
-            F.count("*").alias("record_count"),
+    feed = stream_table(spark, data_dir, "meta_fields")
+
+    def fold(fields: DataFrame) -> DataFrame:
+        value = F.when(F.col("meta_key").isin(*names, "action"), F.col("meta_value"))
+        return fields.withColumn("meta_value", value).groupBy("session_id", word_of("id1")).agg(
+            *[last_record(key).alias(name) for key, name in names.items()],
+            all_records("action").alias("actions"),
+            bits_in_word("id1").alias("seen"),
         )
-    )
-    return run_upserting(sessions, ["session_id"], f"{folder}/sessions")
+
+    def assemble(found: DataFrame) -> DataFrame:
+        latest = [F.max(name).alias(name) for name in names.values()]
+        actions = F.array_distinct(F.flatten(F.collect_set("actions"))).alias("actions")
+        words = found.groupBy("session_id", "word").agg(*latest, actions, F.bit_count(F.bit_or("seen")).alias("records"))
+        return words.groupBy("session_id").agg(
+            *[F.max(name)["meta_value"].alias(name) for name in names.values()],
+            F.sort_array(F.flatten(F.collect_set("actions")))["meta_value"].alias("actions"),
+            F.sum("records").alias("record_count"),
+        )
+
+    parts = AppendTable(spark, f"{folder}/parts", fold(feed).schema)
+    sessions = UpsertTable(spark, f"{folder}/sessions", assemble(fold(feed)).schema, ["session_id"])
+
+    def write(fields: DataFrame, batch: int) -> None:
+        parts.write_batch(fold(fields), batch)
+        touched = parts.history().where(F.col("batch") == batch)
+        sessions.write_batch(assemble(of_sessions(parts.read(), touched)), batch)
+
+    run_batches(feed, write, f"{sessions.path}.checkpoint")
+    return sessions.read()
 
 
 def stream_hourly_top_values(
