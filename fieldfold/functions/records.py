@@ -51,7 +51,9 @@ def merge_fields(entries: Column | str) -> Column:
     """Fold an array of entries into one pair per key, whatever their sessions; the last value wins."""
 
     def placed(entry: Column, index: Column) -> Column:
-        return F.struct(entry["meta_key"].alias("meta_key"), index.alias("place"), entry["meta_value"].alias("meta_value"))
+        return F.struct(
+            entry["meta_key"].alias("meta_key"), index.alias("place"), entry["meta_value"].alias("meta_value")
+        )
 
     return last_per_key(F.transform(entries, placed))
 

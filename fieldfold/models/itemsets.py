@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldfold.operators.joins import skew_join
 from fieldfold.workspace import materialize
 
 
@@ -16,8 +17,8 @@ def frequent_sets(items: DataFrame, min_sessions: int) -> DataFrame:
     number of frequent items even for a session with millions of values.
     """
     common = materialize(items.groupBy("item").count().where(F.col("count") >= min_sessions), "common-items")
-    baskets = items.join(common, "item", "left_semi").groupBy("session_id").agg(F.collect_set("item").alias("items"))
-    baskets = materialize(baskets.select("items"), "baskets")
+    per_session = skew_join(items, common, "item", "left_semi").groupBy("session_id")
+    baskets = materialize(per_session.agg(F.collect_set("item").alias("items")).select("items"), "baskets")
     basket_count = baskets.count()
     if basket_count < min_sessions:
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))

@@ -7,27 +7,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldfold.operators.joins import skew_join
 from fieldfold.workspace import materialize
 
 # Programs are hashed into this many dimensions for the clustering, however many there are.
 DIMENSIONS = 256
 
 
-def peer_groups(launches: DataFrame, groups: int, seed: int = 0) -> DataFrame:
+def peer_groups(launches: DataFrame, groups: int, starts: int = 3) -> DataFrame:
     """Cluster the hosts of ``(host, program)`` rows by their launch counts, scaled to length 1.
 
     Returns each host's ``launch_count``, its ``peer_group`` and its ``distance`` from the group's mean.
+    K-means can settle on a poor split, so the best of several ``starts`` is taken.
     """
     counts = materialize(launches.groupBy("host", "program").agg(F.count("*").alias("launches")), "launch-counts")
-    hosts = materialize(_assign(counts, groups, seed), "peers")
-    profiles = counts.join(hosts, "host").withColumn("weight", F.col("launches") / F.col("length"))
+    hosts = materialize(_assign(counts, groups, starts), "peers")
+    profiles = skew_join(counts, hosts, "host").withColumn("weight", F.col("launches") / F.col("length"))
 
     # With s the sum of a group's n profiles, the squared distance of p is 1 - 2 p.s / n + s.s / n².
     sums = materialize(profiles.groupBy("peer_group", "program").agg(F.sum("weight").alias("total")), "group-sums")
     spread = sums.groupBy("peer_group").agg(F.sum(F.col("total") ** 2).alias("square"))
     squared = 1 - 2 * F.col("product") / F.col("count") + F.col("square") / F.col("count") ** 2
     return (
-        profiles.join(sums, ["peer_group", "program"])
+        skew_join(profiles, sums, ["peer_group", "program"])
         .groupBy("host", "peer_group")
         .agg(F.sum("launches").alias("launch_count"), F.sum(F.col("weight") * F.col("total")).alias("product"))
         .join(F.broadcast(spread.join(hosts.groupBy("peer_group").count(), "peer_group").limit(groups)), "peer_group")
@@ -35,7 +37,7 @@ def peer_groups(launches: DataFrame, groups: int, seed: int = 0) -> DataFrame:
     )
 
 
-def _assign(counts: DataFrame, groups: int, seed: int) -> DataFrame:
+def _assign(counts: DataFrame, groups: int, starts: int) -> DataFrame:
     """Return each host's ``peer_group`` and the ``length`` of its vector of launch counts."""
     # Random signs make the hashed vectors keep their distances on average (Weinberger et al., 2009).
     code = F.xxhash64("program")
@@ -52,5 +54,7 @@ def _assign(counts: DataFrame, groups: int, seed: int) -> DataFrame:
         return hosts.select("host", "length", F.lit(0).alias("peer_group"))
     vectors = hosts.withColumn("features", array_to_vector("profile"))
     # The block solver fails when there are fewer distinct profiles than groups.
-    model = KMeans(k=groups, seed=seed, solver="row", predictionCol="peer_group").fit(vectors)
+    means = KMeans(k=groups, solver="row", tol=0.01, predictionCol="peer_group")
+    fits = (means.fit(vectors, {means.seed: seed}) for seed in range(starts))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return model.transform(vectors).select("host", "length", "peer_group")

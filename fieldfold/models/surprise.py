@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfold.operators.distinct import count_ids
+from fieldfold.operators.joins import skew_join
 from fieldfold.workspace import materialize
 
 
@@ -34,7 +35,7 @@ def session_surprise(sessions: DataFrame, traits: DataFrame, min_bits: float) ->
     spares the many ordinary traits a second shuffle. Both inputs are read several times.
     """
     place, trait = ["kind", "meta_key"], ["kind", "meta_key", "trait"]
-    traits = traits.join(sessions.select("session_id", "kind"), "session_id")
+    traits = skew_join(traits, sessions.select("session_id", "kind"), "session_id")
     held = materialize(count_ids(traits, trait, "session_id", "holders"), "trait-counts")
     entropy = F.log2(F.sum("holders")) - F.sum(F.col("holders") * F.log2("holders")) / F.sum("holders")
     keys = materialize(
@@ -48,12 +49,12 @@ def session_surprise(sessions: DataFrame, traits: DataFrame, min_bits: float) ->
     notable = F.col("bits") >= min_bits
 
     rarity = F.log2(F.col("of_kind") / F.col("holders")) - F.col("entropy")
-    rare = materialize(held.join(keys, place).select(*trait, rarity.alias("bits")).where(notable), "rare-traits")
-    rare_traits = traits.join(rare, trait).select("session_id", "meta_key", "trait", "bits").distinct()
+    rare = materialize(skew_join(held, keys, place).select(*trait, rarity.alias("bits")).where(notable), "rare-traits")
+    rare_traits = skew_join(traits, rare, trait).select("session_id", "meta_key", "trait", "bits").distinct()
 
     absence = F.log2((F.col("of_kind") + 1) / (F.col("of_kind") - F.col("with_key") + 1))
     usual = keys.select(*place, F.lit("<absent>").alias("trait"), absence.alias("bits")).where(notable)
-    missing_keys = sessions.join(usual, "kind").where(~F.array_contains("keys", F.col("meta_key")))
+    missing_keys = skew_join(sessions, usual, "kind").where(~F.array_contains("keys", F.col("meta_key")))
 
     findings = rare_traits.unionByName(missing_keys.select(*rare_traits.columns)).groupBy("session_id").agg(
         F.sum("bits").alias("score"), F.max(F.struct(F.col("bits").cast("float"), "meta_key", "trait")).alias("oddest")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldfold.operators.joins import skew_join
 from fieldfold.workspace import materialize
 
 _TOKEN = r'"[^"]*+"|\S++'
@@ -47,6 +48,8 @@ def learn_templates(commands: DataFrame, max_variants: int) -> DataFrame:
         .groupBy("shape")
         .agg(F.collect_list("place").alias("places"))
     )
-    general = F.transform("tokens", lambda token, place: F.when(F.array_contains("places", place), "<*>").otherwise(token))
-    learned = shaped.join(materialize(variable, "variable-places"), "shape", "left")
+    general = F.transform(
+        "tokens", lambda token, place: F.when(F.array_contains("places", place), "<*>").otherwise(token)
+    )
+    learned = skew_join(shaped, materialize(variable, "variable-places"), "shape", "left")
     return learned.select("command", F.array_join(general, " ").alias("template"))

@@ -1,11 +1,13 @@
-"""A classifier that tells malicious sessions from harmless ones by their keys and values."""
+"""A classifier that tells malicious sessions from harmless ones by their keys and values.
+
+It is naive Bayes, which needs one pass over the examples and ranks as well here as a logistic regression.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldfold.functions.values import magnitude
 
-FEATURE_COUNT = 1 << 16
+FEATURE_COUNT = 1 << 17
 
 # Terms are hashed into this range before they are collected, which bounds the row of any session.
 _TERM_RANGE = 1 << 20
@@ -29,23 +31,35 @@ def session_terms(fields: DataFrame, ignored_keys: Iterable[str]) -> DataFrame:
     coarse = F.when(key.startswith("ip."), F.substring_index(value, ".", 3)).otherwise(
         F.coalesce(magnitude(value).cast("string"), F.substring_index(value, " ", 1))
     )
-    forms = (F.xxhash64(key), F.xxhash64(key, F.lit("="), value), F.xxhash64(key, F.lit("~"), coarse))
-    terms = [F.collect_set(F.when(~key.isin(*ignored_keys), F.pmod(form, _TERM_RANGE).cast("int"))) for form in forms]
-    return fields.groupBy("session_id").agg(F.concat(*terms).alias("terms"))
+    forms = {"key": F.xxhash64(key), "exact": F.xxhash64(key, value), "coarse": F.xxhash64(coarse, key)}
+    used = ~key.isin(*ignored_keys)
+    hashed = [F.when(used, F.pmod(form, _TERM_RANGE).cast("int")).alias(name) for name, form in forms.items()]
+    terms = F.concat(*map(F.collect_set, forms))
+    return fields.select("session_id", *hashed).groupBy("session_id").agg(terms.alias("terms"))
+
+
+def _with_features(sessions: DataFrame, feature_count: int) -> DataFrame:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=feature_count, binary=True).transform(sessions)
 
 
-def train_classifier(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to sessions with ``terms`` and a ``label`` of 1 or 0."""
-    # One blank example of each class keeps the fit defined when the verdicts are all alike, or missing.
+def train_classifier(examples: DataFrame) -> NaiveBayesModel:
+    """Fit the model to sessions with ``terms`` and a ``label`` of 1 or 0."""
+    # One blank example of each class keeps the model defined when the verdicts are all alike, or missing.
     blanks = examples.sparkSession.range(2, numPartitions=1).select(
         F.array().cast("array<int>").alias("terms"), F.col("id").cast("int").alias("label")
     )
-    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
-    regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=40, tol=1e-4)
-    return Pipeline(stages=[vectors, regression]).fit(examples.select("terms", "label").unionByName(blanks))
+    examples = examples.select("terms", "label").unionByName(blanks)
+    return NaiveBayes(smoothing=0.2).fit(_with_features(examples, FEATURE_COUNT))
 
 
-def score_sessions(model: PipelineModel, sessions: DataFrame) -> DataFrame:
-    """Replace the sessions' ``terms`` by ``score``, the estimated probability of being malicious."""
+def score_sessions(model: NaiveBayesModel, sessions: DataFrame) -> DataFrame:
+    """Replace the sessions' ``terms`` by a ``score`` between 0 and 1, higher meaning more likely malicious.
+
+    Terms of one session are far from independent, so the model's own probabilities crowd at 0 and 1,
+    where they would tie. The log odds are damped by the number of terms to keep the scores apart.
+    """
+    likelihoods = vector_to_array("rawPrediction")
+    log_odds = (likelihoods[1] - likelihoods[0]) / F.sqrt(F.size("terms") + 1)
     others = [name for name in sessions.columns if name != "terms"]
-    return model.transform(sessions).select(*others, vector_to_array("probability")[1].alias("score"))
+    scored = model.transform(_with_features(sessions, model.numFeatures))
+    return scored.select(*others, (1 / (1 + F.exp(-log_odds))).alias("score"))

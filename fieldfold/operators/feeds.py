@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldfold.functions.names import column_names
 from fieldfold.operators.distinct import word_of
 from fieldfold.operators.folding import fold_sessions
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.ordered import fill_forward, number_runs
 from fieldfold.operators.selection import summarize_spans, word_spans
 from fieldfold.workspace import materialize
@@ -28,8 +29,7 @@ def feed_runs(fields: DataFrame, feed: str = "sensor_id") -> DataFrame:
     spans = materialize(word_spans(fields, [feed]).withColumn("tangled", F.bool_or(overlaps).over(whole_word)), "spans")
     tangled_words = materialize(spans.where("tangled").select(feed, "word"), "tangled-words")
     singles = (
-        fields.select("*", word_of("id1"))
-        .join(tangled_words, [feed, "word"], "left_semi")
+        skew_join(fields.select("*", word_of("id1")), tangled_words, [feed, "word"], "left_semi")
         .selectExpr(feed, "session_id", "1 AS record_count", "id1 AS first_id1", "id2 AS last_id2")
         .distinct()
     )

@@ -12,6 +12,7 @@ from fieldfold.functions.names import column_name, column_names
 from fieldfold.functions.predicates import SessionFilter
 from fieldfold.functions.records import last_per_key
 from fieldfold.functions.times import readable_time
+from fieldfold.operators.joins import skew_join
 from fieldfold.workspace import materialize
 
 SESSION = ("session_id",)
@@ -77,7 +78,7 @@ def to_maps(per_key: DataFrame, by: Sequence[str] = SESSION, value: str = "meta_
     return to_sparse(per_key, by, value).withColumn("fields", F.map_from_entries("fields"))
 
 
-def sparse_sessions(fields: DataFrame, max_records: int = 100_000) -> DataFrame:
+def sparse_sessions(fields: DataFrame, max_records: int = 10_000) -> DataFrame:
     """Give what ``to_sparse(last_values(fields))`` gives, shuffling a row per session instead of per record.
 
     A session's records are gathered into one row and reduced there. That is only safe for sessions of up
@@ -87,12 +88,12 @@ def sparse_sessions(fields: DataFrame, max_records: int = 100_000) -> DataFrame:
     crowded = materialize(sizes.where(F.col("count") > max_records), "crowded-sessions")
     records = fields.select("session_id", "meta_key", "id1", "meta_value")
     reduced = (
-        records.join(crowded, "session_id", "left_semi")
+        skew_join(records, crowded, "session_id", "left_semi")
         .groupBy("session_id", "meta_key")
         .agg(F.max("id1").alias("id1"), F.max_by("meta_value", "id1").alias("meta_value"))
     )
     return (
-        records.join(crowded, "session_id", "left_anti")
+        skew_join(records, crowded, "session_id", "left_anti")
         .unionByName(reduced)
         .groupBy("session_id")
         .agg(last_per_key(F.collect_list(F.struct("meta_key", "id1", "meta_value"))).alias("fields"))

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfold.operators.ordered import SLICE, sliced
+from fieldfold.operators.joins import skew_join
+from fieldfold.operators.ordered import sliced, task_per_slice
 from fieldfold.workspace import cached, materialize
 
 
@@ -44,7 +45,7 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
         targets = settled.unionByName(moving).select(
             F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("target")
         )
-        jumped = moving.join(targets, "root").selectExpr(
+        jumped = skew_join(moving, targets, "root").selectExpr(
             "node", "parent", "target.root", "depth + target.depth AS depth", "target.arrived"
         )
         latest = materialize(jumped, "pointers")
@@ -66,8 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")), "merges")
         merges.append(merge)
         contracted = (
-            edges.join(merge.toDF("a", "left"), "a")
-            .join(merge.toDF("b", "right"), "b")
+            skew_join(skew_join(edges, merge.toDF("a", "left"), "a"), merge.toDF("b", "right"), "b")
             .where(F.col("left") != F.col("right"))
             .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
         )
@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     leaders = merges.pop()
     for merge in reversed(merges):
-        followed = merge.join(leaders.toDF("leader", "final"), "leader", "left")
+        followed = skew_join(merge, leaders.toDF("leader", "final"), "leader", "left")
         leaders = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")), "components")
     return leaders
 
@@ -127,11 +127,10 @@ def earliest_arrivals(starts: DataFrame, hops: DataFrame) -> DataFrame:
     hops = sliced(hops.select("source", "node", "seconds").dropna().distinct(), [], ["seconds", "node", "source"])
     reached = earliest(starts)
     while True:
+        known = skew_join(hops, reached.toDF("node", "best"), "node", "left")
+        earlier = known.where(F.col("best").isNull() | (F.col("seconds") < F.col("best")))
         useful = (
-            hops.join(reached.toDF("node", "best"), "node", "left")
-            .where(F.col("best").isNull() | (F.col("seconds") < F.col("best")))
-            .join(reached.toDF("source", "since"), "source", "left")
-            .repartition(SLICE)
+            task_per_slice(skew_join(earlier, reached.toDF("source", "since"), "source", "left"), hops)
             .sortWithinPartitions("seconds")
             .select("source", "node", "seconds", (F.col("since") < F.col("seconds")).eqNullSafe(True).alias("is_open"))
         )
@@ -159,7 +158,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_piece
     node_count = max(nodes.count(), 1)
 
     pieces = F.ceil(F.col("out_degree") / edges_per_piece)
-    cut = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+    cut = skew_join(edges, nodes.withColumnRenamed("node", "source"), "source").select(
         "source", F.pmod(F.xxhash64("target"), F.greatest(pieces, F.lit(1))).alias("piece"), "target"
     )
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))

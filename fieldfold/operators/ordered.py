@@ -23,6 +23,11 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) ->
     return materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
+def task_per_slice(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each slice of the ``stored`` table a task of its own; hashing would put several in some."""
+    return rows.repartitionById(max(len(stored.inputFiles()), 1), SLICE)
+
+
 def _within_slice(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """A slice's rows in order, led by the seed row that says what the slice inherits."""
     return Window.partitionBy(*by, SLICE).orderBy(F.desc_nulls_last("_seed"), *order)
@@ -44,7 +49,8 @@ def _seeded(rows: DataFrame, seeds: DataFrame, columns: Mapping[str, Column]) ->
     """Evaluate ``_within_slice`` windows over the rows and their seeds, then drop the seeds."""
     together = rows.unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
     names = dict.fromkeys([*rows.columns, *columns])
-    return together.withColumns(dict(columns)).where(F.col("_seed").isNull()).select(*names).drop(SLICE)
+    evaluated = task_per_slice(together, rows).withColumns(dict(columns))
+    return evaluated.where(F.col("_seed").isNull()).select(*names).drop(SLICE)
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -78,7 +84,7 @@ def number_runs(rows: DataFrame, by: Sequence[str], order: str, label: str, name
     """Number the runs of equal non-null ``label`` in each group from 1, so labels 7, 8, 7 make three."""
     rows = sliced(rows, by, [order])
     local = Window.partitionBy(*by, SLICE).orderBy(order)
-    marked = rows.withColumn("_step", (F.lag(label).over(local) != F.col(label)).cast("bigint"))
+    marked = task_per_slice(rows, rows).withColumn("_step", (F.lag(label).over(local) != F.col(label)).cast("bigint"))
     slices = marked.groupBy(*by, SLICE).agg(
         F.min_by(label, order).alias("_first"),
         F.max_by(label, order).alias("_last"),

@@ -12,6 +12,7 @@ from fieldfold.functions.predicates import SessionFilter, require_filter
 from fieldfold.functions.values import contains_any_case
 from fieldfold.operators.distinct import ids_in_word, word_of
 from fieldfold.operators.folding import fold_sessions
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.ordered import number_rows
 from fieldfold.operators.ranking import require_limit, top_per_group
 from fieldfold.workspace import materialize
@@ -50,7 +51,7 @@ def matching_sessions(fields: DataFrame, where: SessionFilter, **flags: SessionF
 
 def hydrate(fields: DataFrame, ids: DataFrame) -> DataFrame:
     """Keep the records of the sessions that ``ids`` lists. Repeated, null and unknown ids do no harm."""
-    return fields.join(materialize(ids.select("session_id"), "session-ids"), "session_id", "left_semi")
+    return skew_join(fields, materialize(ids.select("session_id"), "session-ids"), "session_id", "left_semi")
 
 
 def select_fields(fields: DataFrame, where: SessionFilter, keys: Iterable[str] | None = None) -> DataFrame:

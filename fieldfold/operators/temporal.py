@@ -112,5 +112,7 @@ def gap_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         histogram.withColumn("median_gap", median)
         .groupBy(*by)
-        .agg(F.sum("times").alias("gap_count"), F.max("median_gap").alias("median_gap"), deviation.alias("gap_deviation"))
+        .agg(
+            F.sum("times").alias("gap_count"), F.max("median_gap").alias("median_gap"), deviation.alias("gap_deviation")
+        )
     )

@@ -116,7 +116,9 @@ def sensor_id_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_value_pivot(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("ip.src", "alias.host")) -> DataFrame:
     """Pivot the first values of some keys, and rename the dotted columns that a pivot makes."""
     chosen = read_fields(spark, data_dir).where(F.col("meta_key").isin(*keys))
-    return normalize_names(chosen.groupBy("session_id").pivot("meta_key", list(keys)).agg(F.min_by("meta_value", "id1")))
+    return normalize_names(
+        chosen.groupBy("session_id").pivot("meta_key", list(keys)).agg(F.min_by("meta_value", "id1"))
+    )
 
 
 def session_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from fieldfold.functions.predicates import equals
 from fieldfold.functions.times import as_seconds, utc_timestamp
 from fieldfold.functions.values import as_name
 from fieldfold.operators.folding import fold_sessions
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.temporal import (
     as_of_join,
     followed_within,
@@ -92,7 +93,8 @@ def renamed_executables(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("file_name", F.struct(-F.col("session_count"), "file_name")).alias("usual_name"),
         F.max("session_count").alias("usual_count"),
     )
-    return names.join(materialize(usual, "usual-names"), "checksum").where(F.col("file_name") != F.col("usual_name"))
+    compared = skew_join(names, materialize(usual, "usual-names"), "checksum")
+    return compared.where(F.col("file_name") != F.col("usual_name"))
 
 
 def beacon_candidates(spark: SparkSession, data_dir: str, min_gaps: int = 5, steadiness: int = 10) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from fieldfold.models.verdicts import score_sessions, session_terms, train_class
 from fieldfold.operators.counts import count_sessions
 from fieldfold.operators.distinct import count_ids
 from fieldfold.operators.folding import fold_sessions
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.selection import select_fields
 from fieldfold.plans.profiles import IDENTITY_KEYS
 from fieldfold.plans.standard_hunts import process_creations
@@ -54,14 +55,14 @@ def verdict_classifier(spark: SparkSession, data_dir: str, output_dir: str | Non
     labels = verdicts.groupBy("session_id").agg(F.max_by("malicious", "verdict_id").alias("label"))
     sessions = session_terms(read_fields(spark, data_dir), IDENTITY_KEYS).join(labels, "session_id", "left")
     sessions = materialize(sessions.withColumn("subset", _subset("label")), "sessions")
-    train_classifier(sessions.where((F.col("subset") == "train") & F.col("label").isin(0, 1))).save(f"{folder}/model")
-    # The saved copy lacks the training summary, which refers to the session and cannot be sent to tasks.
-    return score_sessions(PipelineModel.load(f"{folder}/model"), sessions)
+    model = train_classifier(sessions.where((F.col("subset") == "train") & F.col("label").isin(0, 1)))
+    model.save(f"{folder}/model")
+    return score_sessions(model, sessions)
 
 
 def score_with_saved_model(fields: DataFrame, model_path: str) -> DataFrame:
     """Score later sessions with the model that ``verdict_classifier`` saved, without training."""
-    return score_sessions(PipelineModel.load(model_path), session_terms(fields, IDENTITY_KEYS))
+    return score_sessions(NaiveBayesModel.load(model_path), session_terms(fields, IDENTITY_KEYS))
 
 
 def service_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def service_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sessions = materialize(sessions.withColumn("subset", _subset("known_service")), "sessions")
     examples = sessions.withColumn("label", F.when(F.col("subset") == "train", F.col("known_service")))
-    return sessions.join(materialize(predict_by_traits(examples), "predictions"), "traits", "left").select(
+    return skew_join(sessions, materialize(predict_by_traits(examples), "predictions"), "traits", "left").select(
         "session_id", "known_service", "subset", F.col("prediction").alias("predicted_service")
     )
 
@@ -135,7 +136,7 @@ def command_line_templates(spark: SparkSession, data_dir: str, max_variants: int
         F.count("*").alias("command_count"),
         F.min_by("command", F.struct(F.length("command"), "command")).alias("example"),
     )
-    usage = count_ids(lines.join(templates, "command"), ["template"], "session_id", "session_count")
+    usage = count_ids(skew_join(lines, templates, "command"), ["template"], "session_id", "session_count")
     return usage.join(variety, "template")
 
 

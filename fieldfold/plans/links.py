@@ -10,6 +10,7 @@ from fieldfold.functions.times import utc_timestamp
 from fieldfold.functions.values import as_name
 from fieldfold.operators.folding import fold_sessions
 from fieldfold.operators.graphs import connected_components, earliest_arrivals, page_rank, tree_roots
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.temporal import as_of_join, timed_sessions
 from fieldfold.plans.standard_hunts import inbound_posts, process_creations
 from fieldfold.sources.tables import read_fields
@@ -47,12 +48,14 @@ def login_components(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna()
     )
     parts = F.split("node", ":", 2)
-    entities = connected_components(links).select(parts[0].alias("entity_kind"), parts[1].alias("entity_name"), "leader")
+    entities = connected_components(links).select(
+        parts[0].alias("entity_kind"), parts[1].alias("entity_name"), "leader"
+    )
     components = entities.groupBy("leader").agg(
         F.min(F.when(F.col("entity_kind") == "host", F.col("entity_name"))).alias("component"),
         F.count("*").alias("component_size"),
     )
-    return entities.join(materialize(components, "components"), "leader").drop("leader")
+    return skew_join(entities, materialize(components, "components"), "leader").drop("leader")
 
 
 def lateral_movement_reach(spark: SparkSession, data_dir: str) -> DataFrame:

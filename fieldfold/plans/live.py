@@ -94,7 +94,9 @@ class RemoteDatabase:
         return fetch_full_sessions(listed_ids(id_list), self.endpoint, self.transport, folder)
 
     def _one_row(self, **values: object) -> DataFrame:
-        return self.spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
+        return self.spark.range(1, numPartitions=1).select(
+            *[F.lit(value).alias(name) for name, value in values.items()]
+        )
 
     def _query(self, query: str) -> DataFrame:
         return self._one_row(verb=self.verb, url=self.endpoint.url, query_text=_require_text(query))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldfold.functions.aggregates import first_value
 from fieldfold.operators.folding import fold_sessions, with_readable_time
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.selection import RECORD_COLUMNS
 from fieldfold.plans.answers import read_answers
 from fieldfold.sinks.files import write_table_once
@@ -62,7 +63,7 @@ def backfill_stored_fields(spark: SparkSession, data_dir: str, output_dir: str |
     entries = flatten_fields(read_answers(spark, data_dir, "lookup_responses"), "lookup_id", "fetched_at")
     fetched = materialize(latest_copies(entries, "lookup_id", "fetched_at"), "fetched")
 
-    before = stored.join(fetched, "id1", "left_semi").distinct()
+    before = skew_join(stored, fetched, "id1", "left_semi").distinct()
     before = before.select("id1", F.struct(*_CONTENT).alias("before"), "sensor_id", "stored_at")
     change = (
         F.when(F.col("before").isNull(), "inserted")
@@ -73,7 +74,7 @@ def backfill_stored_fields(spark: SparkSession, data_dir: str, output_dir: str |
         *RECORD_COLUMNS, "sensor_id", F.coalesce("stored_at", "fetched_at").alias("stored_at"), change.alias("change")
     )
     changes = write_table_once(changes, f"{folder}/changes")
-    untouched = stored.join(changes, "id1", "left_anti").distinct()
+    untouched = stored.dropDuplicates(["id1"]).join(changes, "id1", "left_anti")
     merged = untouched.unionByName(changes.drop("change")).sortWithinPartitions("id1")
     write_table_once(merged, f"{folder}/meta_fields.parquet")
     return changes.select(*RECORD_COLUMNS, "change")

@@ -18,6 +18,7 @@ from fieldfold.operators.counts import (
 )
 from fieldfold.operators.distinct import ids_in_word, word_of
 from fieldfold.operators.folding import fold_sessions
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.selection import matching_sessions
 from fieldfold.plans.standard_hunts import inbound_posts, outbound_posts
 from fieldfold.sinks.files import write_table
@@ -43,7 +44,7 @@ def top_values_all_keys(spark: SparkSession, data_dir: str, size: int = DEFAULT_
     """
     fields = read_fields(spark, data_dir)
     top = materialize(commonest(count_values(fields), size), "top-values")
-    occurrences = count_values(fields.join(top, list(KEY_AND_VALUE), "left_semi"), occurrences=True)
+    occurrences = count_values(skew_join(fields, top, KEY_AND_VALUE, "left_semi"), occurrences=True)
     return top.join(occurrences, list(KEY_AND_VALUE)).select(
         *KEY_AND_VALUE, "session_count", "occurrence_count", "position"
     )
@@ -80,9 +81,11 @@ def value_sightings(spark: SparkSession, data_dir: str, output_dir: str | None =
     times = materialize(times.agg(last_converted("time", as_seconds).alias("seconds")), "times")
     values = fields.where(~F.col("meta_key").isin(*IDENTITY_KEYS) & F.col("meta_value").isNotNull())
     sessions = (
-        values.join(times, "session_id", "left")
+        skew_join(values, times, "session_id", "left")
         .groupBy(*KEY_AND_VALUE, word_of("session_id"))
-        .agg(ids_in_word("session_id").alias("sessions"), F.min("seconds").alias("first"), F.max("seconds").alias("last"))
+        .agg(
+            ids_in_word("session_id").alias("sessions"), F.min("seconds").alias("first"), F.max("seconds").alias("last")
+        )
     )
     sensors = values.groupBy(*KEY_AND_VALUE, word_of("sensor_id")).agg(ids_in_word("sensor_id").alias("sensors"))
     sightings = (
@@ -118,8 +121,8 @@ def hunt_value_lift(spark: SparkSession, data_dir: str, min_sessions: int = 5) -
     """
     fields = read_fields(spark, data_dir)
     hunted = materialize(matching_sessions(fields, outbound_posts()), "hunted")
-    in_hunt = count_values(fields.join(hunted, "session_id", "left_semi")).toDF(*KEY_AND_VALUE, "hunt_count")
+    in_hunt = count_values(skew_join(fields, hunted, "session_id", "left_semi")).toDF(*KEY_AND_VALUE, "hunt_count")
     in_hunt = materialize(in_hunt.where(F.col("hunt_count") >= min_sessions), "hunt-values")
-    in_store = count_values(fields.join(in_hunt, list(KEY_AND_VALUE), "left_semi")).toDF(*KEY_AND_VALUE, "all_count")
+    in_store = count_values(skew_join(fields, in_hunt, KEY_AND_VALUE, "left_semi")).toDF(*KEY_AND_VALUE, "all_count")
     lift = (F.col("hunt_count") / hunted.count()) / (F.col("all_count") / count_sessions(fields))
     return in_hunt.join(in_store, list(KEY_AND_VALUE)).withColumn("lift", lift)

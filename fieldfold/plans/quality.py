@@ -9,6 +9,7 @@ from fieldfold.functions.aggregates import last_converted
 from fieldfold.functions.times import as_seconds, utc_timestamp
 from fieldfold.operators.distinct import ids_in_word, word_of
 from fieldfold.operators.folding import fold_sessions
+from fieldfold.operators.joins import skew_join
 from fieldfold.sources.tables import read_fields, read_table
 from fieldfold.workspace import materialize
 
@@ -61,4 +62,4 @@ def duplicate_captures(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.min("sensor") < F.max("sensor")).alias("several_sensors"),
     )
     duplicated = materialize(groups.where("several_sensors"), "groups")
-    return sessions.join(duplicated, traffic).select("session_id", "kept_session_id", "group_size")
+    return skew_join(sessions, duplicated, traffic).select("session_id", "kept_session_id", "group_size")

@@ -11,6 +11,7 @@ from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, KEY_AND_VALUE
 from fieldfold.operators.distinct import count_ids
 from fieldfold.operators.folding import from_maps, last_values, to_maps
 from fieldfold.operators.hunts import HuntMatcher, validate_hunts
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.ranking import top_per_group
 from fieldfold.operators.selection import DEFAULT_SESSION_LIMIT
 from fieldfold.sinks.files import write_json, write_table
@@ -53,7 +54,7 @@ def saved_hunt_sessions(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def selected_records(sessions: DataFrame) -> DataFrame:
         is_selected = (F.size("select_keys") == 0) | F.array_contains("select_keys", F.col("meta_key"))
-        records = fields.join(materialize(sessions, "sessions"), "session_id")
+        records = skew_join(fields, materialize(sessions, "sessions"), "session_id")
         return records.join(hunts.select("hunt_id", "select_keys"), "hunt_id").where(is_selected)
 
     matches = selected_records(HuntMatcher.of(hunts).matches(fields))
@@ -70,12 +71,9 @@ def saved_hunt_values(spark: SparkSession, data_dir: str, output_dir: str | None
     fields = read_fields(spark, data_dir)
     hunts = _runnable(spark, data_dir, "values", DEFAULT_VALUE_LIMIT, folder)
     counted_keys = hunts.select("hunt_id", F.explode("select_keys").alias("meta_key"))
-    held = (
-        fields.where(F.col("meta_value").isNotNull())
-        .join(counted_keys, "meta_key", "left_semi")
-        .join(materialize(HuntMatcher.of(hunts).matches(fields), "matches"), "session_id")
-        .join(counted_keys, ["hunt_id", "meta_key"], "left_semi")
-    )
+    values = fields.where(F.col("meta_value").isNotNull()).join(counted_keys, "meta_key", "left_semi")
+    matches = materialize(HuntMatcher.of(hunts).matches(fields), "matches")
+    held = skew_join(values, matches, "session_id").join(counted_keys, ["hunt_id", "meta_key"], "left_semi")
     counts = count_ids(held, ["hunt_id", *KEY_AND_VALUE], "session_id", "session_count")
     kept = _within_limits(counts, hunts, ["hunt_id", "meta_key"], [F.desc("session_count"), "meta_value"])
     return write_json(kept, f"{folder}/counts")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldfold.functions.predicates import time_between
 from fieldfold.functions.times import as_seconds, utc_timestamp
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.ordered import number_rows
 from fieldfold.operators.selection import distinct_records, id_window, matching_sessions, one_session, search_text
 from fieldfold.plans.standard_hunts import WATCHED_HOST, inbound_posts, on_host, process_creations
@@ -30,7 +31,7 @@ def session_by_id(spark: SparkSession, data_dir: str, session_id: int = 42) -> D
 def hydrate_case_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, for each case, all stored records of the sessions that analysts attached to it."""
     listed = read_table(spark, data_dir, "case_sessions").select("case_id", "session_id").distinct()
-    found = read_fields(spark, data_dir).join(materialize(listed, "cases"), "session_id")
+    found = skew_join(read_fields(spark, data_dir), materialize(listed, "cases"), "session_id")
     return found.select("case_id", "id1", "session_id", "meta_key", "meta_value").distinct()
 
 
@@ -70,10 +71,10 @@ def hunt_pivot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     addresses = fields.where(F.col("meta_key").isin("ip.src", "ip.dst") & (F.col("meta_value") != "")).select(
         F.col("meta_value").alias("address"), "session_id", (F.col("meta_key") == "ip.src").alias("is_source")
     )
-    suspects = addresses.where("is_source").join(hunted, "session_id", "left_semi").select("address").distinct()
+    suspects = skew_join(addresses.where("is_source"), hunted, "session_id", "left_semi").select("address").distinct()
+    of_suspects = skew_join(addresses, materialize(suspects, "suspects"), "address", "left_semi")
     return (
-        addresses.join(materialize(suspects, "suspects"), "address", "left_semi")
-        .join(hunted, "session_id", "left_anti")
+        skew_join(of_suspects, hunted, "session_id", "left_anti")
         .groupBy("address", "session_id")
         .agg(F.bool_or("is_source").alias("as_source"), F.bool_or(~F.col("is_source")).alias("as_destination"))
     )

@@ -1,5 +1,6 @@
 WITH results AS (
-    SELECT id, list({'session_id': session_id, 'meta_key': meta_key, 'meta_value': meta_value} ORDER BY position) AS found
+    SELECT id,
+        list({'session_id': session_id, 'meta_key': meta_key, 'meta_value': meta_value} ORDER BY position) AS found
     FROM $answer_records
     WHERE kind = 'lookup'
     GROUP BY id

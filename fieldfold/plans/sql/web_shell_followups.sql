@@ -5,6 +5,8 @@ FROM (SELECT * FROM $sessions WHERE session_id IN $inbound_posts) request
 JOIN (
     SELECT * FROM $sessions
     WHERE session_id IN $process_creations
-        AND session_id IN (SELECT session_id FROM meta_fields WHERE meta_key = 'device.type' AND meta_value = 'endpoint')
+        AND session_id IN (
+            SELECT session_id FROM meta_fields WHERE meta_key = 'device.type' AND meta_value = 'endpoint'
+        )
 ) launch ON request.v['ip.dst'] = launch.v['ip.src']
 WHERE launch.t - request.t BETWEEN 0 AND 60 AND launch.session_id <> request.session_id

@@ -41,7 +41,7 @@ def query_requests(
     """Prepare rows of ``verb``, ``url`` and ``query_text`` for ``fetch``, optionally within meta-id bounds.
 
     Adds the ``arguments`` to send, where 0 stands for an open bound, and ``rejected``, the reason not to.
-    With ``allow_empty`` it is left to the database to judge an empty query.
+    With ``allow_empty`` it is left to the database to refuse an empty query.
     """
     low, high = (F.coalesce(F.lit(bound), F.lit(0)) for bound in (low, high))
     arguments = F.concat_ws(

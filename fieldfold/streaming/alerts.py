@@ -69,7 +69,9 @@ def stream_scan_alerts(
             distinct("time", F.floor(as_seconds(value) / step_seconds)).alias("steps"),
         )
         .where("is_lateral")
-        .select(F.explode("sources").alias("ip_src"), F.explode("targets").alias("ip_dst"), F.explode("steps").alias("step"))
+        .select(
+            F.explode("sources").alias("ip_src"), F.explode("targets").alias("ip_dst"), F.explode("steps").alias("step")
+        )
     )
     table = AppendTable(spark, f"{folder}/contacts", contacts.schema)
     run_into(contacts, table)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fieldfold.operators.joins import skew_join
 from fieldfold.sinks.batches import AppendTable, UpsertTable
 
 STATE_SETTINGS = {
@@ -82,4 +83,4 @@ def of_sessions(history: DataFrame, touched: DataFrame) -> DataFrame:
     Session ids grow with time, so the batch's range of ids lets the scan skip most of the older files.
     """
     low, high = touched.agg(F.min("session_id"), F.max("session_id")).first()
-    return history.where(F.col("session_id").between(low, high)).join(touched, "session_id", "left_semi")
+    return skew_join(history.where(F.col("session_id").between(low, high)), touched, "session_id", "left_semi")

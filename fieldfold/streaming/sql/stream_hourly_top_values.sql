@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT date_trunc('hour', stored_at) AS hour_start, meta_key, meta_value, count(DISTINCT session_id) AS session_count
+    SELECT date_trunc('hour', stored_at) AS hour_start, meta_key, meta_value,
+        count(DISTINCT session_id) AS session_count
     FROM meta_fields
     WHERE meta_key IN ('ip.src', 'alias.host', 'action') AND meta_value IS NOT NULL
     GROUP BY ALL

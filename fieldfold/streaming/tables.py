@@ -63,7 +63,9 @@ def stream_session_assembly(spark: SparkSession, data_dir: str, output_dir: str
     def assemble(found: DataFrame) -> DataFrame:
         latest = [F.max(name).alias(name) for name in names.values()]
         actions = F.array_distinct(F.flatten(F.collect_set("actions"))).alias("actions")
-        words = found.groupBy("session_id", "word").agg(*latest, actions, F.bit_count(F.bit_or("seen")).alias("records"))
+        words = found.groupBy("session_id", "word").agg(
+            *latest, actions, F.bit_count(F.bit_or("seen")).alias("records")
+        )
         return words.groupBy("session_id").agg(
             *[F.max(name)["meta_value"].alias(name) for name in names.values()],
             F.sort_array(F.flatten(F.collect_set("actions")))["meta_value"].alias("actions"),

@@ -47,9 +47,8 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and continue from that table.
 
-    Besides cutting lineage, this is how the library prepares the lookup side of a join. Spark then knows
-    the side's real size, so it broadcasts it only if it is under the broadcast threshold. Otherwise both
-    sides are plain shuffles, the one shape in which adaptive execution splits a hot key over many tasks.
+    Like a checkpoint it cuts lineage and outlives any executor. Unlike one, it lets later steps prune
+    columns, and tells Spark its real size when a join must decide whether to broadcast it.
     """
     return write_table(rows, new_folder(rows.sparkSession, label))
 

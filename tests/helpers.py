@@ -35,7 +35,9 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 
 def evaluate(spark: SparkSession, expression: Column, texts: list[str | None]) -> list:
     """Evaluate an expression over the column ``text``."""
-    return [row[0] for row in spark.createDataFrame([(text,) for text in texts], "text string").select(expression).collect()]
+    return [
+        row[0] for row in spark.createDataFrame([(text,) for text in texts], "text string").select(expression).collect()
+    ]
 
 
 def json_lines(folder: Path) -> list[dict]:

@@ -57,7 +57,9 @@ def _session(dice: random.Random, number: int) -> list[tuple[str, str | None]]:
     if kind == "endpoint":
         pairs += [("device.type", "endpoint"), ("action", "createprocess"), ("user.src", dice.choice(USERS))]
         for side in ("src", "dst"):
-            pairs += [(f"filename.{side}", dice.choice(PROGRAMS)), (f"checksum.{side}", dice.choice(["aa", "AA", "bb"]))]
+            pairs += [
+                (f"filename.{side}", dice.choice(PROGRAMS)), (f"checksum.{side}", dice.choice(["aa", "AA", "bb"]))
+            ]
         pairs.append(("param.dst", f"--port {dice.randrange(99)} " + "x" * dice.choice([1, 3000]) + " -Encoded"))
     elif kind == "login":
         pairs += [("device.type", "authlog"), ("action", "login"), ("user.src", dice.choice(USERS))]
@@ -82,7 +84,9 @@ def _beacon(call: int) -> list[tuple[str, str | None]]:
 
 def _probe(target: int) -> list[tuple[str, str | None]]:
     moment = SKIPPED_HOUR + target * 50
-    return [("direction", "lateral"), ("ip.src", "10.8.8.8"), ("ip.dst", f"10.7.0.{target % 19}"), ("time", str(moment))]
+    return [
+        ("direction", "lateral"), ("ip.src", "10.8.8.8"), ("ip.dst", f"10.7.0.{target % 19}"), ("time", str(moment))
+    ]
 
 
 def _meta_fields(dice: random.Random) -> list[tuple]:
@@ -101,14 +105,17 @@ def _meta_fields(dice: random.Random) -> list[tuple]:
         id1 += dice.choice([1] * 60 + [7, 1 << 18, 500_000_000])
         hours, micros = dice.choice([0, 1, 1, int(place)]), dice.choice([0, 1])
         stored_at = datetime(2020, 3, 8, 2) + timedelta(hours=hours, microseconds=micros)
-        rows += [(id1, id1 + dice.choice([0, 0, 9]), session, key, value, sensor, stored_at)] * dice.choice([1] * 9 + [3])
+        row = (id1, id1 + dice.choice([0, 0, 9]), session, key, value, sensor, stored_at)
+        rows += [row] * dice.choice([1] * 9 + [3])
     dice.shuffle(rows)
     return rows
 
 
 def _entry(dice: random.Random, stored: list[tuple]) -> object:
     id1, id2, session, key, value, *_ = dice.choice(stored)
-    entry = {"id1": id1, "id2": id2, "group": session, "type": key, "value": value, "count": dice.choice([1, 2, 1 << 33])}
+    entry = {
+        "id1": id1, "id2": id2, "group": session, "type": key, "value": value, "count": dice.choice([1, 2, 1 << 33])
+    }
     if dice.random() < 0.7:
         entry.update(group=dice.randrange(3), type=dice.choice(["sessionid", "ip.src", "ip_src", "count", ""]))
         entry.update(value=dice.choice([0, 1, 2, 3, 4, 5, "1", "a b", None, True, 0.25, 12345678.5, 2.0]))
@@ -128,7 +135,9 @@ def _answer(dice: random.Random, stored: list[tuple]) -> tuple[int | None, str |
 
     content = envelope() if dice.random() < 0.3 else [envelope() for _ in range(dice.randrange(4))]
     body = json.dumps(content, indent=dice.choice([None, 1]), ensure_ascii=dice.random() < 0.5)
-    broken = [None, "", "null", "7", '"text"', "[null]", "[{}, 3]", "[[]]", "{'flags': 1}", "<html>", body[:-1], body + "x"]
+    broken = [
+        None, "", "null", "7", '"text"', "[null]", "[{}, 3]", "[[]]", "{'flags': 1}", "<html>", body[:-1], body + "x"
+    ]
     return dice.choice([200] * 12 + [None, 500]), dice.choice(broken) if dice.random() < 0.2 else f" {body}\n"
 
 
@@ -153,15 +162,21 @@ def _hunt(dice: random.Random, hunt_id: int) -> tuple:
     conditions = [(dice.randrange(2), *dice.choice(tests)) for _ in range(dice.randrange(1, 5))]
     if dice.random() < 0.2:
         conditions = dice.choice([None, [], [None], [*conditions, (None, *tests[0])], [(0, None, "x", None, None)]])
-    keys = dice.choice([None, [], [None], ["ip.src", "ip.src", None], ["user.src", "absent.key"], ["alias.host", "count"]])
+    keys = dice.choice(
+        [None, [], [None], ["ip.src", "ip.src", None], ["user.src", "absent.key"], ["alias.host", "count"]]
+    )
     kind = dice.choice(["sessions", "values"] * 6 + [None, "timeline"])
     return hunt_id, None, kind, keys, dice.choice([None, None, 0, -1, 3, 3, 2**31 - 1]), conditions
 
 
 def _watchlist(dice: random.Random) -> list[tuple]:
-    listed = [("domain", "alias.host", text) for text in ("bad.test", " BAD.test", "up.bad.test", "test", ".test", "", None)]
+    listed = [
+        ("domain", "alias.host", text) for text in ("bad.test", " BAD.test", "up.bad.test", "test", ".test", "", None)
+    ]
     listed += [("value", "user.src", text) for text in ("ann", "ANN ", "жук", "", None)] + [(None, None, "x")]
-    networks = ("10.0.0.0/30", "10.0.0.3/30", "10.0.0.1/32", "1.2.3.4/0", "010.0.0.0/08", "10.0.0.0/33", "10.0.0/8", None)
+    networks = (
+        "10.0.0.0/30", "10.0.0.3/30", "10.0.0.1/32", "1.2.3.4/0", "010.0.0.0/08", "10.0.0.0/33", "10.0.0/8", None
+    )
     listed += [("network", key, text) for key in ("ip.src", "ip.dst") for text in networks]
     edge = datetime(2020, 3, 8, 3)
     terms = [(None, None, "open"), (edge, None, "new"), (None, edge, None)]
@@ -178,14 +193,18 @@ def build_tables(seed: int = 7) -> dict[str, list[tuple]]:
     return {
         "meta_fields": fields,
         "query_responses": [
-            (number, dice.choice(verbs), url, dice.choice(texts), dice.choice(limits), *_answer(dice, stored), now, None)
+            (
+                number, dice.choice(verbs), url, dice.choice(texts), dice.choice(limits), *_answer(dice, stored), now, None
+            )
             for number in range(150)
         ],
         "lookup_responses": [
             (number, dice.choice(verbs), url, f"select * where sessionid={number % 4}", *_answer(dice, stored), now, 5)
             for number in range(100)
         ]
-        + [(100, "get", url, "select * where sessionid=4", 500, "{}", now, 5), (101, "get", url, "", 200, "{}", now, 5)],
+        + [
+            (100, "get", url, "select * where sessionid=4", 500, "{}", now, 5), (101, "get", url, "", 200, "{}", now, 5)
+        ],
         "value_responses": [
             (number, number % 5, dice.randrange(9), dice.choice([None, ["a", None]]), None, dice.choice(limits))
             + (*_answer(dice, stored), now)

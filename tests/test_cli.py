@@ -41,7 +41,9 @@ def test_a_job_with_arguments(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "meta_value") == [("POST",), ("b",)]
 
 
-@pytest.mark.parametrize("line", ["values --keys a --output {out}", "run key_counts --set nothing=1", "run no_such_job"])
+@pytest.mark.parametrize(
+    "line", ["values --keys a --output {out}", "run key_counts --set nothing=1", "run no_such_job"]
+)
 def test_mistakes_end_with_a_message(run, capsys, line):
     with pytest.raises(SystemExit):
         run(line)

@@ -66,7 +66,8 @@ def test_heavy_values(spark, data_dir, exact):
 def test_quantiles(spark, data_dir, exact):
     true = exact("""
         SELECT v['direction'], v['service']::BIGINT, list(v['size']::BIGINT) FROM $sessions
-        WHERE v['direction'] IS NOT NULL AND regexp_full_match(v['service'] || ' ' || v['size'], '[0-9]{1,18} [0-9]{1,18}')
+        WHERE v['direction'] IS NOT NULL
+            AND regexp_full_match(v['service'] || ' ' || v['size'], '[0-9]{1,18} [0-9]{1,18}')
         GROUP BY ALL""")
     found = by_key(estimates.approx_size_quantiles(spark, data_dir))
     assert found.keys() == true.keys()
@@ -92,4 +93,5 @@ def test_rolling_sources_and_their_summaries(spark, data_dir, exact, tmp_path):
 
     in_2020 = exact(f"SELECT site, count(DISTINCT meta_value) FROM {seen} WHERE year(stored_day) = 2020 GROUP BY ALL")
     summaries = spark.read.parquet(str(tmp_path / "daily_sources"))
-    assert dict(estimates.sources_between(summaries, "2020-01-01", "2020-12-31").collect()) == close_to(dict(list(in_2020)))
+    estimated = estimates.sources_between(summaries, "2020-01-01", "2020-12-31")
+    assert dict(estimated.collect()) == close_to(dict(list(in_2020)))

@@ -92,11 +92,14 @@ def test_peer_distances_are_exact_and_the_groups_are_tight(spark, request, folde
 
 def test_a_single_host_is_its_own_group(spark, tmp_path):
     launch = field_rows((1, "action", "createprocess"), (1, "alias.host", "H"), (1, "filename.dst", "a"))
-    assert rows_of(learning.host_peer_groups(spark, write_tables(tmp_path, {"meta_fields": launch}))) == [("h", 1, 0, 0)]
+    groups = learning.host_peer_groups(spark, write_tables(tmp_path, {"meta_fields": launch}))
+    assert rows_of(groups) == [("h", 1, 0, 0)]
 
 
 def test_planted_outliers_stand_out_and_are_explained(spark, tmp_path):
-    sessions = {n: {"sessionid": str(n), "direction": "inbound", "client": "usual", "query": f"q={n}"} for n in range(300)}
+    sessions = {
+        n: {"sessionid": str(n), "direction": "inbound", "client": "usual", "query": f"q={n}"} for n in range(300)
+    }
     sessions |= {n: {"event.time": str(n), "client": "odd"} for n in range(300, 400)}
     sessions[1]["client"] = "odd"
     sessions[2]["rare.key"] = None
@@ -122,7 +125,9 @@ def test_templates_keep_what_is_constant(spark, tmp_path):
     commands += ["-enc " + "QUJD" * 8000 + " /last", "-enc " + "WFla" * 9 + " /last", 'say "unclosed']
     records = [(session, "param.dst", command) for session, command in enumerate(commands)]
     records.append((0, "param.src", commands[2]))
-    templates = learning.command_line_templates(spark, write_tables(tmp_path, {"meta_fields": field_rows(*records) * 2}))
+    templates = learning.command_line_templates(
+        spark, write_tables(tmp_path, {"meta_fields": field_rows(*records) * 2})
+    )
     assert rows_of(templates, "template", "session_count", "command_count") == [
         ("--open <path>", 2, 2),
         ("--profile <*> --port <number> --mode fast", 4, 4),

@@ -57,7 +57,9 @@ def test_runs(rows):
 def test_top_rows(rows, limit):
     order = [F.desc("label"), "id"]
     plain = rows.withColumn("position", F.row_number().over(Window.partitionBy("feed").orderBy(*order)))
-    assert_same_rows(top_per_group(rows, ["feed"], order, limit).collect(), plain.where(f"position <= {limit}").collect())
+    assert_same_rows(
+        top_per_group(rows, ["feed"], order, limit).collect(), plain.where(f"position <= {limit}").collect()
+    )
 
 
 def test_distinct_ids_cover_the_whole_range(spark):

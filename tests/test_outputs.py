@@ -84,10 +84,14 @@ def test_a_cluster_needs_a_shared_folder(spark, monkeypatch):
 
 
 def test_the_wide_table_never_mixes_colliding_keys(spark, odd_dir, tmp_path, written, ask):
-    kept = dict(rows_of(exports.select_all_wide(spark, odd_dir, str(tmp_path)).where("kept"), "column_name", "meta_key"))
+    kept = dict(
+        rows_of(exports.select_all_wide(spark, odd_dir, str(tmp_path)).where("kept"), "column_name", "meta_key")
+    )
     wide = written("sessions")
     assert sorted(wide.columns[1:]) == sorted(kept)
-    expected = [(session, *map(values.get, map(kept.get, wide.columns[1:]))) for session, values, _ in ask("FROM $sessions")]
+    expected = [
+        (session, *map(values.get, map(kept.get, wide.columns[1:]))) for session, values, _ in ask("FROM $sessions")
+    ]
     assert_same_rows(wide.collect(), expected)
 
 
@@ -108,7 +112,9 @@ def test_a_stopped_export_loses_and_repeats_no_page(spark, odd_dir, tmp_path, as
     assert sorted((tmp_path / "pages/volume=0").iterdir()) == first_volume
     exported = [session for volume in (tmp_path / "pages").glob("volume=*") for session in json_lines(volume)]
     assert Counter(session["page_no"] for session in exported) == dict(rows_of(pages, "page_no", "session_count"))
-    assert_same_rows([(row["session_id"], row["fields"]) for row in exported], ask("SELECT session_id, v FROM $sessions"))
+    assert_same_rows(
+        [(row["session_id"], row["fields"]) for row in exported], ask("SELECT session_id, v FROM $sessions")
+    )
 
 
 def test_a_stopped_upsert_goes_on_where_it_was(spark, odd_dir, tmp_path):
@@ -159,7 +165,9 @@ def test_unusable_lines_are_quarantined(spark, odd_dir, tmp_path, written, ask,
     unusable = ask("SELECT file_name, line_id FROM field_lines ANTI JOIN $usable_lines USING (line_id)")
     assert_same_rows(rows_of(written("bad_lines"), "file_name", "line_id"), unusable)
     if job is loads.field_files_to_records:
-        assert_same_rows(written("key_counts").collect(), ask("SELECT meta_key, count(*) FROM $usable_lines GROUP BY 1"))
+        assert_same_rows(
+            written("key_counts").collect(), ask("SELECT meta_key, count(*) FROM $usable_lines GROUP BY 1")
+        )
 
 
 def test_a_session_export_reports_failures_and_negative_limits(spark, odd_dir, tmp_path, written, ask):
@@ -173,7 +181,9 @@ def test_a_session_export_reports_failures_and_negative_limits(spark, odd_dir, t
 
 def test_carried_records_are_one_object_per_run(spark, odd_dir, tmp_path):
     result = answers.remote_carried_records(spark, odd_dir, str(tmp_path))
-    exported = [(run["response_id"], run["run_no"], *pair) for run in json_lines(tmp_path) for pair in run["fields"].items()]
+    exported = [
+        (run["response_id"], run["run_no"], *pair) for run in json_lines(tmp_path) for pair in run["fields"].items()
+    ]
     assert_same_rows(exported, rows_of(result, "response_id", "run_no", "meta_key", "meta_value"))
 
 
@@ -181,9 +191,13 @@ def test_a_key_named_count_is_reported_and_not_written(spark, odd_dir, tmp_path,
     result = answers.remote_value_counts_export(spark, odd_dir, str(tmp_path))
     clashing = result.where("meta_key = 'count'").select("answer_id").distinct()
     assert rows_of(written("errors").where("error = 'key_named_count'"), "answer_id") == rows_of(clashing) != []
-    exported = [(answer["answer_id"], count) for answer in json_lines(tmp_path / "counts") for count in answer["counts"]]
+    exported = [
+        (answer["answer_id"], count) for answer in json_lines(tmp_path / "counts") for count in answer["counts"]
+    ]
     others = result.where("meta_key <> 'count'").collect()
-    assert_same_rows(exported, [(row.answer_id, {row.meta_key: row.meta_value, "count": row.session_count}) for row in others])
+    assert_same_rows(
+        exported, [(row.answer_id, {row.meta_key: row.meta_value, "count": row.session_count}) for row in others]
+    )
 
 
 def test_silent_sensors_are_reported(spark, odd_dir, tmp_path, written, ask):

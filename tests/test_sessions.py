@@ -108,7 +108,8 @@ def test_id_windows_may_be_open(fields, low, high, expected):
 
 
 def test_counts_are_of_sessions_unless_asked_otherwise(fields):
-    assert rows_of(count_values(fields, "alias.host"), "meta_value", "session_count") == [("a.example", 1), ("b.example", 2)]
+    counts = count_values(fields, "alias.host")
+    assert rows_of(counts, "meta_value", "session_count") == [("a.example", 1), ("b.example", 2)]
     assert rows_of(count_values(fields, "alias.host", occurrences=True), "occurrence_count") == [(1,), (3,)]
 
 
