@@ -155,13 +155,15 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_piece
         F.count_if(F.col("end") == 0).alias("out_degree"), F.count_if(F.col("end") == 1).alias("in_degree")
     )
     nodes = materialize(degrees.withColumn("received", F.lit(0.0)), "ranks")
-    node_count = max(nodes.count(), 1)
+    node_count, edge_count = (total or 1 for total in nodes.agg(F.count("*"), F.sum("out_degree")).first())
 
     pieces = F.ceil(F.col("out_degree") / edges_per_piece)
     cut = skew_join(edges, nodes.withColumnRenamed("node", "source"), "source").select(
         "source", F.pmod(F.xxhash64("target"), F.greatest(pieces, F.lit(1))).alias("piece"), "target"
     )
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(
+        int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), edge_count // edges_per_piece + 1
+    )
     score = F.lit(1 / node_count)
     with cached(cut.repartition(partitions, "source", "piece").sortWithinPartitions("source", "piece")) as links:
         for _ in range(iterations):

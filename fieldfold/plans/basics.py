@@ -10,16 +10,7 @@ from pyspark.sql import functions as F
 from fieldfold.functions.names import normalize_names
 from fieldfold.functions.predicates import equals, equals_number, time_between
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, commonest, count_keys, count_values, widen_counts
-from fieldfold.operators.folding import (
-    fold_sessions,
-    from_maps,
-    key_catalog,
-    last_values,
-    session_maps,
-    to_maps,
-    to_wide,
-    with_readable_time,
-)
+from fieldfold.operators.folding import fold_sessions, from_maps, session_maps, with_readable_time
 from fieldfold.operators.selection import (
     DEFAULT_SESSION_LIMIT,
     distinct_records,
@@ -31,6 +22,7 @@ from fieldfold.operators.selection import (
     session_spans,
     summarize_spans,
 )
+from fieldfold.operators.wide import kept_columns, key_catalog, wide_sessions
 from fieldfold.plans.session_tables import COMMON_KEYS
 from fieldfold.plans.standard_hunts import (
     WATCHED_HOST,
@@ -98,9 +90,8 @@ def inbound_post_records(spark: SparkSession, data_dir: str, keys: Sequence[str]
 
 def inbound_posts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the inbound POSTs to php pages with a column for every key that any of them has."""
-    sessions = to_maps(last_values(select_fields(read_fields(spark, data_dir), inbound_posts())))
-    sessions = materialize(sessions, "sessions")
-    return to_wide(sessions, key_catalog(sessions))
+    posts = materialize(distinct_records(select_fields(read_fields(spark, data_dir), inbound_posts())), "posts")
+    return wide_sessions(posts, kept_columns(key_catalog(posts)))
 
 
 def first_page_records(spark: SparkSession, data_dir: str, limit: int = DEFAULT_SESSION_LIMIT) -> DataFrame:

@@ -19,6 +19,9 @@ SKETCH_BITS = 14
 # A reported quantile is at most 1 / this away from the true one in rank.
 QUANTILE_ACCURACY = 2000
 
+# Every input partition has a sketch of a common key; this many tasks share the work of merging them.
+MERGE_TASKS = 256
+
 
 def _sketch(column: str) -> Column:
     # Hashing first makes the empty string count, which the sketch would ignore.
@@ -49,11 +52,15 @@ def approx_heavy_values(spark: SparkSession, data_dir: str, share: float = 0.01)
     midway between the two bounds, so both hold for certain.
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(30 / share)
-    sketch = F.expr(f"approx_top_k(meta_value, {candidates}, {tracked})")
+    sketch = F.expr(f"approx_top_k_accumulate(meta_value, {tracked})")
+    heavy = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
         _filled(spark, data_dir)
+        .withColumn("salt", F.spark_partition_id() % MERGE_TASKS)
+        .groupBy("meta_key", "salt")
+        .agg(F.count("*").alias("key_rows"), sketch.alias("sketch"))
         .groupBy("meta_key")
-        .agg(F.count("*").alias("key_rows"), sketch.alias("heavy"))
+        .agg(F.sum("key_rows").alias("key_rows"), heavy.alias("heavy"))
         .select("meta_key", "key_rows", F.inline("heavy").alias("meta_value", "row_estimate"))
         .where(F.col("row_estimate") >= 0.75 * share * F.col("key_rows"))
         .select("meta_key", "meta_value", "key_rows", "row_estimate")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldfold.functions.predicates import SessionFilter, require_filter
 from fieldfold.functions.records import count_object
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, commonest, count_columns, count_values, widen_counts
-from fieldfold.operators.folding import from_maps, key_catalog, session_maps, to_maps, to_wide, value_lists
+from fieldfold.operators.folding import from_maps, session_maps, to_maps, value_lists
 from fieldfold.operators.ranking import require_limit
 from fieldfold.operators.selection import (
     DEFAULT_SESSION_LIMIT,
@@ -24,6 +24,7 @@ from fieldfold.operators.selection import (
     select_fields,
     summarize_spans,
 )
+from fieldfold.operators.wide import filled_counts, kept_columns, key_catalog, wide_sessions
 from fieldfold.plans.standard_hunts import (
     WATCHED_HOST,
     endpoint_actions,
@@ -184,7 +185,8 @@ def session_json_round_trip(spark: SparkSession, data_dir: str, output_dir: str
 def select_all_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a session table with a column for every key found, and report the keys whose names collide."""
     folder = output_folder(spark, output_dir, "select_all_wide")
-    sessions = materialize(session_maps(read_fields(spark, data_dir)), "sessions")
-    catalog = write_table(key_catalog(sessions), f"{folder}/keys")
-    write_table(to_wide(sessions, catalog), f"{folder}/sessions")
-    return catalog
+    fields = read_fields(spark, data_dir)
+    catalog = write_table(key_catalog(fields), f"{folder}/keys")
+    columns = kept_columns(catalog)
+    sessions = write_table(wide_sessions(fields, columns), f"{folder}/sessions")
+    return catalog.join(filled_counts(sessions, columns), "meta_key", "left")

@@ -1,9 +1,8 @@
 """Jobs that send requests to the remote database.
 
 Each takes a ``transport``. Pass ``HttpTransport(Endpoint.from_session(spark))`` to reach the live database;
-without one, the answers saved in the data folder are replayed. Either way the answers are stored under
-``answers`` in the output folder, the requests that failed under ``errors``, and running a job again with
-the same folder sends nothing twice.
+without one, the answers saved in the data folder are replayed. Either way the output folder gets the tables
+``requests``, ``answers`` and ``errors``, and running a job again with the same folder only finishes it.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ from fieldfold.workspace import materialize, output_folder
 
 
 def _fetch_into(folder: str, requests: DataFrame, transport: Transport) -> DataFrame:
-    answers = fetch(requests, transport, f"{folder}/answers")
+    answers = fetch(requests, transport, folder)
     write_table_once(failed_responses(answers), f"{folder}/errors")
     return answers
 

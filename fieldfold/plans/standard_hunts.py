@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from fieldfold.functions.predicates import SessionFilter, equals, equals_number, exists, time_between
+from fieldfold.functions.predicates import SessionFilter, equals, equals_number, exists, number_between
+from fieldfold.functions.times import literal_seconds
 
 WATCHED_HOST = "testhost1"
 
@@ -18,13 +19,16 @@ def inbound_posts(ignore_case: bool = False) -> SessionFilter:
 
 
 def outbound_posts(since: str = "2020-jan-01 00:00:00") -> SessionFilter:
-    """Outbound port-80 posts to php pages, which is how malware often reports home."""
+    """Outbound port-80 posts to php pages, which is how malware often reports home.
+
+    The time is compared as a plain number, so a sensor that reports milliseconds hides no session.
+    """
     return (
         equals("direction", "outbound")
         & equals_number("service", 80)
         & equals("action", "post")
         & equals("extension", "php")
-        & time_between(since)
+        & number_between("time", low=literal_seconds(since))
     )
 
 

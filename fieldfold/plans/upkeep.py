@@ -1,4 +1,4 @@
-"""Keeping a table of one row per session up to date from periodic loads."""
+"""Jobs that keep the store in shape, and a table of one row per session up to date with it."""
 
 from __future__ import annotations
 
@@ -15,12 +15,15 @@ from fieldfold.functions.times import week_start
 from fieldfold.operators.distinct import ids_in_word, word_of
 from fieldfold.operators.folding import fold_sessions
 from fieldfold.sinks.batches import UpsertTable
-from fieldfold.sinks.files import write_table
+from fieldfold.sinks.files import write_table, write_table_once
 from fieldfold.sources.tables import read_fields
 from fieldfold.workspace import new_folder, output_folder
 
 TABLE_KEYS = ("time", "ip.src", "ip.dst", "direction", "service", "action", "alias.host", "user.src")
 
+# Version 2 stores rising ids as differences, which is most of what a field record consists of.
+STORE_FORMAT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _COLUMNS = column_names(TABLE_KEYS)
 
 
@@ -103,3 +106,19 @@ def session_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     for (week,) in sorted(pending.select("week").distinct().collect()):
         table.apply(week.isoformat(), pending.where(F.col("week") == week).drop("week"))
     return table.read()
+
+
+def compact_field_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the store without copies and laid out for hunting, and count the rows that each key sheds.
+
+    A file holds a range of sessions, sorted by key. A filter on a few keys then skips the Parquet pages
+    of all others, and a task can still fold whole sessions. The output folder serves as a data folder.
+    """
+    folder = output_folder(spark, output_dir, "compact_field_store")
+    stored = read_fields(spark, data_dir)
+    laid_out = stored.distinct().repartitionByRange("session_id", "id1").sortWithinPartitions("meta_key", "session_id")
+    compacted = write_table_once(laid_out, f"{folder}/meta_fields.parquet", STORE_FORMAT)
+    records = compacted.groupBy("meta_key").agg(F.count("*").alias("record_count"))
+    return records.join(stored.groupBy("meta_key").count(), "meta_key").select(
+        "meta_key", "record_count", (F.col("count") - F.col("record_count")).alias("dropped_copies")
+    )

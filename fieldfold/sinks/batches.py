@@ -49,12 +49,13 @@ class AppendTable:
 
         publish_once(self.spark, f"{self.path}/batch={batch}", write)
 
-    def history(self) -> DataFrame:
-        """Return every row ever written, with its ``batch``."""
+    def history(self, first_batch: int = 0) -> DataFrame:
+        """Return every row written from ``first_batch`` on, with its ``batch``."""
         schema = StructType([*self.schema.fields, StructField("batch", LongType())])
-        if not self.batches():
+        folders = [f"{self.path}/batch={batch}" for batch in self.batches() if batch >= first_batch]
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def read(self) -> DataFrame:
         """Return the table's rows."""
@@ -67,21 +68,31 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class UpsertTable(AppendTable):
-    """A table with one row per ``key``, whose batches hold inserted and updated rows only.
+    """A table with one row per ``key``, of which the one in the latest batch is current.
 
-    A batch therefore costs what it changes, not what the table holds. Of a key's rows, the latest is
-    current.
+    Batches are numbered from 0 without gaps. Most hold inserted and updated rows only, and so cost what
+    they change. Every ``snapshot_every``-th holds the whole table, and readers skip all before it.
     """
 
     key: Sequence[str]
+    snapshot_every: int = 100
+
+    def write_batch(self, rows: DataFrame, batch: int, label: str | None = None) -> None:
+        """Insert or update ``rows``, one per key, unless that batch is finished."""
+        if batch > 0 and batch % self.snapshot_every == 0:
+            changes = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
+            rows = self._latest(self.history(batch - self.snapshot_every).unionByName(changes))
+        super().write_batch(rows, batch, label)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """Return the current rows: all of them, or those whose key occurs in ``keys``."""
-        rows = self.history()
+        newest = max(self.batches(), default=0)
+        snapshot = newest - newest % self.snapshot_every
+        rows = self.history(snapshot)
         if keys is not None:
             rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        if len(self.batches()) > 1:
-            others = F.struct(*[name for name in self.schema.names if name not in self.key])
-            current = rows.groupBy(*self.key).agg(F.max_by(others, "batch").alias("current"))
-            rows = current.select(*self.key, "current.*")
-        return rows.select(*self.schema.names)
+        return (rows if newest == snapshot else self._latest(rows)).select(*self.schema.names)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        others = F.struct(*[name for name in self.schema.names if name not in self.key])
+        return versions.groupBy(*self.key).agg(F.max_by(others, "batch").alias("latest")).select(*self.key, "latest.*")

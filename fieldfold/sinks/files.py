@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -46,7 +46,7 @@ def publish_once(spark: SparkSession, path: str, write: Callable[[str], object])
     return True
 
 
-def write_table_once(rows: DataFrame, path: str) -> DataFrame:
+def write_table_once(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a Parquet table unless an earlier run finished it, and return it as read back."""
-    publish_once(rows.sparkSession, path, rows.write.parquet)
+    publish_once(rows.sparkSession, path, rows.write.options(**(options or {})).parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

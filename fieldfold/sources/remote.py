@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfold.functions.values import as_column
+from fieldfold.sinks.batches import AppendTable
 from fieldfold.sinks.files import write_table_once
 from fieldfold.sources.endpoint import Endpoint
 from fieldfold.sources.transport import Transport
@@ -102,17 +103,27 @@ def listed_ids(id_lists: DataFrame) -> DataFrame:
     )
 
 
-def fetch(requests: DataFrame, transport: Transport, path: str) -> DataFrame:
+def fetch(requests: DataFrame, transport: Transport, folder: str) -> DataFrame:
     """Send prepared requests and return each with its ``status`` and its ``envelopes`` or ``error``.
 
-    The answers are stored at ``path`` before anything uses them, so however often the result is read, and
-    if the job is run again, no request is sent twice. A rejected or failed request stops no other: it is
-    a row with an ``error``.
+    The request table is fixed in ``folder`` first, and the answers are stored there a batch at a time. So
+    reading the result sends nothing, and a fetch that was stopped goes on with its unfinished batch. Only
+    a task that Spark retries repeats requests. A rejected or failed request stops no other: it is a row
+    with an ``error``.
     """
-    accepted = requests.where(F.col("rejected").isNull()).drop("rejected")
-    rejected = requests.where(F.col("rejected").isNotNull()).withColumnRenamed("rejected", "error")
-    answers = decode_responses(transport.send(accepted))
-    return write_table_once(answers.unionByName(rejected, allowMissingColumns=True), path)
+
+    def answered(portion: DataFrame) -> DataFrame:
+        accepted = portion.where(F.col("rejected").isNull()).drop("rejected")
+        rejected = portion.where(F.col("rejected").isNotNull()).withColumnRenamed("rejected", "error")
+        return decode_responses(transport.send(accepted)).unionByName(rejected, allowMissingColumns=True)
+
+    requests = write_table_once(requests, f"{folder}/requests")
+    batch_count = transport.batch_count(requests)
+    for batch in range(batch_count):
+        answers = answered(requests.where(F.pmod(F.xxhash64(*requests.columns), batch_count) == batch))
+        table = AppendTable(requests.sparkSession, f"{folder}/answers", answers.schema)
+        table.write_batch(answers, batch)
+    return table.read()
 
 
 def shard_requests(queries: DataFrame, shards: Column, overlap: int = LONGEST_RECORD) -> DataFrame:

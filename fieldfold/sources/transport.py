@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import http.client
+import math
 import ssl
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -25,6 +26,9 @@ RETRY_STATUSES = frozenset({429, 502, 503, 504})
 class Transport(Protocol):
     """Answers requests that have a ``verb``, a ``url`` and URL-encoded ``arguments``."""
 
+    def batch_count(self, requests: DataFrame) -> int:
+        """Say in how many batches, at least one, the requests should be sent and their answers stored."""
+
     def send(self, requests: DataFrame) -> DataFrame:
         """Return every request with a ``status`` and a ``body``; the status is null without an answer."""
 
@@ -43,7 +47,12 @@ class SavedAnswers:
         judged = decode_responses(attempts.withColumn("answer", F.struct("status", "body")))
         return cls(judged.groupBy(*on).agg(F.max_by("answer", merit).alias("best")).select(*on, "best.*"), on)
 
+    def batch_count(self, requests: DataFrame) -> int:
+        """A replay is cheap to repeat, so it needs no restart points."""
+        return 1
+
     def send(self, requests: DataFrame) -> DataFrame:
+        """Attach the saved answers; a request without one stays unanswered."""
         # Bodies compress so well that their size on disk would mislead Spark into broadcasting them.
         answers = self.answers.select(*self.on, "status", "body").hint("merge")
         return requests.join(answers, list(self.on), "left")
@@ -70,15 +79,21 @@ class HttpTransport:
 
     endpoint: Endpoint
     connections: int = 16
+    requests_per_batch: int = 100_000
     attempts: int = 3
     pause_seconds: float = 1.0
     connect: Callable[[Endpoint], http.client.HTTPConnection] = open_connection
 
     def __post_init__(self) -> None:
-        if self.connections < 1 or self.attempts < 1:
-            raise ValueError("connections and attempts must be at least 1")
+        if min(self.connections, self.requests_per_batch, self.attempts) < 1:
+            raise ValueError("connections, requests_per_batch and attempts must be at least 1")
+
+    def batch_count(self, requests: DataFrame) -> int:
+        """Keep what a stop or a lost executor can cost to about ``requests_per_batch`` requests."""
+        return max(1, math.ceil(requests.count() / self.requests_per_batch))
 
     def send(self, requests: DataFrame) -> DataFrame:
+        """Give each connection a task, which sends its share of the requests one after another."""
         answer = [StructField("status", IntegerType()), StructField("body", StringType())]
         schema = StructType([*requests.schema.fields, *answer])
         return requests.repartition(self.connections).mapInArrow(self._send_partition, schema)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fieldfold.operators.joins import skew_join
+from fieldfold.session import changed_settings, is_local
 from fieldfold.sinks.batches import AppendTable, UpsertTable
 
 STATE_SETTINGS = {
@@ -22,21 +22,20 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Fill in the settings that the session leaves open. A stream copies them when it starts.
+
+    Each partition has a state store of its own to open and commit, so a single machine gets one per core.
+    """
+    settings = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if is_local(spark):
+        partitions = "spark.sql.shuffle.partitions"
+        settings[partitions] = str(min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism))
+    return settings
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    with _state_settings(spark):
+    with changed_settings(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -77,8 +77,7 @@ def stream_session_assembly(spark: SparkSession, data_dir: str, output_dir: str
 
     def write(fields: DataFrame, batch: int) -> None:
         parts.write_batch(fold(fields), batch)
-        touched = parts.history().where(F.col("batch") == batch)
-        sessions.write_batch(assemble(of_sessions(parts.read(), touched)), batch)
+        sessions.write_batch(assemble(of_sessions(parts.read(), parts.history(batch))), batch)
 
     run_batches(feed, write, f"{sessions.path}.checkpoint")
     return sessions.read()

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from fieldfold.session import build_session
+from fieldfold.session import build_session, changed_settings
 from tests.odd_tables import build_tables, write_tables
 
 
@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         # Any result that depended on the zone would differ from its SQL statement.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -32,22 +34,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def configured(spark):
     """Return a context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def change(settings: dict[str, str]):
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return change
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture

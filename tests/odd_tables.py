@@ -45,7 +45,12 @@ JUNK = [
     "poſt",
     "\x00",
 ]
-RARE_KEYS = ["count", "group", "ip_src", "Alias.Host", "session.id", "analyst note", "größe.kb", "a`b", "fields"]
+RARE_KEYS = ["count", "group", "ip_src", "Alias.Host", "session.id", "analyst note", "größe.kb", "a`b", "fields", ""]
+
+URL = "https://metadb.example:8443/api"
+VERBS = ["get"] * 8 + ["post", "put"]
+LIMITS = [None, None, -1, 0, 1, 2]
+NOW = datetime(2020, 3, 9)
 
 
 def _session(dice: random.Random, number: int) -> list[tuple[str, str | None]]:
@@ -92,6 +97,8 @@ def _probe(target: int) -> list[tuple[str, str | None]]:
 def _meta_fields(dice: random.Random) -> list[tuple]:
     sessions = [_session(dice, number) for number in range(700)] + [_beacon(call) for call in range(9)]
     sessions += [_probe(target) for target in range(25)]
+    posting = [("direction", "outbound"), ("service", "80"), ("action", "post"), ("extension", "php")]
+    sessions += [[*posting, ("time", str(moment))] for moment in (NEW_YEAR - 1, NEW_YEAR, NEW_YEAR * 1000, 10**18)]
     sessions += [[("count", None)], [("alias.host", f"h{number % 40}.bad.test") for number in range(200)]]
     placed = []
     for index, pairs in enumerate(sessions):
@@ -183,36 +190,36 @@ def _watchlist(dice: random.Random) -> list[tuple]:
     return [(number, *entry, *dice.choice(terms)) for number, entry in enumerate(listed)]
 
 
+def _queries(dice: random.Random, stored: list[tuple]) -> list[tuple]:
+    texts = [None, "", "select *"] + ["select sessionid where x"] * 3
+    requests = [(number, dice.choice(VERBS), URL, dice.choice(texts), dice.choice(LIMITS)) for number in range(150)]
+    return [(*request, *_answer(dice, stored), NOW, None) for request in requests]
+
+
+def _lookups(dice: random.Random, stored: list[tuple]) -> list[tuple]:
+    lookup = "select * where sessionid={}".format
+    attempts = [(dice.choice(VERBS), URL, lookup(number % 4), *_answer(dice, stored)) for number in range(100)]
+    attempts += [("get", URL, lookup(4), 500, "{}"), ("get", URL, "", 200, "{}")]
+    return [(number, *attempt, NOW, 5) for number, attempt in enumerate(attempts)]
+
+
+def _value_answers(dice: random.Random, stored: list[tuple]) -> list[tuple]:
+    asked = [(number, number % 5, dice.randrange(9), dice.choice([None, ["a", None]])) for number in range(100)]
+    return [(*request, None, dice.choice(LIMITS), *_answer(dice, stored), NOW) for request in asked]
+
+
 def build_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Return the rows of every table."""
-    dice, url, now = random.Random(seed), "https://metadb.example:8443/api", datetime(2020, 3, 9)
+    dice = random.Random(seed)
     fields = _meta_fields(dice)
-    stored = fields[:60]
-    verbs, limits = ["get"] * 8 + ["post", "put"], [None, None, -1, 0, 1, 2]
-    texts = [None, "", "select *"] + ["select sessionid where x"] * 3
     return {
         "meta_fields": fields,
-        "query_responses": [
-            (
-                number, dice.choice(verbs), url, dice.choice(texts), dice.choice(limits), *_answer(dice, stored), now, None
-            )
-            for number in range(150)
-        ],
-        "lookup_responses": [
-            (number, dice.choice(verbs), url, f"select * where sessionid={number % 4}", *_answer(dice, stored), now, 5)
-            for number in range(100)
-        ]
-        + [
-            (100, "get", url, "select * where sessionid=4", 500, "{}", now, 5), (101, "get", url, "", 200, "{}", now, 5)
-        ],
-        "value_responses": [
-            (number, number % 5, dice.randrange(9), dice.choice([None, ["a", None]]), None, dice.choice(limits))
-            + (*_answer(dice, stored), now)
-            for number in range(100)
-        ],
+        "query_responses": _queries(dice, fields[:60]),
+        "lookup_responses": _lookups(dice, fields[:60]),
+        "value_responses": _value_answers(dice, fields[:60]),
         "field_lines": [(number, f"part-{number % 2}.jsonl", _line(dice, fields)) for number in range(900)],
-        "case_sessions": [(dice.randrange(3), dice.choice([None, 9999, *range(-3, 9)]), now) for _ in range(40)],
-        "session_verdicts": [(number, dice.randrange(800), dice.choice([0, 1, None]), now) for number in range(300)],
+        "case_sessions": [(dice.randrange(3), dice.choice([None, 9999, *range(-3, 9)]), NOW) for _ in range(40)],
+        "session_verdicts": [(number, dice.randrange(800), dice.choice([0, 1, None]), NOW) for number in range(300)],
         "sensors": [(1, "one", "packet", "north"), (2, "two", "log", None), (3, "silent", "log", "north")],
         "saved_hunts": [_hunt(dice, hunt_id) for hunt_id in range(70)],
         "watchlist": _watchlist(dice),

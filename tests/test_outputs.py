@@ -15,6 +15,7 @@ from fieldfold.expected import expand, expected_sql
 from fieldfold.functions.times import week_start
 from fieldfold.plans import answers, basics, detections, exports, fetches, loads, saved_hunts, upkeep
 from fieldfold.sinks import filesystem
+from fieldfold.sinks.batches import UpsertTable
 from fieldfold.workspace import shared_folder
 from tests.compare import assert_matches_sql, assert_same_rows, open_tables
 from tests.helpers import json_lines, make_fields, rows_of, stop_at_publishing
@@ -237,3 +238,21 @@ def test_publishing_refuses_a_name_that_was_taken_meanwhile(spark, tmp_path):
         (tmp_path / name).mkdir()
     with pytest.raises(FileExistsError):
         filesystem.rename(spark, str(tmp_path / "a"), str(tmp_path / "b"))
+
+
+def test_snapshots_spare_readers_the_older_batches(spark, tmp_path):
+    schema = spark.createDataFrame([], "key int, value int").schema
+    table, expected = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2), {}
+    for batch, changes in enumerate([{1: 1, 2: 1}, {2: None}, {3: 3}, {1: 4}, {}, {3: 6}]):
+        table.write_batch(spark.createDataFrame(list(changes.items()), schema), batch)
+        expected |= changes
+        assert rows_of(table.read()) == sorted(expected.items())
+    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"batch=4", "batch=5"}
+
+
+def test_a_compacted_store_holds_each_record_once_and_each_session_in_one_file(spark, scattered, odd_dir, tmp_path):
+    upkeep.compact_field_store(spark, odd_dir, str(tmp_path))
+    compacted = read_fields(spark, str(tmp_path))
+    assert_same_rows(compacted.collect(), read_fields(spark, odd_dir).distinct().collect())
+    files = compacted.groupBy("session_id").agg(F.count_distinct("_metadata.file_name").alias("files"))
+    assert files.where("files > 1").count() < len(compacted.inputFiles())

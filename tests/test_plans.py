@@ -84,7 +84,6 @@ def test_matching_is_by_equi_joins_that_need_no_broadcast(scattered, plan_of, na
 def test_a_hot_join_key_is_split_even_before_an_aggregation_on_it(spark, configured, scattered, explain, hot_rows, how):
     table = materialize(spark.range(1000).toDF("key"), "keys")
     settings = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",

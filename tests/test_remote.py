@@ -14,7 +14,7 @@ from fieldfold.plans.fetches import fetch_full_sessions, request_table, sharded_
 from fieldfold.sources.transport import open_connection
 from tests.compare import assert_matches_sql
 from tests.fake_database import ENTRIES, FakeConnection, requests_in
-from tests.helpers import rows_of
+from tests.helpers import rows_of, stop_at_publishing
 
 
 @pytest.fixture
@@ -71,11 +71,15 @@ def test_a_two_phase_fetch_asks_once_per_id_and_keeps_failures(spark, database,
     assert len(requests_in(log)) == 1 + 6
 
 
-def test_running_a_fetch_again_sends_nothing(spark, database, log, tmp_path):
-    ids = spark.range(3).selectExpr("string(id) AS sessionid")
-    for _ in range(2):
-        assert fetch_full_sessions(ids, Endpoint(), database.transport, str(tmp_path / "out")).count() == 3
-    assert len(requests_in(log)) == 3
+def test_a_stopped_fetch_sends_only_what_is_left(spark, database, log, tmp_path):
+    ids = spark.range(12).selectExpr("string(id) AS sessionid")
+    transport = replace(database.transport, requests_per_batch=4)
+    run = partial(fetch_full_sessions, ids, Endpoint(), transport, str(tmp_path / "out"))
+    with stop_at_publishing("batch=1", after=True):
+        run()
+    assert 0 < len(requests_in(log)) < 12
+    assert run().count() == run().count() == 5
+    assert len(requests_in(log)) == 12
 
 
 @pytest.mark.parametrize("shards", [1, 7, 40])

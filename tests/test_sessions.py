@@ -24,8 +24,9 @@ from fieldfold import (
 )
 from fieldfold.operators.counts import widen_counts
 from fieldfold.operators.feeds import feed_runs
-from fieldfold.operators.folding import key_catalog, last_values, session_maps, sparse_sessions, to_sparse, to_wide
+from fieldfold.operators.folding import last_values, sparse_sessions, to_sparse
 from fieldfold.operators.selection import first_sessions, id_window
+from fieldfold.operators.wide import kept_columns, key_catalog
 from tests.compare import assert_same_rows
 from tests.helpers import make_fields, rows_of
 
@@ -130,6 +131,5 @@ def test_crowded_sessions_fold_like_the_others(spark, odd_dir):
 
 
 def test_a_wide_table_refuses_more_keys_than_columns(fields):
-    sessions = session_maps(fields)
     with pytest.raises(ValueError, match="map form"):
-        to_wide(sessions, key_catalog(sessions), max_columns=3)
+        kept_columns(key_catalog(fields), max_columns=3)
