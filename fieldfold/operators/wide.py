@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfold.functions.names import column_name
 from fieldfold.operators.distinct import count_ids
-from fieldfold.operators.folding import session_maps
+from fieldfold.operators.folding import last_values, session_maps
+from fieldfold.operators.joins import skew_join
+from fieldfold.workspace import materialize
 
 
 def key_catalog(fields: DataFrame) -> DataFrame:
@@ -50,18 +51,14 @@ def wide_sessions(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return wide.toDF("session_id", *columns.values())
 
 
-def filled_counts(wide: DataFrame, columns: Mapping[str, str], columns_per_scan: int = 40) -> DataFrame:
-    """Count the non-null cells in each key's column of a stored ``wide_sessions`` table.
+def with_filled_counts(catalog: DataFrame, fields: DataFrame) -> DataFrame:
+    """Add each kept key's ``filled_count``, the number of non-null cells in its column.
 
-    The columns are read a group at a time, because Spark reads very wide rows without vectors.
+    Those are the key's sessions less the ones whose last value is null, so only the few sessions that
+    have a null value at all need to be folded.
     """
-    keys, plain = list(columns), [f"c{place}" for place in range(len(columns))]
-    renamed = wide.toDF("session_id", *plain)
-
-    def of_group(start: int) -> DataFrame:
-        group = slice(start, start + columns_per_scan)
-        counts = F.map_from_arrays(F.lit(keys[group]), F.array(*map(F.count, plain[group])))
-        return renamed.agg(counts.cast("map<string,bigint>").alias("counts"))
-
-    groups = reduce(DataFrame.unionByName, map(of_group, range(0, max(len(keys), 1), columns_per_scan)))
-    return groups.select(F.explode("counts").alias("meta_key", "filled_count"))
+    is_null, cell = F.col("meta_value").isNull(), ["session_id", "meta_key"]
+    doubtful = materialize(fields.where(is_null).select(*cell).distinct(), "cells-with-nulls")
+    blanks = last_values(skew_join(fields, doubtful, cell, "left_semi")).where(is_null).groupBy("meta_key").count()
+    filled = F.when(F.col("kept"), F.col("session_count") - F.coalesce("count", F.lit(0)))
+    return catalog.join(blanks, "meta_key", "left").withColumn("filled_count", filled).drop("count")

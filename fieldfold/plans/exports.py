@@ -24,7 +24,7 @@ from fieldfold.operators.selection import (
     select_fields,
     summarize_spans,
 )
-from fieldfold.operators.wide import filled_counts, kept_columns, key_catalog, wide_sessions
+from fieldfold.operators.wide import kept_columns, key_catalog, wide_sessions, with_filled_counts
 from fieldfold.plans.standard_hunts import (
     WATCHED_HOST,
     endpoint_actions,
@@ -186,7 +186,6 @@ def select_all_wide(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write a session table with a column for every key found, and report the keys whose names collide."""
     folder = output_folder(spark, output_dir, "select_all_wide")
     fields = read_fields(spark, data_dir)
-    catalog = write_table(key_catalog(fields), f"{folder}/keys")
-    columns = kept_columns(catalog)
-    sessions = write_table(wide_sessions(fields, columns), f"{folder}/sessions")
-    return catalog.join(filled_counts(sessions, columns), "meta_key", "left")
+    catalog = write_table(with_filled_counts(key_catalog(fields), fields), f"{folder}/keys")
+    write_table(wide_sessions(fields, kept_columns(catalog)), f"{folder}/sessions")
+    return catalog

@@ -55,7 +55,7 @@ def saved_hunt_sessions(spark: SparkSession, data_dir: str, output_dir: str | No
     def selected_records(sessions: DataFrame) -> DataFrame:
         is_selected = (F.size("select_keys") == 0) | F.array_contains("select_keys", F.col("meta_key"))
         records = skew_join(fields, materialize(sessions, "sessions"), "session_id")
-        return records.join(hunts.select("hunt_id", "select_keys"), "hunt_id").where(is_selected)
+        return skew_join(records, hunts.select("hunt_id", "select_keys"), "hunt_id").where(is_selected)
 
     matches = selected_records(HuntMatcher.of(hunts).matches(fields))
     starts = matches.groupBy("hunt_id", "session_id").agg(F.min("id1").alias("start"))
@@ -73,7 +73,7 @@ def saved_hunt_values(spark: SparkSession, data_dir: str, output_dir: str | None
     counted_keys = hunts.select("hunt_id", F.explode("select_keys").alias("meta_key"))
     values = fields.where(F.col("meta_value").isNotNull()).join(counted_keys, "meta_key", "left_semi")
     matches = materialize(HuntMatcher.of(hunts).matches(fields), "matches")
-    held = skew_join(values, matches, "session_id").join(counted_keys, ["hunt_id", "meta_key"], "left_semi")
+    held = skew_join(skew_join(values, matches, "session_id"), counted_keys, ["hunt_id", "meta_key"], "left_semi")
     counts = count_ids(held, ["hunt_id", *KEY_AND_VALUE], "session_id", "session_count")
     kept = _within_limits(counts, hunts, ["hunt_id", "meta_key"], [F.desc("session_count"), "meta_value"])
     return write_json(kept, f"{folder}/counts")

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from fieldfold.functions.records import is_record
 
-# `type` is a variant because a string field would also accept a number as a key.
-ENTRY_SCHEMA = "struct<id1:bigint, id2:bigint, group:bigint, type:variant, value:string, count:bigint>"
+ENTRY_SCHEMA = "struct<id1:bigint, id2:bigint, group:bigint, type:string, value:string, count:bigint>"
 ENVELOPE_SCHEMA = f"struct<flags:bigint, results:struct<fields:array<{ENTRY_SCHEMA}>>>"
 
+_DECODED_ENTRY = "struct<id1:bigint, id2:bigint, session_id:bigint, meta_key:string, meta_value:string, count:bigint>"
+_UNTYPED_ENTRY = "struct<id1:variant, id2:variant, group:variant, type:variant, value:string, count:variant>"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,48 +30,45 @@ _STRICT_JSON = {
 }
 
 # A `value` that is a number with a fraction, an exponent or more digits than a bigint has.
-_INEXACT_VALUE = (
-    r'"value"\s*+:\s*+(?=-?(?:\d++[.eE]|\d{19}))(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)'
-)
+_INEXACT_VALUE = r'"value"\s*+:\s*+(?=-?(?:\d++[.eE]|\d{19}))(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)'
+
+# A `type` that is neither text nor null, which a string field would accept all the same.
+_UNFIT_TYPE = r'"type"\s*+:\s*+[^"n]'
 
 
 def _only(member: str, sql_type: str) -> str:
     return f"if(schema_of_variant({member}) = '{sql_type}', try_cast({member} AS {sql_type}), NULL)"
 
 
-def _entry(typed: bool) -> str:
-    def integer(name: str) -> str:
-        return f"entry.{name}" if typed else _only(f"entry.{name}", "BIGINT")
-
-    return f"""named_struct(
-        'id1', {integer("id1")},
-        'id2', {integer("id2")},
-        'session_id', {integer("group")},
-        'meta_key', {_only("entry.type", "STRING")},
-        'meta_value', entry.value,
-        'count', {integer("count")})"""
-
+_CHECK_ENTRY = f"""entry -> named_struct(
+    'id1', {_only("entry.id1", "BIGINT")},
+    'id2', {_only("entry.id2", "BIGINT")},
+    'session_id', {_only("entry.group", "BIGINT")},
+    'meta_key', {_only("entry.type", "STRING")},
+    'meta_value', entry.value,
+    'count', {_only("entry.count", "BIGINT")})"""
 
-_FITTING_ENVELOPES = f"""
-    transform(parsed.content, envelope -> if(envelope IS NULL, NULL, named_struct(
+_TYPED_ENVELOPES = f"""
+    transform(typed.content, envelope -> if(envelope IS NULL, NULL, named_struct(
         'flags', envelope.flags,
         'has_results', envelope.results IS NOT NULL,
-        'entries', transform(coalesce(envelope.results.fields, array()), entry -> {_entry(typed=True)}))))"""
+        'entries', coalesce(cast(envelope.results.fields AS array<{_DECODED_ENTRY}>), array()))))"""
 
-_MISFIT_ENVELOPES = f"""
+_UNTYPED_ENVELOPES = f"""
     transform(
         try_variant_get(untyped, '$.content', 'array<struct<flags:variant, results:variant>>'),
         envelope -> if(envelope IS NULL, NULL, named_struct(
             'flags', {_only("envelope.flags", "BIGINT")},
             'has_results', envelope.results IS NOT NULL AND NOT is_variant_null(envelope.results),
             'entries', transform(
-                coalesce(
-                    try_variant_get(
-                        envelope.results, '$.fields', 'array<{ENTRY_SCHEMA.replace("bigint", "variant")}>'),
-                    array()),
-                entry -> {_entry(typed=False)}))))"""
+                coalesce(try_variant_get(envelope.results, '$.fields', 'array<{_UNTYPED_ENTRY}>'), array()),
+                {_CHECK_ENTRY}))))"""
 
-_WELL_FORMED = "if(parsed.misfit IS NULL, parsed.closed, try_variant_get(untyped, '$.closed', 'boolean'))"
+_TYPED_LINE = f"cast(typed.content AS {_DECODED_ENTRY})"
+
+_UNTYPED_LINE = f"""
+    get(transform(array_compact(array(try_variant_get(untyped, '$.content', '{_UNTYPED_ENTRY}'))), {_CHECK_ENTRY}), 0)
+"""
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -82,39 +81,45 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     body = F.when(F.col("status") == 200, F.col("body"))
     lone = body.rlike(r"\A\s*+\{")
     as_list = F.when(lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    found = f"if({_WELL_FORMED}, if(parsed.misfit IS NULL, {_FITTING_ENVELOPES}, {_MISFIT_ENVELOPES}), NULL)"
-    decoded = _add_once(_parse(responses, as_list, f"array<{ENVELOPE_SCHEMA}>"), "found", F.expr(found))
+    decoded = _decode(responses, as_list, f"array<{ENVELOPE_SCHEMA}>", _TYPED_ENVELOPES, _UNTYPED_ENVELOPES)
 
-    readable = F.forall("found", F.isnotnull) & (~lone | (F.size("found") == 1))
+    readable = F.forall("decoded", F.isnotnull) & (~lone | (F.size("decoded") == 1))
     error = (
         F.when(F.col("status").isNull(), "no_answer")
         .when(F.col("status") != 200, "http_error")
         .when(~readable.eqNullSafe(True), "unreadable")
     )
-    judged = decoded.select(*responses.columns, error.alias("error"), F.col("found").alias("envelopes"))
+    checked = decoded.select(*responses.columns, error.alias("error"), F.col("decoded").alias("envelopes"))
     good = F.col("error").isNull()
-    return judged.withColumns({"body": F.when(~good, F.col("body")), "envelopes": F.when(good, F.col("envelopes"))})
+    return checked.withColumns({"body": F.when(~good, F.col("body")), "envelopes": F.when(good, F.col("envelopes"))})
 
 
 def decode_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Add the ``entry`` that each line of JSON holds, or null if the line is not one JSON object."""
-    entry = f"transform(array(parsed.content), entry -> if(entry IS NULL, NULL, {_entry(typed=True)}))[0]"
-    parsed = _parse(lines, F.col(text), ENTRY_SCHEMA)
-    return _add_once(parsed, "entry", F.expr(f"if({_WELL_FORMED}, {entry}, NULL)")).drop("parsed", "untyped")
+    return _decode(lines, F.col(text), ENTRY_SCHEMA, _TYPED_LINE, _UNTYPED_LINE).withColumnRenamed("decoded", "entry")
 
 
-def _parse(rows: DataFrame, text: Column, schema: str) -> DataFrame:
-    """Add ``parsed``, the text read with its schema, and ``untyped``, for texts that do not fit it.
+def _decode(rows: DataFrame, text: Column, schema: str, from_typed: str, from_untyped: str) -> DataFrame:
+    """Add ``decoded``: ``from_typed`` if the text fits the schema, else ``from_untyped``; null if it is no JSON.
 
     Spark's parser needs help in three ways. It prints fractions in its own style, so those values are put
     in quotes first. It ignores what trails the first value, so the text is followed by a member that is
     only reached if nothing does. And it gives up on a whole list when one element does not fit, so such
-    texts are read again without types, which loses only that element.
+    texts are read again without types, which is slower but loses only that element.
     """
     exact = F.regexp_replace(text, _INEXACT_VALUE, '"value":"$1"')
     document = F.concat(F.lit('{"content":'), exact, F.lit(',"closed":true}'))
-    parsed = F.from_json(document, f"content {schema}, closed boolean, misfit string", _STRICT_JSON)
-    return _add_once(rows, "parsed", parsed).withColumn("untyped", F.try_parse_json("parsed.misfit"))
+    typed = F.from_json(document, f"content {schema}, closed boolean, misfit string", _STRICT_JSON)
+    parsed = (
+        _add_once(rows, "typed", typed)
+        .withColumn("fits", F.col("typed.misfit").isNull() & ~text.rlike(_UNFIT_TYPE))
+        .withColumn("untyped", F.when(~F.col("fits"), F.try_parse_json(document)))
+    )
+    decoded = f"""CASE
+        WHEN fits AND typed.closed THEN {from_typed}
+        WHEN try_variant_get(untyped, '$.closed', 'boolean') THEN {from_untyped}
+    END"""
+    return _add_once(parsed, "decoded", F.expr(decoded)).select(*rows.columns, "decoded")
 
 
 def _add_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

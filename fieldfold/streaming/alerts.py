@@ -74,7 +74,7 @@ def stream_scan_alerts(
         )
     )
     table = AppendTable(spark, f"{folder}/contacts", contacts.schema)
-    run_into(contacts, table)
+    run_into(contacts, table, lambda found: found.distinct())
 
     starts = [utc_timestamp((F.col("step") - back) * step_seconds) for back in (0, 1)]
     alerts = (

@@ -15,6 +15,12 @@ STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_
 FEEDS = ("meta_fields", "lookup_responses")
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configured):
+    with configured({"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Return a function that lands one of three shuffled parts of the feeds, and gives the data folder."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from fieldfold import first_value, fold_sessions
 from fieldfold.plans.answers import response_audit
 from fieldfold.sources.files import read_field_files, read_saved_bodies, unusable_lines, usable_lines
-from fieldfold.sources.wire import decode_responses, fail_on_errors, flatten_fields
+from fieldfold.sources.wire import decode_responses, entries, fail_on_errors, flatten_fields
 from tests.helpers import rows_of
 
 
@@ -60,6 +61,44 @@ def test_envelope_boundaries_change_nothing(spark):
     assert rows_of(flatten_fields(decode(spark, *cuts))) == sorted(whole * len(cuts), key=lambda row: row[0])
 
 
+def read_by_python(body: str) -> list[tuple] | None:
+    def integer(member: object) -> int | None:
+        return member if type(member) is int else None
+
+    def members(entry: dict) -> tuple:
+        key, value = entry.get("type"), entry.get("value")
+        text = value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+        return integer(entry.get("id1")), integer(entry.get("group")), key if type(key) is str else None, text
+
+    try:
+        content = json.loads(body, parse_float=type("NumberText", (str,), {}))
+    except ValueError:
+        return None
+    envelopes = content if isinstance(content, list) else [content]
+    if not all(isinstance(found, dict) for found in envelopes):
+        return None
+    lists = [found["results"].get("fields") for found in envelopes if isinstance(found.get("results"), dict)]
+    listed = [entry for fields in lists if isinstance(fields, list) for entry in fields]
+    return [members(entry if isinstance(entry, dict) else {}) for entry in listed]
+
+
+def test_damaged_bodies_read_as_they_do_in_python(spark):
+    dice = random.Random(5)
+    whole = envelope('{"id1": 12, "group": 70, "type": "a", "value": 1.50}', '{"type": "3", "x": [], "value": "b\\n"}')
+    bodies = []
+    for _ in range(5000):
+        letters = list(dice.choice([whole, f'[{whole}, {{"flags": 10}}]']))
+        for _ in range(dice.choice([1, 1, 2, 3])):
+            place = dice.randrange(len(letters))
+            letters[place : place + dice.choice([0, 1, 1, 5])] = dice.choice([*'{}[]",:.e1\\ \n', "", "null", "true"])
+        bodies.append("".join(letters))
+    for row in decode(spark, *bodies).select("id", entries().alias("entries")).collect():
+        found = row.entries and [
+            (entry.id1, entry.session_id, entry.meta_key, entry.meta_value) for entry in row.entries
+        ]
+        assert found == read_by_python(bodies[row.id]), bodies[row.id]
+
+
 def test_strict_mode(spark, odd_dir):
     assert fail_on_errors(decode(spark, "{}", "[]"), "id").count() == 2
     with pytest.raises(SparkRuntimeException, match="id 1 failed: unreadable"):
