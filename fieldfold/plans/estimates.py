@@ -23,13 +23,14 @@ QUANTILE_ACCURACY = 2000
 MERGE_TASKS = 256
 
 
-def _sketch(column: str) -> Column:
-    # Hashing first makes the empty string count, which the sketch would ignore.
-    return F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS)
+def _filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A hash is cheaper to sort than a long value, and makes the empty string count, which a sketch ignores.
+    fields = read_fields(spark, data_dir).where(F.col("meta_value").isNotNull())
+    return fields.withColumn("value_hash", F.xxhash64("meta_value"))
 
 
-def _filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_fields(spark, data_dir).where(F.col("meta_value").isNotNull())
+def _sketch(column: str) -> Column:
+    return F.hll_sketch_agg(column, SKETCH_BITS)
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("sensor_id", "meta_key")
         .agg(
             F.count("*").alias("row_count"),
-            F.hll_sketch_estimate(_sketch("meta_value")).alias("value_estimate"),
+            F.hll_sketch_estimate(_sketch("value_hash")).alias("value_estimate"),
             F.hll_sketch_estimate(_sketch("session_id")).alias("session_estimate"),
         )
     )
@@ -96,7 +97,7 @@ def approx_rolling_sources(spark: SparkSession, data_dir: str, output_dir: str |
         _filled(spark, data_dir)
         .where(F.col("meta_key") == "ip.src")
         .groupBy("sensor_id", F.col("stored_at").cast("date").alias("stored_day"))
-        .agg(_sketch("meta_value").alias("sources"))
+        .agg(_sketch("value_hash").alias("sources"))
     )
     daily = (
         per_sensor.join(read_table(spark, data_dir, "sensors"), "sensor_id", "left")

@@ -106,20 +106,17 @@ def export_pages(
     spark = fields.sparkSession
 
     def write_index(target: str) -> None:
-        paginate(fields, page_size).write.parquet(target)
+        volume = F.expr(f"(page_no - 1) div {pages_per_volume}")
+        paginate(fields, page_size).withColumn("volume", volume).write.parquet(target)
 
-    def write_volume(volume: int, target: str) -> None:
-        in_volume = F.col("page_no").between(volume * pages_per_volume + 1, (volume + 1) * pages_per_volume)
-        listed = index.where(in_volume)
-        low, high = listed.agg(F.min("first_id1"), F.max("last_id1")).first()
-        sessions = session_maps(fields.where(F.col("id1").between(low, high)))
-        write_json(listed.select("session_id", "page_no").join(sessions, "session_id"), target)
+    def write_volume(volume: int, low: int, high: int, target: str) -> None:
+        listed = index.where(F.col("volume") == volume).select("session_id", "page_no")
+        write_json(listed.join(session_maps(fields.where(F.col("id1").between(low, high))), "session_id"), target)
 
     publish_once(spark, f"{path}/index", write_index)
     index = spark.read.parquet(f"{path}/index")
-    page_count = index.agg(F.max("page_no")).first()[0] or 0
-    for volume in range(-(-page_count // pages_per_volume)):
-        publish_once(spark, f"{path}/pages/volume={volume}", partial(write_volume, volume))
+    for volume, low, high in sorted(index.groupBy("volume").agg(F.min("first_id1"), F.max("last_id1")).collect()):
+        publish_once(spark, f"{path}/pages/volume={volume}", partial(write_volume, volume, low, high))
     return summarize_spans(index, ["page_no"])
 
 

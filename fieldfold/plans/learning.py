@@ -104,7 +104,7 @@ def odd_host_name_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_surprise(names, "host_name")
 
 
-def session_outlier_scores(spark: SparkSession, data_dir: str, min_bits: float = 5.0) -> DataFrame:
+def session_outlier_scores(spark: SparkSession, data_dir: str, min_bits: float = 2.0) -> DataFrame:
     """Score every session by how unusual its keys and values are among network, endpoint or log sessions.
 
     An ordinary session scores 0. Any other comes with the key and the trait that add most, where a trait

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,67 +46,73 @@ def fold_increment(fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _merged(increment: DataFrame, known: DataFrame) -> DataFrame:
-    """Merge what the table knows of a session into its new row. The order of increments does not matter."""
+    """Merge what the table knows of a session into its new row. Neither order nor repetition matters."""
     both = increment.join(known.select("session_id", F.struct("*").alias("known")), "session_id", "left")
+    counts = F.map_zip_with("record_counts", "known.record_counts", lambda _, new, old: F.greatest(new, old))
     return both.withColumns(
         {
             **{name: F.greatest(name, f"known.{name}") for name in [*_COLUMNS.values(), "last_stored_at"]},
             "first_stored_at": F.least("first_stored_at", "known.first_stored_at"),
-            "record_count": F.col("record_count") + F.coalesce("known.record_count", F.lit(0)),
+            "record_counts": F.coalesce(counts, "record_counts"),
         }
     )
 
 
 @dataclass(frozen=True)
 class SessionTable:
-    """A written session table that takes named increments, in any order and each at most once.
+    """A written session table that takes named increments, in any order and any number of times.
 
-    An increment's rows and the note that it is finished are published together, so no stop can part them.
+    A row counts its records per increment, so applying an increment again, perhaps grown, counts none
+    twice. An increment's rows and the note that it is finished are published together.
     """
 
     spark: SparkSession
     path: str
 
-    @property
+    @cached_property
     def _rows(self) -> UpsertTable:
         values = "".join(f"{name} struct<id1:bigint, meta_value:string>, " for name in _COLUMNS.values())
-        totals = "record_count bigint, first_stored_at timestamp_ntz, last_stored_at timestamp_ntz"
+        totals = "record_counts map<string,bigint>, first_stored_at timestamp_ntz, last_stored_at timestamp_ntz"
         schema = StructType.fromDDL(f"session_id bigint, {values}{totals}")
         return UpsertTable(self.spark, self.path, schema, ["session_id"])
 
-    def finished(self) -> list[str]:
-        """List the names of the increments that the table holds, in the order in which they came."""
-        return self._rows.labels()
+    def finished(self) -> list[tuple[str, int]]:
+        """List the name and the size of each increment that was applied, in the order in which they came."""
+        return [(name, int(size)) for name, _, size in (label.rpartition("~") for label in self._rows.labels())]
 
-    def apply(self, name: str, increment: DataFrame) -> None:
-        """Insert the new sessions of a folded increment and update the known ones, unless it is finished.
+    def apply(self, name: str, size: int, increment: DataFrame) -> None:
+        """Insert the new sessions of a folded increment of ``size`` rows, and update the known ones.
 
-        Increments must not share records, as those cut by ``stored_at`` do not.
+        Increments of different names must not share records, as those cut by ``stored_at`` do not.
         """
-        table, finished = self._rows, self.finished()
-        if name in finished:
-            return
-        if finished:
-            increment = _merged(increment, table.read(keys=increment))
-        table.write_batch(increment, len(finished), label=name)
+        batch = len(self._rows.batches())
+        rows = increment.withColumn("record_counts", F.create_map(F.lit(name), "record_count"))
+        if batch > 0:
+            rows = _merged(rows, self._rows.read(keys=rows))
+        self._rows.write_batch(rows, batch, label=f"{name}~{size}")
 
     def read(self) -> DataFrame:
         """Return the current row of every session."""
-        return self._rows.read().withColumns({name: F.col(name)["meta_value"] for name in _COLUMNS.values()})
+        values = {name: F.col(name)["meta_value"] for name in _COLUMNS.values()}
+        total = F.expr("aggregate(map_values(record_counts), 0L, (total, count) -> total + count)")
+        rows = self._rows.read().withColumns({**values, "record_counts": total})
+        return rows.withColumnRenamed("record_counts", "record_count")
 
 
 def session_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the store into a session table a calendar week at a time, merging late fields into known rows.
 
-    The weeks that the table lacks are folded in one scan, and then applied one by one. A week counts as
-    finished once applied, so give this job only weeks that are over.
+    A week is due if the table lacks it or it has grown since. The due weeks are folded together and then
+    applied one by one.
     """
     table = SessionTable(spark, f"{output_folder(spark, output_dir, 'session_table_upsert')}/sessions")
     fields = read_fields(spark, data_dir).withColumn("week", week_start("stored_at"))
-    pending = fold_increment(fields.where(~F.col("week").isin(table.finished())), ["week"])
-    pending = write_table(pending, new_folder(spark, "increments"), partition_by=["week"])
-    for (week,) in sorted(pending.select("week").distinct().collect()):
-        table.apply(week.isoformat(), pending.where(F.col("week") == week).drop("week"))
+    weeks = fields.groupBy("week").count().selectExpr("string(week)", "count").collect()
+    due = dict(sorted(set(map(tuple, weeks)) - set(table.finished())))
+    folded = fold_increment(fields.where(F.col("week").isin([*map(date.fromisoformat, due)])), ["week"])
+    folded = write_table(folded, new_folder(spark, "increments"), partition_by=["week"])
+    for week, size in due.items():
+        table.apply(week, size, folded.where(F.col("week") == week))
     return table.read()
 
 

@@ -19,6 +19,17 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_session_buckets(fields: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Store fields as a catalog table that is bucketed by session, and return it.
+
+    Folding and filtering that table takes no shuffle, and fetching listed sessions shuffles only the ids.
+    A session then lies in one bucket, so this suits stores without a session of enormous size.
+    """
+    writer = fields.repartition(buckets, "session_id").write.bucketBy(buckets, "session_id").sortBy("session_id")
+    writer.saveAsTable(table, format="parquet", path=path)
+    return fields.sparkSession.table(table)
+
+
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row, leaving out null columns, and return the files as read back."""
     rows.write.json(path, ignoreNullFields=True)
@@ -38,7 +49,7 @@ def publish_once(spark: SparkSession, path: str, write: Callable[[str], object])
     checkpoint, this needs a file system that renames folders atomically.
     """
     if filesystem.exists(spark, path):
-        log.info("keeping %s, which an earlier run finished", path)
+        log.warning("keeping %s, which an earlier run finished", path)
         return False
     attempt = filesystem.sibling(spark, path, f"_attempt-{uuid.uuid4().hex}")
     write(attempt)

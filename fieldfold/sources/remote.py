@@ -5,6 +5,7 @@ Query texts are in the database's own language. They are passed on as they are a
 
 from __future__ import annotations
 
+from dataclasses import replace
 from urllib.parse import urlencode
 
 from pyspark.sql import Column, DataFrame
@@ -118,11 +119,13 @@ def fetch(requests: DataFrame, transport: Transport, folder: str) -> DataFrame:
         return decode_responses(transport.send(accepted)).unionByName(rejected, allowMissingColumns=True)
 
     requests = write_table_once(requests, f"{folder}/requests")
-    batch_count = transport.batch_count(requests)
+    table = AppendTable(requests.sparkSession, f"{folder}/answers", requests.schema)
+    # Batches are labelled with their number in all, so that a restart cuts the requests in the same way.
+    batch_count = int(next(iter(table.labels()), 0)) or transport.batch_count(requests)
     for batch in range(batch_count):
         answers = answered(requests.where(F.pmod(F.xxhash64(*requests.columns), batch_count) == batch))
-        table = AppendTable(requests.sparkSession, f"{folder}/answers", answers.schema)
-        table.write_batch(answers, batch)
+        table = replace(table, schema=answers.schema)
+        table.write_batch(answers, batch, label=str(batch_count))
     return table.read()
 
 

@@ -18,7 +18,8 @@ from fieldfold.sinks import filesystem
 from fieldfold.sinks.batches import UpsertTable
 from fieldfold.workspace import shared_folder
 from tests.compare import assert_matches_sql, assert_same_rows, open_tables
-from tests.helpers import json_lines, make_fields, rows_of, stop_at_publishing
+from tests.helpers import field_rows, json_lines, make_fields, rows_of, stop_at_publishing
+from tests.odd_tables import write_part
 
 
 @pytest.fixture
@@ -109,7 +110,7 @@ def test_a_stopped_export_loses_and_repeats_no_page(spark, odd_dir, tmp_path, as
     with stop_at_publishing("volume=1"):
         export()
     first_volume = sorted((tmp_path / "pages/volume=0").iterdir())
-    pages = export()
+    pages = export(pages_per_volume=2)
     assert sorted((tmp_path / "pages/volume=0").iterdir()) == first_volume
     exported = [session for volume in (tmp_path / "pages").glob("volume=*") for session in json_lines(volume)]
     assert Counter(session["page_no"] for session in exported) == dict(rows_of(pages, "page_no", "session_count"))
@@ -122,8 +123,9 @@ def test_a_stopped_upsert_goes_on_where_it_was(spark, odd_dir, tmp_path):
     table = upkeep.SessionTable(spark, str(tmp_path / "sessions"))
     with stop_at_publishing("batch=2"):
         upkeep.session_table_upsert(spark, odd_dir, str(tmp_path))
-    assert table.finished() == ["2020-03-02", "2020-03-09"]
+    assert [week for week, _ in table.finished()] == ["2020-03-02", "2020-03-09"]
     result = upkeep.session_table_upsert(spark, odd_dir, str(tmp_path))
+    assert sum(size for _, size in table.finished()) == read_fields(spark, odd_dir).count()
     assert_matches_sql(result, expected_sql(upkeep.session_table_upsert), odd_dir)
 
 
@@ -131,11 +133,21 @@ def test_increments_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
     fields = read_fields(spark, odd_dir).withColumn("load", F.weekofyear(week_start("stored_at")) % 3)
     table = upkeep.SessionTable(spark, str(tmp_path / "sessions"))
     for load in random.Random(3).sample([0, 1, 2] * 2, 6):
-        table.apply(f"load {load}/3", upkeep.fold_increment(fields.where(F.col("load") == load)))
-    assert sorted(table.finished()) == ["load 0/3", "load 1/3", "load 2/3"]
+        table.apply(f"load ~{load}/3", 1, upkeep.fold_increment(fields.where(F.col("load") == load)))
+    assert set(table.finished()) == {("load ~0/3", 1), ("load ~1/3", 1), ("load ~2/3", 1)}
     assert_matches_sql(table.read(), expected_sql(upkeep.session_table_upsert), odd_dir)
 
 
+def test_a_week_that_has_grown_is_applied_again(spark, tmp_path):
+    rows = field_rows((1, "action", "get"), (1, "ip.src", "a"), (1, "action", "post"), (2, "action", "put"))
+    for part, landed in enumerate([rows[:2], rows[1:]]):
+        write_part(tmp_path / "data", "meta_fields", landed, part)
+        table = upkeep.session_table_upsert(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    assert rows_of(
+        table, "session_id", "ip_src", "action", "record_count"
+    ) == [(1, "a", "post", 3), (2, None, "put", 1)]
+
+
 def test_an_ingest_accounts_for_every_response_and_entry(spark, odd_dir, tmp_path, written, ask):
     with stop_at_publishing("fields"):
         loads.ingest_query_responses(spark, odd_dir, str(tmp_path))

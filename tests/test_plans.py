@@ -7,10 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fieldfold import fold_sessions, read_fields
 from fieldfold.catalog import jobs
 from fieldfold.operators.joins import skew_join
 from fieldfold.operators.ordered import SLICE, sliced
+from fieldfold.sinks.files import write_session_buckets
 from fieldfold.workspace import materialize
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -69,6 +72,13 @@ def test_json_is_parsed_once_in_the_jvm(plan_of, name):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_a_bucketed_store_folds_without_a_shuffle(spark, odd_dir, explain, tmp_path):
+    fields = read_fields(spark, odd_dir)
+    sessions = fold_sessions(write_session_buckets(fields, "bucketed", str(tmp_path / "out"), 4), ["ip.src"])
+    assert "Exchange" not in explain(sessions)
+    assert_same_rows(sessions.collect(), fold_sessions(fields, ["ip.src"]).collect())
+
+
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of("top_values"))
 

@@ -73,12 +73,11 @@ def test_a_two_phase_fetch_asks_once_per_id_and_keeps_failures(spark, database,
 
 def test_a_stopped_fetch_sends_only_what_is_left(spark, database, log, tmp_path):
     ids = spark.range(12).selectExpr("string(id) AS sessionid")
-    transport = replace(database.transport, requests_per_batch=4)
-    run = partial(fetch_full_sessions, ids, Endpoint(), transport, str(tmp_path / "out"))
+    run = partial(fetch_full_sessions, ids, Endpoint(), folder=str(tmp_path / "out"))
     with stop_at_publishing("batch=1", after=True):
-        run()
+        run(replace(database.transport, requests_per_batch=4))
     assert 0 < len(requests_in(log)) < 12
-    assert run().count() == run().count() == 5
+    assert run(database.transport).count() == run(database.transport).count() == 5
     assert len(requests_in(log)) == 12
 
 
