@@ -27,12 +27,13 @@ def peer_groups(launches: DataFrame, groups: int, starts: int = 3) -> DataFrame:
     # With s the sum of a group's n profiles, the squared distance of p is 1 - 2 p.s / n + s.s / n².
     sums = materialize(profiles.groupBy("peer_group", "program").agg(F.sum("weight").alias("total")), "group-sums")
     spread = sums.groupBy("peer_group").agg(F.sum(F.col("total") ** 2).alias("square"))
+    spread = F.broadcast(spread.join(hosts.groupBy("peer_group").count(), "peer_group").limit(groups))
     squared = 1 - 2 * F.col("product") / F.col("count") + F.col("square") / F.col("count") ** 2
     return (
         skew_join(profiles, sums, ["peer_group", "program"])
         .groupBy("host", "peer_group")
         .agg(F.sum("launches").alias("launch_count"), F.sum(F.col("weight") * F.col("total")).alias("product"))
-        .join(F.broadcast(spread.join(hosts.groupBy("peer_group").count(), "peer_group").limit(groups)), "peer_group")
+        .join(spread, "peer_group")
         .select("host", "launch_count", "peer_group", F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
     )
 

@@ -41,7 +41,5 @@ def feed_runs(fields: DataFrame, feed: str = "sensor_id") -> DataFrame:
 def inherit_values(fields: DataFrame, keys: Iterable[str], feed: str = "sensor_id") -> DataFrame:
     """Fold each feed's sessions, giving one that lacks a value the latest earlier one of the same feed."""
     names = column_names(keys)
-    sessions = fold_sessions(
-        fields, names, by=[feed, "session_id"], extra={"_start": F.min("id1")}, keep_empty=True
-    )
+    sessions = fold_sessions(fields, names, by=[feed, "session_id"], extra={"_start": F.min("id1")}, keep_empty=True)
     return fill_forward(sessions, [feed], ["_start"], list(names.values())).drop("_start")

@@ -34,6 +34,7 @@ def _within_slice(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpe
 
 
 def _across_slices(by: Sequence[str]) -> WindowSpec:
+    """A group's summary rows, of which there are at most as many as shuffle partitions."""
     return Window.partitionBy(*by).orderBy(SLICE)
 
 
@@ -83,15 +84,19 @@ def fill_forward(
 def number_runs(rows: DataFrame, by: Sequence[str], order: str, label: str, name: str) -> DataFrame:
     """Number the runs of equal non-null ``label`` in each group from 1, so labels 7, 8, 7 make three."""
     rows = sliced(rows, by, [order])
-    local = Window.partitionBy(*by, SLICE).orderBy(order)
-    marked = task_per_slice(rows, rows).withColumn("_step", (F.lag(label).over(local) != F.col(label)).cast("bigint"))
+
+    def changes(window: WindowSpec) -> Column:
+        return (F.lag(label).over(window) != F.col(label)).cast("bigint")
+
+    marked = task_per_slice(rows, rows).withColumn("_change", changes(Window.partitionBy(*by, SLICE).orderBy(order)))
     slices = marked.groupBy(*by, SLICE).agg(
         F.min_by(label, order).alias("_first"),
         F.max_by(label, order).alias("_last"),
-        F.coalesce(F.sum("_step"), F.lit(0)).alias("_changes"),
+        F.coalesce(F.sum("_change"), F.lit(0)).alias("_changes"),
     )
     opens_run = ~F.lag("_last").over(_across_slices(by)).eqNullSafe(F.col("_first"))
     slices = slices.withColumn("_opened", opens_run.cast("bigint") + F.col("_changes"))
     first_run = F.sum("_opened").over(_so_far(_across_slices(by))) - F.col("_changes")
-    number = F.sum("_step").over(_so_far(_within_slice(by, [order])))
-    return _seeded(marked, slices.select(*by, SLICE, first_run.alias("_step")), {name: number}).drop("_step")
+    within = _within_slice(by, [order])
+    number = F.sum(F.coalesce("_first_run", changes(within))).over(_so_far(within))
+    return _seeded(rows, slices.select(*by, SLICE, first_run.alias("_first_run")), {name: number})

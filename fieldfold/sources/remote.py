@@ -120,7 +120,7 @@ def fetch(requests: DataFrame, transport: Transport, folder: str) -> DataFrame:
 
     requests = write_table_once(requests, f"{folder}/requests")
     table = AppendTable(requests.sparkSession, f"{folder}/answers", requests.schema)
-    # Batches are labelled with their number in all, so that a restart cuts the requests in the same way.
+    # Each batch is labelled with the batch count, so that a restart cuts the requests in the same way.
     batch_count = int(next(iter(table.labels()), 0)) or transport.batch_count(requests)
     for batch in range(batch_count):
         answers = answered(requests.where(F.pmod(F.xxhash64(*requests.columns), batch_count) == batch))

@@ -77,7 +77,8 @@ def stream_session_assembly(spark: SparkSession, data_dir: str, output_dir: str
 
     def write(fields: DataFrame, batch: int) -> None:
         parts.write_batch(fold(fields), batch)
-        sessions.write_batch(assemble(of_sessions(parts.read(), parts.history(batch))), batch)
+        touched = of_sessions(parts.read(), parts.history(batch)) if batch > 0 else parts.read()
+        sessions.write_batch(assemble(touched), batch)
 
     run_batches(feed, write, f"{sessions.path}.checkpoint")
     return sessions.read()
