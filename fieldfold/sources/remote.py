@@ -108,9 +108,9 @@ def fetch(requests: DataFrame, transport: Transport, folder: str) -> DataFrame:
     """Send prepared requests and return each with its ``status`` and its ``envelopes`` or ``error``.
 
     The request table is fixed in ``folder`` first, and the answers are stored there a batch at a time. So
-    reading the result sends nothing, and a fetch that was stopped goes on with its unfinished batch. Only
-    a task that Spark retries repeats requests. A rejected or failed request stops no other: it is a row
-    with an ``error``.
+    reading the result sends nothing, and a fetch that was stopped starts again at its unfinished batch.
+    Within a run, only a task that Spark retries repeats requests. A rejected or failed request stops no
+    other: it is a row with an ``error``.
     """
 
     def answered(portion: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import shlex
+from functools import partial
 
 import pytest
 
+from fieldfold import Endpoint, HttpTransport, RemoteDatabase
 from fieldfold.catalog import jobs
 from fieldfold.cli import main
+from tests.fake_database import FakeConnection
 from tests.helpers import field_rows, json_lines, rows_of
 from tests.odd_tables import write_tables
 
@@ -36,6 +39,17 @@ def test_full(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(2, {"action": ["POST"], "ip.src": ["b"]})]
 
 
+@pytest.mark.parametrize(
+    "command, rows",
+    [("sessions --remote 'select *' --limit 2", 2), ("values --remote service=80 --keys ip.src --size 3", 3)],
+)
+def test_remote_questions(spark, monkeypatch, tmp_path, command, rows):
+    transport = HttpTransport(Endpoint(), connections=1, connect=partial(FakeConnection, tmp_path))
+    monkeypatch.setattr(RemoteDatabase, "from_session", lambda session: RemoteDatabase(session, Endpoint(), transport))
+    main([*shlex.split(command), "--output", str(tmp_path / "out")])
+    assert len(json_lines(tmp_path / "out")) == rows
+
+
 def test_a_job_with_arguments(spark, run, tmp_path):
     run("run session_by_id --set session_id=2 --result {out}")
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "meta_value") == [("POST",), ("b",)]

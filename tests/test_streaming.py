@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fieldfold.catalog import jobs
-from fieldfold.expected import expected_sql
+from fieldfold.expected import expand, expected_sql
 from fieldfold.streaming.runner import STATE_SETTINGS
 from tests.compare import assert_matches_sql
 from tests.helpers import stop_at_publishing
@@ -73,3 +73,14 @@ def test_a_feed_without_files_gives_no_rows(spark, tmp_path, name):
     for feed in FEEDS:
         (tmp_path / f"{feed}.parquet").mkdir()
     assert STREAMS[name](spark, str(tmp_path)).collect() == []
+
+
+def test_failed_lookups_are_quarantined_once(spark, deliver, tmp_path):
+    job, output_dir = STREAMS["stream_lookup_ingest"], str(tmp_path / "out")
+    with stop_at_publishing("bad_responses/batch=0", after=True):
+        job(spark, deliver(0), output_dir)
+    data_dir = deliver(1)
+    job(spark, data_dir, output_dir)
+    quarantined = spark.read.parquet(f"{output_dir}/bad_responses").select("lookup_id", "error")
+    failed = "SELECT id AS lookup_id, error FROM $answers WHERE kind = 'lookup' AND error IS NOT NULL"
+    assert assert_matches_sql(quarantined, expand(failed), data_dir) > 0
