@@ -34,22 +34,28 @@ def learn_templates(commands: DataFrame, max_variants: int) -> DataFrame:
 
     Paths, URLs, numbers and payloads are recognised by their form. The other arguments are learned:
     among commands with the same options in the same places, a place where more than ``max_variants``
-    different tokens occur becomes ``<*>``. Commands are grouped, never compared in pairs.
+    different tokens occur becomes ``<*>``, except for a token that most of them have there. Commands are
+    grouped, never compared in pairs.
     """
     tokens = F.transform(F.regexp_extract_all("command", F.lit(_TOKEN), 0), _masked)
     options = F.transform("tokens", lambda token: F.when(token.rlike(r"\A[-/]"), token).otherwise(""))
     shaped = commands.select("command", tokens.alias("tokens")).withColumn("shape", F.xxhash64(F.to_json(options)))
     shaped = materialize(shaped, "commands")
+    majority = F.when(2 * F.max("count") > F.sum("count"), F.max_by("token", "count"))
     variable = (
         shaped.select("shape", F.posexplode("tokens").alias("place", "token"))
+        .groupBy("shape", "place", "token")
+        .count()
         .groupBy("shape", "place")
-        .agg(F.count_distinct("token").alias("variants"))
+        .agg(F.count("*").alias("variants"), majority.alias("majority"))
         .where(F.col("variants") > max_variants)
         .groupBy("shape")
-        .agg(F.collect_list("place").alias("places"))
-    )
-    general = F.transform(
-        "tokens", lambda token, place: F.when(F.array_contains("places", place), "<*>").otherwise(token)
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "majority"))).alias("places"))
     )
+
+    def general(token: Column, place: Column) -> Column:
+        varies = F.map_contains_key("places", place) & ~token.eqNullSafe(F.col("places")[place])
+        return F.when(varies, "<*>").otherwise(token)
+
     learned = skew_join(shaped, materialize(variable, "variable-places"), "shape", "left")
-    return learned.select("command", F.array_join(general, " ").alias("template"))
+    return learned.select("command", F.array_join(F.transform("tokens", general), " ").alias("template"))

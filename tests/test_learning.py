@@ -122,7 +122,8 @@ def test_every_odd_session_has_an_outlier_score(spark, odd_dir):
 def test_templates_keep_what_is_constant(spark, tmp_path):
     commands = [f"--profile name{n} --port {n} --mode {'fast' if n % 2 else 'safe'}" for n in range(8)]
     commands += ['--open "C:\\My Docs\\a.txt"', "--OPEN /home/ann/b.txt", "-get http://a.test/1 --out=x", "", " ", None]
-    commands += ["-enc " + "QUJD" * 8000 + " /last", "-enc " + "WFla" * 9 + " /last", 'say "unclosed']
+    commands += ["-enc " + "QUJD" * 8000 + " /last", "-enc " + "WFla" * 9 + " /last", 'say it "unclosed']
+    commands += [f"{verb} unit{n}" for n, verb in enumerate(["start"] * 4 + ["stop", "show", "mask"])]
     records = [(session, "param.dst", command) for session, command in enumerate(commands)]
     records.append((0, "param.src", commands[2]))
     templates = learning.command_line_templates(
@@ -134,5 +135,7 @@ def test_templates_keep_what_is_constant(spark, tmp_path):
         ("--profile <*> --port <number> --mode safe", 4, 4),
         ("-enc <payload> /last", 2, 2),
         ("-get <url> --out=<*>", 1, 1),
-        ('say "unclosed', 1, 1),
+        ("<*> <*>", 3, 3),
+        ('say it "unclosed', 1, 1),
+        ("start <*>", 4, 4),
     ]
