@@ -13,7 +13,10 @@ from importlib.resources import files
 
 def expected_sql(job: Callable[..., object]) -> str | None:
     """Return the statement for a job with its default arguments, or ``None`` if SQL cannot state it."""
-    source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    source = files(package) / "sql" / f"{job.__name__}.sql"
     return expand(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 

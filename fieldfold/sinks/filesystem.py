@@ -44,3 +44,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"{target} was written by another run in the meantime")
     if not system.rename(origin, destination):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run named and wrote itself; see ``workspace.Scratch``."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

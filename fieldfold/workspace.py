@@ -1,7 +1,8 @@
 """Where jobs keep intermediate tables, and their outputs when the caller names no folder.
 
 Everything lives under ``spark.checkpoint.dir``, which all executors share, so losing a machine loses no
-stage of a job. Nothing here deletes files: expire that folder with the retention rules of the storage.
+stage of a job. A ``Scratch`` removes the tables that it wrote itself once they are superseded. Tables that
+a returned DataFrame still reads stay: expire the folder with the retention rules of the storage.
 """
 
 from __future__ import annotations
@@ -9,12 +10,13 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfold.session import is_local
+from fieldfold.sinks import filesystem
 from fieldfold.sinks.files import write_table
 
 log = logging.getLogger(__name__)
@@ -54,6 +56,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, label))
 
 
+class Scratch:
+    """Intermediate tables that live until they are released, or at most until the ``with`` block ends."""
+
+    def __init__(self, write: Callable[[DataFrame, str], DataFrame] = write_table) -> None:
+        self._write = write
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like ``materialize``, into a new folder that this object owns."""
+        folder = new_folder(rows.sparkSession, label)
+        table = self._write(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+        """Store ``rows``, then release the ``table`` that they supersede."""
+        successor = self.store(rows, label)
+        self.release(table)
+        return successor
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned. Nothing may read them afterwards."""
+        for table in tables:
+            filesystem.remove(table.sparkSession, self._folders.pop(table))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""
