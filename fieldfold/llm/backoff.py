@@ -66,9 +66,9 @@ def sums_by(entries: np.ndarray, names: Sequence[str], **values: np.ndarray) ->
 
 
 def find(table: np.ndarray, entries: np.ndarray, names: Sequence[str]) -> np.ndarray:
-    """Return where each entry is in a table without repeats, by some fields; if nowhere, the table's length."""
+    """Return where each entry first is in a table, by some fields; if nowhere, the table's length."""
     codes = group_codes(*(np.concatenate([table[name], entries[name]]) for name in names))
-    return np.minimum(codes[len(table) :], len(table))
+    return np.append(first_of_each(codes[: len(table)]), len(table)).take(codes[len(table) :], mode="clip")
 
 
 def unigram_log_probabilities(counts: TokenCounts, ids: np.ndarray) -> np.ndarray:

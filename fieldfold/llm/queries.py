@@ -130,7 +130,8 @@ def stratified_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Da
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Packing:
     """Pack into sequences of 4096 tokens of the word-level BPE tokenizer, ending each document with id 1."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1, capacity=4096, by_word=True)
+    tokenizer_path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    return pack_documents(docs, tokenizer_path, end_id=1, capacity=4096, by_word=True)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
