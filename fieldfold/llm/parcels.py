@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from fieldfold.llm.batches import from_blobs, run_starts, to_blobs
-from fieldfold.llm.storage import shuffle_partitions
 
 ENTRIES_PER_BUCKET = 500_000
 
 
 def bucket_count(spark: SparkSession, entries: int) -> int:
-    """Choose enough buckets to keep each small, and to give every task several."""
-    return max(entries // ENTRIES_PER_BUCKET + 1, 4 * shuffle_partitions(spark))
+    """Choose enough buckets to keep each small and every core busy. More would only make the parcels smaller."""
+    return max(entries // ENTRIES_PER_BUCKET + 1, 4 * spark.sparkContext.defaultParallelism)
 
 
 def parcel_schema(dtype: np.dtype) -> str:
@@ -46,7 +45,7 @@ def pack(entries: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.Table:
     return pa.table({"bucket": bucket[starts].astype(np.int64), "entries": counts, **fields})
 
 
-def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """Return the entries of some parcels."""
-    fields = {name: from_blobs(parcels[name], dtype[name])[0] for name in dtype.names}
-    return entries_of(dtype, len(fields[dtype.names[0]]), **fields)
+def unpack(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    """Return the entries of some parcels. Fields that the parcels lack are zero."""
+    fields = {name: from_blobs(parcels[name], dtype[name])[0] for name in dtype.names if name in parcels.column_names}
+    return entries_of(dtype, sum(parcels["entries"].to_pylist()), **fields)

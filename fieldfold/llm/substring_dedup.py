@@ -5,7 +5,8 @@ length is counted everywhere. From then on, just the windows that proved repeate
 windows of twice the length, and counted again. A level takes two shuffles: by name, to see which windows
 occur twice, and by document, to pair neighbours. The texts are not read again for it.
 
-A window's name is a hash: 64 bits at the first length, and 128 bits, made from its two halves, after that.
+A window's name is a hash of the names of its two halves. It has 64 bits while a collision only costs a useless
+candidate, and 128 bits at the lengths that decide a result.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, sweeps: int = 2) -> Dat
     # Longer repeats cover no word that their windows of ``min_words`` do not, so the doubling can stop there.
     lengths = sorted({-(-min_words // share) for share in (4, 2, 1)})
     with scratch_space() as scratch:
-        for length, windows in _levels(texts, lengths, sweeps, scratch):
+        for length, windows in _levels(texts, lengths, min_words, sweeps, scratch):
             if length == min_words:
                 spans = store(_covered_spans(windows, length), "spans")
     marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
@@ -82,13 +83,16 @@ def repeats_by_length(docs: DataFrame, shortest: int = 16, sweeps: int = 2) -> D
     each length at which it has a repeated window.
     """
     levels = [docs.sparkSession.createDataFrame([], f"{_SPAN_ROWS}, length int")]
+    lengths = (shortest << level for level in count())
     with scratch_space() as scratch:
-        for length, windows in _levels(texts_of(docs), (shortest << level for level in count()), sweeps, scratch):
+        for length, windows in _levels(texts_of(docs), lengths, shortest, sweeps, scratch):
             levels.append(store(_covered_spans(windows, length).withColumn("length", F.lit(length)), "spans"))
     return reduce(DataFrame.union, levels)
 
 
-def _levels(texts: DataFrame, lengths: Iterable[int], sweeps: int, scratch: Scratch) -> Iterator[tuple[int, DataFrame]]:
+def _levels(
+    texts: DataFrame, lengths: Iterable[int], decisive_from: int, sweeps: int, scratch: Scratch
+) -> Iterator[tuple[int, DataFrame]]:
     """Yield each length with its repeated windows, in parcels addressed by document, while there are any.
 
     A length may be at most twice the one before it. A level's tables are removed once the next is stored.
@@ -100,7 +104,7 @@ def _levels(texts: DataFrame, lengths: Iterable[int], sweeps: int, scratch: Scra
         if windows is None:
             shares = [_all_windows(texts, length, sweep, sweeps, buckets) for sweep in range(sweeps)]
         else:
-            shares = [_extended(windows, length - shorter, buckets)]
+            shares = [_extended(windows, length - shorter, length >= decisive_from, buckets)]
         superseded, tables = tables, [scratch.store(_repeated(share, buckets), "windows") for share in shares]
         scratch.release(*superseded)
         windows, shorter = reduce(DataFrame.union, tables), length
@@ -158,7 +162,7 @@ def _in_text_order(bucket: pa.Table) -> np.ndarray:
     return windows.take(np.lexsort((windows["start"], windows["doc_id"])))
 
 
-def _extended(repeated: DataFrame, step: int, buckets: int) -> DataFrame:
+def _extended(repeated: DataFrame, step: int, is_decisive: bool, buckets: int) -> DataFrame:
     """Join each window with the one ``step`` words on, if that and all between them are repeated too."""
 
     def extend(bucket: pa.Table) -> pa.Table:
@@ -167,7 +171,7 @@ def _extended(repeated: DataFrame, step: int, buckets: int) -> DataFrame:
         unbroken = (left["doc_id"] == right["doc_id"]) & (left["start"] + step == right["start"])
         left, right = left[unbroken], right[unbroken]
         halves = [left["high"], left["low"], right["high"], right["low"]]
-        left["high"], left["low"] = hash_sequences(halves), hash_sequences(reversed(halves))
+        left["high"], left["low"] = hash_sequences(halves), hash_sequences(reversed(halves)) if is_decisive else 0
         return _by_name(left, buckets)
 
     return repeated.groupBy("bucket").applyInArrow(extend, _PARCELS)
