@@ -15,7 +15,8 @@ from fieldfold.llm.storage import store
 from fieldfold.operators.joins import skew_join
 from fieldfold.operators.ordered import number_rows
 
-_PHASES = 1 << 30
+# The multiples of this number, modulo 1, cover the interval as evenly as possible.
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "source") -> DataFrame:
@@ -28,7 +29,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
     ids = one_row_per_id(docs.select("doc_id", "text", F.col(stratum).alias("source"))).drop("text")
-    sizes = store(ids.groupBy("source").agg(F.count("*").alias("size")), "sources")
+    sizes = ids.groupBy("source").agg(F.count("*").alias("size")).withColumn("lot", F.xxhash64(F.lit(seed), "source"))
+    sizes = store(number_rows(sizes, [], ["size", "lot", "source"], "number"), "sources")
     total = sizes.agg(F.sum("size")).first()[0] or 1
 
     drawn = ids.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
@@ -37,7 +39,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
     keyed = {"source": F.struct("source")}
     sized = skew_join(ranked.withColumns(keyed), sizes.withColumns(keyed), "source")
     # Each source starts at a phase of its own, or all small sources would meet in the middle shard.
-    phase = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_PHASES)) / _PHASES
+    phase = F.col("number") * _GOLDEN_RATIO % 1
     spread = sized.select("doc_id", ((F.col("rank") - 1 + phase) / F.col("size")).alias("fraction"))
 
     in_order = number_rows(store(spread, "fractions"), [], ["fraction", "doc_id"], "place")
