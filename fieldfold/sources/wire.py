@@ -12,16 +12,22 @@ JSON text. Decoding happens within each row and needs no shuffle.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fieldfold.functions.json_text import NUMBER, as_integer, as_string, as_text, elements, members, tagged
 from fieldfold.functions.records import is_record
 
 ENTRY_SCHEMA = "struct<id1:bigint, id2:bigint, group:bigint, type:string, value:string, count:bigint>"
 ENVELOPE_SCHEMA = f"struct<flags:bigint, results:struct<fields:array<{ENTRY_SCHEMA}>>>"
 
+# With ``mark_texts``, this leads every value that was a JSON string. The text of no other value starts with it.
+TEXT_MARK = '"'
+
 _DECODED_ENTRY = "struct<id1:bigint, id2:bigint, session_id:bigint, meta_key:string, meta_value:string, count:bigint>"
-_UNTYPED_ENTRY = "struct<id1:variant, id2:variant, group:variant, type:variant, value:string, count:variant>"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -29,59 +35,80 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
-# A `value` that is a number with a fraction, an exponent or more digits than a bigint has.
-_INEXACT_VALUE = r'"value"\s*+:\s*+(?=-?(?:\d++[.eE]|\d{19}))(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)'
-
-# A `type` that is neither text nor null, which a string field would accept all the same.
-_UNFIT_TYPE = r'"type"\s*+:\s*+[^"n]'
-
-
-def _only(member: str, sql_type: str) -> str:
-    return f"if(schema_of_variant({member}) = '{sql_type}', try_cast({member} AS {sql_type}), NULL)"
+# A `value` that Spark would respell: a number with a fraction or an exponent, or a negative zero.
+_INEXACT_VALUE = rf'"value"\s*+:\s*+(?=-?\d++[.eE]|-0)({NUMBER})'
 
+# What the schema would let pass: a `type` that is neither text nor null, or an escaped letter that may hide one.
+_UNFIT = r'"type"\s*+:\s*+[^"n]|\\u00[67]'
 
-_CHECK_ENTRY = f"""entry -> named_struct(
-    'id1', {_only("entry.id1", "BIGINT")},
-    'id2', {_only("entry.id2", "BIGINT")},
-    'session_id', {_only("entry.group", "BIGINT")},
-    'meta_key', {_only("entry.type", "STRING")},
-    'meta_value', entry.value,
-    'count', {_only("entry.count", "BIGINT")})"""
+# The start of a `value` that is a string, however the name is spelled.
+_TEXT_VALUE = '"' + "".join(rf"(?:{letter}|\\u00(?i:{ord(letter):x}))" for letter in "value") + r'"\s*+:\s*+"'
 
 _TYPED_ENVELOPES = f"""
-    transform(typed.content, envelope -> if(envelope IS NULL, NULL, named_struct(
+    transform(typed.content[1], envelope -> if(envelope IS NULL, NULL, named_struct(
         'flags', envelope.flags,
         'has_results', envelope.results IS NOT NULL,
         'entries', coalesce(cast(envelope.results.fields AS array<{_DECODED_ENTRY}>), array()))))"""
 
-_UNTYPED_ENVELOPES = f"""
+_TYPED_LINE = f"cast(typed.content[1] AS {_DECODED_ENTRY})"
+
+
+def _tagged_entries(texts: str) -> str:
+    return f"""transform(
+        transform({texts}, text -> {members("text", ["id1", "id2", "group", "type", "value", "count"])}),
+        entry -> named_struct(
+            'id1', {as_integer("entry.id1")},
+            'id2', {as_integer("entry.id2")},
+            'session_id', {as_integer("entry.group")},
+            'meta_key', {as_string("entry.type")},
+            'meta_value', {as_text("entry.value")},
+            'count', {as_integer("entry.count")}))"""
+
+
+_TAGGED_FIELDS = elements(members("envelope.results", ["fields"]) + ".fields")
+
+_TAGGED_ENVELOPES = f"""
     transform(
-        try_variant_get(untyped, '$.content', 'array<struct<flags:variant, results:variant>>'),
+        transform({elements("tagged.content[1]")}, text -> {members("text", ["flags", "results"])}),
         envelope -> if(envelope IS NULL, NULL, named_struct(
-            'flags', {_only("envelope.flags", "BIGINT")},
-            'has_results', envelope.results IS NOT NULL AND NOT is_variant_null(envelope.results),
-            'entries', transform(
-                coalesce(try_variant_get(envelope.results, '$.fields', 'array<{_UNTYPED_ENTRY}>'), array()),
-                {_CHECK_ENTRY}))))"""
+            'flags', {as_integer("envelope.flags")},
+            'has_results', envelope.results IS NOT NULL,
+            'entries', coalesce({_tagged_entries(_TAGGED_FIELDS)}, array()))))"""
 
-_TYPED_LINE = f"cast(typed.content AS {_DECODED_ENTRY})"
+_TAGGED_LINE = f"if(startswith(tagged.content[1], '{{'), {_tagged_entries('slice(tagged.content, 2, 1)')}[0], NULL)"
 
-_UNTYPED_LINE = f"""
-    get(transform(array_compact(array(try_variant_get(untyped, '$.content', '{_UNTYPED_ENTRY}'))), {_CHECK_ENTRY}), 0)
-"""
+
+class _Seal(NamedTuple):
+    """How to make a value of a schema that holds a hash, and the SQL that takes the hash out again."""
+
+    before: str
+    after: str
+    hash_in: str
+
+
+_BODY_SEAL, _LINE_SEAL = _Seal('[{"flags":', "}]", "get(%s, 0).flags"), _Seal('{"id1":', "}", "%s.id1")
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def answer_schema() -> StructType:
+    """The columns that describe an answer once ``decode_responses`` has read it."""
+    envelope = f"struct<flags:bigint, has_results:boolean, entries:array<{_DECODED_ENTRY}>>"
+    return StructType.fromDDL(f"status int, body string, error string, envelopes array<{envelope}>")
+
+
+def decode_responses(responses: DataFrame, mark_texts: bool = False) -> DataFrame:
     """Decode rows that have a ``status`` and a ``body``.
 
     A good response gets ``envelopes`` (each with ``flags``, ``has_results`` and ``entries``) in place of its
     body. Any other keeps the body and gets an ``error``: 'no_answer', 'http_error' or 'unreadable'. A cut-off
-    body is unreadable as a whole, so a failure never passes as an empty result.
+    body is unreadable as a whole, so a failure never passes as an empty result. With ``mark_texts``, string
+    values start with ``TEXT_MARK``, which tells "80" from 80.
     """
     body = F.when(F.col("status") == 200, F.col("body"))
+    if mark_texts:
+        body = F.regexp_replace(body, _TEXT_VALUE, rf"$0\\{TEXT_MARK}")
     lone = body.rlike(r"\A\s*+\{")
     as_list = F.when(lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    decoded = _decode(responses, as_list, f"array<{ENVELOPE_SCHEMA}>", _TYPED_ENVELOPES, _UNTYPED_ENVELOPES)
+    decoded = _decode(responses, as_list, f"array<{ENVELOPE_SCHEMA}>", _BODY_SEAL, _TYPED_ENVELOPES, _TAGGED_ENVELOPES)
 
     readable = F.forall("decoded", F.isnotnull) & (~lone | (F.size("decoded") == 1))
     error = (
@@ -96,30 +123,42 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def decode_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Add the ``entry`` that each line of JSON holds, or null if the line is not one JSON object."""
-    return _decode(lines, F.col(text), ENTRY_SCHEMA, _TYPED_LINE, _UNTYPED_LINE).withColumnRenamed("decoded", "entry")
+    decoded = _decode(lines, F.col(text), ENTRY_SCHEMA, _LINE_SEAL, _TYPED_LINE, _TAGGED_LINE)
+    return decoded.withColumnRenamed("decoded", "entry")
 
 
-def _decode(rows: DataFrame, text: Column, schema: str, from_typed: str, from_untyped: str) -> DataFrame:
-    """Add ``decoded``: ``from_typed`` if the text fits the schema, else ``from_untyped``; null if it is no JSON.
+def _decode(rows: DataFrame, text: Column, schema: str, seal: _Seal, from_typed: str, from_tagged: str) -> DataFrame:
+    """Add ``decoded``: ``from_typed`` if the text fits the schema, else ``from_tagged``; null unless it is JSON.
 
-    Spark's parser needs help in three ways. It prints fractions in its own style, so those values are put
-    in quotes first. It ignores what trails the first value, so the text is followed by a member that is
-    only reached if nothing does. And it gives up on a whole list when one element does not fit, so such
-    texts are read again without types, which is slower but loses only that element.
+    Spark's parser gives up on a whole list when one element does not fit. Such texts are read again as
+    ``json_text`` describes, which is slower but loses only that element.
+
+    The parser also ignores whatever trails the first value. So the text is parsed as the middle of a list
+    whose two other elements hold its own hash, which it cannot imitate. These come out in their places only
+    if the text is exactly one JSON value.
     """
-    exact = F.regexp_replace(text, _INEXACT_VALUE, '"value":"$1"')
-    document = F.concat(F.lit('{"content":'), exact, F.lit(',"closed":true}'))
-    typed = F.from_json(document, f"content {schema}, closed boolean, misfit string", _STRICT_JSON)
-    parsed = (
-        _add_once(rows, "typed", typed)
-        .withColumn("fits", F.col("typed.misfit").isNull() & ~text.rlike(_UNFIT_TYPE))
-        .withColumn("untyped", F.when(~F.col("fits"), F.try_parse_json(document)))
+
+    def parsed(content: Column, before: str, after: str, kind: str) -> Column:
+        opening = F.expr(f"""concat('{{"content":[{before}', hash, '{after},')""")
+        closing = F.expr(f"concat(',{before}', hash, '{after}]}}')")
+        return F.from_json(F.concat(opening, content, closing), f"content array<{kind}>, misfit string", _STRICT_JSON)
+
+    def is_sealed(name: str, hash_in: str) -> str:
+        ends = " AND ".join(f"string({hash_in % f'get({name}.content, {end})'}) = hash" for end in (0, 2))
+        return f"{name}.misfit IS NULL AND size({name}.content) = 3 AND {ends}"
+
+    hashed = rows.withColumn("json", text).withColumn("hash", F.xxhash64("json").cast("string"))
+    typed = parsed(F.regexp_replace("json", _INEXACT_VALUE, '"value":"$1"'), seal.before, seal.after, schema)
+    both = (
+        _add_once(hashed, "typed", typed)
+        .withColumn("fits", F.col("typed.misfit").isNull() & ~F.col("json").rlike(_UNFIT))
+        .withColumn("tagged", F.when(~F.col("fits"), parsed(F.expr(tagged("json")), "", "", "string")))
     )
     decoded = f"""CASE
-        WHEN fits AND typed.closed THEN {from_typed}
-        WHEN try_variant_get(untyped, '$.closed', 'boolean') THEN {from_untyped}
+        WHEN fits AND {is_sealed("typed", seal.hash_in)} THEN {from_typed}
+        WHEN {is_sealed("tagged", "%s")} THEN {from_tagged}
     END"""
-    return _add_once(parsed, "decoded", F.expr(decoded)).select(*rows.columns, "decoded")
+    return _add_once(both, "decoded", F.expr(decoded)).select(*rows.columns, "decoded")
 
 
 def _add_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

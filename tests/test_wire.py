@@ -11,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from fieldfold import first_value, fold_sessions
 from fieldfold.plans.answers import response_audit
 from fieldfold.sources.files import read_field_files, read_saved_bodies, unusable_lines, usable_lines
-from fieldfold.sources.wire import decode_responses, entries, fail_on_errors, flatten_fields
+from fieldfold.sources.wire import decode_lines, decode_responses, entries, fail_on_errors, flatten_fields
 from tests.helpers import rows_of
 
 
@@ -27,6 +27,7 @@ def envelope(*entries: str) -> str:
 def test_only_an_object_or_a_list_of_objects_is_readable(spark):
     bodies = [None, "", "null", "3", '"x"', "[3]", "[null]", "[[{}]]", "{} x", "{}{}", "{},{}", "{}}", "[]]", "[{},]"]
     bodies += ["{'flags': 1}", '{"flags": NaN}', envelope('{"group": 1}')[:-1], envelope('{"group": 01, "type": "a"}')]
+    bodies += ['[{}],"x":1', '[{}]],"content":[[{}],[{}]', "[{}],[{}]", '["{}"]', "{1: 2}"]
     assert rows_of(decode(spark, *bodies), "error", "envelopes") == [("unreadable", None)] * len(bodies)
     assert rows_of(decode(spark, "{}", "[]", ' \n[{"results": 3}] '), "error") == [(None,)] * 3
 
@@ -38,7 +39,7 @@ def test_a_readable_body_does_not_excuse_the_status(spark, status, error):
 
 @pytest.mark.parametrize("neighbour", [[], ["3"]], ids=["fitting", "misfit"])
 def test_numbers_keep_their_json_text(spark, neighbour):
-    texts = ["80", "-1", "1.50", "2.0", "1e3", "1577836800.125", "1" * 45, "true"]
+    texts = ["80", "-1", "-0", "1.50", "2.0", "1e3", "1577836800.125", "1" * 45, "true"]
     body = envelope(*[f'{{"value" : {text}}}' for text in texts], *neighbour)
     assert [row.meta_value for row in flatten_fields(decode(spark, body)).collect()][: len(texts)] == texts
 
@@ -54,6 +55,30 @@ def test_a_misfit_costs_only_itself(spark):
     assert found == [(1, None, None, None), (2, None, None, None), (3, 1, 7, "5")]
 
 
+def test_a_repeated_member_beside_a_misfit(spark):
+    body = envelope('{"group": 1, "group": 7, "type": "a", "value": 1, "value": "x"}', '{"group": "8", "type": "b"}')
+    found = rows_of(flatten_fields(decode(spark, body)), "position", "session_id", "meta_key", "meta_value")
+    assert found == [(1, 7, "a", "x"), (2, None, "b", None)]
+
+
+def test_member_names_may_be_spelled_with_escapes(spark):
+    body = envelope(r'{"gr\u006fup": 7, "t\u0079pe": 5, "va\u006Cue": 1.50}')
+    assert rows_of(flatten_fields(decode(spark, body)), "session_id", "meta_key", "meta_value") == [(7, None, "1.50")]
+
+
+def test_a_line_is_exactly_one_object(spark):
+    record = '{"group":7,"type":"a"}'
+    lines = [record + ending for ending in ("", ',"value":"x"', f",{record}", "]}", record)]
+    decoded = decode_lines(spark.createDataFrame(list(enumerate(lines)), "id int, line_text string"))
+    assert rows_of(decoded.where("entry IS NOT NULL"), "id") == [(0,)]
+
+
+def test_texts_can_be_told_from_other_values(spark):
+    body = envelope('{"value": "80"}', '{"value": 80}', r'{"\u0076alue": ""}', '{"value": true}', "{}")
+    marked = decode_responses(spark.createDataFrame([(200, body)], "status int, body string"), mark_texts=True)
+    assert [row.meta_value for row in flatten_fields(marked).collect()] == ['"80', "80", '"', "true", None]
+
+
 def test_envelope_boundaries_change_nothing(spark):
     entries = [json.dumps({"group": number // 2, "type": "k", "value": number}) for number in range(5)]
     cuts = [f'[{envelope(*entries[:cut])}, {{"flags": 0}}, {envelope(*entries[cut:])}]' for cut in range(6)]
