@@ -1,16 +1,17 @@
 """Graph algorithms as loops of joins.
 
-Every iteration stores its result in the shared folder. That keeps plans short, lets a lost executor cost
-at most one iteration, and leaves both sides of each join free for Spark to split around a hub. A loop
-learns only one number per iteration, and none has a cap that could cut a long chain short.
+Every iteration stores its result in the shared folder, and removes the table that this supersedes. That keeps
+plans short, lets a lost executor cost at most one iteration, and leaves both sides of each join free for Spark
+to split around a hub. A loop learns only one number per iteration, and none has a cap that could cut a long
+chain short.
 
-The two helpers that run on the executors are nested functions, so they travel with their tasks.
+The helper that runs on the executors is a nested function, so it travels with its tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldfold.operators.joins import skew_join
-from fieldfold.operators.ordered import sliced, task_per_slice
-from fieldfold.workspace import cached, materialize
+from fieldfold.workspace import Scratch, cached, materialize
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:
@@ -60,24 +60,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lowest hash that it is known to be connected to. The graph shrinks by a constant factor per iteration,
     also along a chain, and a hub's edges collapse at once.
     """
-    edges = materialize(edges.select("a", "b").distinct(), "edges")
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        offers = _local_leaders(edges, seed=len(merges))
-        merge = materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")), "merges")
-        merges.append(merge)
-        contracted = (
-            skew_join(skew_join(edges, merge.toDF("a", "left"), "a"), merge.toDF("b", "right"), "b")
-            .where(F.col("left") != F.col("right"))
-            .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
-        )
-        edges = materialize(contracted.distinct(), "edges")
+    with Scratch() as scratch:
+        edges = scratch.store(edges.select("a", "b").distinct(), "edges")
+        merges: list[DataFrame] = []
+        while not merges or not edges.isEmpty():
+            offers = _local_leaders(edges, seed=len(merges))
+            merge = scratch.store(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")), "merges")
+            merges.append(merge)
+            contracted = (
+                skew_join(skew_join(edges, merge.toDF("a", "left"), "a"), merge.toDF("b", "right"), "b")
+                .where(F.col("left") != F.col("right"))
+                .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
+            )
+            edges = scratch.replace(edges, contracted.distinct(), "edges")
 
-    leaders = merges.pop()
-    for merge in reversed(merges):
-        followed = skew_join(merge, leaders.toDF("leader", "final"), "leader", "left")
-        leaders = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")), "components")
-    return leaders
+        leaders = merges.pop()
+        for depth, merge in reversed(list(enumerate(merges))):
+            followed = skew_join(merge, leaders.toDF("leader", "final"), "leader", "left")
+            leaders = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+            if depth:
+                leaders = scratch.store(leaders, "components")
+        return materialize(leaders, "components")
 
 
 def _local_leaders(edges: DataFrame, seed: int, batches_at_once: int = 200) -> DataFrame:
@@ -102,42 +105,85 @@ def _local_leaders(edges: DataFrame, seed: int, batches_at_once: int = 200) -> D
     return ranked.mapInArrow(lead, f"leader {node_type}, rank bigint, node {node_type}")
 
 
-def earliest_arrivals(starts: DataFrame, hops: DataFrame) -> DataFrame:
+def earliest_arrivals(
+    starts: DataFrame, hops: DataFrame, hops_per_piece: int = 100_000, steps_per_iteration: int = 4
+) -> DataFrame:
     """Return the earliest ``seconds`` at which each ``node`` can be reached.
 
-    ``starts`` are nodes reached at given times. A hop ``(source, node, seconds)`` can be taken if its
-    source was reached strictly earlier. The hops are cut into slices of time, and each task sweeps those of
-    its slice that can still improve something in order (Wu et al., 2014). One iteration thus follows a
-    chain of any length within a slice, and a chain needs one iteration per slice that it runs through.
+    ``starts`` are nodes reached at given times. A hop ``(source, node, seconds)`` can be taken if its source
+    was reached strictly earlier. The hops are partitioned once by source, those of a hub in pieces, and stay
+    where they are. In each step, only the nodes whose time has just improved try their hops, and
+    ``steps_per_iteration`` steps run as one query. No step depends on the partitioning.
+
+    A chain would need a step per hop. So if the search is still going after 4, 8, 16 and so on iterations,
+    it leaps along the chains that it has entered.
     """
+    with Scratch() as scratch:
+        hops = scratch.store(hops.select("source", "node", "seconds").dropna().distinct(), "hops")
+        sizes = hops.groupBy("source").agg(F.ceil(F.count("*") / hops_per_piece).alias("pieces"))
+        hubs = scratch.store(sizes.where("pieces > 1"), "hubs")
+
+        def with_pieces(rows: DataFrame, node: str) -> DataFrame:
+            return skew_join(rows, hubs.toDF(node, "pieces"), node, "left").fillna({"pieces": 1})
+
+        dealt = with_pieces(hops, "source").withColumn("piece", F.pmod(F.xxhash64("node", "seconds"), "pieces"))
+        arrival = F.struct("node", "seconds", F.lit(True).alias("improved"), "pieces").alias("arrival")
+        cut = with_pieces(dealt.drop("pieces"), "node").select("source", "piece", arrival)
+        first = with_pieces(starts.groupBy("node").agg(F.min("seconds").alias("seconds")), "node")
+        reached = scratch.store(first.select(arrival).select("arrival.*"), "reached")
+        with cached(_by_source(cut, hops.count(), hops_per_piece)) as links:
+            for done in count():
+                if reached.where("improved").isEmpty():
+                    break
+                further = reached
+                if done >= 4 and done.bit_count() == 1:
+                    leaps = with_pieces(_leaps(reached, hops), "node").select(arrival).select("arrival.*")
+                    further = _best(reached.unionByName(leaps))
+                for _ in range(steps_per_iteration):
+                    further = _take_hops(further, links)
+                reached = scratch.replace(reached, further, "reached")
+        return materialize(reached.select("node", "seconds"), "reached")
+
+
+def _take_hops(reached: DataFrame, links: DataFrame) -> DataFrame:
+    """Let the ``improved`` nodes try their hops. The others pass through the join, so the plan grows linearly."""
+    senders = reached.selectExpr("*", "node AS source", "explode(sequence(0, if(improved, pieces - 1, 0))) AS piece")
+    senders, links = senders.alias("sender"), links.alias("link")
+    is_open = "sender.source = link.source AND sender.piece = link.piece AND improved AND seconds < arrival.seconds"
+    offers = senders.join(links, F.expr(is_open), "left").selectExpr(
+        "inline(array(struct(node, seconds, false AS improved, pieces), arrival))"
+    )
+    return _best(offers.where("pieces IS NOT NULL"))
 
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrived = {}
-        for batch in batches:
-            taken = []
-            for source, node, seconds, is_open in zip(*batch.to_pydict().values()):
-                taken.append(node not in arrived and (is_open or arrived.get(source, seconds) < seconds))
-                if taken[-1]:
-                    arrived[node] = seconds
-            yield batch.select(["node", "seconds"]).filter(pa.array(taken, pa.bool_()))
-
-    def earliest(arrivals: DataFrame) -> DataFrame:
-        return materialize(arrivals.groupBy("node").agg(F.min("seconds").alias("seconds")), "reached")
-
-    hops = sliced(hops.select("source", "node", "seconds").dropna().distinct(), [], ["seconds", "node", "source"])
-    reached = earliest(starts)
-    while True:
-        known = skew_join(hops, reached.toDF("node", "best"), "node", "left")
-        earlier = known.where(F.col("best").isNull() | (F.col("seconds") < F.col("best")))
-        useful = (
-            task_per_slice(skew_join(earlier, reached.toDF("source", "since"), "source", "left"), hops)
-            .sortWithinPartitions("seconds")
-            .select("source", "node", "seconds", (F.col("since") < F.col("seconds")).eqNullSafe(True).alias("is_open"))
-        )
-        improved = materialize(useful.mapInArrow(sweep, reached.schema), "improved")
-        if improved.isEmpty():
-            return reached
-        reached = earliest(reached.unionByName(improved))
+
+def _best(offers: DataFrame) -> DataFrame:
+    """Keep each node's earliest time. It counts as ``improved`` unless an offer that is not had that time too."""
+    new, known = F.min("seconds"), F.min(F.when(~F.col("improved"), F.col("seconds")))
+    merged = [new.alias("seconds"), (~new.eqNullSafe(known)).alias("improved"), F.max("pieces").alias("pieces")]
+    return offers.groupBy("node").agg(*merged)
+
+
+def _leaps(reached: DataFrame, hops: DataFrame) -> DataFrame:
+    """Return the nodes that follow from ``reached`` by chains of each node's earliest hop, however long.
+
+    These hops form a forest, so pointer doubling finds which of them lead back to a hop that is open now.
+    """
+    earliest = hops.groupBy("node").agg(F.min(F.struct("seconds", "source")).alias("hop")).select("node", "hop.*")
+    earliest = materialize(earliest, "earliest-hops")
+    judged = skew_join(earliest, reached.selectExpr("node AS source", "seconds AS since"), "source", "left")
+    judged = skew_join(judged, earliest.selectExpr("node AS source", "seconds AS at_best"), "source", "left")
+    is_open = (F.col("since") < F.col("seconds")).eqNullSafe(True)
+    parent = F.when(~is_open & (F.col("at_best") < F.col("seconds")), F.col("source"))
+    roots = tree_roots(judged.select("node", parent.alias("parent")))
+    entered = skew_join(roots, judged.where(is_open).selectExpr("node AS root"), "root", "left_semi")
+    return earliest.join(entered, "node", "left_semi").select("node", "seconds")
+
+
+def _by_source(edges: DataFrame, edge_count: int, edges_per_piece: int) -> DataFrame:
+    """Lay out edges by ``source`` and ``piece``, so that joins on these leave them where they are."""
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, edge_count // edges_per_piece + 1)
+    return edges.repartition(partitions, "source", "piece").sortWithinPartitions("source", "piece")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_piece: int = 100_000) -> DataFrame:
@@ -149,36 +195,34 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_piece
     Scores add up to 1, so all that is not passed along an edge (the damped part, and the scores of nodes
     without outgoing edges) is what every node gets an equal share of.
     """
-    edges = materialize(edges.select("source", "target").distinct(), "edges")
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(
-        F.count_if(F.col("end") == 0).alias("out_degree"), F.count_if(F.col("end") == 1).alias("in_degree")
-    )
-    nodes = materialize(degrees.withColumn("received", F.lit(0.0)), "ranks")
-    node_count, edge_count = (total or 1 for total in nodes.agg(F.count("*"), F.sum("out_degree")).first())
+    with Scratch() as scratch:
+        edges = scratch.store(edges.select("source", "target").distinct(), "edges")
+        ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
+        degrees = ends.groupBy("node").agg(
+            F.count_if(F.col("end") == 0).alias("out_degree"), F.count_if(F.col("end") == 1).alias("in_degree")
+        )
+        nodes = scratch.store(degrees.withColumn("received", F.lit(0.0)), "ranks")
+        node_count, edge_count = (total or 1 for total in nodes.agg(F.count("*"), F.sum("out_degree")).first())
 
-    pieces = F.ceil(F.col("out_degree") / edges_per_piece)
-    cut = skew_join(edges, nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", F.pmod(F.xxhash64("target"), F.greatest(pieces, F.lit(1))).alias("piece"), "target"
-    )
-    partitions = min(
-        int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), edge_count // edges_per_piece + 1
-    )
-    score = F.lit(1 / node_count)
-    with cached(cut.repartition(partitions, "source", "piece").sortWithinPartitions("source", "piece")) as links:
-        for _ in range(iterations):
-            shares = nodes.where(F.col("out_degree") > 0).select(
-                F.col("node").alias("source"),
-                F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
-                (damping * score / F.col("out_degree")).alias("received"),
-            )
-            arriving = links.join(shares, ["source", "piece"]).select(F.col("target").alias("node"), "received")
-            updated = (
-                arriving.unionByName(nodes.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*[F.sum(name).alias(name) for name in ("out_degree", "in_degree", "received")])
-            )
-            nodes = materialize(updated, "ranks")
-            passed_on = nodes.agg(F.sum("received")).first()[0] or 0.0
-            score = (1 - passed_on) / node_count + F.col("received")
-    return nodes.select("node", "in_degree", score.alias("score"))
+        pieces = F.ceil(F.col("out_degree") / edges_per_piece)
+        cut = skew_join(edges, nodes.withColumnRenamed("node", "source"), "source").select(
+            "source", F.pmod(F.xxhash64("target"), F.greatest(pieces, F.lit(1))).alias("piece"), "target"
+        )
+        score = F.lit(1 / node_count)
+        with cached(_by_source(cut, edge_count, edges_per_piece)) as links:
+            for _ in range(iterations):
+                shares = nodes.where(F.col("out_degree") > 0).select(
+                    F.col("node").alias("source"),
+                    F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
+                    (damping * score / F.col("out_degree")).alias("received"),
+                )
+                arriving = links.join(shares, ["source", "piece"]).select(F.col("target").alias("node"), "received")
+                updated = (
+                    arriving.unionByName(nodes.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
+                    .groupBy("node")
+                    .agg(*[F.sum(name).alias(name) for name in ("out_degree", "in_degree", "received")])
+                )
+                nodes = scratch.replace(nodes, updated, "ranks")
+                passed_on = nodes.agg(F.sum("received")).first()[0] or 0.0
+                score = (1 - passed_on) / node_count + F.col("received")
+        return materialize(nodes.select("node", "in_degree", score.alias("score")), "ranks")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldfold.functions.predicates import SessionFilter
 from fieldfold.functions.times import as_seconds
 from fieldfold.operators.folding import fold_sessions
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.ordered import fill_forward
 
 
@@ -54,7 +55,7 @@ def followed_within(earlier: DataFrame, later: DataFrame, by: Sequence[str], sec
     before = earlier.withColumn("_bucket", F.explode(F.array(bucket, bucket + 1)))
     after = later.withColumn("_bucket", bucket).withColumnRenamed("seconds", "_later")
     return (
-        before.join(after, [*by, "_bucket"])
+        skew_join(before, after, [*by, "_bucket"])
         .withColumn("delay_seconds", F.col("_later") - F.col("seconds"))
         .where(F.col("delay_seconds").between(0, seconds))
         .drop("_bucket", "_later")

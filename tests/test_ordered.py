@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fieldfold.operators import graphs
 from fieldfold.operators.distinct import count_ids
 from fieldfold.operators.graphs import connected_components, earliest_arrivals, page_rank, tree_roots
 from fieldfold.operators.ordered import fill_forward, number_rows, number_runs
@@ -105,6 +106,35 @@ def test_arrivals_follow_a_long_chain_and_need_time_to_pass(spark):
     assert rows_of(reached) == [(0, 5), *[(step + 1, 10 + step) for step in range(500)], (700, 800)]
 
 
+@pytest.mark.parametrize("partitions", [2, 7])
+def test_arrivals_take_as_many_steps_with_any_partitioning(spark, configured, monkeypatch, partitions):
+    steps, take_hops = [], graphs._take_hops
+    monkeypatch.setattr(graphs, "_take_hops", lambda *tables: steps.append(1) or take_hops(*tables))
+    hops = [(0, leaf, 50) for leaf in range(1, 20)] + [(0, 1, 10), (1, 2, 11), (2, 30, 12)]
+    with configured({"spark.sql.shuffle.partitions": str(partitions)}):
+        reached = earliest_arrivals(
+            spark.createDataFrame([(0, 5)], "node int, seconds bigint"),
+            spark.createDataFrame(hops, "source int, node int, seconds bigint"),
+            hops_per_piece=3,
+            steps_per_iteration=1,
+        )
+    assert rows_of(reached) == [(0, 5), (1, 10), (2, 11), *[(leaf, 50) for leaf in range(3, 20)], (30, 12)]
+    assert len(steps) == 4
+
+
+def test_arrivals_in_a_tangle_of_chains(spark):
+    dice = random.Random(2)
+    hops = [(node, node + dice.randint(1, 3), node + dice.randint(1, 3)) for node in range(50) for _ in range(3)]
+    hops += [(dice.randrange(50), dice.randrange(50), dice.randrange(3)) for _ in range(5)]
+    expected = {0: 0, 1: 0}
+    for source, node, seconds in sorted(hops, key=lambda hop: hop[2]):
+        if expected.get(source, seconds) < seconds:
+            expected.setdefault(node, seconds)
+    starts = spark.createDataFrame([(0, 0), (1, 0)], "node int, seconds bigint")
+    table = spark.createDataFrame(hops, "source int, node int, seconds bigint")
+    assert rows_of(earliest_arrivals(starts, table, steps_per_iteration=2)) == sorted(expected.items())
+
+
 def test_cutting_a_hub_into_pieces_leaves_the_ranks_alone(spark):
     edges = [(0, leaf) for leaf in range(1, 60)] + [(leaf, leaf // 2) for leaf in range(1, 30)]
     scores = dict.fromkeys(range(60), 1 / 60)
