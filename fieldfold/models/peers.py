@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldfold.operators.joins import skew_join
-from fieldfold.workspace import materialize
-
-# Programs are hashed into this many dimensions for the clustering, however many there are.
-DIMENSIONS = 256
+from fieldfold.operators.ordered import number_rows
+from fieldfold.workspace import materialize, new_folder
 
 
 def peer_groups(launches: DataFrame, groups: int, starts: int = 3) -> DataFrame:
@@ -38,22 +36,28 @@ def peer_groups(launches: DataFrame, groups: int, starts: int = 3) -> DataFrame:
     )
 
 
+def _profiles(counts: DataFrame) -> DataFrame:
+    """Return each host's ``features``, a sparse vector over all programs, and the ``length`` it was divided by."""
+    programs = materialize(number_rows(counts.select("program").distinct(), [], ["program"], "number"), "programs")
+    cell = F.struct((F.col("number") - 1).cast("int").alias("index"), "launches")
+    hosts = skew_join(counts, programs, "program").groupBy("host")
+    hosts = hosts.agg(
+        F.sqrt(F.sum(F.col("launches") ** 2)).alias("length"), F.sort_array(F.collect_list(cell)).alias("cells")
+    )
+    # No SQL function makes a sparse vector, but a stored struct of this layout can be read back as one.
+    vector = f"""named_struct(
+        'type', 0Y, 'size', {programs.count()}, 'indices', cells.index,
+        'values', transform(cells, cell -> cell.launches / length))"""
+    folder = new_folder(counts.sparkSession, "profiles")
+    hosts.selectExpr("host", "length", f"{vector} AS features").write.parquet(folder)
+    return counts.sparkSession.read.schema(hosts.drop("cells").schema.add("features", VectorUDT())).parquet(folder)
+
+
 def _assign(counts: DataFrame, groups: int, starts: int) -> DataFrame:
     """Return each host's ``peer_group`` and the ``length`` of its vector of launch counts."""
-    # Random signs make the hashed vectors keep their distances on average (Weinberger et al., 2009).
-    code = F.xxhash64("program")
-    cells = counts.groupBy("host", F.pmod(code, DIMENSIONS).cast("int").alias("dimension")).agg(
-        F.sum(F.signum(code) * F.col("launches")).alias("value"), F.sum(F.col("launches") ** 2).alias("square")
-    )
-    hosts = cells.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.struct("dimension", "value"))).alias("cells"),
-        F.sqrt(F.sum("square")).alias("length"),
-    )
-    profile = F.expr(f"transform(sequence(0, {DIMENSIONS - 1}), i -> coalesce(cells[i], 0) / length)")
-    hosts = materialize(hosts.select("host", "length", profile.alias("profile")), "profiles")
-    if hosts.isEmpty():
-        return hosts.select("host", "length", F.lit(0).alias("peer_group"))
-    vectors = hosts.withColumn("features", array_to_vector("profile"))
+    vectors = _profiles(counts)
+    if vectors.isEmpty():
+        return vectors.select("host", "length", F.lit(0).alias("peer_group"))
     # The block solver fails when there are fewer distinct profiles than groups.
     means = KMeans(k=groups, solver="row", tol=0.01, predictionCol="peer_group")
     fits = (means.fit(vectors, {means.seed: seed}) for seed in range(starts))

@@ -7,6 +7,7 @@ import pytest
 
 from fieldfold import read_fields
 from fieldfold.expected import expand
+from fieldfold.models import peers
 from fieldfold.plans import learning
 from tests.compare import assert_matches_sql, open_tables
 from tests.helpers import STORED_AT, field_rows, make_fields, rows_of
@@ -90,6 +91,12 @@ def test_peer_distances_are_exact_and_the_groups_are_tight(spark, request, folde
     assert np.square(distances).sum() <= 0.85 * np.square(profiles - profiles.mean(axis=0)).sum()
 
 
+def test_peer_profiles_have_a_dimension_for_every_program(spark):
+    counts = spark.range(1000).selectExpr("string(id % 2) AS host", "string(id) AS program", "3 AS launches")
+    first, second = (row.features for row in peers._profiles(counts).collect())
+    assert (first.size, first.numNonzeros(), first.dot(second)) == (1000, 500, 0)
+
+
 def test_a_single_host_is_its_own_group(spark, tmp_path):
     launch = field_rows((1, "action", "createprocess"), (1, "alias.host", "H"), (1, "filename.dst", "a"))
     groups = learning.host_peer_groups(spark, write_tables(tmp_path, {"meta_fields": launch}))
