@@ -39,3 +39,12 @@ def column_names(keys: str | Iterable[str], reserved: Iterable[str] = ()) -> dic
 def normalize_names(rows: DataFrame) -> DataFrame:
     """Rename dotted columns, such as those of a pivot, so that they can be used without quoting."""
     return rows.toDF(*column_names(rows.columns).values())
+
+
+def has_listed_key(listing: DataFrame, most_keys: int = 10_000) -> Column:
+    """Return a filter for the records whose ``meta_key`` a small table names, in a form that reaches the scan.
+
+    It only spares work for the join that must follow, so beyond ``most_keys`` it lets every record pass.
+    """
+    keys = [row.meta_key for row in listing.select("meta_key").dropna().distinct().take(most_keys + 1)]
+    return F.col("meta_key").isin(sorted(keys)) if len(keys) <= most_keys else F.lit(True)

@@ -13,7 +13,6 @@ from fieldfold.functions.records import COUNT_MEMBER
 from fieldfold.functions.values import as_number
 from fieldfold.operators.distinct import count_ids, ids_in_word, word_of
 from fieldfold.operators.ranking import require_limit, top_per_group
-from fieldfold.operators.selection import hydrate, matching_sessions
 
 DEFAULT_VALUE_LIMIT = 20
 
@@ -30,15 +29,19 @@ def count_values(
 
     Keys are counted independently. ``session_count`` is the number of sessions that hold a value. With
     ``occurrences``, ``occurrence_count`` takes its place and counts the value's records.
+
+    It takes one scan and no join: the aggregate that decides the filter also gathers each session's distinct
+    values of the counted keys.
     """
-    values = fields.where(F.col("meta_value").isNotNull())
-    if keys is not None:
-        values = values.where(F.col("meta_key").isin(key_list(keys)))
-    if where is not None:
-        values = hydrate(values, matching_sessions(fields, where))
-    if occurrences:
-        return count_ids(values, KEY_AND_VALUE, "id1", "occurrence_count")
-    return count_ids(values, KEY_AND_VALUE, "session_id", "session_count")
+    unit, name = ("id1", "occurrence_count") if occurrences else ("session_id", "session_count")
+    keys = None if keys is None else key_list(keys)
+    is_counted = F.col("meta_value").isNotNull() & (F.lit(True) if keys is None else F.col("meta_key").isin(keys))
+    if where is None:
+        return count_ids(fields.where(is_counted), KEY_AND_VALUE, unit, name)
+    counted = F.when(is_counted, F.struct(*KEY_AND_VALUE, *(["id1"] if occurrences else [])))
+    needed = fields if keys is None else fields.where(where.records(also=keys))
+    sessions = needed.groupBy("session_id").agg(where.holds.alias("holds"), F.collect_set(counted).alias("counted"))
+    return sessions.where("holds").select(F.inline("counted")).groupBy(*KEY_AND_VALUE).agg(F.count("*").alias(name))
 
 
 def commonest(counts: DataFrame, size: int = DEFAULT_VALUE_LIMIT, by: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A hunt matches a session if all conditions of one of its branches hold. Hunts stay data throughout: they
 are joined to the records, so neither the plan nor the number of scans grows with them. Conditions that
-several hunts share are one *test*, which is evaluated once.
+several hunts share are one *test*, which is evaluated once, and only the records of tested keys are read.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldfold.functions.names import has_listed_key
 from fieldfold.functions.values import as_number
 
 HUNT_KINDS = ("sessions", "values")
@@ -55,36 +56,39 @@ class HuntMatcher:
         )
         return cls(conditions.select("test_id", *content).distinct(), branches)
 
-    def passed_tests(self, fields: DataFrame) -> DataFrame:
-        """Return the set of tests that each session has ``passed``, which the number of tests bounds."""
+    def passed_tests(self, fields: DataFrame, also: Column | None = None, **extra: Column) -> DataFrame:
+        """Return the set of tests that each session has ``passed``, which the number of tests bounds.
+
+        ``extra`` names aggregates, such as a minimum, that do not mind seeing a record more than once. They see
+        the ``meta_key`` and ``id1`` of at least the records for which ``also`` holds.
+        """
+        also = F.lit(False) if also is None else also
+        is_tested = has_listed_key(self.tests) & F.col("meta_value").isNotNull()
         # A record meets the tests for its own text by equality, and under a null text those that name none.
-        probes = fields.where(F.col("meta_value").isNotNull()).select(
-            "session_id",
-            F.col("meta_key").alias("probe_key"),
-            "meta_value",
-            F.explode(F.array("meta_value", F.lit(None))).alias("probe_text"),
-        )
-        meets = (F.col("probe_key") == F.col("meta_key")) & F.col("probe_text").eqNullSafe(F.col("text_value"))
-        by_text = self.tests.groupBy("meta_key", "text_value").agg(
+        texts = F.when(is_tested, F.array("meta_value", F.lit(None)))
+        probes = fields.where(is_tested | also).withColumn("probe_text", F.explode_outer(texts))
+        by_text = self.tests.groupBy(F.col("meta_key").alias("tested_key"), "text_value").agg(
             F.collect_list(F.struct("test_id", "low", "high")).alias("tests")
         )
-        number, low, high = F.col("number"), F.col("low"), F.col("high")
+        meets = (F.col("meta_key") == F.col("tested_key")) & F.col("probe_text").eqNullSafe(F.col("text_value"))
+        met = probes.join(by_text, meets & F.col("meta_value").isNotNull(), "left")
+        number, low, high = as_number("meta_value"), F.col("low"), F.col("high")
+        passed = F.when((low.isNull() | (number >= low)) & (high.isNull() | (number <= high)), F.col("test_id"))
         return (
-            probes.join(by_text, meets)
-            .withColumn("number", as_number("meta_value"))
-            .select("session_id", "number", F.inline("tests"))
-            .where((low.isNull() | (number >= low)) & (high.isNull() | (number <= high)))
+            met.where(F.col("tests").isNotNull() | also)
+            .select(*fields.columns, F.inline_outer("tests"))
+            .where(passed.isNotNull() | also)
             .groupBy("session_id")
-            .agg(F.collect_set("test_id").alias("passed"))
+            .agg(F.collect_set(passed).alias("passed"), *[own.alias(name) for name, own in extra.items()])
         )
 
     def satisfied_hunts(self, passed: DataFrame) -> DataFrame:
-        """Turn ``passed_tests`` into one row per ``hunt_id`` and matching ``session_id``."""
+        """Turn ``passed_tests`` into one row per ``hunt_id`` and matching ``session_id``, with any extra columns."""
         return (
-            passed.select("session_id", "passed", F.explode("passed").alias("anchor"))
+            passed.withColumn("anchor", F.explode("passed"))
             .join(self.branches, "anchor")
             .where(F.size(F.array_except("needed", "passed")) == 0)
-            .select("hunt_id", "session_id")
+            .select("hunt_id", *passed.drop("passed").columns)
             .distinct()
         )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldfold.operators.ordered import number_rows
@@ -17,13 +17,18 @@ def require_limit(limit: int, name: str) -> int:
     return limit
 
 
+def highest_early_limit(spark: SparkSession) -> int:
+    """Return the highest limit per group that Spark applies before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """Keep the first ``limit`` rows of each group, or of all rows without ``by``, numbered in ``position``.
 
     ``order`` must not tie. Up to a threshold, Spark cuts every task's share of a group to the limit before
     the shuffle. A higher limit may not shrink a group at all, so the rows are then numbered in slices.
     """
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if limit > highest_early_limit(rows.sparkSession):
         numbered = number_rows(rows, by, order, "position")
     else:
         numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))

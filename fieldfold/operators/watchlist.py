@@ -1,7 +1,7 @@
 """Matching records against listed values, domains and networks.
 
-Every match is an equi-join. A record is looked up once for each length of domain or network prefix that
-the list uses under its key, never once per indicator.
+Only the records of listed keys are read, and every match is an equi-join. A record is looked up once for each
+length of domain or network prefix that the list uses, never once per indicator.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldfold.functions.names import has_listed_key
 from fieldfold.functions.network import ipv4_number, label_count, last_labels, leading_bits, prefix_length
 from fieldfold.functions.values import as_name
 
@@ -23,13 +24,16 @@ def _in_force() -> Column:
 
 
 def _with_lengths(fields: DataFrame, indicators: DataFrame, length: str) -> DataFrame:
-    return fields.join(indicators.groupBy("meta_key").agg(F.collect_set(length).alias("lengths")), "meta_key")
+    """Add the few distinct lengths as a constant, where a join on the key alone would be badly skewed."""
+    lengths = sorted(indicators.agg(F.collect_set(length)).first()[0])
+    return fields.where(has_listed_key(indicators)).withColumn("lengths", F.lit(lengths).cast("array<int>"))
 
 
 def value_hits(fields: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Pair records with the listed values they equal, ignoring case and outer spaces. Accepts a stream."""
     indicators = _of_kind(watchlist, "value").withColumn("name", as_name("indicator_text"))
-    return fields.withColumn("name", as_name("meta_value")).join(indicators, ["meta_key", "name"]).where(_in_force())
+    named = fields.where(has_listed_key(indicators)).withColumn("name", as_name("meta_value"))
+    return named.join(indicators, ["meta_key", "name"]).where(_in_force())
 
 
 def domain_hits(fields: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfold.functions.names import has_listed_key
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, KEY_AND_VALUE
 from fieldfold.operators.distinct import count_ids
 from fieldfold.operators.folding import from_maps, last_values, to_maps
 from fieldfold.operators.hunts import HuntMatcher, validate_hunts
 from fieldfold.operators.joins import skew_join
-from fieldfold.operators.ranking import top_per_group
+from fieldfold.operators.ranking import highest_early_limit, top_per_group
 from fieldfold.operators.selection import DEFAULT_SESSION_LIMIT
 from fieldfold.sinks.files import write_json, write_table
 from fieldfold.sources.tables import read_fields, read_table
@@ -28,10 +30,34 @@ def _runnable(spark: SparkSession, data_dir: str, kind: str, default_limit: int,
 
 
 def _within_limits(rows: DataFrame, hunts: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number each group's rows and keep as many as its hunt asks for."""
-    widest = hunts.agg(F.max("max_rows")).first()[0] or 0
-    ranked = top_per_group(rows, by, order, widest).join(hunts.select("hunt_id", "max_rows"), "hunt_id")
-    return ranked.where(F.col("position") <= F.col("max_rows")).drop("max_rows")
+    """Number each group's rows and keep as many as its hunt asks for.
+
+    Ordinary limits are applied before the shuffle, while a huge one takes a full sort. The two sorts of hunt
+    are ranked apart, so that one of the second does not slow down all others.
+    """
+    is_huge = F.col("max_rows") > highest_early_limit(rows.sparkSession)
+    widest = dict(hunts.groupBy(is_huge).agg(F.max("max_rows")).collect()) or {False: 0}
+    limited = skew_join(rows, hunts.select("hunt_id", "max_rows"), "hunt_id")
+    if len(widest) > 1:
+        limited = materialize(limited, "candidates")
+    parts = [top_per_group(limited.where(is_huge == huge), by, order, limit) for huge, limit in widest.items()]
+    return reduce(DataFrame.unionByName, parts).where(F.col("position") <= F.col("max_rows")).drop("max_rows")
+
+
+def _first_selected_ids(fields: DataFrame, hunts: DataFrame) -> DataFrame:
+    """Return each hunt's matching sessions with the ``start`` of their selected records, in one scan."""
+    selections = hunts.select(F.size("select_keys") == 0, F.explode_outer("select_keys")).distinct().collect()
+    keys = sorted({key for _, key in selections if key is not None})
+    is_selected = F.lit(True) if any(selects_all for selects_all, _ in selections) else F.col("meta_key").isin(keys)
+    firsts = F.array(*[F.min(F.when(F.col("meta_key") == key, F.col("id1"))) for key in keys])
+
+    matcher = HuntMatcher.of(hunts)
+    matches = matcher.satisfied_hunts(matcher.passed_tests(fields, is_selected, first=F.min("id1"), firsts=firsts))
+    first_of = F.map_from_arrays(F.lit(keys).cast("array<string>"), "firsts")
+    own_keys = F.array_min(F.transform("select_keys", lambda key: first_of[key]))
+    start = F.when(F.size("select_keys") == 0, F.col("first")).otherwise(own_keys)
+    selecting = skew_join(matches, hunts.select("hunt_id", "select_keys"), "hunt_id")
+    return selecting.select("hunt_id", "session_id", start.alias("start")).where("start IS NOT NULL")
 
 
 def saved_hunt_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +72,15 @@ def saved_hunt_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_hunt_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all saved session queries, each with its own filter, keys and limit, and export them as JSON.
 
-    Sessions are ranked on meta ids alone. Values are only read for the sessions within a limit.
+    One scan matches the sessions and ranks them by meta id. A second reads the values of those within a limit.
     """
     folder = output_folder(spark, output_dir, "saved_hunt_sessions")
     fields = read_fields(spark, data_dir)
     hunts = _runnable(spark, data_dir, "sessions", DEFAULT_SESSION_LIMIT, folder)
-
-    def selected_records(sessions: DataFrame) -> DataFrame:
-        is_selected = (F.size("select_keys") == 0) | F.array_contains("select_keys", F.col("meta_key"))
-        records = skew_join(fields, materialize(sessions, "sessions"), "session_id")
-        return skew_join(records, hunts.select("hunt_id", "select_keys"), "hunt_id").where(is_selected)
-
-    matches = selected_records(HuntMatcher.of(hunts).matches(fields))
-    starts = matches.groupBy("hunt_id", "session_id").agg(F.min("id1").alias("start"))
-    kept = selected_records(_within_limits(starts, hunts, ["hunt_id"], ["start"]))
+    chosen = _within_limits(_first_selected_ids(fields, hunts), hunts, ["hunt_id"], ["start"])
+    chosen = materialize(skew_join(chosen, hunts.select("hunt_id", "select_keys"), "hunt_id"), "sessions")
+    is_selected = (F.size("select_keys") == 0) | F.array_contains("select_keys", F.col("meta_key"))
+    kept = skew_join(fields, chosen, "session_id").where(is_selected)
     by = ["hunt_id", "session_id", "position"]
     exported = write_json(to_maps(last_values(kept, by), by), f"{folder}/sessions")
     return from_maps(exported).select("hunt_id", "session_id", "meta_key", "position", "meta_value")
@@ -71,7 +92,7 @@ def saved_hunt_values(spark: SparkSession, data_dir: str, output_dir: str | None
     fields = read_fields(spark, data_dir)
     hunts = _runnable(spark, data_dir, "values", DEFAULT_VALUE_LIMIT, folder)
     counted_keys = hunts.select("hunt_id", F.explode("select_keys").alias("meta_key"))
-    values = fields.where(F.col("meta_value").isNotNull()).join(counted_keys, "meta_key", "left_semi")
+    values = fields.where(F.col("meta_value").isNotNull() & has_listed_key(counted_keys))
     matches = materialize(HuntMatcher.of(hunts).matches(fields), "matches")
     held = skew_join(skew_join(values, matches, "session_id"), counted_keys, ["hunt_id", "meta_key"], "left_semi")
     counts = count_ids(held, ["hunt_id", *KEY_AND_VALUE], "session_id", "session_count")
