@@ -1,4 +1,7 @@
-"""Jobs that load field records into tables. Run one again with the same output folder to finish it."""
+"""Jobs that load field records into tables.
+
+Run one again with the same output folder to finish it. If the input has changed since, it refuses that folder.
+"""
 
 from __future__ import annotations
 
@@ -12,9 +15,10 @@ from fieldfold.operators.selection import RECORD_COLUMNS
 from fieldfold.plans.answers import read_answers
 from fieldfold.sinks.files import write_table_once
 from fieldfold.sources.files import unusable_lines, usable_lines
+from fieldfold.sources.listing import resumable_folder
 from fieldfold.sources.tables import read_fields, read_json_table
 from fieldfold.sources.wire import decode_lines, failed_responses, flatten_fields
-from fieldfold.workspace import cached, materialize, output_folder
+from fieldfold.workspace import cached, materialize
 
 FILE_SESSION_KEYS = (
     "time",
@@ -45,7 +49,7 @@ def latest_copies(entries: DataFrame, answer: str, *keep: str) -> DataFrame:
 
 def ingest_query_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load overlapping saved answers into a long field table, each record once, quarantining bad input."""
-    folder = output_folder(spark, output_dir, "ingest_query_responses")
+    folder = resumable_folder(spark, output_dir, "ingest_query_responses", data_dir, "query_responses")
     with cached(read_answers(spark, data_dir, "query_responses")) as decoded:
         entries = flatten_fields(decoded, "response_id").drop("count")
         write_table_once(failed_responses(decoded), f"{folder}/bad_responses")
@@ -58,7 +62,7 @@ def backfill_stored_fields(spark: SparkSession, data_dir: str, output_dir: str |
 
     A record that the store lacked has no sensor, and counts as stored when it was fetched.
     """
-    folder = output_folder(spark, output_dir, "backfill_stored_fields")
+    folder = resumable_folder(spark, output_dir, "backfill_stored_fields", data_dir, "meta_fields", "lookup_responses")
     stored = read_fields(spark, data_dir)
     entries = flatten_fields(read_answers(spark, data_dir, "lookup_responses"), "lookup_id", "fetched_at")
     fetched = materialize(latest_copies(entries, "lookup_id", "fetched_at"), "fetched")
@@ -82,7 +86,7 @@ def backfill_stored_fields(spark: SparkSession, data_dir: str, output_dir: str |
 
 def field_files_to_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load exported lines of field records into a flat session table of first values and a readable time."""
-    folder = output_folder(spark, output_dir, "field_files_to_sessions")
+    folder = resumable_folder(spark, output_dir, "field_files_to_sessions", data_dir, "field_lines")
     with cached(decode_lines(read_json_table(spark, data_dir, "field_lines"))) as lines:
         write_table_once(unusable_lines(lines), f"{folder}/bad_lines")
         sessions = fold_sessions(usable_lines(lines), FILE_SESSION_KEYS, first_value, keep_empty=True, order="line_id")
@@ -91,7 +95,7 @@ def field_files_to_sessions(spark: SparkSession, data_dir: str, output_dir: str
 
 def field_files_to_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load exported lines of field records into one sparse record per session, and count lines per key."""
-    folder = output_folder(spark, output_dir, "field_files_to_records")
+    folder = resumable_folder(spark, output_dir, "field_files_to_records", data_dir, "field_lines")
     with cached(decode_lines(read_json_table(spark, data_dir, "field_lines"))) as lines:
         write_table_once(unusable_lines(lines), f"{folder}/bad_lines")
         fields, line_count = usable_lines(lines), F.count("*").alias("line_count")

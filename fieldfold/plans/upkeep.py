@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from fieldfold.functions.aggregates import last_record
 from fieldfold.functions.names import column_names
 from fieldfold.functions.times import week_start
 from fieldfold.operators.distinct import ids_in_word, word_of
-from fieldfold.operators.folding import fold_sessions
-from fieldfold.sinks.batches import UpsertTable
+from fieldfold.sinks.batches import AppendTable, SessionKeyedTable
 from fieldfold.sinks.files import write_table, write_table_once
+from fieldfold.sources.listing import from_files, list_files, resumable_folder
 from fieldfold.sources.tables import read_fields
-from fieldfold.workspace import new_folder, output_folder
+from fieldfold.workspace import Scratch, output_folder
 
 TABLE_KEYS = ("time", "ip.src", "ip.dst", "direction", "service", "action", "alias.host", "user.src")
 
@@ -30,19 +31,37 @@ _COLUMNS = column_names(TABLE_KEYS)
 
 
 def fold_increment(fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Fold records into rows for ``SessionTable.apply``. A value keeps its ``id1``, to settle later merges."""
-    session = [*by, "session_id"]
-    totals = (
-        fields.groupBy(*session, word_of("id1"))
-        .agg(ids_in_word("id1").alias("records"), F.min("stored_at").alias("first"), F.max("stored_at").alias("last"))
-        .groupBy(*session)
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.min("first").alias("first_stored_at"),
-            F.max("last").alias("last_stored_at"),
-        )
+    """Fold records, in one scan, into rows for ``SessionTable.apply``. A value keeps its ``id1`` for later merges."""
+    session, value = [*by, "session_id"], F.when(F.col("meta_key").isin(*TABLE_KEYS), F.col("meta_value"))
+    words = fields.withColumn("meta_value", value).groupBy(*session, word_of("id1"))
+    words = words.agg(
+        *[last_record(key).alias(name) for key, name in _COLUMNS.items()],
+        ids_in_word("id1").alias("record_count"),
+        F.count("*").alias("row_count"),
+        F.min("stored_at").alias("first_stored_at"),
+        F.max("stored_at").alias("last_stored_at"),
     )
-    return totals.join(fold_sessions(fields, TABLE_KEYS, last_record, by=session), session, "left")
+    return words.groupBy(*session).agg(
+        *[F.max(name).alias(name) for name in [*_COLUMNS.values(), "last_stored_at"]],
+        *[F.sum(name).alias(name) for name in ("record_count", "row_count")],
+        F.min("first_stored_at").alias("first_stored_at"),
+    )
+
+
+def in_weeks(fields: DataFrame, weeks: Iterable[date]) -> DataFrame:
+    """Keep the records stored in the weeks that start on these days, by ranges that reach the scan."""
+    ranges = [
+        f"stored_at >= TIMESTAMP_NTZ '{monday}' AND stored_at < TIMESTAMP_NTZ '{monday}' + INTERVAL {length} WEEKS"
+        for monday, length in _consecutive(sorted(weeks))
+    ]
+    return fields.where(" OR ".join(ranges) or "false")
+
+
+def _consecutive(weeks: Sequence[date]) -> Iterator[tuple[date, int]]:
+    """Yield the first week and the length of each unbroken run of weeks."""
+    for _, numbered in groupby(enumerate(weeks), lambda pair: pair[1].toordinal() - 7 * pair[0]):
+        run = [week for _, week in numbered]
+        yield run[0], len(run)
 
 
 def _merged(increment: DataFrame, known: DataFrame) -> DataFrame:
@@ -70,11 +89,11 @@ class SessionTable:
     path: str
 
     @cached_property
-    def _rows(self) -> UpsertTable:
+    def _rows(self) -> SessionKeyedTable:
         values = "".join(f"{name} struct<id1:bigint, meta_value:string>, " for name in _COLUMNS.values())
         totals = "record_counts map<string,bigint>, first_stored_at timestamp_ntz, last_stored_at timestamp_ntz"
         schema = StructType.fromDDL(f"session_id bigint, {values}{totals}")
-        return UpsertTable(self.spark, self.path, schema, ["session_id"])
+        return SessionKeyedTable(self.spark, self.path, schema, ["session_id"])
 
     def finished(self) -> list[tuple[str, int]]:
         """List the name and the size of each increment that was applied, in the order in which they came."""
@@ -83,12 +102,13 @@ class SessionTable:
     def apply(self, name: str, size: int, increment: DataFrame) -> None:
         """Insert the new sessions of a folded increment of ``size`` rows, and update the known ones.
 
-        Increments of different names must not share records, as those cut by ``stored_at`` do not.
+        Increments of different names must not share records, as those cut by ``stored_at`` do not. Of the table,
+        only the files that may hold one of the increment's sessions are read.
         """
         batch = len(self._rows.batches())
         rows = increment.withColumn("record_counts", F.create_map(F.lit(name), "record_count"))
         if batch > 0:
-            rows = _merged(rows, self._rows.read(keys=rows))
+            rows = _merged(rows, self._rows.look_up(rows, before=batch))
         self._rows.write_batch(rows, batch, label=f"{name}~{size}")
 
     def read(self) -> DataFrame:
@@ -102,17 +122,22 @@ class SessionTable:
 def session_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the store into a session table a calendar week at a time, merging late fields into known rows.
 
-    A week is due if the table lacks it or it has grown since. The due weeks are folded together and then
-    applied one by one.
+    Only the weeks that occur in files which no earlier run has seen are folded, together and in one scan. Those
+    that the table lacks, or that have grown since, are then applied one by one.
     """
-    table = SessionTable(spark, f"{output_folder(spark, output_dir, 'session_table_upsert')}/sessions")
-    fields = read_fields(spark, data_dir).withColumn("week", week_start("stored_at"))
-    weeks = fields.groupBy("week").count().selectExpr("string(week)", "count").collect()
-    due = dict(sorted(set(map(tuple, weeks)) - set(table.finished())))
-    folded = fold_increment(fields.where(F.col("week").isin([*map(date.fromisoformat, due)])), ["week"])
-    folded = write_table(folded, new_folder(spark, "increments"), partition_by=["week"])
-    for week, size in due.items():
-        table.apply(week, size, folded.where(F.col("week") == week))
+    folder = output_folder(spark, output_dir, "session_table_upsert")
+    table = SessionTable(spark, f"{folder}/sessions")
+    # The files are listed first, so that one which lands meanwhile is never noted without having been read.
+    files, fields = list_files(spark, f"{data_dir}/meta_fields.parquet"), read_fields(spark, data_dir)
+    seen, week = AppendTable(spark, f"{folder}/seen_files", files.schema), week_start("stored_at").alias("week")
+    with Scratch() as scratch, Scratch(partial(write_table, partition_by=["week"])) as by_week:
+        landed = scratch.store(files.subtract(seen.read()), "files")
+        if weeks := [row.week for row in from_files(fields, landed, week).select("week").distinct().collect()]:
+            folded = by_week.store(fold_increment(in_weeks(fields, weeks).select("*", week), ["week"]), "increments")
+            sizes = folded.groupBy(F.col("week").cast("string")).agg(F.sum("row_count")).collect()
+            for name, size in sorted(set(map(tuple, sizes)) - set(table.finished())):
+                table.apply(name, size, folded.where(F.col("week") == name))
+            seen.write_batch(landed, len(seen.batches()))
     return table.read()
 
 
@@ -122,7 +147,7 @@ def compact_field_store(spark: SparkSession, data_dir: str, output_dir: str | No
     A file holds a range of sessions, sorted by key. A filter on a few keys then skips the Parquet pages
     of all others, and a task can still fold whole sessions. The output folder serves as a data folder.
     """
-    folder = output_folder(spark, output_dir, "compact_field_store")
+    folder = resumable_folder(spark, output_dir, "compact_field_store", data_dir, "meta_fields")
     stored = read_fields(spark, data_dir)
     laid_out = stored.distinct().repartitionByRange("session_id", "id1").sortWithinPartitions("meta_key", "session_id")
     compacted = write_table_once(laid_out, f"{folder}/meta_fields.parquet", STORE_FORMAT)

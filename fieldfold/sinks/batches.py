@@ -6,7 +6,9 @@ after a stop changes nothing, which is what ``foreachBatch`` and periodic loads
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -14,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fieldfold.operators.joins import skew_join
 from fieldfold.sinks import filesystem
-from fieldfold.sinks.files import publish_once
+from fieldfold.sinks.files import publish_once, write_table
 
-# Starts the name of the empty file that labels a batch; Parquet readers skip such names.
-_LABEL = "_label-"
+# Parquet readers skip names that start like these: the empty file that labels a batch, and its list of id ranges.
+_LABEL, _RANGES = "_label-", "_ranges.json"
+# The ids that are looked up are described to the driver by about two to this power ranges at most.
+_RANGE_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -34,65 +39,122 @@ class AppendTable:
         names = filesystem.children(self.spark, self.path)
         return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
 
+    def has_batch(self, batch: int) -> bool:
+        """Tell whether a batch is finished."""
+        return filesystem.exists(self.spark, self._folder(batch))
+
     def labels(self) -> list[str]:
         """List the labels of the finished batches that were given one."""
-        folders = (filesystem.children(self.spark, f"{self.path}/batch={batch}") for batch in self.batches())
+        folders = (filesystem.children(self.spark, self._folder(batch)) for batch in self.batches())
         return [unquote(name.removeprefix(_LABEL)) for names in folders for name in names if name.startswith(_LABEL)]
 
     def write_batch(self, rows: DataFrame, batch: int, label: str | None = None) -> None:
         """Add ``rows`` as batch number ``batch``, unless that batch is finished."""
 
         def write(folder: str) -> None:
-            rows.select(*self.schema.names).write.parquet(folder)
+            self._write_files(rows.select(*self.schema.names), folder)
             if label is not None:
                 filesystem.touch(self.spark, f"{folder}/{_LABEL}{quote(label, safe='')}")
 
-        publish_once(self.spark, f"{self.path}/batch={batch}", write)
-
-    def history(self, first_batch: int = 0) -> DataFrame:
-        """Return every row written from ``first_batch`` on, with its ``batch``."""
-        schema = StructType([*self.schema.fields, StructField("batch", LongType())])
-        folders = [f"{self.path}/batch={batch}" for batch in self.batches() if batch >= first_batch]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        publish_once(self.spark, self._folder(batch), write)
 
-    def read(self) -> DataFrame:
-        """Return the table's rows."""
-        return self.history().drop("batch")
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """Return the table's rows, or those of some batches."""
+        return self._scan(map(self._folder, self.batches() if batches is None else batches)).drop("batch")
 
     def stream(self) -> DataFrame:
         """Return the rows of the finished batches as a stream."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/batch=*")
 
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        """Read some of the table's folders or files, giving each row its ``batch``."""
+        schema, paths = StructType([*self.schema.fields, StructField("batch", LongType())]), list(paths)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
 
 @dataclass(frozen=True)
 class UpsertTable(AppendTable):
     """A table with one row per ``key``, of which the one in the latest batch is current.
 
-    Batches are numbered from 0 without gaps. Most hold inserted and updated rows only, and so cost what
-    they change. Every ``snapshot_every``-th holds the whole table, and readers skip all before it.
+    Batches are numbered from 0 without gaps. Most hold inserted and updated rows only, and so cost what they
+    change. Every ``merge_every``-th also takes in the batches since the last such one, every square of that the
+    merged ones, and so on. A reader thus opens, and a row is rewritten in, a logarithmic number of batches.
     """
 
     key: Sequence[str]
-    snapshot_every: int = 100
+    merge_every: int = 8
 
     def write_batch(self, rows: DataFrame, batch: int, label: str | None = None) -> None:
         """Insert or update ``rows``, one per key, unless that batch is finished."""
-        if batch > 0 and batch % self.snapshot_every == 0:
+        if absorbed := [earlier for earlier in self._live(batch - 1) if earlier > batch - self._reach(batch)]:
             changes = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
-            rows = self._latest(self.history(batch - self.snapshot_every).unionByName(changes))
+            rows = self._latest(self._scan(map(self._folder, absorbed)).unionByName(changes))
         super().write_batch(rows, batch, label)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """Return the current rows: all of them, or those whose key occurs in ``keys``."""
-        newest = max(self.batches(), default=0)
-        snapshot = newest - newest % self.snapshot_every
-        rows = self.history(snapshot)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        return (rows if newest == snapshot else self._latest(rows)).select(*self.schema.names)
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """Return the current rows, or the latest among some batches."""
+        batches = self._live(len(self.batches()) - 1) if batches is None else list(batches)
+        versions = self._scan(map(self._folder, batches))
+        return self._latest(versions) if len(batches) > 1 else versions.drop("batch")
+
+    def _reach(self, batch: int) -> int:
+        """The number of batches, itself included, whose changes a batch holds."""
+        reach = 1
+        while (batch + 1) % (reach * self.merge_every) == 0:
+            reach *= self.merge_every
+        return reach
+
+    def _live(self, newest: int) -> list[int]:
+        """The batches that together hold all changes up to ``newest``."""
+        return [*self._live(newest - self._reach(newest)), newest] if newest >= 0 else []
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        others = F.struct(*[name for name in self.schema.names if name not in self.key])
-        return versions.groupBy(*self.key).agg(F.max_by(others, "batch").alias("latest")).select(*self.key, "latest.*")
+        others = F.struct(*[name for name in versions.columns if name not in self.key])
+        latest = versions.groupBy(*self.key).agg(F.max_by(others, "batch").alias("latest"))
+        return latest.select(*self.key, "latest.*").select(*self.schema.names)
+
+
+@dataclass(frozen=True)
+class SessionKeyedTable(UpsertTable):
+    """An ``UpsertTable`` with ``session_id`` in its key, in which sessions can be looked up without a full scan.
+
+    Each file holds a range of session ids, and each batch lists the ranges of its files.
+    """
+
+    def look_up(self, sessions: DataFrame, before: int) -> DataFrame:
+        """Return what the batches ``before`` one hold on the sessions of a stored table.
+
+        Only files whose range meets one of these ids are opened, however far apart the ids lie.
+        """
+        live = self._live(before - 1)
+        lows, highs = _id_ranges(sessions) if live else ([], [])
+        files = [
+            f"{self._folder(batch)}/{name}"
+            for batch in live
+            for name, low, high in json.loads(filesystem.read_text(self.spark, f"{self._folder(batch)}/{_RANGES}"))
+            if (place := bisect_left(highs, low)) < len(lows) and lows[place] <= high
+        ]
+        return self._latest(skew_join(self._scan(files), sessions.select("session_id"), "session_id", "left_semi"))
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        written = write_table(rows.orderBy("session_id", *self.key), folder)
+        ranges = written.groupBy("_metadata.file_name").agg(F.min("session_id"), F.max("session_id"))
+        filesystem.write_text(self.spark, f"{folder}/{_RANGES}", json.dumps(ranges.collect()))
+
+
+def _id_ranges(sessions: DataFrame) -> tuple[list[int], list[int]]:
+    """Cover the session ids by a bounded number of ordered ranges, and return where these start and end."""
+    low, high = sessions.agg(F.min("session_id"), F.max("session_id")).first()
+    if low is None:
+        return [], []
+    cell = F.shiftright("session_id", max((high - low).bit_length() - _RANGE_BITS, 0))
+    ranges = sorted(sessions.groupBy(cell).agg(F.min("session_id"), F.max("session_id")).collect())
+    return [own[1] for own in ranges], [own[2] for own in ranges]

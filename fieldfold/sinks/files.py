@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldfold.sinks import filesystem
 
@@ -41,6 +42,19 @@ def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     rows.select(line.alias("line")).write.text(path)
 
 
+def write_objects(objects: DataFrame, path: str, question: Sequence[str] = ()) -> DataFrame:
+    """Write the ``object`` texts of each ``question`` to a file of its own, in ``object_no`` order, and read them back.
+
+    The objects of a question come from one answer, so they fit one task.
+    """
+    per_file = objects.repartition(*question) if question else objects.repartition(1)
+    lines = per_file.sortWithinPartitions(*question, "object_no").select(F.col("object").alias("value"), *question)
+    lines.write.partitionBy(*question).text(path)
+    files = objects.sparkSession.read.schema(lines.schema).text(path, wholetext=True)
+    found = files.select(*question, F.posexplode(F.split("value", "\n")).alias("place", "object"))
+    return found.where("object != ''").selectExpr(*question, "place + 1 AS object_no", "object")
+
+
 def publish_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
     """Make ``path`` appear complete or not at all, and return whether this call made it.
 

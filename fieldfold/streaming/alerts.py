@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldfold.functions.predicates import equals
 from fieldfold.functions.times import as_seconds, utc_timestamp
 from fieldfold.operators.hunts import HuntMatcher, validate_hunts
+from fieldfold.operators.joins import skew_join
 from fieldfold.operators.watchlist import value_hits
-from fieldfold.sinks.batches import AppendTable
+from fieldfold.sinks.batches import AppendTable, SessionKeyedTable
 from fieldfold.sources.tables import read_table, stream_table
-from fieldfold.streaming.runner import of_sessions, run_appending, run_into, run_upserting
-from fieldfold.workspace import materialize, output_folder
+from fieldfold.streaming.runner import run_appending, run_batches, run_upserting
+from fieldfold.workspace import Scratch, output_folder
 
 
 def stream_saved_hunt_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the saved hunts as standing filters on the feed, with one alert per hunt and matching session.
 
-    A session's state is the set of tests it has passed, so its records may arrive days apart.
+    A session's state is the set of tests it has passed, so its records may arrive days apart. ``alerts`` is
+    only ever appended to; ``raised`` holds the same rows, arranged for looking up the sessions that change.
     """
     folder = output_folder(spark, output_dir, "stream_saved_hunt_alerts")
     # An alert shows no keys, so a hunt is not at fault here for selecting none.
     hunts = read_table(spark, data_dir, "saved_hunts").withColumn("select_keys", F.array(F.lit("sessionid")))
     matcher = HuntMatcher.of(validate_hunts(hunts).where(F.col("problem").isNull()))
     passed = matcher.passed_tests(stream_table(spark, data_dir, "meta_fields"))
-    alerts = AppendTable(spark, f"{folder}/alerts", matcher.satisfied_hunts(passed).schema)
+    schema = matcher.satisfied_hunts(passed).schema
+    alerts = AppendTable(spark, f"{folder}/alerts", schema)
+    raised = SessionKeyedTable(spark, f"{folder}/raised", schema, schema.names)
 
-    def new_alerts(changed: DataFrame) -> DataFrame:
-        # Storing the changes first updates the state even where a join turns out to have nothing to do.
-        changed = materialize(changed, "changed-sessions")
-        raised = of_sessions(alerts.read(), changed)
-        return matcher.satisfied_hunts(changed).join(raised, ["hunt_id", "session_id"], "left_anti")
+    def write(changed: DataFrame, batch: int) -> None:
+        with Scratch() as scratch:
+            # Storing the changes first updates the state even where a join turns out to have nothing to do.
+            changed = scratch.store(changed, "changed-sessions")
+            new = matcher.satisfied_hunts(changed).join(raised.look_up(changed, batch), schema.names, "left_anti")
+            alerts.write_batch(new, batch)
+            raised.write_batch(alerts.read([batch]), batch)
 
-    return run_into(passed, alerts, new_alerts)
+    run_batches(passed, write, f"{alerts.path}.checkpoint")
+    return alerts.read()
 
 
 def stream_watchlist_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,36 +57,34 @@ def stream_scan_alerts(
 ) -> DataFrame:
     """Flag sources that contact many internal machines within a window of two steps.
 
-    One stream assembles lateral sessions into a table of contacts, since their records may arrive apart.
-    A second follows that table and counts the distinct targets of each source and window.
+    A session's records may arrive apart, so one stream keeps a table of ``facts``, a row for each distinct
+    source, target and time of a session, and appends the ``contacts`` that new facts complete. A second
+    stream follows the contacts and counts the distinct targets of each source and window.
     """
     folder = output_folder(spark, output_dir, "stream_scan_alerts")
-    lateral, value = equals("direction", "lateral"), F.col("meta_value")
-
-    def distinct(key: str, shown: Column) -> Column:
-        return F.collect_set(F.when(F.col("meta_key") == key, shown))
-
-    contacts = (
+    step = F.floor(as_seconds("meta_value") / step_seconds).cast("string")
+    fact = F.when(F.col("meta_key") == "time", step).otherwise(F.col("meta_value"))
+    feed = (
         stream_table(spark, data_dir, "meta_fields")
-        .where(lateral.records(also=["ip.src", "ip.dst", "time"]))
-        .groupBy("session_id")
-        .agg(
-            lateral.holds.alias("is_lateral"),
-            distinct("ip.src", value).alias("sources"),
-            distinct("ip.dst", value).alias("targets"),
-            distinct("time", F.floor(as_seconds(value) / step_seconds)).alias("steps"),
-        )
-        .where("is_lateral")
-        .select(
-            F.explode("sources").alias("ip_src"), F.explode("targets").alias("ip_dst"), F.explode("steps").alias("step")
-        )
+        .where(equals("direction", "lateral").records(also=["ip.src", "ip.dst", "time"]))
+        .select("session_id", "meta_key", fact.alias("fact"))
+        .where("fact IS NOT NULL")
     )
-    table = AppendTable(spark, f"{folder}/contacts", contacts.schema)
-    run_into(contacts, table, lambda found: found.distinct())
-
+    facts = SessionKeyedTable(spark, f"{folder}/facts", feed.schema, feed.columns)
+    contacts = AppendTable(spark, f"{folder}/contacts", StructType.fromDDL("ip_src string, ip_dst string, step bigint"))
+
+    def write(arrived: DataFrame, batch: int) -> None:
+        with Scratch() as scratch:
+            arrived = scratch.store(arrived.distinct(), "facts")
+            known = scratch.store(facts.look_up(arrived, batch), "known") if batch else arrived.limit(0)
+            new = scratch.store(arrived.join(known, feed.columns, "left_anti"), "new") if batch else arrived
+            contacts.write_batch(_new_contacts(known, new), batch)
+            facts.write_batch(new, batch)
+
+    run_batches(feed, write, f"{contacts.path}.checkpoint")
     starts = [utc_timestamp((F.col("step") - back) * step_seconds) for back in (0, 1)]
     alerts = (
-        table.stream()
+        contacts.stream()
         .select("ip_src", "ip_dst", F.explode(F.array(*starts)).alias("window_start"))
         .dropDuplicates()
         .groupBy("ip_src", "window_start")
@@ -86,3 +92,17 @@ def stream_scan_alerts(
         .where(F.col("target_count") >= min_targets)
     )
     return run_upserting(alerts, ["ip_src", "window_start"], f"{folder}/alerts")
+
+
+def _new_contacts(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine each lateral session's facts key by key, forming only the combinations that hold a new fact."""
+
+    def of_key(facts: DataFrame, key: str, name: str) -> DataFrame:
+        return facts.where(F.col("meta_key") == key).select("session_id", F.col("fact").alias(name))
+
+    old, fresh = (of_key(facts, "direction", "direction") for facts in (known, new))
+    for key, name in {"ip.src": "ip_src", "time": "step", "ip.dst": "ip_dst"}.items():
+        completed = skew_join(old, of_key(new, key, name), "session_id")
+        fresh = skew_join(fresh, of_key(known.union(new), key, name), "session_id").union(completed)
+        old = skew_join(old, of_key(known, key, name), "session_id")
+    return fresh.select("ip_src", "ip_dst", F.col("step").cast("bigint")).distinct()

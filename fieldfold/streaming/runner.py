@@ -5,10 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from fieldfold.operators.joins import skew_join
 from fieldfold.session import changed_settings, is_local
 from fieldfold.sinks.batches import AppendTable, UpsertTable
 
@@ -34,25 +31,20 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return settings
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    with changed_settings(spark, _state_settings(spark)):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand each micro-batch's new and changed rows, and its number, to ``write``, which may see one twice."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    with changed_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Hand each micro-batch's new and changed rows, and its number, to ``write``, which may see one twice."""
-    _catch_up(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-
-
 def run_appending(stream: DataFrame, path: str) -> DataFrame:
     """Append each row of the stream to a Parquet table exactly once, and return the table."""
-    writer = stream.writeStream.format("parquet").option("path", path)
-    _catch_up(stream.sparkSession, writer, f"{path}.checkpoint")
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    return run_into(stream, AppendTable(stream.sparkSession, path, stream.schema))
 
 
 def run_into(
@@ -61,7 +53,7 @@ def run_into(
     """Write each micro-batch's new and changed rows, after ``prepare``, as one batch of ``table``."""
 
     def write(rows: DataFrame, batch: int) -> None:
-        if batch in table.batches():
+        if table.has_batch(batch):
             # The state of a replayed batch is only rebuilt if its rows are computed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -74,12 +66,3 @@ def run_into(
 def run_upserting(stream: DataFrame, key: Sequence[str], path: str) -> DataFrame:
     """Keep a table with the current row of each ``key`` of an aggregated stream, and return it."""
     return run_into(stream, UpsertTable(stream.sparkSession, path, stream.schema, key))
-
-
-def of_sessions(history: DataFrame, touched: DataFrame) -> DataFrame:
-    """Look up what a table holds on the sessions of a stored micro-batch.
-
-    Session ids grow with time, so the batch's range of ids lets the scan skip most of the older files.
-    """
-    low, high = touched.agg(F.min("session_id"), F.max("session_id")).first()
-    return skew_join(history.where(F.col("session_id").between(low, high)), touched, "session_id", "left_semi")

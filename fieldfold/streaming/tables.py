@@ -13,11 +13,11 @@ from fieldfold.functions.times import hour_start
 from fieldfold.functions.values import as_name
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, KEY_AND_VALUE, commonest
 from fieldfold.operators.distinct import bits_in_word, word_of
-from fieldfold.sinks.batches import AppendTable, UpsertTable
+from fieldfold.sinks.batches import AppendTable, SessionKeyedTable, UpsertTable
 from fieldfold.sources.tables import stream_table
 from fieldfold.sources.wire import decode_responses, failed_responses, flatten_fields, records
-from fieldfold.streaming.runner import of_sessions, run_batches, run_into, run_upserting
-from fieldfold.workspace import cached, output_folder
+from fieldfold.streaming.runner import run_batches, run_into, run_upserting
+from fieldfold.workspace import Scratch, cached, output_folder
 
 
 def stream_lookup_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,8 @@ def stream_session_assembly(spark: SparkSession, data_dir: str, output_dir: str
 
     Spotting repeated records in the state store would take an entry for every record ever seen. Instead,
     a micro-batch is folded into ``parts``, which note their records as bits and so merge to the same
-    result however often a record comes. The sessions that it touches are then rebuilt from their parts.
+    result however often a record comes. The sessions that it touches are then rebuilt from their parts,
+    for which only the files that may hold these sessions are opened.
     """
     folder = output_folder(spark, output_dir, "stream_session_assembly")
     names = column_names(["ip.src", "alias.host", "user.src"])
@@ -60,25 +61,31 @@ def stream_session_assembly(spark: SparkSession, data_dir: str, output_dir: str
             bits_in_word("id1").alias("seen"),
         )
 
-    def assemble(found: DataFrame) -> DataFrame:
-        latest = [F.max(name).alias(name) for name in names.values()]
-        actions = F.array_distinct(F.flatten(F.collect_set("actions"))).alias("actions")
-        words = found.groupBy("session_id", "word").agg(
-            *latest, actions, F.bit_count(F.bit_or("seen")).alias("records")
+    def merge(found: DataFrame) -> DataFrame:
+        return found.groupBy("session_id", "word").agg(
+            *[F.max(name).alias(name) for name in names.values()],
+            F.array_distinct(F.flatten(F.collect_set("actions"))).alias("actions"),
+            F.bit_or("seen").alias("seen"),
         )
+
+    def assemble(words: DataFrame) -> DataFrame:
         return words.groupBy("session_id").agg(
             *[F.max(name)["meta_value"].alias(name) for name in names.values()],
             F.sort_array(F.flatten(F.collect_set("actions")))["meta_value"].alias("actions"),
-            F.sum("records").alias("record_count"),
+            F.sum(F.bit_count("seen")).alias("record_count"),
         )
 
-    parts = AppendTable(spark, f"{folder}/parts", fold(feed).schema)
+    parts = SessionKeyedTable(spark, f"{folder}/parts", fold(feed).schema, ["session_id", "word"])
     sessions = UpsertTable(spark, f"{folder}/sessions", assemble(fold(feed)).schema, ["session_id"])
 
     def write(fields: DataFrame, batch: int) -> None:
-        parts.write_batch(fold(fields), batch)
-        touched = of_sessions(parts.read(), parts.history(batch)) if batch > 0 else parts.read()
-        sessions.write_batch(assemble(touched), batch)
+        with Scratch() as scratch:
+            whole = changed = scratch.store(fold(fields), "parts")
+            if batch > 0:
+                whole = scratch.store(merge(changed.unionByName(parts.look_up(changed, batch))), "parts")
+                changed = whole.join(changed.select(*parts.key), parts.key, "left_semi")
+            parts.write_batch(changed, batch)
+            sessions.write_batch(assemble(whole), batch)
 
     run_batches(feed, write, f"{sessions.path}.checkpoint")
     return sessions.read()

@@ -8,7 +8,7 @@ from fieldfold.catalog import jobs
 from fieldfold.expected import expand, expected_sql
 from fieldfold.streaming.runner import STATE_SETTINGS
 from tests.compare import assert_matches_sql
-from tests.helpers import stop_at_publishing
+from tests.helpers import field_rows, rows_of, stop_at_publishing
 from tests.odd_tables import build_tables, write_part, write_tables
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
@@ -55,6 +55,8 @@ def test_each_run_catches_up_with_what_has_landed(spark, deliver, tmp_path, name
         ("stream_hourly_top_values", "leaders/batch=1", True),
         ("stream_first_seen_values", "register/batch=1", False),
         ("stream_scan_alerts", "contacts/batch=1", False),
+        ("stream_scan_alerts", "facts/batch=1", False),
+        ("stream_watchlist_hits", "hits/batch=1", True),
     ],
 )
 def test_a_stop_in_the_middle_of_a_batch(spark, deliver, tmp_path, name, output, after):
@@ -84,3 +86,12 @@ def test_failed_lookups_are_quarantined_once(spark, deliver, tmp_path):
     quarantined = spark.read.parquet(f"{output_dir}/bad_responses").select("lookup_id", "error")
     failed = "SELECT id AS lookup_id, error FROM $answers WHERE kind = 'lookup' AND error IS NOT NULL"
     assert assert_matches_sql(quarantined, expand(failed), data_dir) > 0
+
+
+def test_a_late_record_adds_only_its_own_contacts(spark, tmp_path):
+    early = [("direction", "lateral"), ("ip.src", "s"), ("time", "600"), ("ip.dst", "a"), ("ip.dst", "b")]
+    rows = field_rows(*[(1, *pair) for pair in [*early, ("ip.dst", "c"), ("ip.dst", "a"), ("time", "601")]])
+    for part, landed in enumerate([rows[:5], rows[5:]]):
+        write_part(tmp_path / "data", "meta_fields", landed, part)
+        STREAMS["stream_scan_alerts"](spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/contacts/batch=1"))) == [("s", "c", 2)]
