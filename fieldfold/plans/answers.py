@@ -85,12 +85,14 @@ def remote_value_counts_export(spark: SparkSession, data_dir: str, output_dir: s
 
     A line of ``counts`` is one answer, with its list of ``{"<key>": value, "count": n}`` objects. A key that
     is itself named 'count' cannot be written that way; it is returned like any other and reported in
-    ``errors``, along with the failed answers. ``requests`` holds the arguments that each answer is for.
+    ``errors``, along with the failed answers. ``requests`` holds the arguments that each answer is for, or
+    why the question is ``rejected`` as one that must not be sent again.
     """
     folder = output_folder(spark, output_dir, "remote_value_counts_export")
     size = F.coalesce("max_values", F.lit(DEFAULT_VALUE_LIMIT))
     requests = value_requests(read_table(spark, data_dir, "value_responses"), Endpoint.from_session(spark), size)
-    write_table(requests.select("answer_id", "sensor_id", "verb", "url", "arguments"), f"{folder}/requests")
+    arguments = F.when(F.col("rejected").isNull(), F.col("arguments")).alias("arguments")
+    write_table(requests.select("answer_id", "sensor_id", "verb", "url", arguments, "rejected"), f"{folder}/requests")
 
     clashes = F.col("meta_key") == COUNT_MEMBER
     with cached(read_answers(spark, data_dir, "value_responses")) as decoded:

@@ -1,8 +1,9 @@
 """Jobs that send requests to the remote database.
 
-Each takes a ``transport``. Pass ``HttpTransport(Endpoint.from_session(spark))`` to reach the live database;
-without one, the answers saved in the data folder are replayed. Either way the output folder gets the tables
-``requests``, ``answers`` and ``errors``, and running a job again with the same folder only finishes it.
+Each takes a ``transport``. Pass ``HttpTransport.from_session(spark)`` to reach the live database; without
+one, the answers saved in the data folder are replayed. Either way the output folder gets the tables
+``requests``, ``answers`` and ``errors``. Running a job again with the same folder sends only the requests
+that have failed or are untried.
 """
 
 from __future__ import annotations
@@ -11,33 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfold.functions.records import triple
-from fieldfold.operators.answers import audit_answers
+from fieldfold.operators.answers import answer_counts, audit_answers
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT
 from fieldfold.operators.folding import from_maps, to_maps, value_lists
-from fieldfold.operators.selection import matching_sessions
+from fieldfold.operators.joins import skew_join
+from fieldfold.operators.objects import count_objects, object_members, session_objects
+from fieldfold.operators.ordered import number_rows
+from fieldfold.operators.selection import DEFAULT_SESSION_LIMIT, matching_sessions
+from fieldfold.plans.answers import read_answers
 from fieldfold.plans.standard_hunts import outbound_posts
-from fieldfold.sinks.files import write_table, write_table_once
+from fieldfold.sinks.files import write_objects, write_table
 from fieldfold.sources.endpoint import Endpoint
+from fieldfold.sources.listing import resumable_folder
 from fieldfold.sources.remote import (
     fetch,
     listed_ids,
-    owned_records,
     query_requests,
+    reject,
     saved_id_lists,
+    sent_by_get,
     session_lookups,
-    shard_requests,
     value_requests,
 )
+from fieldfold.sources.shards import fetch_in_shards
 from fieldfold.sources.tables import read_fields, read_json_table, read_table
 from fieldfold.sources.transport import SavedAnswers, Transport
-from fieldfold.sources.wire import decode_responses, failed_responses, flatten_fields, records
+from fieldfold.sources.wire import flatten_fields, records
 from fieldfold.workspace import materialize, output_folder
 
 
-def _fetch_into(folder: str, requests: DataFrame, transport: Transport) -> DataFrame:
-    answers = fetch(requests, transport, folder)
-    write_table_once(failed_responses(answers), f"{folder}/errors")
-    return answers
+def _folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None, transport: Transport | None, job: str, *replayed: str
+) -> str:
+    """A live fetch takes changed requests as they come. A replay may go on only with the same saved answers."""
+    if transport is None:
+        return resumable_folder(spark, output_dir, job, data_dir, *replayed)
+    return output_folder(spark, output_dir, job)
 
 
 def fetch_full_sessions(ids: DataFrame, endpoint: Endpoint, transport: Transport, folder: str) -> DataFrame:
@@ -45,17 +55,21 @@ def fetch_full_sessions(ids: DataFrame, endpoint: Endpoint, transport: Transport
 
     A row's ``fields`` map every key to the list of its values, in the order in which they arrived.
     """
-    answers = _fetch_into(folder, query_requests(session_lookups(ids, endpoint, "sessionid")), transport)
-    found = flatten_fields(answers.repartition("sessionid"), "sessionid", fields=records())
     by = ["sessionid", "session_id"]
-    return write_table_once(to_maps(value_lists(found, by, "position"), by, "meta_values"), f"{folder}/sessions")
+
+    def sessions(answers: DataFrame) -> DataFrame:
+        found = flatten_fields(answers.repartition("sessionid"), "sessionid", fields=records())
+        return to_maps(value_lists(found, by, "position"), by, "meta_values")
+
+    requests = query_requests(session_lookups(ids, endpoint, "sessionid"))
+    return fetch(requests, transport, folder).derive("sessions", sessions, on="sessionid")
 
 
 def two_phase_remote_fetch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
     """Fetch in full every session that the saved id lists name, and gather all values of each key."""
-    folder = output_folder(spark, output_dir, "two_phase_remote_fetch")
+    folder = _folder(spark, data_dir, output_dir, transport, "two_phase_remote_fetch", "lookup_responses")
     ids = listed_ids(saved_id_lists(read_json_table(spark, data_dir, "query_responses")))
     if transport is None:
         attempts = read_json_table(spark, data_dir, "lookup_responses")
@@ -63,12 +77,18 @@ def two_phase_remote_fetch(
     return from_maps(fetch_full_sessions(ids, Endpoint.from_session(spark), transport, folder), "meta_values")
 
 
-def resume_remote_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tell which listed sessions a stopped fetch has done, failed or not tried, and queue all but the done."""
-    folder = output_folder(spark, output_dir, "resume_remote_fetch")
+def resume_remote_fetch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: Transport | None = None
+) -> DataFrame:
+    """Tell which listed sessions a stopped fetch has done, failed or not tried, and queue all but the done.
+
+    This is for a fetch of which only the log in ``lookup_responses`` is left. Given a ``transport``, the queue
+    is also sent, into the folder ``resumed``. A fetch that has an output folder is simply run again.
+    """
+    folder, endpoint = output_folder(spark, output_dir, "resume_remote_fetch"), Endpoint.from_session(spark)
     ids = listed_ids(saved_id_lists(read_json_table(spark, data_dir, "query_responses")))
     tried = (
-        decode_responses(read_json_table(spark, data_dir, "lookup_responses"))
+        read_answers(spark, data_dir, "lookup_responses")
         .groupBy("query_text")
         .agg(
             F.count("*").alias("attempts"),
@@ -76,13 +96,42 @@ def resume_remote_fetch(spark: SparkSession, data_dir: str, output_dir: str | No
             F.max_by("status", "lookup_id").alias("last_status"),
         )
     )
-    wanted = session_lookups(ids, Endpoint.from_session(spark), "sessionid")
+    wanted = session_lookups(ids, endpoint, "sessionid")
     progress = wanted.join(tried, "query_text", "left").fillna({"attempts": 0, "state": "pending"})
     progress = write_table(progress, f"{folder}/progress")
-    write_table(progress.where(F.col("state") != "done").select(*wanted.columns), f"{folder}/requests")
+    queue = write_table(progress.where(F.col("state") != "done").select(*wanted.columns), f"{folder}/requests")
+    if transport is not None:
+        fetch_full_sessions(queue, endpoint, transport, f"{folder}/resumed")
     return progress.select("sessionid", "query_text", "state", "attempts", "last_status")
 
 
+def retry_remote_fetch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: Transport | None = None, runs: int = 3
+) -> DataFrame:
+    """Run a fetch of lookups several times on one folder, each time sending only what has no good answer yet.
+
+    The records of the good answers go to the table ``records``, once each. Returns each lookup's attempts and
+    last error. In a replay, the nth saved attempt answers the nth sending, and ``lookup_id`` names the good one.
+    """
+    if runs < 1:
+        raise ValueError("runs must be at least 1")
+    folder = _folder(spark, data_dir, output_dir, transport, "retry_remote_fetch", "lookup_responses")
+    saved, sending = read_table(spark, data_dir, "lookup_responses"), ["query_text", "attempt"]
+    turns = number_rows(saved.select("query_text", "lookup_id"), ["query_text"], ["lookup_id"], "attempt")
+    turns = materialize(turns, "turns")
+    lookups = sent_by_get(turns.where("attempt = 1").select("query_text"), Endpoint.from_session(spark))
+    replay = SavedAnswers(saved.drop("query_text").hint("merge").join(turns, "lookup_id"), sending)
+    for _ in range(runs):
+        done = fetch(query_requests(lookups, allow_empty=True), transport or replay, folder)
+        done.derive("records", lambda good: flatten_fields(good, "query_text", fields=records()), on="query_text")
+
+    outcomes = done.answers().select(*sending, "error", F.array_size(records()).cast("bigint").alias("record_count"))
+    lookup_id = F.when(F.col("error").isNull() & F.lit(transport is None), F.col("lookup_id"))
+    return outcomes.join(turns, sending, "left").select(
+        "query_text", F.col("attempt").alias("attempts"), "error", lookup_id.alias("lookup_id"), "record_count"
+    )
+
+
 def request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one lookup request for each outbound port-80 post to a php page since 2020."""
     ids = matching_sessions(read_fields(spark, data_dir), outbound_posts())
@@ -93,10 +142,10 @@ def remote_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
     """Run a table of lookups, attaching to each the records of its answer or else its error."""
-    folder = output_folder(spark, output_dir, "remote_lookup")
+    folder = _folder(spark, data_dir, output_dir, transport, "remote_lookup", "lookup_responses")
     saved = read_table(spark, data_dir, "lookup_responses")
     requests = query_requests(saved.select("lookup_id", "verb", "url", "query_text"), allow_empty=True)
-    answers = _fetch_into(folder, requests, transport or SavedAnswers(saved, ["lookup_id"]))
+    answers = fetch(requests, transport or SavedAnswers(saved, ["lookup_id"]), folder).answers()
     return answers.select("lookup_id", "query_text", "error", F.transform(records(), triple).alias("result"))
 
 
@@ -104,26 +153,53 @@ def scan_remote_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
     """Run many session queries at once, and return the entries of each answer in arrival order."""
-    folder = output_folder(spark, output_dir, "scan_remote_query")
+    folder = _folder(spark, data_dir, output_dir, transport, "scan_remote_query", "query_responses")
     saved = read_table(spark, data_dir, "query_responses")
     requests = query_requests(saved.select("response_id", "verb", "url", "query_text"))
-    answers = _fetch_into(folder, requests, transport or SavedAnswers(saved, ["response_id"]))
+    answers = fetch(requests, transport or SavedAnswers(saved, ["response_id"]), folder).answers()
     return flatten_fields(answers, "response_id").drop("count")
 
 
 def scan_remote_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
-    """Run many value-count requests at once, and return the counts as the database sent them."""
-    folder = output_folder(spark, output_dir, "scan_remote_values")
+    """Run many value-count requests at once, and return as many of each key's highest counts as were asked for."""
+    folder = _folder(spark, data_dir, output_dir, transport, "scan_remote_values", "value_responses")
     saved = read_table(spark, data_dir, "value_responses")
     questions = saved.select("answer_id", "field_names", "where_text", "max_values")
     size = F.coalesce("max_values", F.lit(DEFAULT_VALUE_LIMIT))
     requests = value_requests(questions, Endpoint.from_session(spark), size)
-    answers = _fetch_into(folder, requests, transport or SavedAnswers(saved, ["answer_id"]))
-    return flatten_fields(answers, "answer_id").select(
-        "answer_id", "position", "meta_key", "meta_value", F.col("count").alias("session_count")
-    )
+    answers = fetch(requests, transport or SavedAnswers(saved, ["answer_id"]), folder).answers()
+    return answer_counts(answers, "answer_id", size)
+
+
+def live_question_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, transport: Transport | None = None
+) -> DataFrame:
+    """Ask many session and value-count questions, and write flat objects whose values keep their JSON types.
+
+    Each question gets a folder under ``objects``, and the members of the objects are returned as read back.
+    Incomplete questions, negative limits and failed answers go to the ``errors`` of the folders ``sessions``
+    and ``values``. A stopped run can be finished, but like any export, a finished one is not replaced.
+    """
+    tables = ("query_responses", "value_responses")
+    folder = _folder(spark, data_dir, output_dir, transport, "live_question_export", *tables)
+    queries = read_table(spark, data_dir, tables[0]).fillna({"max_records": DEFAULT_SESSION_LIMIT})
+    counts = read_table(spark, data_dir, tables[1]).fillna({"max_values": DEFAULT_VALUE_LIMIT})
+    endpoint, question = Endpoint.from_session(spark), ["question_kind", "question_id"]
+
+    def ask(kind: str, requests: DataFrame, saved: DataFrame, limit: str) -> DataFrame:
+        key, shape = saved.columns[0], session_objects if kind == "sessions" else count_objects
+        checked = reject(requests, F.col(limit) < 0, "negative_limit")
+        done = fetch(checked, transport or SavedAnswers(saved, [key]), f"{folder}/{kind}", mark_texts=True)
+        return shape(done.answers(), key, F.col(limit)).select(F.lit(kind), "*").toDF(*question, "object_no", "object")
+
+    for_sessions = sent_by_get(queries.select("response_id", "query_text", "max_records"), endpoint)
+    for_values = counts.select("answer_id", "field_names", "where_text", "max_values")
+    sessions = ask("sessions", query_requests(for_sessions), queries, "max_records")
+    values = ask("values", value_requests(for_values, endpoint, F.col("max_values")), counts, "max_values")
+    written = write_objects(sessions.union(values), f"{folder}/objects", question)
+    return object_members(written, *question, "object_no")
 
 
 def sharded_live_scan(
@@ -131,28 +207,24 @@ def sharded_live_scan(
     data_dir: str,
     output_dir: str | None = None,
     transport: Transport | None = None,
-    records_per_shard: int = 250,
-    max_shards: int = 16,
+    window: tuple[int, int] | None = None,
+    shards: int = 8,
 ) -> DataFrame:
-    """Pull each saved query again in parallel meta-id ranges, regrouping the sessions that a boundary cuts.
+    """Pull each query in parallel meta-id ranges, regrouping the sessions that a boundary cuts.
 
-    A query's earlier answer gives its size and its id window, and so the number and place of the cuts.
-    Returns one row per query and session, with the number of shards that it came in. ``complete`` is false
-    if any shard of the query failed, for then records may be missing.
+    The ``window`` of meta ids is cut into any number of ``shards``. Without one, it is the range of ids over
+    all saved answers; a query needs no earlier answer of its own. Returns one row per record, with its
+    ``record_no`` in its session, or a row of nulls for a query without records. ``complete`` is false, and
+    ``error`` says why, if any request for the query failed.
     """
-    folder = output_folder(spark, output_dir, "sharded_live_scan")
-    saved = read_table(spark, data_dir, "query_responses")
-    query = ["response_id", "verb", "url", "query_text"]
-    windows = audit_answers(decode_responses(read_json_table(spark, data_dir, "query_responses")), *query)
-    windows = materialize(windows.select(*query, "record_count", "first_id1", "last_id2"), "windows")
-    shards = F.least(F.ceil(F.col("record_count") / records_per_shard), F.lit(max_shards))
-    answers = _fetch_into(folder, shard_requests(windows, shards), transport or SavedAnswers(saved, ["response_id"]))
-
-    distinct_records = F.sort_array(F.collect_set(F.struct("id1", "meta_key", "meta_value")))
-    sessions = (
-        owned_records(answers, "response_id")
-        .groupBy("response_id", "session_id")
-        .agg(F.size(F.collect_set("shard_no")).alias("shard_count"), distinct_records.alias("fields"))
-    )
-    whole = answers.groupBy("response_id").agg(F.bool_and(F.col("error").isNull()).alias("complete"))
-    return sessions.join(whole, "response_id")
+    folder = _folder(spark, data_dir, output_dir, transport, "sharded_live_scan", "query_responses")
+    saved, key = read_table(spark, data_dir, "query_responses"), "response_id"
+    if window is None:
+        seen = audit_answers(read_answers(spark, data_dir, "query_responses"))
+        window = sorted(max(bound or 1, 1) for bound in seen.agg(F.min("first_id1"), F.max("last_id2")).first())
+    queries = saved.select(key, "verb", "url", "query_text")
+    found, outcomes = fetch_in_shards(queries, key, window, shards, transport or SavedAnswers(saved, [key]), folder)
+    regrouped = number_rows(found, [key, "session_id"], ["id1", "position"], "record_no").drop("position")
+    verdicts = materialize(outcomes.select(key, F.col("error").isNull().alias("complete"), "error"), "outcomes")
+    without_records = verdicts.join(found.select(key).distinct(), key, "left_anti")
+    return skew_join(regrouped, verdicts, key).unionByName(without_records, allowMissingColumns=True)

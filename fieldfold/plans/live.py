@@ -10,22 +10,16 @@ from pyspark.sql import functions as F
 
 from fieldfold.functions.names import key_list
 from fieldfold.operators.answers import answer_counts, answer_sessions, carried_runs
-from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT
+from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, count_columns
 from fieldfold.operators.folding import to_maps
+from fieldfold.operators.objects import count_objects, session_objects
 from fieldfold.operators.ranking import require_limit
 from fieldfold.operators.selection import DEFAULT_SESSION_LIMIT, RECORD_COLUMNS
 from fieldfold.plans.fetches import fetch_full_sessions
+from fieldfold.sinks.files import write_objects
 from fieldfold.sources.endpoint import Endpoint
-from fieldfold.sources.remote import (
-    ID_LIST_PREFIX,
-    VERBS,
-    fetch,
-    listed_ids,
-    owned_records,
-    query_requests,
-    shard_requests,
-    value_requests,
-)
+from fieldfold.sources.remote import ID_LIST_PREFIX, VERBS, fetch, ids_among, query_requests, value_requests
+from fieldfold.sources.shards import DEFAULT_OVERLAP, fetch_in_shards
 from fieldfold.sources.transport import HttpTransport, Transport
 from fieldfold.sources.wire import failed_responses
 from fieldfold.workspace import new_folder, output_folder
@@ -55,8 +49,8 @@ class RemoteDatabase:
     @classmethod
     def from_session(cls, spark: SparkSession) -> RemoteDatabase:
         """Reach the endpoint that the session's settings name, over HTTP."""
-        endpoint = Endpoint.from_session(spark)
-        return cls(spark, endpoint, HttpTransport(endpoint))
+        transport = HttpTransport.from_session(spark)
+        return cls(spark, transport.endpoint, transport)
 
     def sessions(self, query: str, limit: int = DEFAULT_SESSION_LIMIT) -> DataFrame:
         """Return the first ``limit`` sessions of the answer, each with a map of its last values."""
@@ -69,29 +63,53 @@ class RemoteDatabase:
         runs = carried_runs(self._ask(query_requests(self._query(query))), "query_text")
         return to_maps(runs, ["run_no", "session_id"])
 
-    def fields(self, query: str, first_id: int, last_id: int, shards: int = 16) -> DataFrame:
+    def export_sessions(
+        self, query: str, limit: int = DEFAULT_SESSION_LIMIT, *, path: str, with_ids: bool = True
+    ) -> DataFrame:
+        """Write what ``sessions`` returns as flat JSON objects, like ``export_sessions`` does for the store."""
+        wanted = F.lit(require_limit(limit, "the session limit"))
+        answer = self._ask(query_requests(self._query(query)), mark_texts=True)
+        return write_objects(session_objects(answer, "query_text", wanted, with_ids), path)
+
+    def fields(
+        self, query: str, first_id: int, last_id: int, shards: int = 16, overlap: int = DEFAULT_OVERLAP
+    ) -> DataFrame:
         """Pull a large answer as field records, in parallel ranges cut between ``first_id`` and ``last_id``."""
-        if not 0 < first_id <= last_id or shards < 1:
-            raise ValueError("give a window of meta ids from 1 up, and at least one shard")
-        window = {"first_id1": F.lit(first_id).cast("bigint"), "last_id2": F.lit(last_id).cast("bigint")}
-        requests = shard_requests(self._query(query).withColumns(window), F.lit(shards))
-        return owned_records(self._ask(requests)).select(*RECORD_COLUMNS)
+        window, folder = (first_id, last_id), new_folder(self.spark, "answers")
+        found, outcome = fetch_in_shards(
+            self._query(query), "query_text", window, shards, self.transport, folder, overlap
+        )
+        _require_good(outcome)
+        return found.select(*RECORD_COLUMNS)
 
     def value_counts(self, where: str, keys: str | Iterable[str], size: int = DEFAULT_VALUE_LIMIT) -> DataFrame:
         """Have the database count the values of ``keys`` in the sessions that match ``where``."""
-        wanted = F.lit(require_limit(size, "size"))
-        question = self._one_row(field_names=key_list(keys), where_text=_require_text(where))
-        answer = self._ask(value_requests(question, self.endpoint, wanted))
-        return answer_counts(answer, "where_text", wanted).drop("where_text")
-
-    def full_sessions(self, where: str, output_dir: str | None = None) -> DataFrame:
+        answer = self._ask(self._value_request(where, keys, size))
+        return answer_counts(answer, "where_text", F.lit(size)).drop("where_text")
+
+    def export_value_counts(
+        self, where: str, keys: str | Iterable[str], size: int = DEFAULT_VALUE_LIMIT, *, path: str
+    ) -> DataFrame:
+        """Write such counts as ``{"<key>": value, "count": n}``, like ``export_value_counts`` does for the store."""
+        answer = self._ask(self._value_request(where, count_columns(keys), size), mark_texts=True)
+        return write_objects(count_objects(answer, "where_text", F.lit(size)), path)
+
+    def full_sessions(
+        self, where: str, output_dir: str | None = None, window: tuple[int, int] = (1, 1), shards: int = 1
+    ) -> DataFrame:
         """List the sessions that match ``where``, then fetch each in full, many at a time.
 
-        A session that cannot be fetched stops no other; it is listed in ``errors`` in the output folder.
+        A list that is too long for one answer can be pulled in ``shards`` of a ``window`` of meta ids. A session
+        that cannot be fetched stops no other; it is listed in ``errors`` in the output folder, and is tried again
+        by the next call with that folder.
         """
-        id_list = self._ask(query_requests(self._query(f"{ID_LIST_PREFIX} {_require_text(where)}")))
+        ids = ids_among(self.fields(f"{ID_LIST_PREFIX} {_require_text(where)}", *window, shards))
         folder = output_folder(self.spark, output_dir, "full_sessions")
-        return fetch_full_sessions(listed_ids(id_list), self.endpoint, self.transport, folder)
+        return fetch_full_sessions(ids, self.endpoint, self.transport, folder)
+
+    def _value_request(self, where: str, keys: str | Iterable[str], size: int) -> DataFrame:
+        question = self._one_row(field_names=key_list(keys), where_text=_require_text(where))
+        return value_requests(question, self.endpoint, F.lit(require_limit(size, "size")))
 
     def _one_row(self, **values: object) -> DataFrame:
         return self.spark.range(1, numPartitions=1).select(
@@ -101,11 +119,14 @@ class RemoteDatabase:
     def _query(self, query: str) -> DataFrame:
         return self._one_row(verb=self.verb, url=self.endpoint.url, query_text=_require_text(query))
 
-    def _ask(self, requests: DataFrame) -> DataFrame:
-        answers = fetch(requests, self.transport, new_folder(self.spark, "answers"))
-        if failure := failed_responses(answers).select("error", "status", F.substring("body", 1, 200)).first():
-            raise RemoteError("{} (status {}): {}".format(*failure))
-        return answers
+    def _ask(self, requests: DataFrame, mark_texts: bool = False) -> DataFrame:
+        return _require_good(fetch(requests, self.transport, new_folder(self.spark, "answers"), mark_texts).answers())
+
+
+def _require_good(answers: DataFrame) -> DataFrame:
+    if failure := failed_responses(answers).select("error", "status", F.substring("body", 1, 200)).first():
+        raise RemoteError("{} (status {}): {}".format(*failure))
+    return answers
 
 
 def _require_text(text: str) -> str:

@@ -5,18 +5,28 @@ Query texts are in the database's own language. They are passed on as they are a
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from urllib.parse import urlencode
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldfold.functions.values import as_column
+from fieldfold.sinks import filesystem
 from fieldfold.sinks.batches import AppendTable
-from fieldfold.sinks.files import write_table_once
+from fieldfold.sinks.files import publish_once
 from fieldfold.sources.endpoint import Endpoint
 from fieldfold.sources.transport import Transport
-from fieldfold.sources.wire import decode_responses, flatten_fields, records
+from fieldfold.sources.wire import (
+    answer_schema,
+    decode_responses,
+    failed_responses,
+    flatten_fields,
+    good_responses,
+    records,
+)
 
 VERBS = ("get", "post")
 
@@ -27,8 +37,8 @@ LOOKUP_PREFIX = "select * where sessionid="
 # A value-count request asks for this many times the values wanted; the answer is trimmed afterwards.
 VALUE_SIZE_FACTOR = 8
 
-# No record is expected to span more meta ids than this.
-LONGEST_RECORD = 1024
+# The column that holds the digest by which a later run recognises a request.
+REQUEST_KEY = "request_key"
 
 _JSON_ANSWER = urlencode({"force-content-type": "application/json"})
 
@@ -61,32 +71,38 @@ def query_requests(
 
 
 def value_requests(questions: DataFrame, endpoint: Endpoint, size: Column) -> DataFrame:
-    """Prepare rows of ``field_names`` and ``where_text`` for ``fetch``, asking for ``size`` values per key."""
+    """Prepare rows of ``field_names`` and ``where_text`` for ``fetch``, asking for ``size`` values per key.
+
+    A question without a filter would count the whole database, so it is rejected, like one without a key.
+    """
+    names = F.filter("field_names", lambda name: name != "")
     arguments = F.concat_ws(
         "&",
         F.lit("msg=values"),
         _argument("size", F.greatest(size.cast("bigint"), F.lit(0)) * VALUE_SIZE_FACTOR),
-        F.transform("field_names", lambda name: _argument("fieldName", name)),
+        F.transform(names, lambda name: _argument("fieldName", name)),
         _argument("where", "where_text"),
         F.lit(_JSON_ANSWER),
     )
-    return questions.select(
-        "*",
-        F.lit("get").alias("verb"),
-        F.lit(endpoint.url).alias("url"),
-        arguments.alias("arguments"),
-        F.lit(None).cast("string").alias("rejected"),
-    )
+    no_filter, no_keys = F.coalesce("where_text", F.lit("")) == "", F.coalesce(F.array_size(names), F.lit(0)) == 0
+    rejected = F.when(no_filter, "empty_filter").when(no_keys, "no_keys")
+    return sent_by_get(questions, endpoint).select("*", arguments.alias("arguments"), rejected.alias("rejected"))
+
+
+def reject(requests: DataFrame, where: Column, reason: str) -> DataFrame:
+    """Keep further prepared requests from being sent."""
+    return requests.withColumn("rejected", F.coalesce("rejected", F.when(where, reason)))
+
+
+def sent_by_get(rows: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Add the ``verb`` and the ``url`` of a get request to the endpoint."""
+    return rows.withColumns({"verb": F.lit("get"), "url": F.lit(endpoint.url)})
 
 
 def session_lookups(ids: DataFrame, endpoint: Endpoint, id_column: str = "session_id") -> DataFrame:
     """Build the request table that fetches each listed session in full."""
-    return ids.select(
-        id_column,
-        F.lit("get").alias("verb"),
-        F.lit(endpoint.url).alias("url"),
-        F.concat(F.lit(LOOKUP_PREFIX), F.col(id_column).cast("string")).alias("query_text"),
-    )
+    query = F.concat(F.lit(LOOKUP_PREFIX), F.col(id_column).cast("string"))
+    return sent_by_get(ids.select(id_column), endpoint).withColumn("query_text", query)
 
 
 def saved_id_lists(responses: DataFrame) -> DataFrame:
@@ -96,60 +112,92 @@ def saved_id_lists(responses: DataFrame) -> DataFrame:
 
 def listed_ids(id_lists: DataFrame) -> DataFrame:
     """Return each distinct ``sessionid`` that the good ones among decoded id lists name."""
-    return (
-        flatten_fields(id_lists, fields=records())
-        .where((F.col("meta_key") == "sessionid") & F.col("meta_value").isNotNull())
-        .select(F.col("meta_value").alias("sessionid"))
-        .distinct()
-    )
+    return ids_among(flatten_fields(id_lists, fields=records()))
+
+
+def ids_among(fields: DataFrame) -> DataFrame:
+    """Return each distinct ``sessionid`` that some field records name."""
+    named = fields.where((F.col("meta_key") == "sessionid") & F.col("meta_value").isNotNull())
+    return named.select(F.col("meta_value").alias("sessionid")).distinct()
+
 
+@dataclass(frozen=True)
+class Fetch:
+    """An output folder after a run of ``fetch``: its log of ``attempts``, and the first batch that this run added."""
 
-def fetch(requests: DataFrame, transport: Transport, folder: str) -> DataFrame:
-    """Send prepared requests and return each with its ``status`` and its ``envelopes`` or ``error``.
+    folder: str
+    requests: DataFrame
+    attempts: AppendTable
+    first_batch: int
 
-    The request table is fixed in ``folder`` first, and the answers are stored there a batch at a time. So
-    reading the result sends nothing, and a fetch that was stopped starts again at its unfinished batch.
-    Within a run, only a task that Spark retries repeats requests. A rejected or failed request stops no
-    other: it is a row with an ``error``.
+    def answers(self) -> DataFrame:
+        """Return each request with its latest ``attempt``, ``status``, and ``envelopes`` or ``error``."""
+        return self._current(self.attempts, good_responses)
+
+    def derive(self, name: str, rows_of: Callable[[DataFrame], DataFrame], on: str = REQUEST_KEY) -> DataFrame:
+        """Bring the table ``name`` up to date with ``rows_of`` the good answers, and return those of the requests.
+
+        A request has one good answer at most, so each row is written once. ``on`` ties a row to its request.
+        """
+        return self._current(self.mirror(name, lambda batch: rows_of(good_responses(batch))), on=on)
+
+    def mirror(self, name: str, rows_of: Callable[[DataFrame], DataFrame]) -> AppendTable:
+        """Give the table ``name`` a batch for each batch of attempts that it lacks."""
+        table = AppendTable(self.attempts.spark, f"{self.folder}/{name}", rows_of(self.attempts.read([])).schema)
+        for batch in sorted(set(self.attempts.batches()) - set(table.batches())):
+            table.write_batch(rows_of(self.attempts.read([batch])), batch)
+        return table
+
+    def _current(
+        self, table: AppendTable, lasting: Callable[[DataFrame], DataFrame] = lambda rows: rows, on: str = REQUEST_KEY
+    ) -> DataFrame:
+        """Return this run's rows, and the ``lasting`` rows of earlier runs for requests that are still wanted."""
+        recent = table.read([batch for batch in table.batches() if batch >= self.first_batch])
+        if not self.first_batch:
+            return recent
+        earlier = lasting(table.read(range(self.first_batch)))
+        return recent.unionByName(earlier.join(self.requests.select(on), on, "left_semi"))
+
+
+def fetch(requests: DataFrame, transport: Transport, folder: str, mark_texts: bool = False) -> Fetch:
+    """Send, once each, those prepared requests that have no good answer in ``folder`` yet.
+
+    The first run sends all. Running it again, after a stop or to retry failures, sends exactly the failed and
+    the untried ones; a request is recognised by its whole row. Within a run, only a task that Spark retries
+    repeats requests. A rejected or failed request stops no other.
+
+    The folder gets the tables ``requests``, with each run's queue, ``answers``, with every attempt, and
+    ``errors``, with the failed attempts. The queue is written once, in parts, and each batch reads only its own.
+    For ``mark_texts``, see ``decode_responses``.
     """
+    spark = requests.sparkSession
 
     def answered(portion: DataFrame) -> DataFrame:
         accepted = portion.where(F.col("rejected").isNull()).drop("rejected")
         rejected = portion.where(F.col("rejected").isNotNull()).withColumnRenamed("rejected", "error")
-        return decode_responses(transport.send(accepted)).unionByName(rejected, allowMissingColumns=True)
-
-    requests = write_table_once(requests, f"{folder}/requests")
-    table = AppendTable(requests.sparkSession, f"{folder}/answers", requests.schema)
-    # Each batch is labelled with the batch count, so that a restart cuts the requests in the same way.
-    batch_count = int(next(iter(table.labels()), 0)) or transport.batch_count(requests)
-    for batch in range(batch_count):
-        answers = answered(requests.where(F.pmod(F.xxhash64(*requests.columns), batch_count) == batch))
-        table = replace(table, schema=answers.schema)
-        table.write_batch(answers, batch, label=str(batch_count))
-    return table.read()
-
-
-def shard_requests(queries: DataFrame, shards: Column, overlap: int = LONGEST_RECORD) -> DataFrame:
-    """Split each query into ``shards`` requests by cutting its meta-id window, ``first_id1`` to ``last_id2``.
-
-    The window only places the cuts: the first and the last shard are open-ended, and a query without a
-    usable window is one request. A shard owns the records that start from its ``shard_low`` to its
-    ``shard_high``. The database only returns records that also end within the bounds, so each request
-    reaches ``overlap`` ids further.
-    """
-    usable = (F.col("first_id1") > 0) & (F.col("first_id1") < F.col("last_id2"))
-    shard_no, width = F.col("shard_no"), F.expr("(last_id2 - first_id1) div shards + 1")
-    split = (
-        queries.withColumn("shards", F.greatest(F.when(usable, shards), F.lit(1)))
-        .withColumn("shard_no", F.explode(F.sequence(F.lit(1), "shards")))
-        .withColumn("shard_low", F.when(shard_no > 1, F.col("first_id1") + (shard_no - 1) * width))
-        .withColumn("shard_high", F.when(shard_no < F.col("shards"), F.col("first_id1") + shard_no * width - 1))
-    )
-    return query_requests(split.drop("shards"), F.col("shard_low"), F.col("shard_high") + overlap)
-
-
-def owned_records(answers: DataFrame, *keep: str) -> DataFrame:
-    """Flatten the answers to ``shard_requests``, dropping the records that belong to another shard."""
-    found = flatten_fields(answers, *keep, "shard_no", "shard_low", "shard_high", fields=records())
-    foreign = (F.col("id1") < F.col("shard_low")) | (F.col("id1") > F.col("shard_high"))
-    return found.where(~foreign.eqNullSafe(True)).drop("shard_low", "shard_high")
+        return decode_responses(transport.send(accepted), mark_texts).unionByName(rejected, allowMissingColumns=True)
+
+    requests = requests.withColumn(REQUEST_KEY, F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+    due = requests.withColumn("attempt", F.lit(1))
+    attempts = AppendTable(spark, f"{folder}/answers", StructType([*due.drop("rejected").schema, *answer_schema()]))
+    first_batch = len(attempts.batches())
+    if first_batch:
+        tried = attempts.read().groupBy(REQUEST_KEY)
+        tried = tried.agg(F.max("attempt").alias("before"), F.bool_or(F.col("error").isNull()).alias("done"))
+        due = due.join(tried, REQUEST_KEY, "left").where("done IS NOT TRUE")
+        due = due.select(*requests.columns, F.expr("coalesce(before, 0) + 1").alias("attempt"))
+
+    for batch, part in enumerate(_queue(due, transport.batch_count(due), f"{folder}/requests"), first_batch):
+        attempts.write_batch(answered(spark.read.schema(due.schema).parquet(part)), batch)
+    done = Fetch(folder, requests, attempts, first_batch)
+    done.mirror("errors", failed_responses)
+    return done
+
+
+def _queue(due: DataFrame, parts: int, table: str) -> list[str]:
+    """Add a run's requests to the table, cut into parts, and return the folder of each part."""
+    spark = due.sparkSession
+    run = f"{table}/run={sum(name.startswith('run=') for name in filesystem.children(spark, table))}"
+    dealt = due.withColumn("part", F.pmod(F.xxhash64(REQUEST_KEY), F.lit(parts)))
+    publish_once(spark, run, (dealt.repartition("part") if parts > 1 else dealt).write.partitionBy("part").parquet)
+    return [f"{run}/{name}" for name in sorted(filesystem.children(spark, run)) if name.startswith("part=")]

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -72,15 +72,16 @@ def open_connection(endpoint: Endpoint) -> http.client.HTTPConnection:
 class HttpTransport:
     """Sends requests from the executors, over at most ``connections`` connections at a time.
 
-    A request that gets no answer, or a status that asks for it, is tried up to ``attempts`` times with a
-    growing pause. If it stays unanswered, its body says why. Only requests that name the endpoint's own
-    URL are sent and redirects are not followed, so a row cannot steer the credentials elsewhere.
+    Each request is sent once, unless ``attempts`` is raised: one that gets no answer, or a status that asks for
+    it, is then tried again after a growing pause. If it stays unanswered, its body says why. Only requests that
+    name the endpoint's own URL are sent and redirects are not followed, so a row cannot steer the credentials
+    elsewhere.
     """
 
     endpoint: Endpoint
     connections: int = 16
     requests_per_batch: int = 100_000
-    attempts: int = 3
+    attempts: int = 1
     pause_seconds: float = 1.0
     connect: Callable[[Endpoint], http.client.HTTPConnection] = open_connection
 
@@ -88,6 +89,14 @@ class HttpTransport:
         if min(self.connections, self.requests_per_batch, self.attempts) < 1:
             raise ValueError("connections, requests_per_batch and attempts must be at least 1")
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> HttpTransport:
+        """Read the endpoint, and ``spark.fieldfold.fetch.connections`` and so on; unset ones keep their defaults."""
+        readers = {"connections": int, "requests_per_batch": int, "attempts": int, "pause_seconds": float}
+        given = {name: spark.conf.get(f"spark.fieldfold.fetch.{name}", None) for name in readers}
+        settings = {name: readers[name](text) for name, text in given.items() if text is not None}
+        return cls(Endpoint.from_session(spark), **settings)
+
     def batch_count(self, requests: DataFrame) -> int:
         """Keep what a stop or a lost executor can cost to about ``requests_per_batch`` requests."""
         return max(1, math.ceil(requests.count() / self.requests_per_batch))

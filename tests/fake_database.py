@@ -22,6 +22,12 @@ ENTRIES = [
     for place, (session, key, value) in enumerate(RECORDS)
 ]
 
+# The meta ids of the records that answer some further queries: records far longer than a shard, and nested ones.
+SPANS = {
+    "long": [(1, 4), (5, 5004), (5005, 5005), (5010, 900_000), (900_001, 900_002), (900_005, 3_000_000)],
+    "nested": [(1, 9), (2, 3), (20, 800_000), (3000, 3001), (9000, 9001)],
+}
+
 
 @dataclass
 class FakeConnection:
@@ -40,7 +46,7 @@ class FakeConnection:
 
     def getresponse(self) -> SimpleNamespace:
         query = self.arguments.get("query", [""])[0]
-        if query == "hang up":
+        if query == "hang up" or (query == "hang up at the end" and self.arguments["id2"] == ["0"]):
             raise ConnectionResetError("gone")
         if query.endswith("sessionid=5") or (query == "busy at first" and self.calls == 1):
             return SimpleNamespace(status=503 if query == "busy at first" else 500, read=lambda: b"sorry")
@@ -52,7 +58,8 @@ class FakeConnection:
             keys = self.arguments["fieldName"]
             return [{"type": key, "value": number, "count": number} for key in keys for number in range(9)]
         low, high = (int(self.arguments[name][0]) for name in ("id1", "id2"))
-        inside = [entry for entry in ENTRIES if entry["id1"] >= low and (high == 0 or entry["id2"] <= high)]
+        held = [{**ENTRIES[0], "id1": id1, "id2": id2} for id1, id2 in SPANS.get(query, [])] or ENTRIES
+        inside = [entry for entry in held if entry["id1"] >= low and (high == 0 or entry["id2"] <= high)]
         if query.startswith("select sessionid"):
             return [entry for entry in inside if entry["type"] == "sessionid"] * 2
         return [entry for entry in inside if "sessionid=" not in query or query.endswith(f"={entry['group']}")]

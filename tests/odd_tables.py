@@ -94,6 +94,18 @@ def _probe(target: int) -> list[tuple[str, str | None]]:
     ]
 
 
+def _uploads(first_id: int) -> list[tuple]:
+    """One source's sessions by day, with a total exactly five times the peak, two above that, and a tie."""
+    sent = [(0, 10, "a"), (1, 10, "a"), (2, 9, None), (3, 50, "a"), (7, 200, "c"), (7, 200, "b"), (7, 999, None)]
+    sent += [(9, 10**11, None), (10, 10**12, "a"), (15, 10**12 - 1, "a")]
+    rows = []
+    for session, (day, size, target) in enumerate(sent, 5000):
+        pairs = {"direction": "outbound", "ip.src": "10.6.6.6", "ip.dst": target, "size": str(size)}
+        for key, value in {**pairs, "time": str(NEW_YEAR + day * 86400 + day % 2 * 86399)}.items():
+            rows.append((first_id + len(rows), first_id + len(rows), session, key, value, 1, NOW))
+    return rows
+
+
 def _meta_fields(dice: random.Random) -> list[tuple]:
     sessions = [_session(dice, number) for number in range(700)] + [_beacon(call) for call in range(9)]
     sessions += [_probe(target) for target in range(25)]
@@ -205,7 +217,8 @@ def _lookups(dice: random.Random, stored: list[tuple]) -> list[tuple]:
 
 def _value_answers(dice: random.Random, stored: list[tuple]) -> list[tuple]:
     asked = [(number, number % 5, dice.randrange(9), dice.choice([None, ["a", None]])) for number in range(100)]
-    return [(*request, None, dice.choice(LIMITS), *_answer(dice, stored), NOW) for request in asked]
+    filters = [None, "", *["service=80"] * 5]
+    return [(*request, filters[request[0] % 7], dice.choice(LIMITS), *_answer(dice, stored), NOW) for request in asked]
 
 
 def build_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -213,7 +226,7 @@ def build_tables(seed: int = 7) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     fields = _meta_fields(dice)
     return {
-        "meta_fields": fields,
+        "meta_fields": fields + _uploads(max(row[1] for row in fields) + 1),
         "query_responses": _queries(dice, fields[:60]),
         "lookup_responses": _lookups(dice, fields[:60]),
         "value_responses": _value_answers(dice, fields[:60]),

@@ -10,11 +10,18 @@ import pytest
 
 from fieldfold import Endpoint, HttpTransport, RemoteDatabase, RemoteError, all_values, fold_sessions
 from fieldfold.expected import expand
-from fieldfold.plans.fetches import fetch_full_sessions, request_table, sharded_live_scan
+from fieldfold.plans.fetches import (
+    fetch_full_sessions,
+    request_table,
+    resume_remote_fetch,
+    scan_remote_values,
+    sharded_live_scan,
+)
 from fieldfold.sources.transport import open_connection
 from tests.compare import assert_matches_sql
-from tests.fake_database import ENTRIES, FakeConnection, requests_in
+from tests.fake_database import ENTRIES, SPANS, FakeConnection, requests_in
 from tests.helpers import rows_of, stop_at_publishing
+from tests.odd_tables import NOW, URL, write_tables
 
 
 @pytest.fixture
@@ -71,14 +78,69 @@ def test_a_two_phase_fetch_asks_once_per_id_and_keeps_failures(spark, database,
     assert len(requests_in(log)) == 1 + 6
 
 
-def test_a_stopped_fetch_sends_only_what_is_left(spark, database, log, tmp_path):
+def looked_up(log) -> list[int]:
+    return sorted(int(request["arguments"]["query"][0].rpartition("=")[2]) for request in requests_in(log))
+
+
+def test_a_rerun_sends_exactly_the_failed_and_the_untried(spark, database, log, tmp_path):
     ids = spark.range(12).selectExpr("string(id) AS sessionid")
-    run = partial(fetch_full_sessions, ids, Endpoint(), folder=str(tmp_path / "out"))
-    with stop_at_publishing("batch=1", after=True):
-        run(replace(database.transport, requests_per_batch=4))
-    assert 0 < len(requests_in(log)) < 12
-    assert run(database.transport).count() == run(database.transport).count() == 5
-    assert len(requests_in(log)) == 12
+    run = partial(fetch_full_sessions, endpoint=Endpoint(), folder=str(tmp_path / "out"))
+    with stop_at_publishing("answers/batch=1", after=True):
+        run(ids, transport=replace(database.transport, requests_per_batch=4))
+    before_the_stop = looked_up(log)
+    assert 0 < len(before_the_stop) < 12
+    assert run(ids, transport=database.transport).count() == run(ids, transport=database.transport).count() == 5
+    failures = 2 + before_the_stop.count(5)
+    assert looked_up(log) == sorted([*range(12), *[5] * (failures - 1)])
+    errors = spark.read.parquet(str(tmp_path / "out/errors"))
+    assert rows_of(errors, "sessionid", "attempt") == [("5", attempt + 1) for attempt in range(failures)]
+
+    other_ids = spark.createDataFrame([("1",), ("77",)], "sessionid string")
+    assert rows_of(run(other_ids, transport=database.transport), "sessionid") == [("1",)]
+    assert looked_up(log)[-2:] == [11, 77]
+
+
+def test_a_batch_reads_only_its_own_requests(spark, database, tmp_path):
+    read = []
+
+    class Watching:
+        batch_count = replace(database.transport, requests_per_batch=10).batch_count
+
+        def send(self, requests):
+            read.append({name.split("/")[-2] for name in requests.inputFiles()})
+            return database.transport.send(requests)
+
+    fetch_full_sessions(spark.range(30).selectExpr("string(id) AS sessionid"), Endpoint(), Watching(), str(tmp_path))
+    assert read == [{"part=0"}, {"part=1"}, {"part=2"}]
+
+
+def test_a_queue_that_was_built_from_a_log_can_be_sent(spark, odd_dir, database, log):
+    states = resume_remote_fetch(spark, odd_dir, transport=database.transport)
+    sent = sorted(tuple(request["arguments"]["query"]) for request in requests_in(log))
+    assert sent == rows_of(states.where("state != 'done'"), "query_text")
+
+
+def test_incomplete_value_requests_are_not_sent(spark, odd_dir, database, log, tmp_path):
+    scan_remote_values(spark, odd_dir, str(tmp_path / "out"), database.transport)
+    sent = {(*request["arguments"]["where"], *request["arguments"]["fieldName"]) for request in requests_in(log)}
+    errors = spark.read.parquet(str(tmp_path / "out/errors")).select("error").distinct()
+    assert (sent, rows_of(errors)) == ({("service=80", "a")}, [("empty_filter",), ("no_keys",)])
+
+
+@pytest.mark.parametrize("query", SPANS)
+def test_a_record_of_any_length_survives_the_cuts(database, query):
+    assert rows_of(database.fields(query, 1, 10_000, shards=20, overlap=10), "id1", "id2") == SPANS[query]
+
+
+def test_new_queries_are_sharded_and_failed_ones_keep_a_row(spark, database, log, tmp_path):
+    texts = ["select *", "hang up", "hang up at the end", "select * where sessionid=99"]
+    saved = [(number, "get", URL, text, None, None, None, NOW, None) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path / "data", {"query_responses": saved})
+    found = sharded_live_scan(spark, data_dir, transport=database.transport, window=(1, 180), shards=20)
+    per_query = found.groupBy("response_id", "complete").agg({"id1": "count"})
+    assert rows_of(per_query) == [(0, True, 18), (1, False, 0), (2, False, 18), (3, True, 0)]
+    assert rows_of(found.where("response_id = 0 AND session_id = 1"), "record_no", "id1") == [(1, 31), (2, 41), (3, 51)]
+    assert sum(request["arguments"]["query"] == ["hang up"] for request in requests_in(log)) == 20
 
 
 @pytest.mark.parametrize("shards", [1, 7, 40])
@@ -89,32 +151,35 @@ def test_shards_neither_lose_nor_repeat_a_record_at_their_boundaries(database, s
     assert rows_of(sessions) == [(number, [f"a{number}", f"b{number}"]) for number in range(6)]
 
 
-def test_a_sharded_scan_regroups_the_whole_answer(spark, odd_dir):
-    sessions = sharded_live_scan(spark, odd_dir, records_per_shard=4)
+def test_a_sharded_scan_returns_the_whole_answer(spark, odd_dir):
+    found = sharded_live_scan(spark, odd_dir, window=(1, 5 * 10**10)).drop("record_no", "error")
     unsharded = """
-        SELECT response_id, session_id,
-            list({'id1': id1, 'meta_key': meta_key, 'meta_value': meta_value}
-                ORDER BY id1 NULLS FIRST, meta_key, meta_value NULLS FIRST) AS fields,
-            true AS complete
-        FROM (
-            SELECT DISTINCT response_id, session_id, id1, meta_key, meta_value
-            FROM $answer_records JOIN query_responses ON kind = 'query' AND id = response_id
-            WHERE query_text <> '' AND verb IN ('get', 'post')
+        WITH asked AS (
+            SELECT response_id, coalesce(error IS NULL AND query_text <> '' AND verb IN ('get', 'post'), false) AS good
+            FROM query_responses JOIN $answers ON kind = 'query' AND id = response_id
         )
-        GROUP BY ALL"""
-    assert assert_matches_sql(sessions.drop("shard_count"), expand(unsharded), odd_dir) > 0
-    assert not sessions.where("shard_count > 1").isEmpty()
+        SELECT response_id, id1, id2, session_id, meta_key, meta_value, good AS complete
+        FROM asked LEFT JOIN $answer_records ON kind = 'query' AND id = response_id AND good"""
+    assert assert_matches_sql(found, expand(unsharded), odd_dir) > 0
 
 
-def test_a_busy_server_is_asked_again(database, log):
-    assert database.sessions("busy at first").count() == 6
-    assert len(requests_in(log)) == 2
+def test_a_busy_server_is_asked_again_only_if_that_is_wanted(database, log):
+    with pytest.raises(RemoteError, match="503"):
+        database.sessions("busy at first")
+    assert len(requests_in(log)) == 1
+    assert replace(database, transport=replace(database.transport, attempts=3)).sessions("busy at first").count() == 6
+    assert len(requests_in(log)) == 3
 
 
 def test_a_failure_is_not_an_empty_result(database, log):
     with pytest.raises(RemoteError, match="no_answer.*ConnectionResetError"):
         database.sessions("hang up")
-    assert len(requests_in(log)) == database.transport.attempts
+    assert len(requests_in(log)) == 1
+
+
+def test_connections_are_a_setting(spark, configured):
+    with configured({"spark.fieldfold.fetch.connections": "64"}):
+        assert RemoteDatabase.from_session(spark).transport.connections == 64
 
 
 def test_a_request_for_another_server_is_not_sent(database, log):
