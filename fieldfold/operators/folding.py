@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from fieldfold.functions.aggregates import all_values, last_value
 from fieldfold.functions.names import column_names
 from fieldfold.functions.predicates import SessionFilter
-from fieldfold.functions.records import last_per_key
 from fieldfold.functions.times import readable_time
-from fieldfold.operators.joins import skew_join
-from fieldfold.workspace import materialize
 
 SESSION = ("session_id",)
 
@@ -78,26 +75,12 @@ def to_maps(per_key: DataFrame, by: Sequence[str] = SESSION, value: str = "meta_
     return to_sparse(per_key, by, value).withColumn("fields", F.map_from_entries("fields"))
 
 
-def sparse_sessions(fields: DataFrame, max_records: int = 10_000) -> DataFrame:
-    """Give what ``to_sparse(last_values(fields))`` gives, shuffling a row per session instead of per record.
+def sparse_sessions(fields: DataFrame) -> DataFrame:
+    """Return one row per session with the last value of each of its keys, in one scan.
 
-    A session's records are gathered into one row and reduced there. That is only safe for sessions of up
-    to ``max_records``, so a count over the ids finds the larger ones, which are reduced per key first.
+    Records are reduced per key before they are gathered, so a session of any size needs no special care.
     """
-    sizes = fields.groupBy("session_id").count()
-    crowded = materialize(sizes.where(F.col("count") > max_records), "crowded-sessions")
-    records = fields.select("session_id", "meta_key", "id1", "meta_value")
-    reduced = (
-        skew_join(records, crowded, "session_id", "left_semi")
-        .groupBy("session_id", "meta_key")
-        .agg(F.max("id1").alias("id1"), F.max_by("meta_value", "id1").alias("meta_value"))
-    )
-    return (
-        skew_join(records, crowded, "session_id", "left_anti")
-        .unionByName(reduced)
-        .groupBy("session_id")
-        .agg(last_per_key(F.collect_list(F.struct("meta_key", "id1", "meta_value"))).alias("fields"))
-    )
+    return to_sparse(last_values(fields))
 
 
 def session_maps(fields: DataFrame) -> DataFrame:

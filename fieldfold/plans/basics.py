@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldfold.functions.names import normalize_names
 from fieldfold.functions.predicates import equals, equals_number, time_between
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, commonest, count_keys, count_values, widen_counts
-from fieldfold.operators.folding import fold_sessions, from_maps, session_maps, with_readable_time
+from fieldfold.operators.folding import fold_sessions, from_maps, last_values, session_maps, with_readable_time
 from fieldfold.operators.selection import (
     DEFAULT_SESSION_LIMIT,
     distinct_records,
@@ -90,7 +90,7 @@ def inbound_post_records(spark: SparkSession, data_dir: str, keys: Sequence[str]
 
 def inbound_posts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the inbound POSTs to php pages with a column for every key that any of them has."""
-    posts = materialize(distinct_records(select_fields(read_fields(spark, data_dir), inbound_posts())), "posts")
+    posts = materialize(last_values(select_fields(read_fields(spark, data_dir), inbound_posts())), "posts")
     return wide_sessions(posts, kept_columns(key_catalog(posts)))
 
 
@@ -117,15 +117,15 @@ def session_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_readable_time(fold_sessions(read_fields(spark, data_dir), ["time"]))
 
 
-def session_map_lookup(spark: SparkSession, data_dir: str, key: str = "alias.host") -> DataFrame:
-    """Fold every session into a map of its own keys, and show the map's size and one of its entries."""
+def session_map_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold every session into a map of its own keys, and return all of the map's keys and values in key order."""
     sessions = session_maps(read_fields(spark, data_dir))
-    return sessions.select("session_id", F.size("fields").alias("key_count"), F.col("fields")[key].alias("entry"))
+    return sessions.selectExpr("session_id", "map_keys(fields) AS meta_keys", "map_values(fields) AS meta_values")
 
 
-def richest_session_fields(spark: SparkSession, data_dir: str, min_keys: int = 15) -> DataFrame:
-    """Return, in long form, the last values of the sessions that have at least ``min_keys`` keys."""
-    return from_maps(session_maps(read_fields(spark, data_dir)).where(F.size("fields") >= min_keys))
+def session_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every session's map back into long form: one row per session and key, with the last value."""
+    return from_maps(session_maps(read_fields(spark, data_dir)))
 
 
 def flat_session_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

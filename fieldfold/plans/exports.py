@@ -12,10 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfold.functions.aggregates import all_values
+from fieldfold.functions.names import column_names
 from fieldfold.functions.predicates import SessionFilter, require_filter
 from fieldfold.functions.records import count_object
+from fieldfold.functions.times import readable_time
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT, commonest, count_columns, count_values, widen_counts
-from fieldfold.operators.folding import from_maps, session_maps, to_maps, value_lists
+from fieldfold.operators.folding import from_maps, last_values, session_maps, to_maps, value_lists
+from fieldfold.operators.objects import ID_MEMBERS
 from fieldfold.operators.ranking import require_limit
 from fieldfold.operators.selection import (
     DEFAULT_SESSION_LIMIT,
@@ -24,7 +28,7 @@ from fieldfold.operators.selection import (
     select_fields,
     summarize_spans,
 )
-from fieldfold.operators.wide import kept_columns, key_catalog, wide_sessions, with_filled_counts
+from fieldfold.operators.wide import distinct_columns, kept_columns, key_catalog, narrowed, wide_sessions
 from fieldfold.plans.standard_hunts import (
     WATCHED_HOST,
     endpoint_actions,
@@ -33,9 +37,14 @@ from fieldfold.plans.standard_hunts import (
     outbound_posts,
     process_creations,
 )
+from fieldfold.sinks import filesystem
 from fieldfold.sinks.files import publish_once, write_json, write_lines, write_table
+from fieldfold.sources.listing import resumable_folder
 from fieldfold.sources.tables import read_fields
-from fieldfold.workspace import materialize, output_folder
+from fieldfold.workspace import Scratch, materialize, output_folder
+
+# Unless told otherwise, a paged export is published in this many parts, so a stop costs at most one of them.
+VOLUMES = 16
 
 # The keys of an endpoint event: who acted where, the acting process (.src) and its target (.dst).
 ENDPOINT_KEYS = (
@@ -77,13 +86,17 @@ def export_sessions(
     limit: int | None = DEFAULT_SESSION_LIMIT,
     *,
     path: str,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Write the first ``limit`` matching sessions to ``path``, one flat JSON object each, and return them.
 
-    Dots in keys become underscores and absent keys are left out. A bad request raises ``ValueError``
-    before anything is read.
+    Dots in keys become underscores and absent keys are left out. Without ``with_ids``, an object holds its keys
+    alone, and no ``session_id`` or ``position``. A bad request raises ``ValueError`` before anything is read.
     """
-    return write_json(query_sessions(fields, keys, where, limit), path)
+    names = column_names(keys)
+    sessions = query_sessions(fields, names, where, limit)
+    added = [] if with_ids else [name for name in ID_MEMBERS if name not in names.values()]
+    return write_json(sessions.drop(*added), path)
 
 
 def export_full_sessions(fields: DataFrame, where: SessionFilter, *, path: str) -> DataFrame:
@@ -94,29 +107,59 @@ def export_full_sessions(fields: DataFrame, where: SessionFilter, *, path: str)
     return write_table(to_maps(value_lists(select_fields(fields, where)), value="meta_values"), path)
 
 
+def export_wide_tables(fields: DataFrame, where: SessionFilter, *, path: str) -> DataFrame:
+    """Write the sessions that match ``where`` as two tables with a column for every key that any of them has.
+
+    ``path/lists`` holds all non-null values of each key. ``path/first_values`` holds the first value, and the
+    readable time ``ts``. Keys whose names would collide get numbered columns, and ``path/columns`` says which
+    key each column holds. Returns both tables as read back, with a row per session and key that has a value.
+    """
+    spark = fields.sparkSession
+    cells = select_fields(fields, where).groupBy("session_id", "meta_key")
+    cells = cells.agg(all_values().alias("meta_values"), F.min_by("meta_value", "id1").alias("meta_value"))
+    with Scratch() as scratch:
+        cells = scratch.store(cells, "cells")
+        keys = [row.meta_key for row in cells.select("meta_key").distinct().collect()]
+        columns = distinct_columns(keys, reserved=["session_id", "ts"])
+        legend = spark.createDataFrame(list(columns.items()), "meta_key string, column_name string")
+        write_table(legend.coalesce(1), f"{path}/columns")
+        lists = write_table(wide_sessions(cells, columns, "meta_values"), f"{path}/lists")
+        ts = readable_time(columns.get("time", F.lit("")))
+        firsts = write_table(wide_sessions(cells, columns).withColumn("ts", ts), f"{path}/first_values")
+    lists, firsts = narrowed(lists, columns, "fields", "array<string>"), narrowed(firsts, columns, "firsts", "string")
+    filled = from_maps(lists.join(firsts.hint("merge"), "session_id"), "meta_values").where(F.size("meta_values") > 0)
+    return filled.selectExpr("session_id", "meta_key", "meta_values", "firsts[meta_key] AS first_value", "ts")
+
+
 def export_pages(
-    fields: DataFrame, page_size: int = DEFAULT_SESSION_LIMIT, pages_per_volume: int = 1_000_000, *, path: str
+    fields: DataFrame, page_size: int = DEFAULT_SESSION_LIMIT, pages_per_volume: int | None = None, *, path: str
 ) -> DataFrame:
     """Export all sessions as JSON in pages of whole sessions, and return each page's counts and id window.
 
     ``path/index`` fixes every session's page first. The pages then appear under ``path/pages`` a volume at
-    a time, each volume whole or not at all. Running a stopped export again writes just the missing volumes,
-    and reads just their meta-id windows.
+    a time, each volume whole or not at all. Running a stopped export again keeps the finished volumes, and
+    folds just the meta-id window of the missing ones.
     """
     spark = fields.sparkSession
 
     def write_index(target: str) -> None:
-        volume = F.expr(f"(page_no - 1) div {pages_per_volume}")
-        paginate(fields, page_size).withColumn("volume", volume).write.parquet(target)
-
-    def write_volume(volume: int, low: int, high: int, target: str) -> None:
-        listed = index.where(F.col("volume") == volume).select("session_id", "page_no")
-        write_json(listed.join(session_maps(fields.where(F.col("id1").between(low, high))), "session_id"), target)
+        with Scratch() as scratch:
+            pages = scratch.store(paginate(fields, page_size), "pages")
+            per_volume = pages_per_volume or pages.count() // (page_size * VOLUMES) + 1
+            pages.withColumn("volume", F.expr(f"(page_no - 1) div {per_volume}")).write.parquet(target)
 
     publish_once(spark, f"{path}/index", write_index)
-    index = spark.read.parquet(f"{path}/index")
-    for volume, low, high in sorted(index.groupBy("volume").agg(F.min("first_id1"), F.max("last_id1")).collect()):
-        publish_once(spark, f"{path}/pages/volume={volume}", partial(write_volume, volume, low, high))
+    index, finished = spark.read.parquet(f"{path}/index"), filesystem.children(spark, f"{path}/pages")
+    windows = index.groupBy("volume").agg(F.min("first_id1"), F.max("last_id1")).collect()
+    if missing := sorted(window for window in windows if f"volume={window.volume}" not in finished):
+        volumes, lows, highs = zip(*missing)
+        sessions = session_maps(fields.where(F.col("id1").between(min(lows), max(highs))))
+        listed = index.where(F.col("volume") >= volumes[0]).select("session_id", "page_no", "volume")
+        with Scratch(partial(write_table, partition_by=["volume"])) as scratch:
+            staged = scratch.store(listed.join(sessions, "session_id"), "volumes")
+            for volume in volumes:
+                own = staged.where(F.col("volume") == volume).drop("volume")
+                publish_once(spark, f"{path}/pages/volume={volume}", partial(write_json, own))
     return summarize_spans(index, ["page_no"])
 
 
@@ -160,12 +203,22 @@ def outbound_post_full_sessions(spark: SparkSession, data_dir: str, output_dir:
     return from_maps(sessions, "meta_values")
 
 
+def hunt_wide_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pivot inbound POSTs to php pages and endpoint actions into wide tables of all values and of first values."""
+    folder = output_folder(spark, output_dir, "hunt_wide_tables")
+    return export_wide_tables(read_fields(spark, data_dir), inbound_posts() | endpoint_actions(), path=folder)
+
+
 def paged_session_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = DEFAULT_SESSION_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    page_size: int = DEFAULT_SESSION_LIMIT,
+    pages_per_volume: int | None = None,
 ) -> DataFrame:
     """Export the whole store in pages of whole sessions, giving each page's meta-id window."""
-    folder = output_folder(spark, output_dir, "paged_session_export")
-    return export_pages(read_fields(spark, data_dir), page_size, path=folder)
+    folder = resumable_folder(spark, output_dir, "paged_session_export", data_dir, "meta_fields", page_size=page_size)
+    return export_pages(read_fields(spark, data_dir), page_size, pages_per_volume, path=folder)
 
 
 def session_json_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -182,7 +235,8 @@ def session_json_round_trip(spark: SparkSession, data_dir: str, output_dir: str
 def select_all_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a session table with a column for every key found, and report the keys whose names collide."""
     folder = output_folder(spark, output_dir, "select_all_wide")
-    fields = read_fields(spark, data_dir)
-    catalog = write_table(with_filled_counts(key_catalog(fields), fields), f"{folder}/keys")
-    write_table(wide_sessions(fields, kept_columns(catalog)), f"{folder}/sessions")
+    with Scratch() as scratch:
+        cells = scratch.store(last_values(read_fields(spark, data_dir)), "cells")
+        catalog = write_table(key_catalog(cells), f"{folder}/keys")
+        write_table(wide_sessions(cells, kept_columns(catalog)), f"{folder}/sessions")
     return catalog

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from fieldfold import fold_sessions, read_fields
 from fieldfold.catalog import jobs
 from fieldfold.operators.joins import skew_join
 from fieldfold.operators.ordered import SLICE, sliced
+from fieldfold.plans.upkeep import in_weeks
 from fieldfold.sinks.files import write_session_buckets
 from fieldfold.workspace import materialize
 from tests.compare import assert_same_rows
@@ -44,6 +46,9 @@ def hot_rows(spark):
     [
         ("request_table", "In(meta_key, [action,direction,extension,service,time])"),
         ("traffic_matrix", "In(meta_key, [ip.dst,ip.src,service,size])"),
+        ("watchlist_domain_hits", "EqualTo(meta_key,alias.host)"),
+        ("watchlist_network_hits", "In(meta_key, [ip.dst,ip.src])"),
+        ("saved_hunt_match_counts", "In(meta_key, [absent.key,action,alias.host,direction,service,size,time,"),
         ("sessions_with_action", "EqualTo(meta_value,post)"),
         ("session_records", "EqualTo(session_id,42)"),
         ("scan_id_range", "GreaterThanOrEqual(id1,20000000000), LessThanOrEqual(id2,40000000000)"),
@@ -67,11 +72,44 @@ def test_a_fold_is_one_scan_and_one_shuffle_of_partial_results(plan_of, name):
 @pytest.mark.parametrize("name", ["response_audit", "merge_lookup_fields", "good_lookups", "exported_field_records"])
 def test_json_is_parsed_once_in_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(content,") == 2, "once by the schema, and once more for misfits only"
     assert "ENSURE_REQUIREMENTS" not in plan
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize("name", ["inbound_post_source_counts", "sessions_sparse"])
+def test_one_scan_and_no_join(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("FileScan") == 1 and "meta_fields" in plan and "Join" not in plan
+
+
+@pytest.fixture
+def written_plans(spark, explain, monkeypatch):
+    """The plan of every table that is written during a test."""
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(explain(rows)) or writer_of(rows)))
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name, scans", [("saved_hunt_sessions", 2), ("select_all_wide", 1), ("session_table_upsert", 1)]
+)
+def test_how_many_scans_of_the_store_a_job_writes_from(spark, odd_dir, written_plans, name, scans):
+    jobs()[name](spark, odd_dir)
+    assert len(re.findall("FileScan parquet .*meta_fields", "".join(written_plans))) == scans
+
+
+def test_lateral_movement_stays_in_the_jvm(spark, odd_dir, written_plans):
+    jobs()["lateral_movement_reach"](spark, odd_dir)
+    assert written_plans and not re.search("Python|Arrow|Pandas", "".join(written_plans))
+
+
+def test_due_weeks_reach_the_scan_as_ranges(spark, odd_dir, explain):
+    plan = explain(in_weeks(read_fields(spark, odd_dir), [date(2020, 3, 9), date(2020, 3, 2)]))
+    assert "GreaterThanOrEqual(stored_at,2020-03-02T00:00), LessThan(stored_at,2020-03-16T00:00)" in plan
+
+
 def test_a_bucketed_store_folds_without_a_shuffle(spark, odd_dir, explain, tmp_path):
     fields = read_fields(spark, odd_dir)
     sessions = fold_sessions(write_session_buckets(fields, "bucketed", str(tmp_path / "out"), 4), ["ip.src"])

@@ -19,15 +19,12 @@ from fieldfold import (
     matching_sessions,
     number_between,
     query_sessions,
-    read_fields,
     time_between,
 )
 from fieldfold.operators.counts import widen_counts
 from fieldfold.operators.feeds import feed_runs
-from fieldfold.operators.folding import last_values, sparse_sessions, to_sparse
 from fieldfold.operators.selection import first_sessions, id_window
-from fieldfold.operators.wide import kept_columns, key_catalog
-from tests.compare import assert_same_rows
+from fieldfold.operators.wide import distinct_columns, kept_columns, key_catalog
 from tests.helpers import make_fields, rows_of
 
 
@@ -125,11 +122,22 @@ def test_an_interrupted_session_makes_two_runs(fields):
     assert runs == [(1, 7, 2), (2, 0, 1), (3, 7, 2), (4, 9, 3), (5, 5, 1)]
 
 
-def test_crowded_sessions_fold_like_the_others(spark, odd_dir):
-    stored = read_fields(spark, odd_dir)
-    assert_same_rows(sparse_sessions(stored, max_records=12).collect(), to_sparse(last_values(stored)).collect())
+def test_a_filter_applies_to_both_kinds_of_count(fields):
+    where = exists("time")
+    assert rows_of(count_values(fields, "alias.host", where, occurrences=True), "occurrence_count") == [(1,), (2,)]
+    assert rows_of(count_values(fields, where=where), "meta_key") == [("alias.host",), ("alias.host",), ("time",)]
 
 
-def test_a_wide_table_refuses_more_keys_than_columns(fields):
-    with pytest.raises(ValueError, match="map form"):
-        kept_columns(key_catalog(fields), max_columns=3)
+def test_a_wide_table_refuses_no_key(spark):
+    cells = spark.range(10_050).selectExpr("0 AS session_id", "concat('key.', id) AS meta_key", "'x' AS meta_value")
+    assert len(kept_columns(key_catalog(cells))) == 10_050
+
+
+def test_colliding_keys_get_columns_of_their_own():
+    assert distinct_columns(["a.b", "A_b", "a_b_2", "TS", "session.id"], ["session_id", "ts"]) == {
+        "A_b": "A_b",
+        "TS": "TS_2",
+        "a.b": "a_b_3",
+        "a_b_2": "a_b_2",
+        "session.id": "session_id_2",
+    }
