@@ -14,7 +14,14 @@ from fieldfold.functions.predicates import (
 from fieldfold.operators.counts import commonest, count_values
 from fieldfold.operators.folding import fold_sessions
 from fieldfold.operators.selection import hydrate, matching_sessions, query_sessions, select_fields
-from fieldfold.plans.exports import export_full_sessions, export_pages, export_sessions, export_value_counts
+from fieldfold.plans.exports import (
+    export_full_sessions,
+    export_pages,
+    export_sessions,
+    export_value_counts,
+    export_wide_tables,
+)
+from fieldfold.plans.json_folders import load_json_folder
 from fieldfold.plans.live import RemoteDatabase, RemoteError
 from fieldfold.session import build_session
 from fieldfold.sources.endpoint import Endpoint
@@ -41,10 +48,12 @@ __all__ = [
     "export_pages",
     "export_sessions",
     "export_value_counts",
+    "export_wide_tables",
     "first_value",
     "fold_sessions",
     "hydrate",
     "last_value",
+    "load_json_folder",
     "matching_sessions",
     "number_between",
     "query_sessions",

@@ -8,6 +8,7 @@ import json
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,11 @@ from fieldfold.catalog import jobs
 from fieldfold.functions.predicates import SessionFilter, equals, equals_number, exists, require_filter, time_between
 from fieldfold.operators.counts import DEFAULT_VALUE_LIMIT
 from fieldfold.operators.selection import DEFAULT_SESSION_LIMIT
-from fieldfold.plans.exports import export_full_sessions, export_sessions, export_value_counts
+from fieldfold.plans.exports import export_full_sessions, export_sessions, export_value_counts, export_wide_tables
+from fieldfold.plans.json_folders import load_json_folder
 from fieldfold.plans.live import RemoteDatabase
 from fieldfold.session import build_session
-from fieldfold.sinks.files import write_json, write_table
+from fieldfold.sinks.files import write_table
 from fieldfold.sources.tables import read_fields
 
 
@@ -37,10 +39,18 @@ def _json_or_text(text: str) -> object:
 
 
 def _filter(options: argparse.Namespace) -> SessionFilter:
-    conditions = [equals(key, text, options.ignore_case) for key, text in options.equals]
-    conditions += [equals_number(key, int(number)) for key, number in options.number]
-    conditions += [exists(key) for key in options.exists]
-    parts = [reduce(operator.or_ if options.any else operator.and_, conditions)] if conditions else []
+    """All conditions of a branch must hold, and ``--or`` starts another branch. The times apply to all."""
+    builders = {
+        "equals": lambda key, text: equals(key, text, options.ignore_case),
+        "number": lambda key, number: equals_number(key, int(number)),
+        "exists": exists,
+    }
+    branches = [
+        reduce(operator.or_ if options.any else operator.and_, [builders[kind](*terms) for kind, *terms in branch])
+        for is_branch, branch in groupby(options.conditions, bool)
+        if is_branch
+    ]
+    parts = [reduce(operator.or_, branches)] if branches else []
     if options.since or options.until:
         parts.append(time_between(options.since, options.until))
     return require_filter(reduce(operator.and_, parts) if parts else None)
@@ -61,17 +71,17 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _values(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.remote is not None:
-        counts = RemoteDatabase.from_session(spark).value_counts(options.remote, options.keys, options.size)
-        return write_json(counts, options.output)
+        database = RemoteDatabase.from_session(spark)
+        return database.export_value_counts(options.remote, options.keys, options.size, path=options.output)
     fields = read_fields(spark, options.data)
     return export_value_counts(fields, _filter(options), options.keys, options.size, path=options.output)
 
 
 def _sessions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    output = {"path": options.output, "with_ids": not options.bare}
     if options.remote is not None:
-        return write_json(RemoteDatabase.from_session(spark).sessions(options.remote, options.limit), options.output)
-    fields = read_fields(spark, options.data)
-    return export_sessions(fields, options.keys, _filter(options), options.limit, path=options.output)
+        return RemoteDatabase.from_session(spark).export_sessions(options.remote, options.limit, **output)
+    return export_sessions(read_fields(spark, options.data), options.keys, _filter(options), options.limit, **output)
 
 
 def _full(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -80,11 +90,20 @@ def _full(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return export_full_sessions(read_fields(spark, options.data), _filter(options), path=options.output)
 
 
+def _wide(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.remote is not None:
+        raise ValueError("wide tables are made from stored data; pass --data")
+    return export_wide_tables(read_fields(spark, options.data), _filter(options), path=options.output)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return load_json_folder(spark, options.source, options.output, options.bodies)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldfold", description="Spark jobs for hunting in session metadata.")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=None)
-    pairs = {"type": _pair, "action": "append", "default": []}
 
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
@@ -92,18 +111,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for what the job itself writes")
     run.add_argument("--result", help="path at which to store the returned rows as Parquet")
     run.add_argument("--live", action="store_true", help="fetch from the remote database, not from saved answers")
-    run.add_argument("--set", metavar="NAME=VALUE", help="another argument of the job", **pairs)
+    run.add_argument("--set", metavar="NAME=VALUE", type=_pair, action="append", default=[], help="another argument")
     run.set_defaults(command=_run)
 
+    load = commands.add_parser("load", help="load the new and changed JSON files of a folder")
+    load.add_argument("source", help="folder of JSON-lines files")
+    load.add_argument("--bodies", action="store_true", help="each file is one saved answer instead")
+    load.add_argument("--output", required=True, help="folder of the long table; keep it from run to run")
+    load.set_defaults(command=_load)
+
     question = argparse.ArgumentParser(add_help=False)
     source = question.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="ask the stored tables in this folder")
     source.add_argument("--remote", metavar="TEXT", help="ask the remote database, in its own language")
     question.add_argument("--output", required=True, help="path of the export")
     conditions = question.add_argument_group("conditions on stored sessions")
-    conditions.add_argument("--equals", metavar="KEY=TEXT", **pairs)
-    conditions.add_argument("--number", metavar="KEY=N", **pairs)
-    conditions.add_argument("--exists", metavar="KEY", action="append", default=[])
+    listed = {"dest": "conditions", "action": "append", "default": []}
+    conditions.add_argument("--equals", metavar="KEY=TEXT", type=lambda text: ("equals", *_pair(text)), **listed)
+    conditions.add_argument("--number", metavar="KEY=N", type=lambda text: ("number", *_pair(text)), **listed)
+    conditions.add_argument("--exists", metavar="KEY", type=lambda key: ("exists", key), **listed)
+    conditions.add_argument("--or", dest="conditions", action="append_const", const=(), help="start another branch")
     conditions.add_argument("--any", action="store_true", help="one of the above is enough")
     conditions.add_argument("--ignore-case", action="store_true")
     conditions.add_argument("--since", metavar="TIME", help="such as '2020-jan-01 00:00:00', in UTC")
@@ -117,9 +144,11 @@ def _parser() -> argparse.ArgumentParser:
     sessions = commands.add_parser("sessions", parents=[question], help="export some keys of matching sessions")
     sessions.add_argument("--keys", nargs="+")
     sessions.add_argument("--limit", type=int, default=DEFAULT_SESSION_LIMIT)
+    sessions.add_argument("--bare", action="store_true", help="leave out session_id and position")
     sessions.set_defaults(command=_sessions)
 
     commands.add_parser("full", parents=[question], help="export matching sessions in full").set_defaults(command=_full)
+    commands.add_parser("wide", parents=[question], help="pivot matching sessions by key").set_defaults(command=_wide)
     return parser
 
 

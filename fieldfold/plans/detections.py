@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldfold.functions.predicates import equals
 from fieldfold.functions.times import as_seconds, utc_timestamp
-from fieldfold.functions.values import as_name
+from fieldfold.functions.values import as_name, as_number
 from fieldfold.operators.folding import fold_sessions
 from fieldfold.operators.joins import skew_join
 from fieldfold.operators.temporal import (
@@ -181,3 +181,29 @@ def host_activity_episodes(spark: SparkSession, data_dir: str, gap_seconds: int
             F.count_distinct("filename_dst").alias("target_count"),
         )
     )
+
+
+def outbound_volume_spikes(
+    spark: SparkSession, data_dir: str, days: int = 7, min_days: int = 3, factor: int = 5
+) -> DataFrame:
+    """Find the days on which an address sent out far more than on any of the days before, and where most went.
+
+    A day counts if its total is above ``factor`` times the peak of the previous ``days``, of which the address
+    must have been active on ``min_days``. Sessions are summed per day first, so a window holds days only.
+    """
+    sessions = timed_sessions(read_fields(spark, data_dir), ["direction", "ip.src", "ip.dst", "size"])
+    sent = sessions.where("direction = 'outbound'").select(
+        "ip_src", "ip_dst", F.expr("seconds div 86400").alias("day"), as_number("size", max_digits=12).alias("bytes")
+    )
+    usable = sent.dropna(subset=["ip_src", "bytes"])
+    flows = usable.groupBy("ip_src", "day", "ip_dst").agg(F.sum("bytes").alias("bytes"))
+    largest_first = F.when(F.col("ip_dst").isNotNull(), F.struct(-F.col("bytes"), "ip_dst"))
+    totals = flows.groupBy("ip_src", "day").agg(
+        F.sum("bytes").alias("total_bytes"), F.min_by("ip_dst", largest_first).alias("top_destination")
+    )
+    before = Window.partitionBy("ip_src").orderBy("day").rangeBetween(-days, -1)
+    history = {"earlier_peak": F.max("total_bytes").over(before), "active": F.count("*").over(before)}
+    compared = totals.withColumns(history)
+    is_spike = (F.col("active") >= min_days) & (F.col("total_bytes") > F.try_multiply("earlier_peak", F.lit(factor)))
+    traffic_day = F.date_from_unix_date(F.col("day").cast("int")).alias("traffic_day")
+    return compared.where(is_spike).select("ip_src", traffic_day, "total_bytes", "earlier_peak", "top_destination")

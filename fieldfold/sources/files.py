@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfold.functions.records import is_record
@@ -42,13 +42,16 @@ def usable_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where(is_record(F.col("entry"))).select("line_id", "entry.*").drop("count")
 
 
-def unusable_lines(decoded: DataFrame) -> DataFrame:
-    """Return the other lines with the reason, as rows for a quarantine table."""
-    error = (
+def line_problem() -> Column:
+    """Why a decoded line's ``entry`` is no field record, or null if it is one."""
+    return (
         F.when(F.col("entry").isNull(), "unreadable")
         .when(F.col("entry.session_id").isNull(), "no_group")
-        .otherwise("no_type")
-    )
-    return decoded.where(~is_record(F.col("entry"))).select(
-        "file_name", "line_id", "line_text", error.alias("error")
+        .when(F.col("entry.meta_key").isNull(), "no_type")
     )
+
+
+def unusable_lines(decoded: DataFrame) -> DataFrame:
+    """Return the other lines with the reason, as rows for a quarantine table."""
+    unusable = decoded.where(~is_record(F.col("entry")))
+    return unusable.select("file_name", "line_id", "line_text", line_problem().alias("error"))

@@ -34,20 +34,44 @@ def test_sessions(run, tmp_path):
     assert json_lines(tmp_path / "out") == [{"session_id": 1, "ip_src": "a", "position": 1}]
 
 
+def test_and_and_or_can_be_mixed(spark, run, tmp_path):
+    run("wide --equals ip.src=a --equals action=POST --or --number service=80 --exists time --output {out}")
+    firsts = spark.read.parquet(str(tmp_path / "out/first_values"))
+    assert [row.asDict() for row in firsts.collect()] == [
+        {"session_id": 1, "ip_src": "a", "service": "080", "time": "5", "ts": "1970-01-01 00:00:05"}
+    ]
+
+
+def test_bare_sessions_hold_their_keys_alone(run, tmp_path):
+    run("sessions --keys ip.src --equals action=POST --bare --output {out}")
+    assert json_lines(tmp_path / "out") == [{"ip_src": "b"}]
+
+
+def test_load(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.jsonl").write_text('{"group": 1, "type": "k"}')
+    main(["load", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/fields")), "file_name", "line_no") == [("a.jsonl", 1)]
+
+
 def test_full(spark, run, tmp_path):
     run("full --equals action=POST --output {out}")
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(2, {"action": ["POST"], "ip.src": ["b"]})]
 
 
 @pytest.mark.parametrize(
-    "command, rows",
-    [("sessions --remote 'select *' --limit 2", 2), ("values --remote service=80 --keys ip.src --size 3", 3)],
+    "command, objects",
+    [
+        ("sessions --remote x --limit 1", [{"session_id": 0, "sessionid": 0, "alias_host": "b0", "position": 1}]),
+        ("sessions --remote x --limit 2 --bare", [{"sessionid": n, "alias_host": f"b{n}"} for n in (0, 1)]),
+        ("values --remote service=80 --keys ip.src --size 2", [{"ip.src": n, "count": n} for n in (7, 8)]),
+    ],
 )
-def test_remote_questions(spark, monkeypatch, tmp_path, command, rows):
+def test_remote_questions_are_written_like_stored_ones(spark, monkeypatch, tmp_path, command, objects):
     transport = HttpTransport(Endpoint(), connections=1, connect=partial(FakeConnection, tmp_path))
     monkeypatch.setattr(RemoteDatabase, "from_session", lambda session: RemoteDatabase(session, Endpoint(), transport))
     main([*shlex.split(command), "--output", str(tmp_path / "out")])
-    assert len(json_lines(tmp_path / "out")) == rows
+    assert json_lines(tmp_path / "out") == objects
 
 
 def test_a_job_with_arguments(spark, run, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from functools import partial
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from fieldfold import exists, export_full_sessions, export_pages, export_sessions, export_value_counts, read_fields
 from fieldfold.expected import expand, expected_sql
 from fieldfold.functions.times import week_start
-from fieldfold.plans import answers, basics, detections, exports, fetches, loads, saved_hunts, upkeep
+from fieldfold.plans import answers, basics, detections, exports, fetches, loads, retention, saved_hunts, upkeep
 from fieldfold.sinks import filesystem
-from fieldfold.sinks.batches import UpsertTable
-from fieldfold.workspace import shared_folder
+from fieldfold.sinks.batches import SessionKeyedTable, UpsertTable
+from fieldfold.workspace import Scratch, materialize, shared_folder
 from tests.compare import assert_matches_sql, assert_same_rows, open_tables
 from tests.helpers import field_rows, json_lines, make_fields, rows_of, stop_at_publishing
-from tests.odd_tables import write_part
+from tests.odd_tables import NOW, write_part, write_tables
 
 
 @pytest.fixture
@@ -252,14 +253,96 @@ def test_publishing_refuses_a_name_that_was_taken_meanwhile(spark, tmp_path):
         filesystem.rename(spark, str(tmp_path / "a"), str(tmp_path / "b"))
 
 
-def test_snapshots_spare_readers_the_older_batches(spark, tmp_path):
+def test_merged_batches_spare_readers_the_older_ones(spark, tmp_path):
     schema = spark.createDataFrame([], "key int, value int").schema
-    table, expected = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2), {}
+    table, expected = UpsertTable(spark, str(tmp_path), schema, ["key"], merge_every=2), {}
     for batch, changes in enumerate([{1: 1, 2: 1}, {2: None}, {3: 3}, {1: 4}, {}, {3: 6}]):
         table.write_batch(spark.createDataFrame(list(changes.items()), schema), batch)
         expected |= changes
         assert rows_of(table.read()) == sorted(expected.items())
-    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"batch=4", "batch=5"}
+    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"batch=3", "batch=5"}
+
+
+def test_a_late_session_opens_only_its_own_file(spark, scattered, tmp_path):
+    rows = spark.range(3000).selectExpr("id AS session_id", "id * 2 AS value")
+    table = SessionKeyedTable(spark, str(tmp_path), rows.schema, ["session_id"], merge_every=2)
+    for batch in range(3):
+        table.write_batch(rows.where(f"session_id div 1000 = {batch}"), batch)
+    found = table.look_up(rows.where("session_id IN (3, 2999)"), before=3)
+    assert rows_of(found) == [(3, 6), (2999, 5998)]
+    assert len(found.inputFiles()) == 2 and len(table.read().inputFiles()) > 10
+
+
+def test_an_upsert_does_not_open_the_files_it_has_seen(spark, tmp_path):
+    write_part(tmp_path / "data", "meta_fields", field_rows((1, "action", "get")))
+    run = partial(upkeep.session_table_upsert, spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    expected = rows_of(run())
+    # The file is ruined on purpose, but keeps its size and its time.
+    (seen,) = (tmp_path / "data/meta_fields.parquet").iterdir()
+    before = seen.stat()
+    seen.write_bytes(bytes(before.st_size))
+    os.utime(seen, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert rows_of(run()) == expected
+
+
+@pytest.mark.parametrize("job", [loads.ingest_query_responses, upkeep.compact_field_store, fetches.scan_remote_query])
+def test_a_used_folder_is_refused_for_other_input(spark, empty_dir, odd_dir, tmp_path, job):
+    job(spark, empty_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="other input"):
+        job(spark, odd_dir, str(tmp_path))
+
+
+def test_scratch_tables_go_and_nothing_else(spark):
+    with Scratch() as scratch:
+        first = scratch.store(spark.range(3), "first")
+        second = scratch.replace(first, first.where("id > 0"), "second")
+        lasting = materialize(second, "lasting")
+    still_there = [filesystem.exists(spark, table.inputFiles()[0]) for table in (first, second, lasting)]
+    assert still_there == [False, False, True]
+
+
+def test_value_requests_are_formed_or_rejected(spark, tmp_path, written):
+    asked = [(["ip.src", None, "", "a b"], "x=1", None), (["a"], None, 5), ([None], "x=1", 5)]
+    saved = [(number, 1, 1, *question, 200, "{}", NOW) for number, question in enumerate(asked)]
+    data_dir = write_tables(tmp_path / "data", {"value_responses": saved})
+    answers.remote_value_counts_export(spark, data_dir, str(tmp_path))
+    arguments = "msg=values&size=160&fieldName=ip.src&fieldName=a+b&where=x%3D1&force-content-type=application%2Fjson"
+    assert rows_of(written("requests"), "answer_id", "arguments", "rejected") == [
+        (0, arguments, None),
+        (1, None, "empty_filter"),
+        (2, None, "no_keys"),
+    ]
+
+
+def test_live_questions_are_flat_objects_with_their_types(spark, tmp_path, written):
+    values = {"ip.src": '"80"', "size": "1.50", "[ok]": "true", "note": "null"}
+    fields = ",".join(f'{{"group": 7, "type": "{key}", "value": {value}}}' for key, value in values.items())
+    asked = [("put", "x", None), ("get", "", None), ("get", "x", -1)]
+    body = f'{{"results": {{"fields": [{fields}]}}}}'
+    saved = [(number, verb, "", *question, 200, body, NOW, 1) for number, (verb, *question) in enumerate(asked)]
+    fetches.live_question_export(spark, write_tables(tmp_path / "data", {"query_responses": saved}), str(tmp_path))
+    (part,) = (tmp_path / "objects").glob("question_kind=sessions/question_id=0/part-*")
+    assert part.read_text() == '{"ip_src":"80","size":1.50,"[ok]":true,"note":null}\n'
+    assert rows_of(written("sessions/errors"), "response_id", "error") == [(1, "empty_query"), (2, "negative_limit")]
+
+
+def test_retries_write_each_good_answer_once(spark, odd_dir, tmp_path, written):
+    outcomes = fetches.retry_remote_fetch(spark, odd_dir, str(tmp_path))
+    attempts, good, records = outcomes.agg(F.sum("attempts"), F.count("lookup_id"), F.sum("record_count")).first()
+    assert (written("errors").count(), written("records").count()) == (attempts - good, records)
+
+
+def test_a_stopped_retention_moves_whole_sessions_once(spark, sample_dir, tmp_path, written):
+    with stop_at_publishing("archive/meta_fields.parquet", after=True):
+        retention.session_retention(spark, sample_dir, str(tmp_path))
+    fates = retention.session_retention(spark, sample_dir, str(tmp_path))
+    kept, archive = read_fields(spark, str(tmp_path)), read_fields(spark, str(tmp_path / "archive"))
+    stored = read_fields(spark, sample_dir).distinct()
+    assert kept.count() + archive.count() == stored.count() and stored.subtract(kept.union(archive)).isEmpty()
+    archived = rows_of(fates.where("fate = 'archived'"), "session_id", "record_count")
+    assert rows_of(archive.groupBy("session_id").count()) == archived != []
+    with pytest.raises(ValueError, match="other input"):
+        retention.session_retention(spark, sample_dir, str(tmp_path), cutoff="2020-01-02 00:00:00")
 
 
 def test_a_compacted_store_holds_each_record_once_and_each_session_in_one_file(spark, scattered, odd_dir, tmp_path):
