@@ -52,7 +52,7 @@ def wide_sessions(cells: DataFrame, columns: Mapping[str, str], value: str = "me
     key. Keys travel as their column numbers, which are cheaper to sort and look up than text.
     """
     listed = F.posexplode(_texts(list(columns))).alias("place", "meta_key")
-    # The keys are already in the driver's memory, so their size is known to be bearable.
+    # These are just the names of the columns, which every task gets with the schema anyway.
     places = F.broadcast(cells.sparkSession.range(1, numPartitions=1).select(listed))
     entry = F.when(F.col("place").isNotNull(), F.struct("place", value))
     sparse = cells.join(places, "meta_key", "left").groupBy("session_id")

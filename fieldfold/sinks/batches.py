@@ -22,7 +22,7 @@ from fieldfold.sinks.files import publish_once, write_table
 
 # Parquet readers skip names that start like these: the empty file that labels a batch, and its list of id ranges.
 _LABEL, _RANGES = "_label-", "_ranges.json"
-# The ids that are looked up are described to the driver by about two to this power ranges at most.
+# To choose files, the ids that are looked up are collected as ranges: at most about two to this power.
 _RANGE_BITS = 14
 
 

@@ -50,6 +50,8 @@ def write_objects(objects: DataFrame, path: str, question: Sequence[str] = ()) -
     per_file = objects.repartition(*question) if question else objects.repartition(1)
     lines = per_file.sortWithinPartitions(*question, "object_no").select(F.col("object").alias("value"), *question)
     lines.write.partitionBy(*question).text(path)
+    if all(name.startswith("_") for name in filesystem.children(objects.sparkSession, path)):
+        return objects.select(*question, "object_no", "object").limit(0)
     files = objects.sparkSession.read.schema(lines.schema).text(path, wholetext=True)
     found = files.select(*question, F.posexplode(F.split("value", "\n")).alias("place", "object"))
     return found.where("object != ''").selectExpr(*question, "place + 1 AS object_no", "object")
