@@ -128,14 +128,14 @@ KINDS = (
         certain=True,
     ),
     Kind(
-        "local_phone",
+        "telephone",
         r"(?:\([0-9]{2,5}\)\x20?|(?<![0-9])[0-9]{3,5}[\x20./-])[0-9]{3,4}[\x20.-][0-9]{4}(?![0-9])",
         needs="[0-9]",
         cues="call fax mobile phone tel telefon teléfono téléphone",
         well_formed=lambda value: F.when(value.startswith("("), True),
     ),
     Kind(
-        "national_id",
+        "ssn",
         r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
         needs="[0-9]",
         cues="security ssn taxpayer",

@@ -70,8 +70,8 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes_alone(spark):
     cases = {
         f'token = "{key}"': 'token = "[secret]"',
         "Dear Tarquin Oddname, 😀 ask Maria Lopez": "Dear [name], 😀 ask [name]",
-        "call (415) 555-0100 or +1 (415) 555-0100.": "call [local_phone] or [phone].",
-        "SSN 123-45-6789, IBAN GB82 WEST 1234 5698 7654 32": "SSN [national_id], IBAN [iban]",
+        "call (415) 555-0100 or +1 (415) 555-0100.": "call [telephone] or [phone].",
+        "SSN 123-45-6789, IBAN GB82 WEST 1234 5698 7654 32": "SSN [ssn], IBAN [iban]",
         "write to 10.0.0.1@mail.example.com now": "write to [email] now",
     }
     harmless = [f"commit {key}", "Creative Commons and Victoria Street", "order 4111111111111112", "9123-45-67890", ""]
