@@ -105,15 +105,13 @@ class Level:
         """Return what discounting takes from each count."""
         return self.discounts.take(counts, mode="clip")
 
-    def step(self, table: np.ndarray, tokens: np.ndarray) -> None:
+    def step(self, ngrams: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> None:
         """Take one step of the recursion for the ``tokens`` that are not ``settled``, adding to their ``log_prob``.
 
         A seen n-gram settles its token with its discounted share of the context. An unseen one takes its
-        context's backoff weight to the next order, or 1 if the context is unseen too. In the bucket's ``table``,
-        contexts are the entries with a negative ``w0``.
+        context's backoff weight to the next order, or 1 if the context is unseen too.
         """
-        names, is_context = id_names(self.order), table["w0"] < 0
-        contexts, ngrams = table[is_context], table[~is_context]
+        names = id_names(self.order)
         context, ngram = find(contexts, tokens, names[1:]), find(ngrams, tokens, names)
         seen = ngram < len(ngrams)
         kept = np.append(ngrams["count"] - self.freed(ngrams["count"]), 0)

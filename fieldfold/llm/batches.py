@@ -16,10 +16,10 @@ RUN_BYTES = 4 << 20
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def runs_of(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold about ``RUN_BYTES`` of ``column``."""
+def runs_of(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows that hold about ``size`` bytes of ``column``."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // RUN_BYTES
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
         for first, limit in pairwise([*run_starts(filled), len(batch)]):
             yield batch.slice(first, limit - first)
 

@@ -8,7 +8,8 @@ the lower order gives to the tokens not seen after h, so every distribution adds
 that frees nothing counts as seen once more, with an unseen token. No n-gram is pruned.
 
 A model is a folder of Parquet tables: ``vocabulary``, and ``ngrams``, ``contexts`` and ``levels`` with a
-partition per order. None is broadcast; tokens travel to the bucket that holds their n-gram.
+partition per order. The n-grams are stored as one parcel per bucket. None of the tables is broadcast; tokens
+travel to the bucket that holds their n-gram.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from fieldfold.llm.backoff import (
     unigram_log_probabilities,
 )
 from fieldfold.llm.batches import runs_of
-from fieldfold.llm.parcels import ENTRIES_PER_BUCKET, bucket_count, entries_of, parcel_schema, unpack
+from fieldfold.llm.parcels import ENTRIES_PER_BUCKET, bucket_count, entries_of, pack, parcel_schema, unpack
 from fieldfold.llm.storage import scratch_space, store, write_compact
 from fieldfold.llm.vocabulary import START_ID, Vocabulary
 from fieldfold.workspace import Scratch
@@ -84,6 +85,19 @@ class KatzModel:
             orders.append(_Order(Level(own, buckets, crowded, np.array(discounts)), ngrams, contexts))
         return cls(vocabulary, tuple(orders))
 
+    def ngram_counts(self, least: int = 1) -> DataFrame:
+        """Return this model's longest n-grams that occur at ``least`` so often, as ``id_names`` and ``count``."""
+        if not self.orders:
+            return self.vocabulary.table.where(F.col("count") >= least).selectExpr("id AS w0", "count")
+        id_type, order = self.vocabulary.counts.id_type, len(self.orders) + 1
+        dtype = entry_type(order, id_type, count="<i8")
+
+        def as_rows(ngrams: np.ndarray) -> pa.Table:
+            return pa.table({name: ngrams[name][ngrams["count"] >= least] for name in dtype.names})
+
+        schema = f"{_id_columns(id_names(order), id_type)}, count bigint"
+        return _map_entries(self.orders[-1].ngrams, _parcel_reader(dtype), as_rows, schema)
+
     def score(self, encoded: DataFrame, sweeps: int = 2) -> DataFrame:
         """Return each ``doc_id`` with the log10 probability of its tokens, the end included, as ``score``.
 
@@ -131,9 +145,7 @@ class KatzModel:
         schemas = [schema, *[parcel_schema(dtype)] * len(self.orders)]
         rows = _map_entries(source, read, senders.pop(), schemas.pop())
         for order in reversed(self.orders):
-            rows = _look_up(order, rows, dtype, senders.pop(), schemas.pop(), scratch)
-            if senders:
-                rows = scratch.store(rows, "tokens")
+            rows = _look_up(order, scratch.store(rows, "tokens"), dtype, senders.pop(), schemas.pop())
         return rows
 
     def _next_order(self, encoded: DataFrame, order: int, path: str) -> _Order:
@@ -142,10 +154,12 @@ class KatzModel:
         buckets = bucket_count(spark, counts.tokens)
         piece_tokens = counts.tokens // min(buckets, MOST_SPLITS) + 1
         pieces = F.ceil(F.col("count") / piece_tokens).alias("pieces")
-        level = Level(order, buckets, _crowded(self._as_contexts().select(*context, pieces), order, counts.id_type))
+        start = spark.range(0, 1, 1, 1).select(*map(F.lit, [START_ID] * len(context) + [self.vocabulary.texts]))
+        frequent = self.ngram_counts(least=piece_tokens).union(start).toDF(*context, "count")
+        level = Level(order, buckets, _crowded(frequent.select(*context, pieces), order, counts.id_type))
 
         ngrams = write_compact(_count_ngrams(encoded, level, counts.id_type), f"{path}/ngrams/order={order}")
-        rare = ngrams.where(F.col("count") <= RELIABLE_ABOVE + 1).groupBy("count").agg(F.count("*"))
+        rare = ngrams.select(F.posexplode("counts_of_counts")).groupBy("pos").sum("col")
         level = replace(level, discounts=good_turing_discounts(dict(rare.collect())))
         settings = [F.lit(buckets).alias("buckets"), F.lit(level.discounts.tolist()).alias("discounts")]
         write_compact(spark.range(0, 1, 1, 1).select(settings), f"{path}/levels/order={order}")
@@ -157,7 +171,7 @@ class KatzModel:
         dtype = entry_type(order, counts.id_type, count="<i8", log_prob="<f8", settled="?")
         schema = f"{_id_columns(context, counts.id_type)}, count bigint, freed double, lower double"
         with scratch_space() as scratch:
-            parts = self._evaluate(ngrams, _row_reader(dtype), dtype, per_context, schema, scratch)
+            parts = self._evaluate(ngrams, _parcel_reader(dtype), dtype, per_context, schema, scratch)
             sums = parts.groupBy(context).agg(*(F.sum(name).alias(name) for name in ("count", "freed", "lower")))
             extra = (F.col("freed") == 0).cast("bigint")
             total = F.col("count") + extra
@@ -165,13 +179,6 @@ class KatzModel:
             contexts = sums.select(*context, total.alias("count"), backoff.alias("backoff"), pieces)
             return _Order(level, ngrams, write_compact(contexts, f"{path}/contexts/order={order}"))
 
-    def _as_contexts(self) -> DataFrame:
-        """Return this model's longest n-grams, and the start of a text, as contexts of the next order."""
-        order = len(self.orders) + 1
-        ngrams = self.orders[-1].ngrams if self.orders else self.vocabulary.table.select("id", "count")
-        start = ngrams.sparkSession.range(0, 1, 1, 1).select(*map(F.lit, [START_ID] * order + [self.vocabulary.texts]))
-        return ngrams.union(start).toDF(*id_names(order + 1)[1:], "count")
-
 
 def _id_columns(names: list[str], id_type: np.dtype) -> str:
     return ", ".join(f"{name} {'int' if id_type.itemsize == 4 else 'bigint'}" for name in names)
@@ -181,6 +188,10 @@ def _as_entries(rows: pa.RecordBatch | pa.Table, dtype: np.dtype) -> np.ndarray:
     return entries_of(dtype, len(rows), **{name: rows[name].to_numpy() for name in rows.column_names})
 
 
+def _parcel_reader(dtype: np.dtype) -> Reader:
+    return lambda rows: (unpack(run, dtype) for run in runs_of(rows, "count"))
+
+
 def _row_reader(dtype: np.dtype) -> Reader:
     """Read plain rows as entries, about a bucket's worth at a time."""
 
@@ -212,55 +223,57 @@ def _crowded(contexts: DataFrame, order: int, id_type: np.dtype) -> np.ndarray:
 
 
 def _count_ngrams(encoded: DataFrame, level: Level, id_type: np.dtype) -> DataFrame:
-    """Return each distinct n-gram with its ``count``. Every run of texts is counted before the shuffle."""
+    """Return a parcel of distinct n-grams per bucket, with its ``counts_of_counts`` for the low counts from 0.
+
+    Every run of texts is counted before the shuffle, so a frequent n-gram arrives once per run.
+    """
     names, dtype = id_names(level.order), entry_type(level.order, id_type, count="<i8")
 
-    def counted(ngrams: np.ndarray) -> pa.Table:
-        return pa.table(sums_by(ngrams, names, count=ngrams["count"]))
+    def counted(ngrams: np.ndarray) -> np.ndarray:
+        sums = sums_by(ngrams, names, count=ngrams["count"])
+        return entries_of(dtype, len(sums["count"]), **sums)
 
     def read(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (_as_entries(counted(ngrams_of(run, level.order, dtype)), dtype) for run in runs_of(rows, "ids"))
+        return (counted(ngrams_of(run, level.order, dtype)) for run in runs_of(rows, "ids"))
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        ngrams = counted(unpack(bucket, dtype))
-        return ngrams.take(np.lexsort([ngrams[name].to_numpy() for name in names]))
+        ngrams, beyond = counted(unpack(bucket, dtype)), RELIABLE_ABOVE + 2
+        # Sorted ids compress much better.
+        in_order = ngrams.take(np.argsort(ngrams["w1"].astype(np.int64) << 32 | ngrams["w0"]))
+        parcel = pack(in_order, np.full(len(ngrams), bucket["bucket"][0].as_py(), np.uint64), level.buckets)
+        counts_of_counts = np.bincount(np.minimum(ngrams["count"], beyond))[:beyond]
+        return parcel.append_column("counts_of_counts", [[counts_of_counts]])
 
     parcels = _map_entries(encoded, read, level.pack, parcel_schema(dtype))
-    return parcels.groupBy("bucket").applyInArrow(add_up, f"{_id_columns(names, id_type)}, count bigint")
+    return parcels.groupBy("bucket").applyInArrow(add_up, f"{parcel_schema(dtype)}, counts_of_counts array<bigint>")
 
 
 def _look_up(
-    order: _Order,
-    tokens: DataFrame,
-    dtype: np.dtype,
-    send: Callable[[np.ndarray], pa.Table],
-    schema: str,
-    scratch: Scratch,
+    order: _Order, tokens: DataFrame, dtype: np.dtype, send: Callable[[np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
-    """Bring parcels of tokens together with their buckets of the tables, take a step, and ``send`` them on.
+    """Bring stored parcels of tokens together with their buckets of the tables, take a step, and ``send`` them on.
 
     One n-gram may make up much of the tokens. A bucket that would get more than twice its share is therefore
     copied, and its parcels are dealt among the copies.
     """
     level = order.level
     table_type = entry_type(level.order, dtype["w0"], count="<i8", backoff="<f8")
-    # The ids -1, -2 and so on fall into different pieces of a context, like real ones.
-    copies = order.contexts.withColumn("w0", F.explode(F.sequence(-F.col("pieces"), F.lit(-1)))).drop("pieces")
-    rows = order.ngrams.withColumn("backoff", F.lit(0.0)).unionByName(copies)
-    table = _map_entries(rows, _row_reader(table_type), level.pack, parcel_schema(table_type))
+    in_pieces = order.contexts.withColumn("w0", F.explode(F.sequence(F.lit(1), "pieces"))).drop("pieces")
+    contexts = _map_entries(in_pieces, _row_reader(table_type), level.pack, parcel_schema(table_type))
+    table = contexts.unionByName(order.ngrams.drop("counts_of_counts"), allowMissingColumns=True)
 
-    loads = scratch.store(tokens.groupBy("bucket").agg(F.sum("entries").alias("entries")), "loads")
-    total = loads.agg(F.sum("entries")).first()[0] or 0
+    total = tokens.agg(F.sum("entries")).first()[0] or 0
     fair = total // min(bucket_count(tokens.sparkSession, total), MOST_SPLITS) + 1
-    overloaded = loads.select("bucket", F.floor(F.col("entries") / fair).alias("copies")).where("copies > 1")
+    overloaded = tokens.groupBy("bucket").agg(F.floor(F.sum("entries") / fair).alias("copies")).where("copies > 1")
     copy_count = F.coalesce("copies", F.lit(1))
     table, tokens = (side.join(F.broadcast(overloaded), "bucket", "left") for side in (table, tokens))
     table = table.withColumn("copy", F.explode(F.sequence(F.lit(0), copy_count - 1)))
     tokens = tokens.withColumn("copy", F.pmod(F.xxhash64(*dtype.names), copy_count))
 
     def step(table_parcels: pa.Table, token_parcels: pa.Table) -> pa.Table:
-        arrived = unpack(token_parcels, dtype)
-        level.step(unpack(table_parcels, table_type), arrived)
+        backoff, arrived = table_parcels["backoff"], unpack(token_parcels, dtype)
+        ngrams = unpack(table_parcels.filter(backoff.is_null()).drop_columns("backoff"), table_type)
+        level.step(ngrams, unpack(table_parcels.filter(backoff.is_valid()), table_type), arrived)
         return send(arrived)
 
     sides = [side.drop("copies").groupBy("bucket", "copy") for side in (table, tokens)]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfold.llm.batches import from_blobs, offsets_of, runs_of, split_words, to_blobs
+from fieldfold.llm.batches import RUN_BYTES, from_blobs, offsets_of, runs_of, split_words, to_blobs
 from fieldfold.llm.corpus import texts_of
 from fieldfold.llm.storage import scratch_space, store, write_compact
 from fieldfold.operators.joins import skew_join
@@ -72,7 +72,7 @@ class Vocabulary:
         """Count every word of ``docs``, and one ``END`` per text, into a new table at ``path``. Ties go by word."""
 
         def count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in runs_of(rows):
+            for run in runs_of(rows, size=4 * RUN_BYTES):
                 counted = split_words(pc.ascii_lower(run["text"]))[0].value_counts()
                 yield pa.record_batch(counted.flatten(), ["word", "count"])
                 yield pa.record_batch({"word": [END], "count": [len(run)]})
@@ -96,7 +96,8 @@ class Vocabulary:
         def look_up_common(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known_words = common.value["word"].combine_chunks()
             known_ids = np.append(common.value["id"].to_numpy(), pending).astype(id_type)
-            for run in runs_of(rows):
+            # Every lookup hashes the common words anew, which long runs make up for.
+            for run in runs_of(rows, size=4 * RUN_BYTES):
                 words, counts = split_words(pc.ascii_lower(run["text"]))
                 ids = known_ids[pc.index_in(words, known_words).fill_null(-1).to_numpy()]
                 offsets, places = offsets_of(counts), np.flatnonzero(ids == pending)
