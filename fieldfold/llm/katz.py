@@ -33,7 +33,7 @@ from fieldfold.llm.backoff import (
     sums_by,
     unigram_log_probabilities,
 )
-from fieldfold.llm.batches import runs_of
+from fieldfold.llm.batches import hash_sequences, runs_of
 from fieldfold.llm.parcels import ENTRIES_PER_BUCKET, bucket_count, entries_of, pack, parcel_schema, unpack
 from fieldfold.llm.storage import scratch_space, store, write_compact
 from fieldfold.llm.vocabulary import START_ID, Vocabulary
@@ -42,6 +42,8 @@ from fieldfold.workspace import Scratch
 # At most this many contexts of an order are split, and buckets copied, which bounds both broadcast lists.
 MOST_SPLITS = 1 << 20
 
+_SCORE = np.dtype([("doc_id", "<i8"), ("score", "<f8")])
+
 Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 
@@ -104,21 +106,28 @@ class KatzModel:
         The score is always finite; unseen words share the probability of the unknown word. Documents are
         scored in ``sweeps`` shares, one after the other. More sweeps need less disk and give the same result.
         """
-        order = len(self.orders) + 1
-        dtype = entry_type(order, self.vocabulary.counts.id_type, doc_id="<i8", log_prob="<f8", settled="?")
+        order, id_type = len(self.orders) + 1, self.vocabulary.counts.id_type
+        dtype = entry_type(order, id_type, doc_id="<i8", log_prob="<f8", settled="?")
+        id_bytes = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+        buckets = bucket_count(encoded.sparkSession, id_bytes // id_type.itemsize // sweeps)
 
         def read(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             return (ngrams_of(run, order, dtype) for run in runs_of(rows, "ids"))
 
-        def per_document(tokens: np.ndarray) -> pa.Table:
-            return pa.table(sums_by(tokens, ["doc_id"], score=tokens["log_prob"]))
+        def send_home(tokens: np.ndarray) -> pa.Table:
+            sums = sums_by(tokens, ["doc_id"], score=tokens["log_prob"])
+            return pack(entries_of(_SCORE, len(sums["score"]), **sums), hash_sequences([sums["doc_id"]]), buckets)
+
+        def add_up(bucket: pa.Table) -> pa.Table:
+            parts = unpack(bucket, _SCORE)
+            return pa.table(sums_by(parts, ["doc_id"], score=parts["score"]))
 
         scores = []
         for sweep in range(sweeps):
             share = encoded.where(F.pmod(F.xxhash64("doc_id"), F.lit(sweeps)) == sweep)
             with scratch_space() as scratch:
-                parts = self._evaluate(share, read, dtype, per_document, "doc_id bigint, score double", scratch)
-                scores.append(store(parts.groupBy("doc_id").agg(F.sum("score").alias("score")), "scores"))
+                parts = self._evaluate(share, read, dtype, send_home, parcel_schema(_SCORE), scratch).groupBy("bucket")
+                scores.append(store(parts.applyInArrow(add_up, "doc_id bigint, score double"), "scores"))
         return reduce(DataFrame.union, scores)
 
     def _evaluate(
