@@ -72,16 +72,16 @@ def train_language_model(
     """
     labelled = one_row_per_id(docs.select("doc_id", "text", "lang")).where(F.col("lang").isNotNull() & _has_letter())
     with scratch_space() as scratch:
-        drawn = top_per_group(labelled.drop("text"), ["lang"], [F.xxhash64("doc_id"), "doc_id"], per_language)
-        drawn = scratch.store(drawn, "sample")
-        languages = [row.lang for row in drawn.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect()]
-        grouped = _by_family(languages, families)
+        ids = scratch.store(labelled.drop("text"), "labels")
+        sizes = dict(ids.groupBy("lang").count().take(MOST_LANGUAGES + 1))
+        grouped = _by_family(list(sizes), families)
         machines = duels(grouped)
-        if len(languages) > MOST_LANGUAGES or len(machines) > MOST_MACHINES:
+        if len(sizes) > MOST_LANGUAGES or len(machines) > MOST_MACHINES:
             raise ValueError("too many distinct labels for one model; clean them, or group them with `families`")
         weights = np.zeros((1 << FEATURE_BITS, len(machines)), np.float32)
         if machines:
-            sample = labelled.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")
+            drawn = scratch.store(_draw(ids, sizes, per_language), "sample")
+            sample = labelled.join(F.broadcast(drawn), "doc_id", "left_semi")
             for machine, fitted in _fit_machines(sample, machines).collect():
                 weights[:, machine] = np.frombuffer(fitted, np.float32)
     return LanguageModel(grouped, weights)
@@ -109,6 +109,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return marked.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
+def _draw(ids: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
+    """Take the ids with the lowest hashes. Each language is thinned first, so no task gets all of a large one."""
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    thinned = ids.where(lot * size < 1.2 * per_language + 20)
+    return top_per_group(thinned, ["lang"], [lot, "doc_id"], per_language).select("doc_id")
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
