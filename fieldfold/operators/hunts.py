@@ -77,9 +77,10 @@ class HuntMatcher:
         return (
             met.where(F.col("tests").isNotNull() | also)
             .select(*fields.columns, F.inline_outer("tests"))
-            .where(passed.isNotNull() | also)
+            .select("session_id", "meta_key", "id1", passed.alias("test_id"))
+            .where(F.col("test_id").isNotNull() | also)
             .groupBy("session_id")
-            .agg(F.collect_set(passed).alias("passed"), *[own.alias(name) for name, own in extra.items()])
+            .agg(F.collect_set("test_id").alias("passed"), *[own.alias(name) for name, own in extra.items()])
         )
 
     def satisfied_hunts(self, passed: DataFrame) -> DataFrame:

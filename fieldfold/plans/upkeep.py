@@ -131,13 +131,18 @@ def session_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     files, fields = list_files(spark, f"{data_dir}/meta_fields.parquet"), read_fields(spark, data_dir)
     seen, week = AppendTable(spark, f"{folder}/seen_files", files.schema), week_start("stored_at").alias("week")
     with Scratch() as scratch, Scratch(partial(write_table, partition_by=["week"])) as by_week:
-        landed = scratch.store(files.subtract(seen.read()), "files")
-        if weeks := [row.week for row in from_files(fields, landed, week).select("week").distinct().collect()]:
-            folded = by_week.store(fold_increment(in_weeks(fields, weeks).select("*", week), ["week"]), "increments")
-            sizes = folded.groupBy(F.col("week").cast("string")).agg(F.sum("row_count")).collect()
-            for name, size in sorted(set(map(tuple, sizes)) - set(table.finished())):
-                table.apply(name, size, folded.where(F.col("week") == name))
-            seen.write_batch(landed, len(seen.batches()))
+        runs = len(seen.batches())
+        if runs:
+            files = scratch.store(files.subtract(seen.read()), "files")
+            weeks = [row.week for row in from_files(fields, files, week).select("week").distinct().collect()]
+            if not weeks:
+                return table.read()
+            fields = in_weeks(fields, weeks)
+        folded = by_week.store(fold_increment(fields.select("*", week), ["week"]), "increments")
+        sizes = folded.groupBy(F.col("week").cast("string")).agg(F.sum("row_count")).collect()
+        for name, size in sorted(set(map(tuple, sizes)) - set(table.finished())):
+            table.apply(name, size, folded.where(F.col("week") == name))
+        seen.write_batch(files, runs)
     return table.read()
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -134,14 +134,12 @@ class SessionKeyedTable(UpsertTable):
 
         Only files whose range meets one of these ids are opened, however far apart the ids lie.
         """
-        live = self._live(before - 1)
-        lows, highs = _id_ranges(sessions) if live else ([], [])
-        files = [
-            f"{self._folder(batch)}/{name}"
-            for batch in live
-            for name, low, high in json.loads(filesystem.read_text(self.spark, f"{self._folder(batch)}/{_RANGES}"))
-            if (place := bisect_left(highs, low)) < len(lows) and lows[place] <= high
-        ]
+        listed = {
+            f"{folder}/{name}": (low, high)
+            for folder in map(self._folder, self._live(before - 1))
+            for name, low, high in json.loads(filesystem.read_text(self.spark, f"{folder}/{_RANGES}"))
+        }
+        files = _files_with_any(listed, sessions) if listed else []
         return self._latest(skew_join(self._scan(files), sessions.select("session_id"), "session_id", "left_semi"))
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
@@ -150,11 +148,14 @@ class SessionKeyedTable(UpsertTable):
         filesystem.write_text(self.spark, f"{folder}/{_RANGES}", json.dumps(ranges.collect()))
 
 
-def _id_ranges(sessions: DataFrame) -> tuple[list[int], list[int]]:
-    """Cover the session ids by a bounded number of ordered ranges, and return where these start and end."""
-    low, high = sessions.agg(F.min("session_id"), F.max("session_id")).first()
-    if low is None:
-        return [], []
-    cell = F.shiftright("session_id", max((high - low).bit_length() - _RANGE_BITS, 0))
-    ranges = sorted(sessions.groupBy(cell).agg(F.min("session_id"), F.max("session_id")).collect())
-    return [own[1] for own in ranges], [own[2] for own in ranges]
+def _files_with_any(ranges: Mapping[str, tuple[int, int]], sessions: DataFrame) -> list[str]:
+    """Choose the files whose ``ranges`` may hold one of the sessions, without collecting the ids themselves."""
+    first, last = min(low for low, _ in ranges.values()), max(high for _, high in ranges.values())
+    cell = F.shiftright("session_id", max((last - first).bit_length() - _RANGE_BITS, 0))
+    cells = sessions.where(F.col("session_id").between(first, last)).groupBy(cell)
+    wanted = sorted(cells.agg(F.min("session_id").alias("low"), F.max("session_id").alias("high")).collect())
+    return [
+        name
+        for name, (low, high) in ranges.items()
+        if (place := bisect_left(wanted, low, key=lambda own: own.high)) < len(wanted) and wanted[place].low <= high
+    ]
