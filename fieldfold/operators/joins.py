@@ -1,4 +1,8 @@
-"""The join that the library uses wherever one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+``skew_join`` leaves it to adaptive execution to find the hot keys, and so reads its rows only once.
+``salted_join`` and ``tiled_join`` split them by their counts, whatever the settings of the session.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldfold.workspace import materialize
+
+# A key with more rows than this is dealt into shares of about this size.
+ROWS_PER_SALT = 50_000
+# Only the largest keys are salted, which bounds the broadcast at 16 bytes for each. No other key can hold more
+# than one in this many rows.
+MOST_HOT_KEYS = 1 << 16
+
 
 def skew_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a stored ``table``, such as one from ``materialize``.
@@ -16,5 +28,59 @@ def skew_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: s
     sides are plain shuffles, which is why the table must be stored, and only if no later step counts on
     the join's partitioning, which is why the keys come out through an expression that hides it.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _key_list(on)
     return rows.join(table, keys, how).withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", size: str | None = None
+) -> DataFrame:
+    """Like ``skew_join``, but deal the rows of each hot key into shares, which each get the key's part of ``table``.
+
+    If the table has one row per key and tells how many ``rows`` hold it, name that column as ``size``. Otherwise
+    the rows are read once more to count them. ``how`` is an inner join or any kind of left join.
+    """
+    keys = _key_list(on)
+    sizes = table.select(*keys, F.col(size).alias("_rows")) if size else _key_sizes(rows, keys)
+    rows, table, salt = _salt(rows, table, keys, sizes, ROWS_PER_SALT, "_salt")
+    return skew_join(rows, table, [*keys, *salt], how).drop(*salt)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_rows: int = 2000) -> DataFrame:
+    """Join two stored tables that may both have many rows of a key, about ``tile_rows`` of each at a time."""
+    keys = _key_list(on)
+    left_sizes, right_sizes = _key_sizes(left, keys), _key_sizes(right, keys)
+    left, right, row = _salt(left, right, keys, left_sizes, tile_rows, "_tile_row")
+    right, left, column = _salt(right, left, keys, right_sizes, tile_rows, "_tile_column")
+    return skew_join(left, right, [*keys, *row, *column]).drop(*row, *column)
+
+
+def _key_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+
+
+def _salt(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], sizes: DataFrame, share: int, name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Give each ``dealt`` row one of its key's salts, and each ``copied`` row all of them, as the column ``name``.
+
+    Returns both sides and the added columns, of which there is none if no key is hot. A salt depends on the
+    row alone, so a task that is repeated deals its rows as before.
+    """
+    key = F.xxhash64(*keys)
+    hot = sizes.where(F.col("_rows") > share).groupBy(key.alias("_key"))
+    hot = hot.agg(F.ceil(F.max("_rows") / share).alias("_salts"))
+    if hot.isEmpty():
+        return dealt, copied, []
+    hot = F.broadcast(materialize(hot.orderBy(F.desc("_salts")).limit(MOST_HOT_KEYS), "hot-keys"))
+    salts = F.coalesce("_salts", F.lit(1))
+    own, every = F.pmod(F.xxhash64(*dealt.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt, copied = (
+        side.withColumn("_key", key).join(hot, "_key", "left").select(*side.columns, salt.alias(name))
+        for side, salt in ((dealt, own), (copied, every))
+    )
+    return dealt, copied, [name]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldfold.functions.predicates import SessionFilter
 from fieldfold.functions.times import as_seconds
 from fieldfold.operators.folding import fold_sessions
-from fieldfold.operators.joins import skew_join
+from fieldfold.operators.joins import tiled_join
 from fieldfold.operators.ordered import fill_forward
 
 
@@ -49,13 +49,14 @@ def as_of_join(probes: DataFrame, events: DataFrame, by: Sequence[str], same_sec
 def followed_within(earlier: DataFrame, later: DataFrame, by: Sequence[str], seconds: int) -> DataFrame:
     """Pair rows of one group where the later one follows after 0 to ``seconds``, as ``delay_seconds``.
 
-    Time is cut into buckets of that length, and a row is only compared within its own and the next.
+    Time is cut into buckets of that length, and a row is only compared within its own and the next. A burst
+    that crowds one bucket is split further. Both inputs are read twice, so they should be stored.
     """
     bucket = F.expr(f"seconds div {max(seconds, 1)}")
     before = earlier.withColumn("_bucket", F.explode(F.array(bucket, bucket + 1)))
     after = later.withColumn("_bucket", bucket).withColumnRenamed("seconds", "_later")
     return (
-        skew_join(before, after, [*by, "_bucket"])
+        tiled_join(before, after, [*by, "_bucket"])
         .withColumn("delay_seconds", F.col("_later") - F.col("seconds"))
         .where(F.col("delay_seconds").between(0, seconds))
         .drop("_bucket", "_later")

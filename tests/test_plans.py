@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldfold import fold_sessions, read_fields
 from fieldfold.catalog import jobs
-from fieldfold.operators.joins import skew_join
+from fieldfold.operators import joins
+from fieldfold.operators.joins import salted_join, skew_join, tiled_join
 from fieldfold.operators.ordered import SLICE, sliced
 from fieldfold.plans.upkeep import in_weeks
 from fieldfold.sinks.files import write_session_buckets
@@ -142,6 +143,31 @@ def test_a_hot_join_key_is_split_even_before_an_aggregation_on_it(spark, configu
         assert "skew=true" in explain(totals)
 
 
+def largest_task_share(rows) -> float:
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how, size", [("inner", "count"), ("left", "count"), ("left", None), ("left_anti", None)])
+def test_salting_splits_a_hot_key_without_adaptive_execution(configured, scattered, monkeypatch, hot_rows, how, size):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
+    table = materialize(hot_rows.where("key % 2 = 0").groupBy("key").count(), "sizes")
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        salted, plain = salted_join(hot_rows, table, "key", how, size), hot_rows.join(table, "key", how)
+        assert largest_task_share(salted) < 0.2
+        assert salted.columns == plain.columns and sorted(salted.collect()) == sorted(plain.collect())
+
+
+@pytest.mark.parametrize("left_rows, right_rows", [(300, 200), (3, 2000), (2000, 3)])
+def test_the_pairs_of_one_key_are_made_in_tiles(spark, configured, scattered, left_rows, right_rows):
+    left = spark.range(left_rows).selectExpr("0 AS key", "id AS a")
+    right = spark.range(right_rows).selectExpr("0 AS key", "id AS b")
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        pairs = tiled_join(left, right, "key", tile_rows=20)
+        assert largest_task_share(pairs) < 0.25
+        assert sorted(pairs.collect()) == [(0, a, b) for a in range(left_rows) for b in range(right_rows)]
+
+
 def test_a_hot_group_is_spread_over_even_slices(scattered, hot_rows):
     sizes = [row["count"] for row in sliced(hot_rows, ["key"], ["id"]).groupBy(SLICE).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
