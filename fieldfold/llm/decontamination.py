@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldfold.llm.corpus import texts_of, without
 from fieldfold.llm.storage import store
 from fieldfold.llm.text import ascii_lower, cut_spans, words_in
-from fieldfold.operators.joins import skew_join
+from fieldfold.operators.joins import salted_join
 
 # Every ASCII character that is neither a letter nor a digit.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -44,7 +44,7 @@ def find_contamination(
     ]
     hits = store(reduce(DataFrame.union, scans), "hits")
 
-    named = skew_join(hits.where("phrase IS NOT NULL"), windows.select("phrase", "item_id"), "phrase")
+    named = salted_join(hits.where("phrase IS NOT NULL"), windows.select("phrase", "item_id"), "phrase")
     items = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = _merged_spans(hits).join(items, "doc_id", "left")
     item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldfold.llm.corpus import texts_of
 from fieldfold.llm.storage import scratch_space, store
 from fieldfold.llm.text import collapse_whitespace
-from fieldfold.operators.joins import skew_join
+from fieldfold.operators.joins import salted_join
 
 # Values are sorted in this many independent lanes, so names do not depend on the partitioning.
 LANES = 1 << 20
@@ -40,7 +40,8 @@ def find_exact_copies(
     """
     identities = document_identities(docs, normalise, block_bytes, frequent_from)
     groups = identities.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return skew_join(identities, store(groups.where("group_size > 1"), "copies"), ["level", "name"], "left").select(
+    copies = store(groups.where("group_size > 1"), "copies")
+    return salted_join(identities, copies, ["level", "name"], "left", size="group_size").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

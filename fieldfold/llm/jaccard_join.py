@@ -43,7 +43,7 @@ from fieldfold.llm.shingle_sets import (
 )
 from fieldfold.llm.storage import scratch_space, store
 from fieldfold.operators.graphs import connected_components
-from fieldfold.operators.joins import skew_join
+from fieldfold.operators.joins import salted_join, skew_join
 from fieldfold.workspace import Scratch
 
 NEIGHBOURHOOD = ["band", "first_id"]
@@ -83,18 +83,19 @@ class JaccardJoin:
         """
         counted = self._members.groupBy(NEIGHBOURHOOD).agg(F.count("*").alias("sets")).where("sets > 1")
         sizes = store(counted.withColumn("blocks", self._blocks(F.col("sets"))), "sizes")
-        links = self._links(_block_tiles(skew_join(self._members, sizes, NEIGHBOURHOOD)), every_pair=False)
-        labels = _smallest_reachable(links)
+        tiles = _block_tiles(salted_join(self._members, sizes, NEIGHBOURHOOD, size="sets"))
+        labels = _smallest_reachable(self._links(tiles, every_pair=False))
 
-        crowded = sizes.where("blocks > 1").select(NEIGHBOURHOOD)
+        crowded = sizes.where("blocks > 1")
         if not crowded.isEmpty():
-            members = skew_join(skew_join(self._members, crowded, NEIGHBOURHOOD), labels, "doc_id", "left")
+            members = salted_join(self._members, crowded, NEIGHBOURHOOD, "left_semi", size="sets")
+            members = skew_join(members, labels, "doc_id", "left")
             labelled = store(members.withColumn("component", F.coalesce("component", "doc_id")), "crowded")
             further = self._links(self._cross_tiles(labelled), every_pair=False)
             if not further.isEmpty():
                 labels = _smallest_reachable(labels.toDF("a", "b").union(further.select("a", "b")))
 
-        labelled = skew_join(self.membership, labels.toDF("original_id", "component"), "original_id", "left")
+        labelled = salted_join(self.membership, labels.toDF("original_id", "component"), "original_id", "left")
         return labelled.select("doc_id", "n_shingles", F.coalesce("component", "original_id").alias("component_id"))
 
     def pairs(self) -> DataFrame:
@@ -118,10 +119,11 @@ class JaccardJoin:
             F.max(F.struct("sets", "component"))["component"].alias("largest"),
             self._blocks(F.max("sets")).alias("inner"),
             self._blocks(F.sum("sets") - F.max("sets")).alias("outer"),
+            F.sum("sets").alias("sets"),
         )
         inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("doc_id")
         is_inside = F.col("component") == F.col("largest")
-        dealt = skew_join(members, store(layouts.where(outer > 0), "layouts"), NEIGHBOURHOOD).select(
+        dealt = salted_join(members, store(layouts.where(outer > 0), "layouts"), NEIGHBOURHOOD, size="sets").select(
             "*",
             F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("own"),
             F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)).alias("other"),
@@ -220,7 +222,7 @@ def _profiles(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Data
 def _membership(profiles: DataFrame, scratch: Scratch) -> DataFrame:
     sets = profiles.where("digest IS NOT NULL").select("doc_id", "size", "digest")
     groups = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("sets"))
-    marked = skew_join(sets, scratch.store(groups.where("sets > 1"), "copies"), "digest", "left")
+    marked = salted_join(sets, scratch.store(groups.where("sets > 1"), "copies"), "digest", "left", size="sets")
     return marked.selectExpr("doc_id", "size AS n_shingles", "coalesce(first_id, doc_id) AS original_id")
 
 
@@ -232,8 +234,8 @@ def _neighbourhoods(profiles: DataFrame, membership: DataFrame, scratch: Scratch
     """
     postings = profiles.select("doc_id", "band", F.explode("rarest").alias("shingle"))
     holders = postings.groupBy("band", "shingle").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("sets"))
-    shared = scratch.store(holders.where("sets > 1").drop("sets"), "shared")
-    places = skew_join(postings, shared, ["shingle", "band"]).select(*NEIGHBOURHOOD, "doc_id").distinct()
+    shared = scratch.store(holders.where("sets > 1"), "shared")
+    places = salted_join(postings, shared, ["shingle", "band"], size="sets").select(*NEIGHBOURHOOD, "doc_id").distinct()
     originals = membership.where("doc_id = original_id").select("doc_id")
     bitmaps = profiles.select("doc_id", "band", "size", "bitmap")
     return places.join(originals, "doc_id", "left_semi").join(bitmaps, ["doc_id", "band"])
@@ -275,5 +277,6 @@ def _per_tile(
 def _smallest_reachable(links: DataFrame) -> DataFrame:
     """Return each ``doc_id`` on the links with the smallest id of its ``component``."""
     leaders = connected_components(links)
-    smallest = store(leaders.groupBy("leader").agg(F.min("node").alias("component")), "smallest")
-    return store(skew_join(leaders, smallest, "leader").selectExpr("node AS doc_id", "component"), "components")
+    smallest = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("nodes"))
+    labelled = salted_join(leaders, store(smallest, "smallest"), "leader", size="nodes")
+    return store(labelled.selectExpr("node AS doc_id", "component"), "components")

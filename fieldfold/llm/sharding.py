@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldfold.llm.corpus import one_row_per_id
 from fieldfold.llm.storage import store
-from fieldfold.operators.joins import skew_join
+from fieldfold.operators.joins import salted_join
 from fieldfold.operators.ordered import number_rows
 
 # The multiples of this number, modulo 1, cover the interval as evenly as possible.
@@ -37,7 +37,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
     ranked = number_rows(drawn, ["source"], ["draw", "doc_id"], "rank")
     # Inside a struct, a null source equals itself.
     keyed = {"source": F.struct("source")}
-    sized = skew_join(ranked.withColumns(keyed), sizes.withColumns(keyed), "source")
+    sized = salted_join(ranked.withColumns(keyed), sizes.withColumns(keyed), "source", size="size")
     # Each source starts at a phase of its own, or all small sources would meet in the middle shard.
     phase = F.col("number") * _GOLDEN_RATIO % 1
     spread = sized.select("doc_id", ((F.col("rank") - 1 + phase) / F.col("size")).alias("fraction"))

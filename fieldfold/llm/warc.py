@@ -25,7 +25,7 @@ from fieldfold.llm.warc_format import (
     parse_archive,
     skippable_frame,
 )
-from fieldfold.operators.joins import skew_join
+from fieldfold.operators.joins import salted_join
 from fieldfold.sinks import filesystem
 from fieldfold.workspace import Scratch
 
@@ -129,7 +129,7 @@ def _revisits(pages: DataFrame, revisit_from: int, scratch: Scratch) -> DataFram
     large = pages.where(F.octet_length("payload") >= revisit_from)
     digests = scratch.store(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")), "digests")
     groups = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
-    members = skew_join(digests, scratch.store(groups.where("pages > 1"), "responses"), "digest")
+    members = salted_join(digests, scratch.store(groups.where("pages > 1"), "responses"), "digest", size="pages")
     return scratch.store(members.where("page_id != refers_to").select("page_id", "refers_to"), "revisits")
 
 

@@ -6,7 +6,9 @@ import pytest
 
 from fieldfold.expected import expected_sql
 from fieldfold.llm import queries
+from fieldfold.operators import joins
 from tests.compare import assert_matches_sql
+from tests.helpers import rows_of
 
 STATED = ["repeated_passages", "benchmark_overlap", "exact_copies", "archived_pages", "near_copy_components"]
 UNSTATED = ["document_languages", "language_model_scores", "personal_data_spans", "stratified_shards", "packed_pieces"]
@@ -24,6 +26,19 @@ def test_on_sample_tables(spark, sample_dir, name):
     assert assert_matches_sql(job(spark, sample_dir), expected_sql(job), sample_dir) > 0
 
 
+@pytest.mark.parametrize("name", ["benchmark_overlap", "exact_copies", "archived_pages", "near_copy_components"])
+def test_with_every_group_salted(spark, scattered, monkeypatch, tidy_dir, name):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    job = getattr(queries, name)
+    assert assert_matches_sql(job(spark, tidy_dir), expected_sql(job), tidy_dir) > 0
+
+
+def test_salting_moves_no_document_to_another_shard(spark, scattered, monkeypatch, tidy_dir):
+    plain = rows_of(queries.stratified_shards(spark, tidy_dir))
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    assert rows_of(queries.stratified_shards(spark, tidy_dir)) == plain
+
+
 @pytest.mark.parametrize("name", STATED + UNSTATED)
 def test_empty_tables_give_no_rows(spark, no_documents_dir, name):
     assert getattr(queries, name)(spark, no_documents_dir).collect() == []
