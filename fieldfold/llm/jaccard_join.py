@@ -3,8 +3,9 @@
 Each step lets through all similar pairs, and few others:
 
 1. Documents with equal sets are represented by one of them.
-2. Sets meet only within a band of sizes, and only if they share one of their rarest shingles. The sets that
-   do so with the same first document form its *neighbourhood*, which is cut into *tiles* of bounded size.
+2. Sets meet only within a band of sizes, and only if they share one of their rarest shingles early enough to
+   leave room for the overlap (Xiao et al., 2008). The sets that do so with the same first document form its
+   *neighbourhood*, which is cut into *tiles* of bounded size.
 3. In a tile, the bit count of two hashed bitmaps bounds the overlap from above (Sandes et al., 2020). Only
    the bitmaps, of two to four bits per shingle, travel this far.
 4. The texts that are still in question are fetched, and their sorted shingle arrays are intersected.
@@ -61,7 +62,7 @@ class JaccardJoin:
     Shingles are compared by 64-bit hashes. ``block_sets`` sizes the tiles and does not affect the result.
 
     ``membership`` has each ``doc_id`` with its ``n_shingles`` and the smallest id that has the same set, its
-    ``original_id``.
+    ``original_id``. ``candidates`` has the originals that may have a link, once for each neighbourhood.
     """
 
     def __init__(self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 1024) -> None:
@@ -73,7 +74,7 @@ class JaccardJoin:
         with scratch_space() as scratch:
             profiles = scratch.store(_profiles(self._texts, shingle_words, self._threshold), "profiles")
             self.membership = store(_membership(profiles, scratch), "membership")
-            self._members = store(_neighbourhoods(profiles, self.membership, scratch), "neighbourhoods")
+            self.candidates = store(_neighbourhoods(profiles, self.membership, self._threshold, scratch), "candidates")
 
     def components(self) -> DataFrame:
         """Return each ``doc_id`` with its ``n_shingles`` and the smallest id that links reach, ``component_id``.
@@ -81,14 +82,14 @@ class JaccardJoin:
         A first pass looks only inside blocks, which settles every neighbourhood that fits one. It also joins
         up a large group of near copies at linear cost. A second pass compares what is still apart.
         """
-        counted = self._members.groupBy(NEIGHBOURHOOD).agg(F.count("*").alias("sets")).where("sets > 1")
+        counted = self.candidates.groupBy(NEIGHBOURHOOD).agg(F.count("*").alias("sets")).where("sets > 1")
         sizes = store(counted.withColumn("blocks", self._blocks(F.col("sets"))), "sizes")
-        tiles = _block_tiles(salted_join(self._members, sizes, NEIGHBOURHOOD, size="sets"))
+        tiles = _block_tiles(salted_join(self.candidates, sizes, NEIGHBOURHOOD, size="sets"))
         labels = _smallest_reachable(self._links(tiles, every_pair=False))
 
         crowded = sizes.where("blocks > 1")
         if not crowded.isEmpty():
-            members = salted_join(self._members, crowded, NEIGHBOURHOOD, "left_semi", size="sets")
+            members = salted_join(self.candidates, crowded, NEIGHBOURHOOD, "left_semi", size="sets")
             members = skew_join(members, labels, "doc_id", "left")
             labelled = store(members.withColumn("component", F.coalesce("component", "doc_id")), "crowded")
             further = self._links(self._cross_tiles(labelled), every_pair=False)
@@ -100,7 +101,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Return every link ``a < b`` between originals with its ``similarity``; n near copies have about n² / 2."""
-        tiles = self._cross_tiles(self._members.withColumn("component", F.col("doc_id")))
+        tiles = self._cross_tiles(self.candidates.withColumn("component", F.col("doc_id")))
         return self._links(tiles, every_pair=True).distinct()
 
     def _blocks(self, sets: Column) -> Column:
@@ -226,16 +227,28 @@ def _membership(profiles: DataFrame, scratch: Scratch) -> DataFrame:
     return marked.selectExpr("doc_id", "size AS n_shingles", "coalesce(first_id, doc_id) AS original_id")
 
 
-def _neighbourhoods(profiles: DataFrame, membership: DataFrame, scratch: Scratch) -> DataFrame:
+def _neighbourhoods(profiles: DataFrame, membership: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Return the originals, with their ``size`` and ``bitmap``, once for each ``NEIGHBOURHOOD`` they belong to.
 
     Two similar sets share most of their rare shingles. Naming a shingle after the first document that has it
     folds these many meetings into one or a few.
+
+    A pair need only meet at the rarest shingle that it shares, and then has none of the rarer ones in common.
+    That bounds the size of a partner at each place, the set's ``reach``. Pages that share a template, and are
+    otherwise too different to link, therefore never meet, however many they are.
     """
-    postings = profiles.select("doc_id", "band", F.explode("rarest").alias("shingle"))
-    holders = postings.groupBy("band", "shingle").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("sets"))
-    shared = scratch.store(holders.where("sets > 1"), "shared")
-    places = salted_join(postings, shared, ["shingle", "band"], size="sets").select(*NEIGHBOURHOOD, "doc_id").distinct()
+    postings = profiles.select("doc_id", "band", "size", F.posexplode("rarest").alias("place", "shingle"))
+    least, whole = threshold.as_integer_ratio()
+    postings = postings.withColumn("reach", F.expr(f"(size - place) * {least + whole} DIV {least} - size"))
+    holders = postings.groupBy("band", "shingle").agg(
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("sets"),
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("farthest"),
+    )
+    shared = scratch.store(holders.where("sets > 1 AND smallest <= farthest"), "shared")
+    meetings = salted_join(postings, shared, ["shingle", "band"], size="sets")
+    places = meetings.where("smallest <= reach AND size <= farthest").select(*NEIGHBOURHOOD, "doc_id").distinct()
     originals = membership.where("doc_id = original_id").select("doc_id")
     bitmaps = profiles.select("doc_id", "band", "size", "bitmap")
     return places.join(originals, "doc_id", "left_semi").join(bitmaps, ["doc_id", "band"])

@@ -52,6 +52,16 @@ def test_no_link_is_lost_or_invented_however_the_tiles_are_cut(spark, size, thre
     assert rows_of(join.pairs()) == [(*pair, float(similarity[pair])) for pair in between_originals]
 
 
+def test_of_the_pages_of_a_template_only_those_that_link_are_compared(spark):
+    template = [f"t{number}" for number in range(200)]
+    # Two pages link if their own words add up to 50 at most, so the first three do, and the third only just.
+    own_words = [10, 20, 40, *[41, 45, 49] * 30]
+    texts = [" ".join([*template, *(f"p{page}w{at}" for at in range(own))]) for page, own in enumerate(own_words)]
+    join = JaccardJoin(corpus_of(spark, texts), shingle_words=1, threshold=0.8)
+    assert rows_of(join.candidates.select("doc_id").distinct()) == [(0,), (1,), (2,)]
+    assert rows_of(join.pairs(), "a", "b") == [(0, 1), (0, 2)]
+
+
 def tile_of(texts: list[str]) -> Tile:
     members = [
         {"component": number, "side": BOTH_SIDES, "size": len(own), "bitmap": bitmap_of(own, band=9)}
