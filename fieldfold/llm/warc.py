@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import chain
 from typing import Any, TypeVar
@@ -10,6 +13,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,6 +24,7 @@ from fieldfold.llm.storage import scratch_space
 from fieldfold.llm.warc_format import (
     DICTIONARY_MAGIC,
     SKIPPABLE_MAGICS,
+    FileBytes,
     format_digest,
     format_record,
     parse_archive,
@@ -50,6 +55,7 @@ RECORDS = pa.schema(
 
 # The dictionary is learned from this many pages of at most this size. It affects the archives' size only.
 SAMPLE_PAGES, LARGEST_SAMPLE, DICTIONARY_BYTES = 500, 32 << 10, 64 << 10
+_RENAMING_THREADS = 16
 
 Item = TypeVar("Item")
 
@@ -89,31 +95,37 @@ def write_archives(
         marked = digested.join(_revisits(pages, revisit_from, scratch), "page_id", "left")
         contents = marked.mapInArrow(archives, "content binary").select(F.col("content").cast("string"))
         contents.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\n")
-    for name in filesystem.children(pages.sparkSession, path):
-        if name.endswith(".txt"):
-            filesystem.rename(pages.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{SUFFIX}")
+    _name_archives(pages.sparkSession, path)
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True, largest_record: int = 1 << 30) -> DataFrame:
-    """Return the ``RECORDS`` of all archives under ``path``. A task holds one archive, of under 2 GB, at a time.
+def read_archives(
+    spark: SparkSession, path: str, strict: bool = True, largest_record: int = 1 << 30, whole_up_to: int = 64 << 20
+) -> DataFrame:
+    """Return the ``RECORDS`` of all archives under ``path``; an empty file or folder has none.
 
     Frame checksums, the version line, mandatory headers, lengths and SHA-1 digests are validated. Damage
     fails the job, or without ``strict`` gives a row with an ``error``, after which reading goes on.
+
+    Spark hands a task the archives of ``whole_up_to`` bytes or fewer in one piece. The task streams larger ones,
+    of any size, from a file system that pyarrow can open: local, HDFS, S3, Google Cloud or Azure.
     """
 
     def records(file: Mapping[str, Any]) -> Iterator[dict[str, object]]:
-        for record in parse_archive(file["content"], largest_record):
-            if strict and "error" in record:
-                raise ValueError(f"{file['path']} is damaged at byte {record['offset']}: {record['error']}")
-            yield {"archive": file["path"], **record}
+        with _opened(file) as archive:
+            for record in parse_archive(archive, largest_record):
+                if strict and "error" in record:
+                    raise ValueError(f"{file['path']} is damaged at byte {record['offset']}: {record['error']}")
+                yield {"archive": file["path"], **record}
 
     def decode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = chain.from_iterable(records(file) for run in runs_of(rows, "content") for file in run.to_pylist())
         for held in _bundles(found, lambda record: len(record.get("payload") or b"") + 1024, RUN_BYTES):
             yield pa.RecordBatch.from_pylist(held, RECORDS)
 
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    return reader.load(path).select("path", "content").mapInArrow(decode, from_arrow_schema(RECORDS))
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    small = files.where(F.col("length") <= whole_up_to).select("path", "length", "content")
+    large = files.where(F.col("length") > whole_up_to).select("path", "length", F.lit(b"").alias("content"))
+    return small.union(large).mapInArrow(decode, from_arrow_schema(RECORDS))
 
 
 def page_id_of(record_id: Column | str) -> Column:
@@ -121,6 +133,30 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("bigint")
 
 
+@contextmanager
+def _opened(file: Mapping[str, Any]) -> Iterator[bytes | FileBytes]:
+    """Give the bytes of a file, opening it only if its row does not hold them."""
+    if len(file["content"]) == file["length"]:
+        yield file["content"]
+        return
+    # Hadoop has scheme names of its own for S3, and does not escape its paths.
+    system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", file["path"]), safe="/:@"))
+    with system.open_input_file(path) as stream:
+        yield FileBytes(stream)
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the files that the text writer has just made their suffix, many at a time."""
+    stems = [name.removesuffix(".txt") for name in filesystem.children(spark, path) if name.endswith(".txt")]
+
+    def rename(share: int) -> None:
+        for stem in stems[share::_RENAMING_THREADS]:
+            filesystem.rename(spark, f"{path}/{stem}.txt", f"{path}/{stem}{SUFFIX}")
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(rename, range(_RENAMING_THREADS)))
+
+
 def _revisits(pages: DataFrame, revisit_from: int, scratch: Scratch) -> DataFrame:
     """Return the ``page_id`` of each revisit and the page it ``refers_to``. Only digests are shuffled.
 

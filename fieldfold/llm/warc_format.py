@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import struct
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 import zstandard
 
@@ -25,6 +27,31 @@ MANDATORY_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length
 _DAMAGE = (ValueError, struct.error, zstandard.ZstdError)
 
 
+class FileBytes:
+    """A seekable file that is sliced and searched like ``bytes``, while only a ``window`` of it is in memory."""
+
+    def __init__(self, file: BinaryIO, window: int = 8 << 20) -> None:
+        self._file, self._window, self._size = file, window, file.seek(0, io.SEEK_END)
+        self._start, self._held = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._held):
+            self._start = self._file.seek(start)
+            self._held = self._file.read(max(stop - start, self._window))
+        return self._held[start - self._start : stop - self._start]
+
+    def find(self, needle: bytes, start: int) -> int:
+        """Return the first place of ``needle`` from ``start`` on, or -1."""
+        for first in range(start, self._size, self._window):
+            if (place := self[first : first + self._window + len(needle) - 1].find(needle)) >= 0:
+                return first + place
+        return -1
+
+
 def skippable_frame(magic: int, content: bytes) -> bytes:
     """Wrap bytes in a frame that decompressors pass over."""
     return struct.pack("<II", magic, len(content)) + content
@@ -41,7 +68,7 @@ def format_digest(sha1_hex: str) -> str:
     return "sha1:" + base64.b32encode(bytes.fromhex(sha1_hex)).decode()
 
 
-def parse_archive(archive: bytes, largest_record: int) -> Iterator[dict[str, object]]:
+def parse_archive(archive: bytes | FileBytes, largest_record: int) -> Iterator[dict[str, object]]:
     """Yield each record's fields with the ``offset`` of its frame, or that offset and an ``error``.
 
     After an error, reading goes on at the next frame. A frame that would expand to more than
@@ -50,10 +77,12 @@ def parse_archive(archive: bytes, largest_record: int) -> Iterator[dict[str, obj
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     while 0 <= offset < len(archive):
         try:
-            magic, size = struct.unpack_from("<II", archive, offset)
+            magic, size = struct.unpack("<II", archive[offset : offset + 8])
             end = offset + 8 + size if magic in SKIPPABLE_MAGICS else _frame_end(archive, offset)
             if end > len(archive):
                 raise ValueError("the archive ends inside a frame")
+            if end - offset > largest_record:
+                raise ValueError(f"the frame holds more than {largest_record} bytes")
             if magic not in SKIPPABLE_MAGICS:
                 yield {"offset": offset, **parse_record(_expand(decompressor, archive[offset:end], largest_record))}
             elif magic == DICTIONARY_MAGIC and offset == 0:
@@ -66,7 +95,7 @@ def parse_archive(archive: bytes, largest_record: int) -> Iterator[dict[str, obj
         offset = end
 
 
-def _frame_end(archive: bytes, offset: int) -> int:
+def _frame_end(archive: bytes | FileBytes, offset: int) -> int:
     """Find the end of a frame by hopping over its block headers."""
     header = archive[offset : offset + 18]
     if not header.startswith(FRAME_MAGIC):

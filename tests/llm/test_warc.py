@@ -12,7 +12,14 @@ import zstandard
 from pyspark.errors import PythonException
 
 from fieldfold.llm.warc import SUFFIX, page_id_of, read_archives, write_archives
-from fieldfold.llm.warc_format import DICTIONARY_MAGIC, format_digest, format_record, parse_archive, skippable_frame
+from fieldfold.llm.warc_format import (
+    DICTIONARY_MAGIC,
+    FileBytes,
+    format_digest,
+    format_record,
+    parse_archive,
+    skippable_frame,
+)
 from tests.helpers import rows_of
 from tests.llm.corpora import prose
 
@@ -25,7 +32,10 @@ def frame(record: bytes, **options) -> bytes:
 
 
 def outcomes(archive: bytes) -> list:
-    return [record.get("error") or record["payload"] for record in parse_archive(archive, largest_record=1 << 20)]
+    """Parse an archive from memory, and expect the same from a file that is seen through a tiny window."""
+    records = list(parse_archive(archive, largest_record=1 << 20))
+    assert records == list(parse_archive(FileBytes(io.BytesIO(archive), window=7), largest_record=1 << 20))
+    return [record.get("error") or record["payload"] for record in records]
 
 
 def test_pages_come_back_whole_from_files_that_any_decompressor_opens(spark, tmp_path):
@@ -46,6 +56,20 @@ def test_pages_come_back_whole_from_files_that_any_decompressor_opens(spark, tmp
     assert len(archives) > 2 and found == len(rows)
 
 
+def test_an_archive_too_large_for_a_row_is_streamed_beside_small_and_empty_ones(spark, tmp_path):
+    gap = 3 << 28
+    with open(tmp_path / f"large 100% é{SUFFIX}", "wb") as large:
+        for _ in range(3):
+            # The skippable frames are holes in the file, so it takes no room on the disk.
+            large.write(struct.pack("<II", 0x184D2A50, gap))
+            large.seek(gap, io.SEEK_CUR)
+            large.write(frame(GOOD))
+    (tmp_path / f"small{SUFFIX}").write_bytes(frame(GOOD))
+    (tmp_path / f"empty{SUFFIX}").touch()
+    offsets = [0, *(number * (8 + gap + len(frame(GOOD))) + 8 + gap for number in range(3))]
+    assert rows_of(read_archives(spark, str(tmp_path)), "offset", "payload") == [(at, b"body") for at in offsets]
+
+
 def test_a_compressed_dictionary_and_frames_of_all_sorts():
     samples = [format_record(HEADERS, prose(random.Random(seed), 50).encode()) for seed in range(200)]
     dictionary, run = zstandard.train_dictionary(2048, samples), b"a" * 400_000
