@@ -70,7 +70,7 @@ def train_language_model(
     They are drawn by a hash of their id from those that have a label and a letter. Each machine is fitted
     in a task of its own. Without any such document, the model knows no language.
     """
-    labelled = one_row_per_id(docs.select("doc_id", "text", "lang")).where(F.col("lang").isNotNull() & _has_letter())
+    labelled = one_row_per_id(docs.select("doc_id", "text", "lang")).where(F.col("lang").isNotNull() & has_letter())
     with scratch_space() as scratch:
         ids = scratch.store(labelled.drop("text"), "labels")
         sizes = dict(ids.groupBy("lang").count().take(MOST_LANGUAGES + 1))
@@ -105,10 +105,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             language[unreadable], score[unreadable] = UNDETERMINED, 0.0
             yield pa.record_batch({"doc_id": run["doc_id"], "lang_pred": language, "score": score})
 
-    marked = texts_of(docs).withColumn("has_letter", _has_letter())
+    marked = texts_of(docs).withColumn("has_letter", has_letter())
     return marked.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
+def has_letter() -> Column:
+    """True for a ``text`` with a letter of any script, without which it has no language."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _draw(ids: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
     """Take the ids with the lowest hashes. Each language is thinned first, so no task gets all of a large one."""
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
@@ -117,10 +122,6 @@ def _draw(ids: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFr
     return top_per_group(thinned, ["lang"], [lot, "doc_id"], per_language).select("doc_id")
 
 
-def _has_letter() -> Column:
-    return F.col("text").rlike(r"\p{L}")
-
-
 def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[Family]:
     relatives = {language: members for members in families.values() for language in members}
     return sorted({tuple(sorted(set(relatives.get(language, [language])) & set(languages))) for language in languages})
