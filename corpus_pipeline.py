@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfold.llm.corpus import read_corpus_table, without
+from fieldfold.llm.corpus import read_corpus_table, texts_of, without
 from fieldfold.llm.decontamination import drop_contaminated, find_contamination
 from fieldfold.llm.exact_dedup import find_exact_copies
 from fieldfold.llm.jaccard_join import JaccardJoin
-from fieldfold.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from fieldfold.llm.language_id import UNDETERMINED, has_letter, identify_languages, train_language_model
 from fieldfold.llm.queries import pack_for_training
 from fieldfold.llm.storage import scratch_space
 
@@ -26,9 +26,13 @@ LEAST_LANGUAGE_SCORE = 0.3
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter or a recognisable language.
 
-    The languages are learned from the labels in ``lang``, so if no document has one, none is kept.
+    The languages are learned from the labels in ``lang``. If no document has one, there is nothing to judge a
+    language by, and every text with a letter stays.
     """
-    predicted = identify_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.families:
+        return without(docs, texts_of(docs).where(~has_letter()))
+    predicted = identify_languages(docs, model)
     rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)
     return without(docs, predicted.where(rejected))
 
