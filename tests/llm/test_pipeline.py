@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from fieldfold.llm.corpus import read_corpus_table
+from tests.helpers import rows_of
 from tests.llm.corpora import CLASHING, SYLLABLES, edited, prose
 
 
@@ -49,5 +50,11 @@ def test_each_planted_document_goes_at_its_own_stage(spark, tmp_path, monkeypatc
     assert all(len(piece.tokens) == 4 * piece.length and piece.offset + piece.length <= 4096 for piece in pieces)
 
 
+def test_a_corpus_without_labels_keeps_its_prose(spark):
+    rows = [(1, "some prose", None), (2, "12 345", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert rows_of(corpus_pipeline.keep_identified(spark, docs, "")) == rows[:1]
+
+
 def test_no_documents_give_no_rows(spark, no_documents_dir):
     assert corpus_pipeline.run(spark, no_documents_dir).collect() == []
