@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfold.operators.distinct import count_ids
-from fieldfold.operators.joins import skew_join
+from fieldfold.operators.joins import salted_join, skew_join
 from fieldfold.workspace import materialize
 
 
@@ -54,7 +54,7 @@ def session_surprise(sessions: DataFrame, traits: DataFrame, min_bits: float) ->
 
     absence = F.log2((F.col("of_kind") + 1) / (F.col("of_kind") - F.col("with_key") + 1))
     usual = keys.select(*place, F.lit("<absent>").alias("trait"), absence.alias("bits")).where(notable)
-    missing_keys = skew_join(sessions, usual, "kind").where(~F.array_contains("keys", F.col("meta_key")))
+    missing_keys = salted_join(sessions, usual, "kind").where(~F.array_contains("keys", F.col("meta_key")))
 
     findings = rare_traits.unionByName(missing_keys.select(*rare_traits.columns)).groupBy("session_id").agg(
         F.sum("bits").alias("score"), F.max(F.struct(F.col("bits").cast("float"), "meta_key", "trait")).alias("oddest")
