@@ -34,7 +34,16 @@ from fieldfold.llm.backoff import (
     unigram_log_probabilities,
 )
 from fieldfold.llm.batches import hash_sequences, runs_of
-from fieldfold.llm.parcels import ENTRIES_PER_BUCKET, bucket_count, entries_of, pack, parcel_schema, unpack
+from fieldfold.llm.parcels import (
+    ENTRIES_PER_BUCKET,
+    bucket_count,
+    delivered,
+    entries_of,
+    pack,
+    parcel_schema,
+    parcels_to,
+    unpack,
+)
 from fieldfold.llm.storage import scratch_space, store, write_compact
 from fieldfold.llm.vocabulary import START_ID, Vocabulary
 from fieldfold.workspace import Scratch
@@ -106,6 +115,8 @@ class KatzModel:
         The score is always finite; unseen words share the probability of the unknown word. Documents are
         scored in ``sweeps`` shares, one after the other. More sweeps need less disk and give the same result.
         """
+        if sweeps < 1:
+            raise ValueError(f"sweeps must be at least 1, not {sweeps}")
         order, id_type = len(self.orders) + 1, self.vocabulary.counts.id_type
         dtype = entry_type(order, id_type, doc_id="<i8", log_prob="<f8", settled="?")
         id_bytes = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
@@ -126,8 +137,9 @@ class KatzModel:
         for sweep in range(sweeps):
             share = encoded.where(F.pmod(F.xxhash64("doc_id"), F.lit(sweeps)) == sweep)
             with scratch_space() as scratch:
-                parts = self._evaluate(share, read, dtype, send_home, parcel_schema(_SCORE), scratch).groupBy("bucket")
-                scores.append(store(parts.applyInArrow(add_up, "doc_id bigint, score double"), "scores"))
+                parts = self._evaluate(share, read, dtype, send_home, parcel_schema(_SCORE), scratch)
+                at_home = delivered(parts, _SCORE, buckets).groupBy("bucket")
+                scores.append(store(at_home.applyInArrow(add_up, "doc_id bigint, score double"), "scores"))
         return reduce(DataFrame.union, scores)
 
     def _evaluate(
@@ -154,7 +166,8 @@ class KatzModel:
         schemas = [schema, *[parcel_schema(dtype)] * len(self.orders)]
         rows = _map_entries(source, read, senders.pop(), schemas.pop())
         for order in reversed(self.orders):
-            rows = _look_up(order, scratch.store(rows, "tokens"), dtype, senders.pop(), schemas.pop())
+            tokens = scratch.store(delivered(rows, dtype, order.level.buckets), "tokens")
+            rows = _look_up(order, tokens, dtype, senders.pop(), schemas.pop())
         return rows
 
     def _next_order(self, encoded: DataFrame, order: int, path: str) -> _Order:
@@ -249,11 +262,11 @@ def _count_ngrams(encoded: DataFrame, level: Level, id_type: np.dtype) -> DataFr
         ngrams, beyond = counted(unpack(bucket, dtype)), RELIABLE_ABOVE + 2
         # Sorted ids compress much better.
         in_order = ngrams.take(np.argsort(ngrams["w1"].astype(np.int64) << 32 | ngrams["w0"]))
-        parcel = pack(in_order, np.full(len(ngrams), bucket["bucket"][0].as_py(), np.uint64), level.buckets)
+        parcel = parcels_to(in_order, np.full(len(ngrams), bucket["bucket"][0].as_py()))
         counts_of_counts = np.bincount(np.minimum(ngrams["count"], beyond))[:beyond]
         return parcel.append_column("counts_of_counts", [[counts_of_counts]])
 
-    parcels = _map_entries(encoded, read, level.pack, parcel_schema(dtype))
+    parcels = delivered(_map_entries(encoded, read, level.pack, parcel_schema(dtype)), dtype, level.buckets)
     return parcels.groupBy("bucket").applyInArrow(add_up, f"{parcel_schema(dtype)}, counts_of_counts array<bigint>")
 
 
@@ -269,6 +282,7 @@ def _look_up(
     table_type = entry_type(level.order, dtype["w0"], count="<i8", backoff="<f8")
     in_pieces = order.contexts.withColumn("w0", F.explode(F.sequence(F.lit(1), "pieces"))).drop("pieces")
     contexts = _map_entries(in_pieces, _row_reader(table_type), level.pack, parcel_schema(table_type))
+    contexts = delivered(contexts, table_type, level.buckets)
     table = contexts.unionByName(order.ngrams.drop("counts_of_counts"), allowMissingColumns=True)
 
     total = tokens.agg(F.sum("entries")).first()[0] or 0

@@ -3,17 +3,30 @@
 A task sorts its entries, a structured array, by the bucket that is to receive them and emits one *parcel*
 per bucket: a row that holds each field as a binary string. Spark groups the parcels by ``bucket`` as usual.
 There are enough buckets for each to fit a task's memory, whatever the number of shuffle partitions.
+
+A large corpus has more buckets than a task has entries at hand. Parcels then go to a *hub*, the first of a
+range of buckets, where those of many tasks are merged and sorted again. That costs a second shuffle, but each
+of the two has only the square root of the addresses, so a parcel holds dozens of entries even at 100 TB.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldfold.llm.batches import from_blobs, run_starts, to_blobs
+from fieldfold.llm.batches import from_blobs, run_starts, runs_of, to_blobs
 
 ENTRIES_PER_BUCKET = 500_000
+# With more buckets than this, a parcel would hold too few entries to be worth its row, so hubs are used.
+MOST_DIRECT_BUCKETS = 1 << 14
+
+# How far each entry's bucket lies beyond the hub. The column is null in a parcel that is addressed to its bucket.
+_ONWARD = np.dtype("<u4")
 
 
 def bucket_count(spark: SparkSession, entries: int) -> int:
@@ -23,7 +36,7 @@ def bucket_count(spark: SparkSession, entries: int) -> int:
 
 def parcel_schema(dtype: np.dtype) -> str:
     """Return the Spark schema of the parcels of such entries."""
-    return ", ".join(["bucket bigint", "entries bigint", *(f"{name} binary" for name in dtype.names)])
+    return ", ".join(["bucket bigint", "entries bigint", *(f"{name} binary" for name in [*dtype.names, "onward"])])
 
 
 def entries_of(dtype: np.dtype, size: int, **fields: np.ndarray) -> np.ndarray:
@@ -35,16 +48,45 @@ def entries_of(dtype: np.dtype, size: int, **fields: np.ndarray) -> np.ndarray:
 
 
 def pack(entries: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.Table:
-    """Address each entry to the bucket that its hash picks. Entries keep their order within a parcel."""
+    """Send each entry towards the bucket that its hash picks. Pass the parcels through ``delivered``."""
     bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    if buckets <= MOST_DIRECT_BUCKETS:
+        return parcels_to(entries, bucket)
+    onward = bucket % isqrt(buckets)
+    return parcels_to(entries, bucket - onward, onward.astype(_ONWARD))
+
+
+def parcels_to(entries: np.ndarray, bucket: np.ndarray, onward: np.ndarray | None = None) -> pa.Table:
+    """Make one parcel for each distinct ``bucket`` of the entries, which keep their order within it."""
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     starts = run_starts(bucket)
     counts = np.diff(starts, append=len(bucket))
     fields = {name: to_blobs(np.ascontiguousarray(entries[name])[order], counts) for name in entries.dtype.names}
+    fields["onward"] = pa.nulls(len(starts), pa.binary()) if onward is None else to_blobs(onward[order], counts)
     return pa.table({"bucket": bucket[starts].astype(np.int64), "entries": counts, **fields})
 
 
+def delivered(parcels: DataFrame, dtype: np.dtype, buckets: int) -> DataFrame:
+    """Return the parcels of ``pack`` addressed to their own buckets, taking them through their hubs if need be.
+
+    There are about as many senders as buckets, so the size of a parcel tells the load of its hub. A hub gets a
+    lane for each bucket's worth of that load, which spreads even one that receives a third of all entries.
+    """
+    if buckets <= MOST_DIRECT_BUCKETS:
+        return parcels
+
+    def forward(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs_of(rows, "onward", ENTRIES_PER_BUCKET * _ONWARD.itemsize):
+            onward, counts = from_blobs(run["onward"], _ONWARD)
+            yield from parcels_to(unpack(run, dtype), np.repeat(run["bucket"].to_numpy(), counts) + onward).to_batches()
+
+    # A task that is repeated has the same number and makes parcels of the same sizes, so it picks the same lanes.
+    lane = F.spark_partition_id() % F.ceil(F.col("entries") * buckets / ENTRIES_PER_BUCKET)
+    at_hubs = parcels.withColumn("lane", lane).repartition("bucket", "lane").sortWithinPartitions("bucket")
+    return at_hubs.mapInArrow(forward, parcel_schema(dtype))
+
+
 def unpack(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     """Return the entries of some parcels. Fields that the parcels lack are zero."""
     fields = {name: from_blobs(parcels[name], dtype[name])[0] for name in dtype.names if name in parcels.column_names}

@@ -32,7 +32,7 @@ from fieldfold.llm.batches import (
     split_words,
 )
 from fieldfold.llm.corpus import texts_of
-from fieldfold.llm.parcels import bucket_count, entries_of, pack, parcel_schema, unpack
+from fieldfold.llm.parcels import bucket_count, delivered, entries_of, pack, parcel_schema, unpack
 from fieldfold.llm.storage import scratch_space, store
 from fieldfold.llm.text import SPANS, WHITESPACE, cut_spans, words_in
 from fieldfold.workspace import Scratch
@@ -97,6 +97,8 @@ def _levels(
 
     A length may be at most twice the one before it. A level's tables are removed once the next is stored.
     """
+    if sweeps < 1:
+        raise ValueError(f"sweeps must be at least 1, not {sweeps}")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, text_bytes // _BYTES_PER_WORD)
     tables, windows, shorter = [], None, 0
@@ -154,7 +156,8 @@ def _repeated(candidates: DataFrame, buckets: int) -> DataFrame:
         repeated = windows[windows["repeated"] | (np.bincount(codes)[codes] > 1)]
         return pack(repeated, hash_sequences([repeated["doc_id"]]), buckets)
 
-    return candidates.groupBy("bucket").applyInArrow(sift, _PARCELS)
+    sifted = delivered(candidates, _WINDOW, buckets).groupBy("bucket").applyInArrow(sift, _PARCELS)
+    return delivered(sifted, _WINDOW, buckets)
 
 
 def _in_text_order(bucket: pa.Table) -> np.ndarray:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fieldfold.llm.batches import first_of_each, group_codes, hash_words, runs_of, split_words
-from fieldfold.llm.parcels import pack, unpack
+from fieldfold.llm.parcels import MOST_DIRECT_BUCKETS, pack, unpack
 from tests.llm.corpora import words_of
 
 quick = settings(deadline=None, database=None, max_examples=60)
@@ -40,13 +40,14 @@ def test_groups_are_numbered_as_they_come(rows):
 
 
 @quick
-@given(st.lists(st.integers(0, 2**64 - 1)), st.sampled_from([1, 7, 256, 70_000]))
+@given(st.lists(st.integers(0, 2**64 - 1)), st.sampled_from([1, 7, 256, MOST_DIRECT_BUCKETS, 70_000, 1 << 33]))
 def test_parcels_deliver_every_entry_to_its_bucket(keys, buckets):
     dtype = np.dtype([("key", "<u8"), ("place", "<i4")])
     parcels = pack(np.array([(key, place) for place, key in enumerate(keys)], dtype), np.array(keys, "<u8"), buckets)
     assert sorted(unpack(parcels, dtype)["place"]) == list(range(len(keys)))
     for row, bucket in enumerate(parcels["bucket"].to_pylist()):
-        assert {key % buckets for key in unpack(parcels.slice(row, 1), dtype)["key"].tolist()} == {bucket}
+        onward = np.frombuffer(parcels["onward"][row].as_py(), "<u4") if buckets > MOST_DIRECT_BUCKETS else 0
+        assert set(unpack(parcels.slice(row, 1), dtype)["key"] % buckets - onward) == {bucket}
 
 
 def test_runs_hold_whole_rows_however_long():
