@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldfold.llm.batches import RUN_BYTES, from_blobs, offsets_of, runs_of, split_words, to_blobs
 from fieldfold.llm.corpus import texts_of
 from fieldfold.llm.storage import scratch_space, store, write_compact
-from fieldfold.operators.joins import skew_join
+from fieldfold.operators.joins import salted_join
 from fieldfold.operators.ordered import number_rows
 
 # The token that ends every text. It is spelled as the empty string, which is never a word.
@@ -85,8 +85,9 @@ class Vocabulary:
     def encode(self, docs: DataFrame, common_words: int = 1 << 19) -> DataFrame:
         """Return a stored table of each ``doc_id`` and its ``ids``, the end included, as a binary string.
 
-        The ``common_words`` are broadcast and looked up during the scan, which takes care of most tokens and
-        of every hot key. All other words get their ids by a join. The result is the same for any such number.
+        The ``common_words`` are broadcast and looked up during the scan, which takes care of most tokens. All
+        other words get their ids by a join, which is salted, as a long or unknown word may be frequent all the
+        same. The result is the same for any number of common words.
         """
         id_type, end_id, unknown_id = self.counts.id_type, self.end_id, self.counts.unknown_id
         is_common = (F.col("id") <= common_words) & (F.octet_length("word") <= _LONGEST_COMMON_WORD)
@@ -117,7 +118,7 @@ class Vocabulary:
             drafts = scratch.store(drafts, "drafts")
             rare = drafts.select("doc_id", F.posexplode("rare").alias("place", "word"))
             entry = F.struct("place", F.coalesce("id", F.lit(unknown_id)).alias("id"))
-            found = skew_join(rare, self.table.where(~is_common), "word", "left")
+            found = salted_join(rare, self.table.where(~is_common), "word", "left")
             rare_ids = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(entry))["id"].alias("rare_ids"))
             completed = drafts.drop("rare").join(rare_ids, "doc_id", "left")
             return store(completed.mapInArrow(fill_in_rare, "doc_id bigint, ids binary"), "encoded")

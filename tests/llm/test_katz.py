@@ -15,6 +15,7 @@ from fieldfold.llm.backoff import good_turing_discounts
 from fieldfold.llm.katz import KatzModel
 from fieldfold.llm.queries import language_model_scores
 from fieldfold.llm.vocabulary import Vocabulary
+from fieldfold.operators import joins
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ascii_lower, corpus_of, texts, words_of
 
@@ -83,6 +84,17 @@ def test_a_stored_model_scores_new_texts_by_the_definition(spark, trained, order
     assert_same_rows(scores.collect(), enumerate(map(plain.score, unseen)))
 
 
+def test_frequent_long_and_unknown_words_are_salted_and_keep_their_ids(spark, scattered, monkeypatch, tmp_path):
+    hot_keys = []
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "materialize", lambda rows, _: hot_keys.extend(rows.collect()) or rows)
+    long = "long" * 30
+    vocabulary = Vocabulary.fit(corpus_of(spark, [f"{long} {long}"]), str(tmp_path / "vocabulary"))
+    encoded = vocabulary.encode(corpus_of(spark, [f"{long} unseen"] * 40))
+    assert [np.frombuffer(row.ids, "<i4").tolist() for row in encoded.collect()] == [[1, 3, 2]] * 40
+    assert [salts for _, salts in hot_keys] == [4, 4]
+
+
 def test_the_job_counts_only_what_is_not_held_out(spark, scattered, messy_dir):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in texts()}
     counts = Counter(token for doc_id, text in texts().items() if not held_out[doc_id] for token in tokens_of(text))
