@@ -8,6 +8,9 @@ rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,10 @@ from fieldfold.llm.exact_dedup import find_exact_copies
 from fieldfold.llm.jaccard_join import JaccardJoin
 from fieldfold.llm.language_id import UNDETERMINED, has_letter, identify_languages, train_language_model
 from fieldfold.llm.queries import pack_for_training
-from fieldfold.llm.storage import scratch_space
+from fieldfold.llm.storage import scratch_space, write_compact
+from fieldfold.session import build_session
+from fieldfold.sinks.files import publish_once
+from fieldfold.sources.listing import resumable_folder
 
 # A text whose family and language are both a toss-up scores 0.25.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -76,3 +82,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             kept = stage(spark, docs, sf_dir)
             docs = scratch.replace(docs, kept, name) if number else scratch.store(kept, name)
         return last(spark, docs, sf_dir)
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's table as ``<output_dir>/<stage>``, and return them all by name.
+
+    A table appears whole or not at all, so a run that was stopped goes on after its last finished stage. A folder
+    that was filled from other input raises ``ValueError``.
+    """
+    folder = resumable_folder(spark, output_dir, "corpus_pipeline", sf_dir, "documents", "benchmark")
+    docs, tables = read_corpus_table(spark, sf_dir), {}
+    for name, stage in STAGES:
+        publish_once(spark, f"{folder}/{name}", lambda path: write_compact(stage(spark, docs, sf_dir), path))
+        docs = tables[name] = spark.read.parquet(f"{folder}/{name}")
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish the stages' tables, and print how many rows each has."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for a table per stage; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    for name, table in publish(build_session(), options.data, options.output).items():
+        print(f"{name:20}{table.count():>16,} rows")
+
+
+if __name__ == "__main__":
+    main()
