@@ -6,10 +6,11 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from fieldfold.llm.corpus import read_corpus_table
-from tests.helpers import rows_of
+from tests.helpers import rows_of, stop_at_publishing
 from tests.llm.corpora import CLASHING, SYLLABLES, edited, prose
 
 
@@ -50,6 +51,19 @@ def test_each_planted_document_goes_at_its_own_stage(spark, tmp_path, monkeypatc
     assert all(len(piece.tokens) == 4 * piece.length and piece.offset + piece.length <= 4096 for piece in pieces)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tidy_dir, messy_dir, tmp_path, monkeypatch):
+    expected, output = rows_of(corpus_pipeline.run(spark, tidy_dir)), str(tmp_path / "output")
+    with stop_at_publishing("jaccard_join"):
+        corpus_pipeline.publish(spark, tidy_dir, output)
+
+    finished = [(name, lambda *_: pytest.fail("a finished stage ran again")) for name, _ in corpus_pipeline.STAGES[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + corpus_pipeline.STAGES[2:])
+    corpus_pipeline.main([tidy_dir, output])
+    assert rows_of(spark.read.parquet(f"{output}/packing")) == expected
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.publish(spark, messy_dir, output)
+
+
 def test_a_corpus_without_labels_keeps_its_prose(spark):
     rows = [(1, "some prose", None), (2, "12 345", None), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
