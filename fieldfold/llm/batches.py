@@ -24,6 +24,12 @@ def runs_of(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(first, limit - first)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and numpy have freed. A worker outlives its task, and neither reuses the other's room."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Return the index at which each run of equal values starts."""
     starts = np.ones(len(values), bool)

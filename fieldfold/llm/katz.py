@@ -33,7 +33,7 @@ from fieldfold.llm.backoff import (
     sums_by,
     unigram_log_probabilities,
 )
-from fieldfold.llm.batches import hash_sequences, runs_of
+from fieldfold.llm.batches import hash_sequences, release_memory, runs_of
 from fieldfold.llm.parcels import (
     ENTRIES_PER_BUCKET,
     bucket_count,
@@ -232,8 +232,9 @@ def _row_reader(dtype: np.dtype) -> Reader:
 
 def _map_entries(source: DataFrame, read: Reader, send: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in read(rows):
-            yield from send(entries).to_batches()
+        for table in map(send, read(rows)):
+            yield from table.to_batches()
+        release_memory()
 
     return source.mapInArrow(run, schema)
 

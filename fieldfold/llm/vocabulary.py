@@ -7,7 +7,7 @@ sent to every task, while the vocabulary itself, which grows with the corpus, is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfold.llm.batches import RUN_BYTES, from_blobs, offsets_of, runs_of, split_words, to_blobs
+from fieldfold.llm.batches import RUN_BYTES, from_blobs, offsets_of, release_memory, runs_of, split_words, to_blobs
 from fieldfold.llm.corpus import texts_of
 from fieldfold.llm.storage import scratch_space, store, write_compact
 from fieldfold.operators.joins import salted_join
@@ -71,13 +71,12 @@ class Vocabulary:
     def fit(cls, docs: DataFrame, path: str) -> Vocabulary:
         """Count every word of ``docs``, and one ``END`` per text, into a new table at ``path``. Ties go by word."""
 
-        def count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in runs_of(rows, size=4 * RUN_BYTES):
-                counted = split_words(pc.ascii_lower(run["text"]))[0].value_counts()
-                yield pa.record_batch(counted.flatten(), ["word", "count"])
-                yield pa.record_batch({"word": [END], "count": [len(run)]})
+        def count_words(run: pa.RecordBatch) -> pa.RecordBatch:
+            words, counts = split_words(pc.ascii_lower(run["text"]))[0].value_counts().flatten()
+            words = pa.concat_arrays([words, pa.array([END], words.type)])
+            return pa.record_batch({"word": words, "count": np.append(counts, len(run))})
 
-        partial = texts_of(docs).select("text").mapInArrow(count_words, "word string, count bigint")
+        partial = _map_long_runs(texts_of(docs).select("text"), count_words, "word string, count bigint")
         with scratch_space() as scratch:
             counts = scratch.store(partial.groupBy("word").agg(F.sum("count").alias("count")), "words")
             return cls(write_compact(number_rows(counts, [], [F.desc("count"), "word"], "id"), path))
@@ -94,17 +93,14 @@ class Vocabulary:
         common = docs.sparkSession.sparkContext.broadcast(self.table.where(is_common).select("word", "id").toArrow())
         pending = -1
 
-        def look_up_common(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known_words = common.value["word"].combine_chunks()
+        def look_up_common(run: pa.RecordBatch) -> pa.RecordBatch:
             known_ids = np.append(common.value["id"].to_numpy(), pending).astype(id_type)
-            # Every lookup hashes the common words anew, which long runs make up for.
-            for run in runs_of(rows, size=4 * RUN_BYTES):
-                words, counts = split_words(pc.ascii_lower(run["text"]))
-                ids = known_ids[pc.index_in(words, known_words).fill_null(-1).to_numpy()]
-                offsets, places = offsets_of(counts), np.flatnonzero(ids == pending)
-                rare = pa.ListArray.from_arrays(np.searchsorted(places, offsets).astype(np.int32), words.take(places))
-                blobs = to_blobs(np.insert(ids, offsets[1:], end_id), counts + 1)
-                yield pa.record_batch({"doc_id": run["doc_id"], "ids": blobs, "rare": rare})
+            words, counts = split_words(pc.ascii_lower(run["text"]))
+            ids = known_ids[pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy()]
+            offsets, places = offsets_of(counts), np.flatnonzero(ids == pending)
+            rare = pa.ListArray.from_arrays(np.searchsorted(places, offsets).astype(np.int32), words.take(places))
+            blobs = to_blobs(np.insert(ids, offsets[1:], end_id), counts + 1)
+            return pa.record_batch({"doc_id": run["doc_id"], "ids": blobs, "rare": rare})
 
         def fill_in_rare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in runs_of(rows, "ids"):
@@ -114,7 +110,7 @@ class Vocabulary:
                 yield pa.record_batch({"doc_id": run["doc_id"], "ids": to_blobs(ids, counts)})
 
         with scratch_space() as scratch:
-            drafts = texts_of(docs).mapInArrow(look_up_common, "doc_id bigint, ids binary, rare array<string>")
+            drafts = _map_long_runs(texts_of(docs), look_up_common, "doc_id bigint, ids binary, rare array<string>")
             drafts = scratch.store(drafts, "drafts")
             rare = drafts.select("doc_id", F.posexplode("rare").alias("place", "word"))
             entry = F.struct("place", F.coalesce("id", F.lit(unknown_id)).alias("id"))
@@ -138,3 +134,13 @@ class Vocabulary:
                 yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score"])
 
         return encoded.mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double")
+
+
+def _map_long_runs(texts: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``work`` to runs that are long enough to make up for the table of words that it builds for each."""
+
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(work, runs_of(rows, size=4 * RUN_BYTES))
+        release_memory()
+
+    return texts.mapInArrow(run, schema)
