@@ -38,7 +38,7 @@ from fieldfold.sources.shards import fetch_in_shards
 from fieldfold.sources.tables import read_fields, read_json_table, read_table
 from fieldfold.sources.transport import SavedAnswers, Transport
 from fieldfold.sources.wire import flatten_fields, records
-from fieldfold.workspace import materialize, output_folder
+from fieldfold.workspace import Scratch, materialize, output_folder
 
 
 def _folder(
@@ -178,7 +178,8 @@ def live_question_export(
 ) -> DataFrame:
     """Ask many session and value-count questions, and write flat objects whose values keep their JSON types.
 
-    Each question gets a folder under ``objects``, and the members of the objects are returned as read back.
+    The objects of a question are consecutive lines of a file under ``objects``, and the table ``objects_index``
+    tells which. The members of the objects are returned as read back.
     Incomplete questions, negative limits and failed answers go to the ``errors`` of the folders ``sessions``
     and ``values``. A stopped run can be finished, but like any export, a finished one is not replaced.
     """
@@ -198,7 +199,8 @@ def live_question_export(
     for_values = counts.select("answer_id", "field_names", "where_text", "max_values")
     sessions = ask("sessions", query_requests(for_sessions), queries, "max_records")
     values = ask("values", value_requests(for_values, endpoint, F.col("max_values")), counts, "max_values")
-    written = write_objects(sessions.union(values), f"{folder}/objects", question)
+    with Scratch() as scratch:
+        written = write_objects(scratch.store(sessions.union(values), "objects"), f"{folder}/objects", question)
     return object_members(written, *question, "object_no")
 
 

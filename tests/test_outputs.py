@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import Counter
@@ -321,11 +322,38 @@ def test_live_questions_are_flat_objects_with_their_types(spark, tmp_path, writt
     body = f'{{"results": {{"fields": [{fields}]}}}}'
     saved = [(number, verb, "", *question, 200, body, NOW, 1) for number, (verb, *question) in enumerate(asked)]
     fetches.live_question_export(spark, write_tables(tmp_path / "data", {"query_responses": saved}), str(tmp_path))
-    (part,) = (tmp_path / "objects").glob("question_kind=sessions/question_id=0/part-*")
+    (part,) = (tmp_path / "objects").glob("question_kind=sessions/volume=0/part-*")
+    assert rows_of(written("objects_index")) == [("sessions", 0, 0, 1, 1)]
     assert part.read_text() == '{"ip_src":"80","size":1.50,"[ok]":true,"note":null}\n'
     assert rows_of(written("sessions/errors"), "response_id", "error") == [(1, "empty_query"), (2, "negative_limit")]
 
 
+def test_many_questions_share_few_files_and_keep_their_own_lines(spark, scattered, monkeypatch, tmp_path, written):
+    def values(number: int) -> list:
+        return [f"{number}\r\n", number, [number, {"a": "b"}]][: number % 4]
+
+    def body(number: int) -> str:
+        fields = [{"group": -place, "type": "k", "value": v, "count": 1} for place, v in enumerate(values(number))]
+        return json.dumps({"results": {"fields": fields}}, indent=1)
+
+    monkeypatch.setattr("fieldfold.sinks.files.VOLUME_BYTES", 2000)
+    tables = {
+        "query_responses": [(number, "get", "", "x", None, 200, body(number), NOW, 1) for number in range(120)],
+        "value_responses": [(number, 1, 1, ["k"], "x", None, 200, body(number), NOW) for number in range(120)],
+    }
+    members = fetches.live_question_export(spark, write_tables(tmp_path / "data", tables), str(tmp_path))
+    assert 2 < len(list((tmp_path / "objects").rglob("part-*"))) <= 8
+
+    index = rows_of(written("objects_index"))
+    assert [row[:2] for row in index] == [(kind, n) for kind in ("sessions", "values") for n in range(120) if n % 4]
+    expected = []
+    for kind, number, volume, first, last in index:
+        own = [{"k": value} | ({"count": 1} if kind == "values" else {}) for value in values(number)]
+        assert json_lines(tmp_path / f"objects/question_kind={kind}/volume={volume}")[first - 1 : last] == own
+        expected += [(kind, number, no, *member) for no, one in enumerate(own, 1) for member in sorted(one.items())]
+    assert [(*key, text if is_text else json.loads(text)) for *key, text, is_text in rows_of(members)] == expected
+
+
 def test_retries_write_each_good_answer_once(spark, odd_dir, tmp_path, written):
     outcomes = fetches.retry_remote_fetch(spark, odd_dir, str(tmp_path))
     attempts, good, records = outcomes.agg(F.sum("attempts"), F.count("lookup_id"), F.sum("record_count")).first()
