@@ -29,6 +29,17 @@ def ids_in_word(id_column: str, where: Column | None = None) -> Column:
     return F.bit_count(bits_in_word(id_column, where))
 
 
+def has_id(mask: str, id_column: str) -> Column:
+    """Tell whether an id is in a bit mask of its own word."""
+    return F.getbit(mask, F.col(id_column).bitwiseAND(63).cast("int")) == 1
+
+
+def ids_of(mask: str) -> Column:
+    """Undo ``bits_in_word``: list the ids in a bit mask of the row's ``word``."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(mask, place) == 1)
+    return F.transform(places, lambda place: F.shiftleft("word", 6) + place)
+
+
 def count_ids(rows: DataFrame, by: Sequence[str], id_column: str, name: str) -> DataFrame:
     """Return one row per group with the number of its distinct ids, in the column ``name``."""
     words = rows.groupBy(*by, word_of(id_column)).agg(ids_in_word(id_column).alias(name))

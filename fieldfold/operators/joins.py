@@ -46,6 +46,14 @@ def salted_join(
     return skew_join(rows, table, [*keys, *salt], how).drop(*salt)
 
 
+def distinct_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], size: str) -> DataFrame:
+    """Like an inner ``salted_join`` of the distinct ``rows``. Copies get the same salt, so one shuffle does both."""
+    keys = _key_list(on)
+    sizes = table.select(*keys, F.col(size).alias("_rows"))
+    rows, table, salt = _salt(rows, table, keys, sizes, ROWS_PER_SALT, "_salt")
+    return rows.repartition(*keys, *salt).distinct().join(table, [*keys, *salt]).drop(*salt)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_rows: int = 2000) -> DataFrame:
     """Join two stored tables that may both have many rows of a key, about ``tile_rows`` of each at a time."""
     keys = _key_list(on)

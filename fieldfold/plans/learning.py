@@ -112,9 +112,9 @@ def session_outlier_scores(spark: SparkSession, data_dir: str, min_bits: float =
     """
     fields = read_fields(spark, data_dir)
     key, value = F.col("meta_key"), F.col("meta_value")
-    kinds = [F.when(F.arrays_overlap("keys", F.lit(list(marks))), kind) for kind, marks in KIND_MARKS.items()]
-    sessions = fields.groupBy("session_id").agg(F.collect_set(key).alias("keys"))
-    sessions = materialize(sessions.withColumn("kind", F.coalesce(*kinds, F.lit("log"))), "sessions")
+    kinds = [F.when(F.bool_or(key.isin(*marks)), kind) for kind, marks in KIND_MARKS.items()]
+    kind = F.coalesce(*kinds, F.lit("log")).alias("kind")
+    sessions = materialize(fields.groupBy("session_id").agg(kind, F.count("*").alias("records")), "sessions")
     trait = F.coalesce(
         F.when(key.isin(*IDENTITY_KEYS) & as_number(value).isNotNull(), "<number>"),
         F.when(key == "size", F.concat(F.lit("<below 2^"), magnitude(value), F.lit(">"))),

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from math import log2
+
 import numpy as np
 import pytest
 
 from fieldfold import read_fields
 from fieldfold.expected import expand
-from fieldfold.models import peers
+from fieldfold.models import peers, surprise
+from fieldfold.operators import joins
 from fieldfold.plans import learning
 from tests.compare import assert_matches_sql, open_tables
 from tests.helpers import STORED_AT, field_rows, make_fields, rows_of
@@ -121,6 +125,29 @@ def test_planted_outliers_stand_out_and_are_explained(spark, tmp_path):
     ]
 
 
+def test_outlier_scores_are_exact_with_a_huge_session_and_few_listed_traits(spark, scattered, monkeypatch, tmp_path):
+    monkeypatch.setattr(surprise, "MOST_LISTED_TRAITS", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    sessions = [*range(-70, 70), -(1 << 63), (1 << 63) - 1]
+    records = {(n, "client", "usual" if n % 9 else f"odd{n % 4}") for n in sessions}
+    records |= {(n, "action", str(n % 2)) for n in sessions if n % 64 not in (0, 63)}
+    records |= {(5, "query", str(n)) for n in range(20)}
+
+    expected = dict.fromkeys(sessions, 0.0)
+    for key in ("client", "action", "query"):
+        held = [(session, value) for session, name, value in records if name == key]
+        counts, lacking = Counter(value for _, value in held), set(sessions) - {session for session, _ in held}
+        entropy = sum(count * log2(len(held) / count) for count in counts.values()) / len(held)
+        costs = [(session, log2(len(sessions) / counts[value]) - entropy) for session, value in held]
+        costs += [(session, log2((len(sessions) + 1) / (len(lacking) + 1))) for session in lacking]
+        for session, bits in costs:
+            expected[session] += bits if bits >= 2 else 0
+
+    data_dir = write_tables(tmp_path, {"meta_fields": field_rows(*sorted(records) * 2) * 2}, parts=3)
+    scores = rows_of(learning.session_outlier_scores(spark, data_dir), "session_id", "score")
+    assert scores == [(session, pytest.approx(score)) for session, score in sorted(expected.items())]
+
+
 def test_every_odd_session_has_an_outlier_score(spark, odd_dir):
     scored = learning.session_outlier_scores(spark, odd_dir).where("score >= 0 AND NOT isnan(score)")
     assert_matches_sql(scored.select("session_id"), "SELECT DISTINCT session_id FROM meta_fields", odd_dir)

@@ -106,6 +106,13 @@ def test_lateral_movement_stays_in_the_jvm(spark, odd_dir, written_plans):
     assert written_plans and not re.search("Python|Arrow|Pandas", "".join(written_plans))
 
 
+def test_outlier_scoring_reads_and_shuffles_the_values_once(spark, scattered, odd_dir, written_plans, explain):
+    last_plan = explain(jobs()["session_outlier_scores"](spark, odd_dir))
+    (plan,) = [plan for plan in [*written_plans, last_plan] if re.search("FileScan .*meta_value.*meta_fields", plan)]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d", plan) == ["word", "word"]
+    assert plan.count("Exchange") == 2, "once for the traits, and once for the kinds"
+
+
 def test_due_weeks_reach_the_scan_as_ranges(spark, odd_dir, explain):
     plan = explain(in_weeks(read_fields(spark, odd_dir), [date(2020, 3, 9), date(2020, 3, 2)]))
     assert "GreaterThanOrEqual(stored_at,2020-03-02T00:00), LessThan(stored_at,2020-03-16T00:00)" in plan
