@@ -5,20 +5,22 @@ Run one again with the same output folder to finish it. If the input has changed
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfold.functions.aggregates import first_value
 from fieldfold.operators.folding import fold_sessions, with_readable_time
-from fieldfold.operators.joins import skew_join
 from fieldfold.operators.selection import RECORD_COLUMNS
 from fieldfold.plans.answers import read_answers
+from fieldfold.sinks import filesystem
 from fieldfold.sinks.files import write_table_once
 from fieldfold.sources.files import unusable_lines, usable_lines
 from fieldfold.sources.listing import resumable_folder
 from fieldfold.sources.tables import read_fields, read_json_table
 from fieldfold.sources.wire import decode_lines, failed_responses, flatten_fields
-from fieldfold.workspace import cached, materialize
+from fieldfold.workspace import Scratch, cached
 
 FILE_SESSION_KEYS = (
     "time",
@@ -35,6 +37,9 @@ FILE_SESSION_KEYS = (
 
 _CONTENT = RECORD_COLUMNS[1:]
 
+# Meta ids that differ only in this many low bits are merged by the same task.
+_BLOCK_BITS = 12
+
 
 def _is_storable() -> Column:
     return F.expr("id1 IS NOT NULL AND id2 IS NOT NULL AND session_id IS NOT NULL AND meta_key IS NOT NULL")
@@ -47,6 +52,31 @@ def latest_copies(entries: DataFrame, answer: str, *keep: str) -> DataFrame:
     return per_id.select("id1", "latest.*", "copies")
 
 
+def merge_fetched(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Return one field record per ``id1``, with the ``change`` that fetching it made, or null if it was not fetched.
+
+    A single shuffle drops the stored copies and pairs the two sides. It keeps neighbouring ids together: they
+    share their session, sensor and time, and so compress far better than scattered ones, in files as well.
+    """
+    arrived = fetched.select(*RECORD_COLUMNS, F.col("fetched_at").alias("stored_at"), F.lit(True).alias("fetched"))
+    both = stored.withColumn("fetched", F.lit(False)).unionByName(arrived, allowMissingColumns=True)
+    block = F.shiftright("id1", _BLOCK_BITS)
+    record = F.struct(F.struct(*_CONTENT).alias("content"), "sensor_id", "stored_at")
+    per_id = both.repartition(block).groupBy(block, "id1").agg(
+        F.first(F.when(~F.col("fetched"), record), ignorenulls=True).alias("before"),
+        F.first(F.when(F.col("fetched"), record), ignorenulls=True).alias("after"),
+    )
+    change = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("before.content") == F.col("after.content"), "unchanged")
+        .when(F.col("after").isNotNull(), "updated")
+    )
+    stored_at = F.coalesce("before.stored_at", "after.stored_at").alias("stored_at")
+    return per_id.withColumn("content", F.coalesce("after.content", "before.content")).select(
+        "id1", "content.*", "before.sensor_id", stored_at, change.alias("change")
+    )
+
+
 def ingest_query_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load overlapping saved answers into a long field table, each record once, quarantining bad input."""
     folder = resumable_folder(spark, output_dir, "ingest_query_responses", data_dir, "query_responses")
@@ -63,24 +93,14 @@ def backfill_stored_fields(spark: SparkSession, data_dir: str, output_dir: str |
     A record that the store lacked has no sensor, and counts as stored when it was fetched.
     """
     folder = resumable_folder(spark, output_dir, "backfill_stored_fields", data_dir, "meta_fields", "lookup_responses")
-    stored = read_fields(spark, data_dir)
     entries = flatten_fields(read_answers(spark, data_dir, "lookup_responses"), "lookup_id", "fetched_at")
-    fetched = materialize(latest_copies(entries, "lookup_id", "fetched_at"), "fetched")
-
-    before = skew_join(stored, fetched, "id1", "left_semi").distinct()
-    before = before.select("id1", F.struct(*_CONTENT).alias("before"), "sensor_id", "stored_at")
-    change = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == F.struct(*_CONTENT), "unchanged")
-        .otherwise("updated")
-    )
-    changes = fetched.join(before, "id1", "left").select(
-        *RECORD_COLUMNS, "sensor_id", F.coalesce("stored_at", "fetched_at").alias("stored_at"), change.alias("change")
-    )
-    changes = write_table_once(changes, f"{folder}/changes")
-    untouched = stored.dropDuplicates(["id1"]).join(changes, "id1", "left_anti")
-    merged = untouched.unionByName(changes.drop("change")).sortWithinPartitions("id1")
-    write_table_once(merged, f"{folder}/meta_fields.parquet")
+    merged = merge_fetched(read_fields(spark, data_dir), latest_copies(entries, "lookup_id", "fetched_at"))
+    table, write = f"{folder}/meta_fields.parquet", partial(write_table_once, options={"compression": "zstd"})
+    with Scratch(write) as scratch:
+        if not filesystem.exists(spark, table):
+            merged = scratch.store(merged, "merged")
+        changes = write(merged.dropna(subset="change"), f"{folder}/changes")
+        write(merged.drop("change").sortWithinPartitions("id1"), table)
     return changes.select(*RECORD_COLUMNS, "change")
 
 

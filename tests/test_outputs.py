@@ -174,6 +174,22 @@ def test_a_second_backfill_changes_nothing(spark, odd_dir, tmp_path, written):
     assert_same_rows(written("two/meta_fields.parquet").collect(), written("one/meta_fields.parquet").collect())
 
 
+def test_a_stopped_backfill_keeps_each_record_once_with_its_sensor_and_time(spark, scattered, tmp_path, written):
+    stored = field_rows((7, "a", "kept"), (7, "b", None), (7, "c", "old"))
+    fetched = {2: "b", 3: "c", 1 << 40: "d"}
+    fields = [{"id1": place, "id2": place, "group": 7, "type": key} for place, key in fetched.items()]
+    later = NOW.replace(year=2030)
+    lookup = (1, "get", "", "x", 200, json.dumps({"results": {"fields": fields}}), later, 1)
+    data_dir = write_tables(tmp_path / "data", {"meta_fields": stored * 3, "lookup_responses": [lookup]}, parts=2)
+    with stop_at_publishing("meta_fields.parquet"):
+        loads.backfill_stored_fields(spark, data_dir, str(tmp_path))
+    merged = [*stored[:2], (3, 3, 7, "c", None, *stored[2][5:]), (1 << 40, 1 << 40, 7, "d", None, None, later)]
+    for _ in range(2):
+        changes = loads.backfill_stored_fields(spark, data_dir, str(tmp_path))
+        assert rows_of(changes, "id1", "change") == [(2, "unchanged"), (3, "updated"), (1 << 40, "inserted")]
+        assert rows_of(written("meta_fields.parquet")) == merged
+
+
 @pytest.mark.parametrize("job", [loads.field_files_to_sessions, loads.field_files_to_records])
 def test_unusable_lines_are_quarantined(spark, odd_dir, tmp_path, written, ask, job):
     job(spark, odd_dir, str(tmp_path))

@@ -101,6 +101,13 @@ def test_how_many_scans_of_the_store_a_job_writes_from(spark, odd_dir, written_p
     assert len(re.findall("FileScan parquet .*meta_fields", "".join(written_plans))) == scans
 
 
+def test_a_backfill_reads_and_shuffles_the_store_once(spark, scattered, odd_dir, written_plans):
+    jobs()["backfill_stored_fields"](spark, odd_dir)
+    plans = "".join(written_plans)
+    assert len(re.findall("FileScan parquet .*meta_fields", plans)) == 1 and "Join" not in plans
+    assert len(re.findall("Exchange .*id1", plans)) == 2, "once for the fetched entries, and once for the merge"
+
+
 def test_lateral_movement_stays_in_the_jvm(spark, odd_dir, written_plans):
     jobs()["lateral_movement_reach"](spark, odd_dir)
     assert written_plans and not re.search("Python|Arrow|Pandas", "".join(written_plans))
